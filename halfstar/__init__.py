@@ -1,3 +1,10 @@
 """Movie-rating analytics and rating prediction on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in tasks travel with them, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

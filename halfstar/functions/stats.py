@@ -32,7 +32,8 @@ def pearson_from_sums() -> Column:
 
 def comparable(value: Column | str) -> Column:
     """The value at nine decimals, so that the order of summation never decides a ranking."""
-    return F.round(value, 9)
+    # ``F.round`` would build a BigDecimal for every row.
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
 
 
 def on_scale(prediction: Column) -> Column:

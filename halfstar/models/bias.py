@@ -286,7 +286,9 @@ def _shrunk(effect: Effect, recipes: Sequence[Recipe], residual_sums: Sequence[s
 
 def _attach(rows: DataFrame, tables: Mapping[Effect, DataFrame]) -> DataFrame:
     attached = rows
-    for effect, table in tables.items():
+    # Users come first: theirs is the table most likely to need a shuffle, which is cheapest while
+    # the rows are still narrow.
+    for effect, table in sorted(tables.items(), key=lambda item: item[0] != USER):
         attached = lookup(
             attached,
             table.selectExpr(effect.key, f"n AS n_{effect.kind}", f"effect AS {effect.column}"),

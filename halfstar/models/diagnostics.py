@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import comparable, hashed_uniform, rmse
 from halfstar.models.bias import BiasModel
 from halfstar.operators.cleaning import PAIR, with_catalogue
-from halfstar.operators.joins import key_counts
+from halfstar.operators.joins import key_counts, shuffle_partitions
 from halfstar.operators.ranking import top_k
 from halfstar.storage.scratch import materialize
 
@@ -93,7 +93,7 @@ def bootstrap_rmse(
     """``[n_scored, rmse, std_error, ci_low, ci_high]``: RMSE with a 95% bootstrap interval.
 
     This is the Poisson bootstrap: a row counts in each resample as often as a hash of its
-    ``rating_id`` says, so resampling happens inside the scan and only sums are shuffled.
+    ``rating_id`` says, so each task resamples its own rows and passes on only sums.
     Resample 0 counts every row once and gives the exact RMSE.
     """
     is_exact = F.col("resample") == 0
@@ -103,6 +103,7 @@ def bootstrap_rmse(
             F.xxhash64(F.lit(seed), "rating_id").alias("row_hash"),
             (_error() * _error()).alias("squared"),
         )
+        .repartition(shuffle_partitions(predictions.sparkSession), "row_hash")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
         .withColumn("uniform", hashed_uniform("row_hash", "resample"))
         .withColumn("weight", weight)

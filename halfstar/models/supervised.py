@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ MID_SCALE = (MIN_RATING + MAX_RATING) / 2
 PLAUSIBLE_YEARS = (1880, 2100)
 
 
+def is_liked() -> Column:
+    """Whether a row's rating counts as liked."""
+    return F.col("rating") >= LIKED_FROM
+
+
 def regress_ratings(train: DataFrame, targets: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``prediction`` to ``targets``, from one linear model over all features."""
     if train.isEmpty():
@@ -45,56 +50,66 @@ def classify_liked(train: DataFrame, targets: DataFrame, movies: DataFrame) -> D
     return model.transform(cases).select(*targets.columns, probability)
 
 
-def is_liked() -> Column:
-    """Whether a row's rating counts as liked."""
-    return F.col("rating") >= LIKED_FROM
-
-
 def rate_from_catalogue(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``[movie_id, release_year, n_ratings, prediction]`` from genres and release year alone.
 
-    It serves movies that nobody has rated yet. A movie's mean weighted by its count gives the same
-    fit as its single ratings would, so the regression reads one row per movie.
+    It covers every listed movie, and so serves those that nobody has rated yet.
     """
-    described = _catalogue(movies).join(rating_totals(ratings, "movie_id"), "movie_id", "left")
-    described = materialize(
-        described.withColumns({"label": F.expr("total / n"), "n_ratings": F.expr("coalesce(n, 0)")})
-    )
+    listed = _expected_ratings(ratings, movies).where("listed")
+    return listed.selectExpr("movie_id", "release_year", "n AS n_ratings", "expected AS prediction")
+
+
+def _plausible_year() -> Column:
+    return F.when(F.col("release_year").between(*PLAUSIBLE_YEARS), F.col("release_year"))
+
+
+def _as_vector(*numbers: Column) -> Column:
+    """A feature vector, with 0 for null."""
+    return array_to_vector(F.array(*(F.coalesce(n.cast("double"), F.lit(0.0)) for n in numbers)))
+
+
+def _expected_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``[movie_id, listed, release_year, n, total, expected]`` for all listed or rated movies.
+
+    A movie's mean weighted by its count gives the same fit as its single ratings would, so the
+    regression reads one row per movie.
+    """
+    catalogue = parse_titles(movies).selectExpr("*", "true AS listed").drop("title")
+    described = catalogue.join(rating_totals(ratings, "movie_id"), "movie_id", "full")
+    described = materialize(with_overrides(described).fillna(0, ["n", "total"]))
+
     decades = (_plausible_year() - 2000) / 10
-    rows = _assemble(described, [decades, decades * decades, decades.isNull()])
-    rated = rows.where("n_ratings > 0")
+    era = {"decades": decades, "curvature": decades * decades, "undated": decades.isNull()}
+    rows = described.withColumns({**era, "genre_list": single_genres("genres")}).fillna(0, [*era])
+    hashing = HashingTF(inputCol="genre_list", outputCol="genre_flags", numFeatures=GENRE_SLOTS)
+    assembler = VectorAssembler(inputCols=[*era, "genre_flags"], outputCol="features")
+    rows = assembler.transform(hashing.transform(rows))
+
+    rated = rows.where("n > 0").withColumn("label", F.expr("total / n"))
     if rated.isEmpty():
         rows = rows.withColumn("prediction", F.lit(MID_SCALE))
     else:
-        learner = LinearRegression(weightCol="n_ratings", regParam=1e-2, solver="normal")
+        learner = LinearRegression(weightCol="n", regParam=1e-2, solver="normal")
         rows = learner.fit(rated).transform(rows)
-    prediction = on_scale(F.col("prediction")).alias("prediction")
-    return rows.select("movie_id", "release_year", "n_ratings", prediction)
-
-
-def _catalogue(movies: DataFrame) -> DataFrame:
-    genre_list = single_genres("genres").alias("genre_list")
-    return with_overrides(parse_titles(movies)).select("movie_id", "release_year", genre_list)
-
-
-def _plausible_year() -> Column:
-    return F.when(F.col("release_year").between(*PLAUSIBLE_YEARS), F.col("release_year"))
+    expected = on_scale(F.col("prediction")).alias("expected")
+    return rows.select("movie_id", "listed", "release_year", "n", "total", expected)
 
 
 def _history_features(
     train: DataFrame, targets: DataFrame, movies: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Both tables with ``features``: movie and user effects and support, age, and genres.
+    """Both tables with ``features``.
+
+    These are what the movie's genres and year lead one to expect, the movie's and the user's
+    effects beyond that, the number of ratings behind each effect, and the movie's age.
 
     A training row is left out of its own movie's and user's history. Its features would otherwise
     hold its rating, and the model would trust small histories far too much.
     """
-    totals = rating_totals(train, "movie_id")
-    by_movie = materialize(totals.join(_catalogue(movies), "movie_id", "full"))
-    mu = mean_of_totals(by_movie)
-    movie_history = by_movie.withColumns(
-        {"movie_n": F.col("n"), "movie_sum": F.col("total") - F.col("n") * mu}
-    ).drop("n", "total")
+    by_movie = materialize(_expected_ratings(train, movies))
+    movie_history = by_movie.selectExpr(
+        "movie_id", "release_year", "expected", "n AS movie_n", "total - n * expected AS movie_sum"
+    )
 
     def effect(kind: str) -> Column:
         return F.col(f"{kind}_sum") / (F.col(f"{kind}_n") + LAM)
@@ -103,33 +118,24 @@ def _history_features(
         n, total = f"{kind}_n", f"{kind}_sum"
         return rows.withColumns({n: F.col(n) - 1, total: F.col(total) - own})
 
+    surprise = F.col("rating") - F.col("expected")
+    residual = surprise - effect("movie")
     examples = lookup(train, movie_history, "movie_id", counts=by_movie, reused=True)
-    examples = without_own(examples, "movie", F.col("rating") - mu)
-    residual = F.col("rating") - mu - effect("movie")
+    examples = without_own(examples, "movie", surprise)
     by_user = materialize(
         examples.groupBy("user_id").agg(F.count("*").alias("n"), F.sum(residual).alias("user_sum"))
     )
     user_history = by_user.withColumnRenamed("n", "user_n")
-    examples = lookup(examples, user_history, "user_id", counts=by_user)
+    examples = lookup(examples, user_history, "user_id", counts=by_user, reused=True)
     examples = without_own(examples, "user", residual)
 
-    cases = lookup(targets, movie_history, "movie_id")
+    cases = lookup(targets, movie_history, "movie_id").fillna(mean_of_totals(by_movie), "expected")
     cases = lookup(cases, user_history, "user_id", counts=key_counts(targets, "user_id"))
 
     age = utc_year(F.col("ts")) - _plausible_year()
-    log_age = F.log1p(F.when(age >= 0, age))
-    numbers = [effect("movie"), effect("user"), F.log1p("movie_n"), F.log1p("user_n")]
-    numbers += [log_age, log_age.isNull()]
-    return _assemble(examples, numbers), _assemble(cases, numbers)
-
-
-def _assemble(rows: DataFrame, numbers: list[Column]) -> DataFrame:
-    """Add ``features``: the numbers, with 0 for null, and the hashed ``genre_list``."""
-    named = {
-        f"feature_{index}": F.coalesce(number.cast("double"), F.lit(0.0))
-        for index, number in enumerate(numbers)
-    }
-    rows = rows.withColumns({**named, "genre_list": F.coalesce("genre_list", F.array())})
-    hashing = HashingTF(inputCol="genre_list", outputCol="genre_flags", numFeatures=GENRE_SLOTS)
-    assembler = VectorAssembler(inputCols=[*named, "genre_flags"], outputCol="features")
-    return assembler.transform(hashing.transform(rows))
+    root_age = F.sqrt(F.when(age >= 0, age))
+    trust = (F.col(n) / (F.col(n) + LAM) for n in ("movie_n", "user_n"))
+    features = _as_vector(
+        F.col("expected"), effect("movie"), effect("user"), *trust, root_age, root_age.isNull()
+    )
+    return examples.withColumn("features", features), cases.withColumn("features", features)

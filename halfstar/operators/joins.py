@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.storage import files
@@ -12,6 +12,7 @@ from halfstar.storage.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 TILE_ROWS = 256
 
 
@@ -20,10 +21,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` are small enough to send it to every executor."""
+def fits_in_memory(table: DataFrame, n_shares: int = 1) -> bool:
+    """Whether a task can hold ``table``, or one of ``n_shares`` of it, going by its files' size."""
     limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return files.stored_within(table, int(limit))
+    return files.stored_within(table, int(limit) * n_shares)
+
+
+def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Share a small input among all tasks before costly work. A large one is spread already."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    return rows.repartition(n_tasks, key) if files.stored_within(rows, SMALL_INPUT_BYTES) else rows
 
 
 def key_counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -59,7 +66,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has at most one row per key.
 
     The table is broadcast if its files are small. Otherwise both sides are shuffled, with the
-    hot keys salted over several tasks.
+    hot keys salted over several tasks, and sorted only if a task's share is too large to hash.
 
     Args:
         table: A stored table, or something no larger that is derived from stored tables.
@@ -69,7 +76,7 @@ def lookup(
         reused: Whether the result is read more than once. A shuffled join is then materialized.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
+    if fits_in_memory(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
     hot = hot_keys(key_counts(rows, *keys) if counts is None else counts, keys)
@@ -82,6 +89,8 @@ def lookup(
     copied_table = _join(table, hot, keys, "left", match_nulls=True).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
+    if fits_in_memory(table, shuffle_partitions(rows.sparkSession)):
+        copied_table = copied_table.hint("shuffle_hash")
     joined = _join(
         salted_rows.drop("pieces"), copied_table.drop("pieces"), [*keys, "salt"], how, match_nulls
     ).drop("salt")

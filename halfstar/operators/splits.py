@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, latest_first, latest_ratings
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import key_counts, lookup, spread_out
 from halfstar.operators.ranking import top_k
 from halfstar.session import concurrently
 from halfstar.settings import HOLDOUT_SHARE, STANDARD_STUDY, StudySettings
@@ -65,48 +65,60 @@ def rating_strata(ratings: DataFrame) -> Strata:
 
 
 def stratified_draw(
-    ratings: DataFrame, seed: int, share: float = HOLDOUT_SHARE, key: RowKey = "rating_id"
+    ratings: DataFrame,
+    seed: int,
+    share: float = HOLDOUT_SHARE,
+    key: RowKey = "rating_id",
+    *,
+    reused: bool = False,
 ) -> DataFrame:
-    """Add ``stratum``, and ``is_holdout`` for exactly ``ceil(share * n)`` of a stratum's rows."""
+    """Add ``stratum``, and ``is_holdout`` for exactly ``ceil(share * n)`` of a stratum's n rows.
+
+    Digests are uniform, so a stratum's cutoff lies near ``share`` of the way through their range.
+    Those outside a band around that point are clamped to its ends, which leaves about sqrt(n)
+    values to be ordered. In the rare case that a cutoff misses its band, the bands are widened.
+
+    If the result is ``reused``, it is materialized so that each row is hashed only once.
+    """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
     strata = rating_strata(ratings)
-    stratified = ratings.withColumn("stratum", strata.number())
+    quotas = {stratum: math.ceil(Fraction(str(share)) * n) for stratum, n in strata.sizes.items()}
+    rows = spread_out(ratings, key) if reused else ratings
+    stratified = rows.withColumn("stratum", strata.number())
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
-    digests = stratified.select("stratum", digest.alias("digest"))
 
-    cutoffs, sigmas = {}, BAND_SIGMAS
-    while len(cutoffs) < len(strata.sizes):
-        cutoffs = _cutoffs_in_band(digests, strata.sizes, share, sigmas)
+    sigmas = BAND_SIGMAS
+    while True:
+        lows, highs = (_band_end(strata, share, side * sigmas) for side in (-1, 1))
+        clamped = F.least(F.greatest(digest, _by_stratum(lows)), _by_stratum(highs))
+        hashed = stratified.withColumn("digest", clamped)
+        if reused:
+            hashed = materialize(hashed)
+        cutoffs = _cutoffs(hashed, quotas)
+        if all(lows[stratum] < cutoffs[stratum] < highs[stratum] for stratum in quotas):
+            is_holdout = F.col("digest") <= _by_stratum(cutoffs)
+            return hashed.withColumn("is_holdout", is_holdout).drop("digest")
         sigmas *= 4
-    return stratified.withColumn("is_holdout", digest <= _by_stratum(cutoffs))
-
 
-def _cutoffs_in_band(
-    digests: DataFrame, sizes: Mapping[int, int], share: float, sigmas: float
-) -> dict[int, str]:
-    """The greatest drawn digest of each stratum, if it lies within ``sigmas`` of where expected.
 
-    Digests are uniform, so the cutoff is near ``share`` of the way through their range. Those
-    outside a band around that point are only counted, which leaves about sqrt(n) to be ordered.
-    """
-    quotas, lows, highs = {}, {}, {}
-    for stratum, n in sizes.items():
-        quotas[stratum] = math.ceil(Fraction(str(share)) * n)
-        margin = sigmas * (math.sqrt(share * (1 - share) / n) + 1 / n)
-        lows[stratum], highs[stratum] = _digest_at(share - margin), _digest_at(share + margin)
-
-    quota, low, high = _by_stratum(quotas), _by_stratum(lows), _by_stratum(highs)
-    clamped = digests.withColumn("digest", F.least(F.greatest("digest", low), high))
+def _cutoffs(hashed: DataFrame, quotas: Mapping[int, int]) -> dict[int, str]:
+    """The digest at which each stratum's quota is reached."""
     so_far = F.sum("n").over(Window.partitionBy("stratum").orderBy("digest"))
-    found = (
-        key_counts(clamped, "stratum", "digest")
-        .withColumn("so_far", so_far)
-        .where((F.col("so_far") - F.col("n") < quota) & (quota <= F.col("so_far")))
-        .select("stratum", "digest")
-        .collect()
+    reached = (
+        key_counts(hashed, "stratum", "digest")
+        .withColumn("excess", so_far - _by_stratum(quotas))
+        .where("0 <= excess AND excess < n")
     )
-    return {stratum: at for stratum, at in found if lows[stratum] < at < highs[stratum]}
+    return dict(reached.select("stratum", "digest").collect())
+
+
+def _band_end(strata: Strata, share: float, sigmas: float) -> dict[int, str]:
+    """For each stratum, the digest that many standard deviations from its expected cutoff."""
+    return {
+        stratum: _digest_at(share + sigmas * (math.sqrt(share * (1 - share) / n) + 1 / n))
+        for stratum, n in strata.sizes.items()
+    }
 
 
 def _digest_at(fraction: float) -> str:
@@ -154,28 +166,31 @@ def repair_coverage(drawn: DataFrame) -> DataFrame:
     """Replace ``is_holdout`` by ``set_name`` (dev or validation) and ``moved_back``.
 
     A drawn row moves back to dev if all rows of its user, or of its movie, were drawn: a model
-    could not score it. Such users and movies are few, so this is usually a broadcast.
+    could not score it. Only the drawn rows are joined, and only to those few users and movies.
     """
 
     def uncovered(key: str) -> DataFrame:
         tally = drawn.groupBy(key).agg(F.every("is_holdout").alias(f"uncovered_{key}"))
         return materialize(tally.where(f"uncovered_{key}"))
 
-    flagged = drawn
+    undrawn, candidates = (rows.drop("is_holdout") for rows in separate(drawn))
+    flagged = candidates
     for key, table in zip(PAIR, concurrently(drawn.sparkSession, uncovered, PAIR)):
-        flagged = lookup(flagged, table, key, counts=key_counts(drawn, key))
+        flagged = lookup(flagged, table, key, counts=key_counts(candidates, key))
     moved_back = F.coalesce("uncovered_user_id", "uncovered_movie_id", F.lit(False))
-    set_name = F.when(F.col("is_holdout") & ~moved_back, "validation").otherwise("dev")
-    return flagged.select(
-        *drawn.columns, set_name.alias("set_name"), moved_back.alias("moved_back")
-    ).drop("is_holdout")
+    set_name = F.when(moved_back, "dev").otherwise("validation")
+    labelled = materialize(
+        flagged.select(*undrawn.columns, set_name.alias("set_name"), moved_back.alias("moved_back"))
+    )
+    return undrawn.selectExpr("*", "'dev' AS set_name", "false AS moved_back").unionByName(labelled)
 
 
 def dev_validation(
     ratings: DataFrame, settings: StudySettings = STANDARD_STUDY, key: RowKey = "rating_id"
 ) -> DataFrame:
     """Add ``set_name`` and ``moved_back``: a stratified validation set, fully covered by dev."""
-    drawn = stratified_draw(ratings, settings.validation_seed, settings.holdout_share, key)
+    seed, share = settings.validation_seed, settings.holdout_share
+    drawn = stratified_draw(ratings, seed, share, key, reused=True)
     return repair_coverage(drawn.drop("stratum"))
 
 
@@ -192,7 +207,7 @@ def study_sets(
     ratings: DataFrame, settings: StudySettings = STANDARD_STUDY, key: RowKey = "rating_id"
 ) -> DataFrame:
     """Add ``set_name``: validation is set aside first, then dev is split into train and test."""
-    outer = materialize(dev_validation(ratings, settings, key).drop("moved_back"))
+    outer = dev_validation(ratings, settings, key).drop("moved_back")
     inner = train_test(outer.where("set_name = 'dev'"), settings, key)
     return inner.unionByName(outer.where("set_name = 'validation'"))
 

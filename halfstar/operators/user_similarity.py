@@ -70,7 +70,8 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """
     popularity = materialize(key_counts(entries, "movie_id"))
     ranked = lookup(entries, popularity, "movie_id", counts=popularity, reused=True)
-    ranked = with_totals_before(ranked, "list_id", "n", {"rarer": F.lit(1)})
+    ranked = ranked.withColumnRenamed("n", "n_raters")
+    ranked = with_totals_before(ranked, "list_id", "n_raters", {"rarer": F.lit(1)})
 
     def witnesses(size: Column) -> Column:
         return F.least(2 + F.floor(size / 16), _share_of(size, threshold))

@@ -9,6 +9,7 @@ follows its own size, and readers add up what has been committed.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Starting a job changes the session's settings for a moment, so jobs start one at a time.
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stream of the rating events in a Parquet file, or in a folder to which files are added."""
@@ -65,7 +69,7 @@ class FeedJob(ABC):
         """Start or resume the job. ``trigger`` is as in ``DataStreamWriter.trigger``."""
         writer = self.admit(events).writeStream.foreachBatch(self._apply)
         writer = writer.option("checkpointLocation", f"{self.output}/_checkpoint")
-        with _unless_set(self.spark, STATE_SETTINGS):
+        with _STARTING, _unless_set(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, events: DataFrame) -> DataFrame:
