@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from halfstar.queries import Query
@@ -57,9 +58,20 @@ def assert_rows(
         assert same, f"{found_row} instead of {wanted_row}"
 
 
-def assert_matches_statement(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_statement(actual: pa.Table, statement: str, data_dir: str) -> None:
     """Assert that a result has the columns, types and rows that a statement gives."""
-    actual, expected = result.toArrow(), run_statement(statement, data_dir)
+    expected = run_statement(statement, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, tuples(expected))
+
+
+def runs(query: str, *data_sets: str) -> pytest.MarkDecorator:
+    """Give a test the ``result`` of a query on each data set: by default small, awkward, empty."""
+    cases = [(query, data_set) for data_set in data_sets or ("small", "awkward", "empty")]
+    return pytest.mark.parametrize(("query", "data_set"), cases)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
