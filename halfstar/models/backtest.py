@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import utc_year
 from halfstar.functions.stats import rmse
 from halfstar.operators.cleaning import REQUIRED, dated
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import rating_totals
 from halfstar.settings import LAM
 from halfstar.storage.scratch import materialize
@@ -81,7 +82,8 @@ def _user_effects(rows: DataFrame, movie_effects: DataFrame, lam: float) -> Data
         .agg(F.sum("n").alias("n"), F.collect_list("rate_year").alias("years"))
         .where("size(years) > 1")
     )
-    train = _carried_forward(lookup(rows, returning.drop("n"), "user_id", "inner", counts=returning))
+    train = lookup(rows, returning.drop("n"), "user_id", "inner", counts=returning)
+    train = _carried_forward(train)
     train = lookup(train, movie_effects, ["movie_id", "rate_year"], counts=movie_effects)
     effect = F.sum(F.col("rating") - F.col("movie_score")) / (F.count("*") + lam)
     return train.groupBy("user_id", "rate_year").agg(effect.alias("b_u"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_array, sql_double
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.settings import LAM
 from halfstar.storage.scratch import materialize
@@ -252,7 +253,8 @@ class _Residuals:
 
     def effect_table(self, effect: Effect, recipes: Sequence[Recipe]) -> DataFrame:
         values = _shrunk(effect, recipes, self._elements("sums"))
-        return self._sum_by([effect.key]).selectExpr(effect.key, "n", f"{sql_array(values)} AS effect")
+        sums = self._sum_by([effect.key])
+        return sums.selectExpr(effect.key, "n", f"{sql_array(values)} AS effect")
 
     def without(self, effect: Effect, table: DataFrame) -> "_Residuals":
         """The residuals after a fitted effect is taken out."""

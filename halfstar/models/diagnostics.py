@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import comparable, hashed_uniform, rmse
 from halfstar.models.bias import BiasModel
 from halfstar.operators.cleaning import PAIR, with_catalogue
-from halfstar.operators.joins import key_counts, shuffle_partitions
+from halfstar.operators.partitioning import key_counts, shuffle_partitions
 from halfstar.operators.ranking import top_k
 from halfstar.storage.scratch import materialize
 

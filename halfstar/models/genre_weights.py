@@ -49,7 +49,8 @@ def fit_genre_weights(
 def _solve_directly(system: DataFrame, members: DataFrame, lam: float) -> DataFrame:
     unknowns = system.toArrow()
     index = {genre: place for place, genre in enumerate(unknowns["genre"].to_pylist())}
-    together = members.withColumn("other", F.explode("genre_list")).groupBy("genre", "other").sum("n")
+    companions = members.withColumn("other", F.explode("genre_list"))
+    together = companions.groupBy("genre", "other").sum("n")
     matrix = lam * np.eye(len(index))
     for genre, other, n in together.collect():
         matrix[index[genre], index[other]] += n

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.cleaning import PAIR, REQUIRED
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import lookup, repeated_lookups
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.settings import LAM
 from halfstar.storage.scratch import LoopState, materialize
@@ -36,32 +36,38 @@ def fit_jointly(ratings: DataFrame, lam: float = LAM, tolerance: float = 1e-3) -
         )
     )
     links = ratings.select(*PAIR)
-    user_state = LoopState()
+    solved = _solve_movies(links, movies, lam, tolerance)
+    rated = lookup(links, solved.select("movie_id", "x"), "movie_id", counts=movies)
+    fitted = users.drop("n").join(_absorbed_by_users(rated, "x", lam), "user_id")
+    fitted = fitted.withColumn("effect", user_alone - F.col("absorbed"))
+    return (
+        solved.selectExpr("'movie' AS kind", "movie_id AS entity_id", "n", "x AS effect")
+        .unionByName(fitted.selectExpr("'user' AS kind", "user_id AS entity_id", "n", "effect"))
+        .withColumn("adjusted_mean", mu + F.col("effect"))
+    )
 
-    def absorbed_by_users(vectors: DataFrame, column: str) -> DataFrame:
-        rows = lookup(links, vectors.select("movie_id", column), "movie_id", counts=movies)
-        return rows.groupBy("user_id").agg((F.sum(column) / (F.count("*") + lam)).alias("absorbed"))
 
-    def multiply(vectors: DataFrame) -> DataFrame:
-        absorbed = user_state.advance(absorbed_by_users(vectors, "p"))
-        echoes = lookup(links, absorbed, "user_id", counts=users)
-        terms = vectors.select("movie_id", ((n + lam) * F.col("p")).alias("term")).unionByName(
-            echoes.selectExpr("movie_id", "-absorbed AS term")
-        )
-        return terms.groupBy("movie_id").agg(F.sum("term").alias("product"))
+def _absorbed_by_users(rows: DataFrame, column: str, lam: float) -> DataFrame:
+    """``[user_id, n, absorbed]``: by how much a column of movie effects lowers each user's own."""
+    n = F.count("*")
+    return rows.groupBy("user_id").agg(n.alias("n"), (F.sum(column) / (n + lam)).alias("absorbed"))
 
+
+def _solve_movies(links: DataFrame, movies: DataFrame, lam: float, tolerance: float) -> DataFrame:
+    user_state = LoopState()
     # The matrix has a non-negative inverse that maps the margins to ones, hence this bound.
     error_bound = F.max(F.abs("residual") / F.col("margin"))
-    solved = conjugate_gradient(movies, "movie_id", multiply, error_bound, tolerance)
-
-    movie_effects = solved.selectExpr("'movie' AS kind", "movie_id AS entity_id", "n", "x AS effect")
-    user_effects = users.join(absorbed_by_users(solved, "x"), "user_id").select(
-        F.lit("user").alias("kind"),
-        F.col("user_id").alias("entity_id"),
-        "n",
-        (user_alone - F.col("absorbed")).alias("effect"),
-    )
-    return movie_effects.unionByName(user_effects).withColumn("adjusted_mean", mu + F.col("effect"))
+
+    with repeated_lookups(links) as links_with:
+
+        def multiply(vectors: DataFrame) -> DataFrame:
+            rated = links_with(vectors, "movie_id")
+            users = user_state.advance(_absorbed_by_users(rated, "p", lam))
+            own = vectors.select("movie_id", ((F.col("n") + lam) * F.col("p")).alias("term"))
+            echoes = links_with(users, "user_id").selectExpr("movie_id", "-absorbed AS term")
+            return own.unionByName(echoes).groupBy("movie_id").agg(F.sum("term").alias("product"))
+
+        return conjugate_gradient(movies, "movie_id", multiply, error_bound, tolerance)
 
 
 def score_by_reliability(ratings: DataFrame, n_passes: int = 5, prior: float = 5.0) -> DataFrame:
@@ -86,12 +92,9 @@ def score_by_reliability(ratings: DataFrame, n_passes: int = 5, prior: float = 5
     miss = F.col("rating") - F.col("score")
     weight = (F.count("*") + prior) / (F.sum(miss * miss) + prior)
     movies = movie_state.advance(weighted_means(rows.withColumn("weight", F.lit(1.0))))
-    for _ in range(n_passes):
-        users = user_state.advance(
-            lookup(rows, movies.select("movie_id", "score"), "movie_id", counts=movies)
-            .groupBy("user_id")
-            .agg(F.count("*").alias("n"), weight.alias("weight"))
-        )
-        weighted = lookup(rows, users.drop("n"), "user_id", counts=users)
-        movies = movie_state.advance(weighted_means(weighted))
+    with repeated_lookups(rows) as rows_with:
+        for _ in range(n_passes):
+            by_user = rows_with(movies, "movie_id").groupBy("user_id")
+            users = user_state.advance(by_user.agg(F.count("*").alias("n"), weight.alias("weight")))
+            movies = movie_state.advance(weighted_means(rows_with(users, "user_id")))
     return movies.withColumnRenamed("n", "n_ratings")

@@ -86,6 +86,6 @@ def first_unseen(
         .drop("ahead", "n")
     )
     chosen = top_k(free, ["user_id"], ["position"], k)
-    # Nearly everyone gets the top of a chart, so demand falls with position.
-    demand = chart.select(*by, "position", (-F.col("position")).alias("n"))
+    # Nearly all picks come from the top of a chart, which makes those positions hot keys.
+    demand = chart.where(F.col("position") <= 2 * k).withColumn("n", F.lit(users.count()))
     return lookup(chosen, chart, [*by, "position"], "inner", counts=demand)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_array
 from halfstar.operators.cleaning import PAIR, genre_lists
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.storage.scratch import materialize
 
 # The commonest genres get an axis each for clustering. Any others share the axes by hash.
@@ -42,7 +43,10 @@ def segment_users(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int =
         .agg(F.expr("sum(share * (share - 2 * centre)) AS correction"))
         .join(F.broadcast(lengths), "cluster_no")
         .selectExpr(
-            "user_id", "n_movies", "cluster_no", "greatest(sq_length + correction, 0D) AS sq_distance"
+            "user_id",
+            "n_movies",
+            "cluster_no",
+            "greatest(sq_length + correction, 0D) AS sq_distance",
         )
     )
 

@@ -11,7 +11,8 @@ from halfstar.functions.dates import utc_year
 from halfstar.functions.stats import on_scale
 from halfstar.functions.titles import single_genres
 from halfstar.operators.cleaning import parse_titles, with_overrides
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.settings import LAM, MAX_RATING, MIN_RATING
 from halfstar.storage.scratch import materialize

@@ -12,7 +12,8 @@ from halfstar.functions.formulas import sql_array, sql_double
 from halfstar.functions.stats import comparable
 from halfstar.models.recommendations import first_unseen
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import repeated_lookups
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_position
 from halfstar.storage.scratch import LoopState, materialize
 
@@ -53,8 +54,7 @@ def _fit_mixture(
     """``[user_id, n, belief]`` and ``[movie_id, n, log_lift]``, with one value per taste."""
     tastes = range(n_tastes)
 
-    def summed(source: DataFrame, source_key: str, column: str, key: str) -> DataFrame:
-        rows = lookup(rated, source.select(source_key, column), source_key, counts=source)
+    def summed(rows: DataFrame, column: str, key: str) -> DataFrame:
         sums = sql_array(f"sum({column}[{taste}])" for taste in tastes)
         return rows.groupBy(key).agg(F.count("*").alias("n"), F.expr(f"{sums} AS sums"))
 
@@ -66,11 +66,15 @@ def _fit_mixture(
 
     user_state, movie_state = LoopState(), LoopState()
     users = user_state.advance(key_counts(rated, "user_id").withColumn("belief", F.expr(at_random)))
-    for _ in range(n_passes):
-        movies = movie_state.advance(summed(users, "user_id", "belief", "movie_id"))
-        movies = _with_log_lift(movies, n_tastes, smoothing)
-        evidence = summed(movies, "movie_id", "log_lift", "user_id").withColumn("odds", F.expr(odds))
-        users = user_state.advance(evidence.selectExpr("user_id", "n", f"{belief} AS belief"))
+    with repeated_lookups(rated) as rated_with:
+        for _ in range(n_passes):
+            raters = movie_state.advance(summed(rated_with(users, "user_id"), "belief", "movie_id"))
+            movies = _with_log_lift(raters, n_tastes, smoothing)
+            users = user_state.advance(
+                summed(rated_with(movies, "movie_id"), "log_lift", "user_id")
+                .withColumn("odds", F.expr(odds))
+                .selectExpr("user_id", "n", f"{belief} AS belief")
+            )
     return users, movies
 
 

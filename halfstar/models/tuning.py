@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import comparable
 from halfstar.models.bias import MOVIE, USER, ModelFamily, Shrinkage, final_recipe, fit_family
 from halfstar.models.evaluation import scoreboard
-from halfstar.operators.joins import key_counts
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import count_histogram
 from halfstar.session import concurrently
 from halfstar.settings import LAM_GRID

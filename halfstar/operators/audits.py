@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import sum_or_zero
 from halfstar.functions.titles import count_bracketed_numbers, first_year, trailing_year
 from halfstar.operators.cleaning import PAIR, REQUIRED, parse_titles, with_age
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import side_by_side
 
 # Defects that a row has on its own, as conditions on the row and its catalogue entry.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, REQUIRED, latest_ratings
-from halfstar.operators.joins import key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.session import concurrently
 from halfstar.storage.scratch import LoopState, materialize
 

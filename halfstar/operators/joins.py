@@ -1,58 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.storage import files
+from halfstar.operators.partitioning import HotKeys, fits_in_memory, key_counts, shuffle_partitions
 from halfstar.storage.scratch import materialize
 
-BROADCAST_BYTES_SETTING = "spark.halfstar.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
-SMALL_INPUT_BYTES = 16 * 1024 * 1024
 TILE_ROWS = 256
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_in_memory(table: DataFrame, n_shares: int = 1) -> bool:
-    """Whether a task can hold ``table``, or one of ``n_shares`` of it, going by its files' size."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return files.stored_within(table, int(limit) * n_shares)
-
-
-def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
-    """Share a small input among all tasks before costly work. A large one is spread already."""
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(n_tasks, key) if files.stored_within(rows, SMALL_INPUT_BYTES) else rows
-
-
-def key_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """``[*keys, n]``: the number of rows of each key."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n"))
-
-
-def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``[*keys, pieces]``: the keys that may be too heavy for one task, and how to cut them.
-
-    The k-th heaviest key holds at most 1/k of the rows. With P shuffle partitions, cutting it
-    into P/k pieces leaves none above 1/P, and keys past the P-th need no cutting. The result has
-    at most P rows, so it is computed at once and marked for broadcast.
-    """
-    spark = counts.sparkSession
-    n_tasks = shuffle_partitions(spark)
-    heaviest = counts.orderBy(F.desc("n"), *keys).limit(n_tasks).select(*keys).toArrow()
-    pieces = [math.ceil(n_tasks / rank) for rank in range(1, len(heaviest) + 1)]
-    hot = heaviest.append_column("pieces", pa.array(pieces, pa.int32()))
-    return F.broadcast(spark.createDataFrame(hot))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -66,7 +26,7 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has at most one row per key.
 
     The table is broadcast if its files are small. Otherwise both sides are shuffled, with the
-    hot keys salted over several tasks, and sorted only if a task's share is too large to hash.
+    hot keys salted over several tasks.
 
     Args:
         table: A stored table, or something no larger that is derived from stored tables.
@@ -78,25 +38,48 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_in_memory(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
-
-    hot = hot_keys(key_counts(rows, *keys) if counts is None else counts, keys)
-    pieces = F.coalesce("pieces", F.lit(1))
-    # Salting by input partition keeps a hot key as spread out as it was, even if its rows are
-    # all alike, and gives a row the same salt when its task is retried.
-    salted_rows = _join(rows, hot, keys, "left", match_nulls=True).withColumn(
-        "salt", F.spark_partition_id() % pieces
-    )
-    copied_table = _join(table, hot, keys, "left", match_nulls=True).withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    if fits_in_memory(table, shuffle_partitions(rows.sparkSession)):
-        copied_table = copied_table.hint("shuffle_hash")
-    joined = _join(
-        salted_rows.drop("pieces"), copied_table.drop("pieces"), [*keys, "salt"], how, match_nulls
-    ).drop("salt")
+    hot = HotKeys.find(key_counts(rows, *keys) if counts is None else counts, keys)
+    joined = _join_salted(hot.salt(rows), table, hot, how, match_nulls)
     return materialize(joined) if reused else joined
 
 
+@contextmanager
+def repeated_lookups(rows: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """``lookup(rows, table, key)`` for loops, in which the same rows meet a new table every step.
+
+    Where tables are too large to broadcast, the rows are shuffled once per key and kept that way,
+    so each step moves only its table. A table must give its keys' row counts in ``n``.
+    """
+    kept: dict[str, tuple[HotKeys, DataFrame]] = {}
+
+    def look_up(table: DataFrame, key: str) -> DataFrame:
+        if fits_in_memory(table):
+            return rows.join(F.broadcast(table), key, "left")
+        if key not in kept:
+            hot = HotKeys.find(table, [key])
+            n_tasks = shuffle_partitions(rows.sparkSession)
+            placed = hot.salt(rows).repartition(n_tasks, *hot.salted_keys)
+            kept[key] = hot, placed.persist(StorageLevel.MEMORY_AND_DISK)
+        hot, placed = kept[key]
+        return _join_salted(placed, table, hot)
+
+    try:
+        yield look_up
+    finally:
+        for _, placed in kept.values():
+            placed.unpersist()
+
+
+def _join_salted(
+    salted: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """A shuffled join, which sorts only if a task's share of the table is too large to hash."""
+    copied = hot.copy(table)
+    if fits_in_memory(table, shuffle_partitions(table.sparkSession)):
+        copied = copied.hint("shuffle_hash")
+    return _join(salted, copied, hot.salted_keys, how, match_nulls).drop("salt")
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, match_nulls: bool
 ) -> DataFrame:
@@ -107,29 +90,22 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: str, sizes: DataFrame | None = None
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner many-to-many join in which no task gets a whole large group.
 
     Each side of a key's group is cut by row hash into pieces of about ``TILE_ROWS`` rows, and
-    every two pieces are joined on their own. Both sides are read more than once.
-
-    Args:
-        sizes: ``[on, n_left, n_right]`` for the keys to join, as a stored table, if known.
+    every two pieces are joined on their own. Both sides are read twice.
     """
-    if sizes is None:
-        left_sizes = key_counts(left, on).toDF(on, "n_left")
-        sizes = materialize(left_sizes.join(key_counts(right, on).toDF(on, "n_right"), on))
+    left_sizes = key_counts(left, on).toDF(on, "n_left")
+    sizes = materialize(left_sizes.join(key_counts(right, on).toDF(on, "n_right"), on))
     tile = [on, "tile_left", "tile_right"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         own_pieces, other_pieces = (F.ceil(F.col(f"n_{name}") / TILE_ROWS) for name in (own, other))
-        counts = sizes.withColumnRenamed(f"n_{own}", "n")
         # The partition count is explicit because the input is small next to the work it causes,
         # which adaptive execution would mistake for a reason to merge tasks.
         return (
-            lookup(side, sizes, on, "inner", counts=counts)
+            lookup(side, sizes, on, "inner", counts=sizes.withColumnRenamed(f"n_{own}", "n"))
             .withColumn(f"tile_{own}", F.pmod(F.xxhash64(*side.columns), own_pieces))
             .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), other_pieces - 1)))
             .drop("n_left", "n_right")

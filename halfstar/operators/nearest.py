@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_array, sql_double
 from halfstar.functions.stats import comparable
-from halfstar.operators.joins import shuffle_partitions
+from halfstar.operators.partitioning import shuffle_partitions
 from halfstar.operators.ranking import top_k, with_position
 
 CODE_BITS = 60

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stats import sum_or_zero
 from halfstar.operators.cleaning import PAIR, complete
-from halfstar.operators.joins import key_counts
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_position
 from halfstar.session import concurrently
 from halfstar.settings import LIGHT_USER_MAX

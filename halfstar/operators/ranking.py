@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import hot_keys, key_counts, lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import HotKeys, key_counts
 from halfstar.storage.scratch import materialize
 
 SPAN_BITS = 17
@@ -41,7 +42,8 @@ def with_position(
     them. Those offsets are one row per shuffle partition.
     """
     places = F.sum(weight or F.lit(1))
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranged = materialize(ranged)
     offsets = (
         ranged.groupBy("range")
         .agg(places.alias("size"))
@@ -54,21 +56,27 @@ def with_position(
 
 
 def with_totals_before(
-    rows: DataFrame, key: str, order: str, measures: Mapping[str, Column]
+    rows: DataFrame,
+    key: str,
+    order: str,
+    measures: Mapping[str, Column],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sum of each measure over the same key's rows that have a smaller ``order``.
 
     ``order`` is a non-null integer column, such as a time in seconds. Ordinary keys take a plain
     window. Hot keys are set apart and summed span by span, in parallel.
+
+    If ``rows`` are costly to compute, pass their ``counts`` per key: they are then computed once.
     """
-    hot = hot_keys(key_counts(rows, key), [key])
     earlier = _strictly_before([key], order)
-    ordinary = rows.join(hot, key, "left_anti").withColumns(
-        {name: _sum_over(measure, earlier) for name, measure in measures.items()}
-    )
-    hot_rows = rows.join(hot, key, "left_semi")
+    running = {name: _sum_over(measure, earlier) for name, measure in measures.items()}
+    hot = HotKeys.find(key_counts(rows, key) if counts is None else counts, [key])
+    if not hot:
+        return rows.withColumns(running)
+    ordinary, hot_rows = hot.split(rows if counts is None else materialize(rows))
     totals = materialize(_totals_before_by_span(hot_rows, key, order, measures))
-    return ordinary.unionByName(lookup(hot_rows, totals, [key, order]))
+    return ordinary.withColumns(running).unionByName(lookup(hot_rows, totals, [key, order]))
 
 
 def _totals_before_by_span(

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, latest_first, latest_ratings
-from halfstar.operators.joins import key_counts, lookup, spread_out
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts, spread_out
 from halfstar.operators.ranking import top_k
 from halfstar.session import concurrently
 from halfstar.settings import HOLDOUT_SHARE, STANDARD_STUDY, StudySettings
@@ -218,7 +219,7 @@ def rows_of(labelled: DataFrame, *set_names: str) -> DataFrame:
 
 
 def leave_last_out(ratings: DataFrame) -> DataFrame:
-    """Each pair's latest row with ``set_name``: test for a user's last movie, unless the only one."""
+    """Each pair's latest row with ``set_name``: test for the last of a user's several movies."""
     current = materialize(latest_ratings(ratings))
     last_of_several = (
         top_k(current, ["user_id"], latest_first(), 2)

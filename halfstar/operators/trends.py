@@ -10,9 +10,9 @@ from halfstar.functions.dates import utc_date, utc_week_start, utc_year
 from halfstar.functions.stats import sum_or_zero
 from halfstar.operators.cleaning import REQUIRED, dated, genre_lists
 from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import rating_totals
 from halfstar.operators.ranking import with_totals_before
-from halfstar.storage.scratch import materialize
 
 
 def _over_users() -> list[Column]:
@@ -83,7 +83,9 @@ def burst_days(
     """Days on which a movie got over ``factor`` times its daily average of the days before."""
     days = dated(ratings).withColumn("rate_day", utc_date(F.col("ts")))
     prior = (
-        Window.partitionBy("movie_id").orderBy(F.unix_date("rate_day")).rangeBetween(-prior_days, -1)
+        Window.partitionBy("movie_id")
+        .orderBy(F.unix_date("rate_day"))
+        .rangeBetween(-prior_days, -1)
     )
     n_prior = F.sum("n").over(prior)
     return (
@@ -106,14 +108,12 @@ def profiles_as_of_rating(ratings: DataFrame) -> DataFrame:
 
     These features leak nothing: later ratings never change them.
     """
-
-    def with_history(rows: DataFrame, kind: str) -> DataFrame:
+    timed = dated(ratings).select("rating_id", *REQUIRED, "ts")
+    rows = timed
+    for kind, key in (("movie", "movie_id"), ("user", "user_id")):
         measures = {f"{kind}_n": F.lit(1), f"{kind}_total": F.col("rating")}
-        return with_totals_before(rows, f"{kind}_id", "ts", measures)
-
-    rows = dated(ratings).select("rating_id", *REQUIRED, "ts")
-    rows = materialize(with_history(rows, "movie").drop("movie_id"))
-    return with_history(rows, "user").selectExpr(
+        rows = with_totals_before(rows, key, "ts", measures, key_counts(timed, key)).drop(key)
+    return rows.selectExpr(
         "rating_id",
         "movie_n",
         "try_divide(movie_total, movie_n) AS movie_mean",

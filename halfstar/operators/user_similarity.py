@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR
-from halfstar.operators.joins import key_counts, lookup, tiled_join
+from halfstar.operators.joins import lookup, tiled_join
+from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_totals_before
 from halfstar.storage.scratch import materialize
 

@@ -8,9 +8,11 @@ from halfstar.operators.profiles import first_rows
 from halfstar.operators.splits import dev_validation, rows_of, study_sets
 from halfstar.session import concurrently
 from halfstar.settings import STANDARD_STUDY, StudySettings
+from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.store import Store
 
 
+@scratch_scope()
 def store_dev_validation(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:
@@ -25,6 +27,7 @@ def store_dev_validation(
     return store
 
 
+@scratch_scope()
 def store_study_sets(
     ratings: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:

@@ -24,12 +24,13 @@ from halfstar.sources.lines import (
     read_lines,
     stream_lines,
 )
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def ingest_archives(
     spark: SparkSession, inbox: str, output: str, members: Members = STANDARD_MEMBERS
 ) -> Store:

@@ -14,10 +14,11 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.plans.ingest import delivery_tables, unapplied_lines
 from halfstar.settings import LAM
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
 
+@scratch_scope()
 def start_model(ratings: DataFrame, output: str, lam: float = LAM) -> Store:
     """Fit and save the model of the stored ratings, unless the folder already has one."""
     store = Store(ratings.sparkSession, output)
@@ -32,6 +33,7 @@ def start_model(ratings: DataFrame, output: str, lam: float = LAM) -> Store:
     return store
 
 
+@scratch_scope()
 def refresh_model(lines: DataFrame, output: str) -> Store:
     """Count in the rating files among ``lines`` that the table ``files`` doesn't list yet."""
     store = Store(lines.sparkSession, output)

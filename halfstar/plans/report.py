@@ -17,10 +17,11 @@ from halfstar.operators.profiles import (
 from halfstar.operators.splits import dev_validation, rows_of
 from halfstar.session import concurrently
 from halfstar.settings import STANDARD_STUDY, StudySettings
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
 
+@scratch_scope()
 def explore_dev_set(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.bias import (
+    EFFECTS,
     BiasModel,
     Fallback,
     ModelFamily,
@@ -29,9 +30,13 @@ from halfstar.plans.ingest import ingest_archives
 from halfstar.plans.report import report_tables
 from halfstar.settings import STANDARD_STUDY, StudySettings
 from halfstar.sources.archives import STANDARD_MEMBERS, Members
+from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.store import Store
 
+_MODEL_COLUMNS = ("rating_id", "rating", *(effect.key for effect in EFFECTS), "set_name")
 
+
+@scratch_scope()
 def run_study(
     spark: SparkSession,
     inbox: str,
@@ -81,6 +86,7 @@ def run_study(
     return store
 
 
+@scratch_scope()
 def compare_models(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:
@@ -96,6 +102,7 @@ def compare_models(
     return store
 
 
+@scratch_scope()
 def tune_final_model(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:
@@ -122,6 +129,7 @@ def tune_final_model(
     return store
 
 
+@scratch_scope()
 def train_final_model(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:
@@ -165,9 +173,9 @@ def _featured_sets(
 ) -> DataFrame:
     def split() -> DataFrame:
         labelled = study_sets(complete(ratings), settings)
-        return clean(labelled, movies, settings.year_overrides).drop("title")
+        return clean(labelled, movies, settings.year_overrides).select(*_MODEL_COLUMNS)
 
-    return store.once("sets", split, partition_by="set_name")
+    return store.once("sets", split)
 
 
 def _leaderboard(family: ModelFamily, sets: DataFrame, settings: StudySettings) -> DataFrame:

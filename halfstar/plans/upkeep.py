@@ -31,7 +31,7 @@ def store_clean_ratings(
 
 
 def backfill_release_years(fixes: DataFrame, output: str) -> Store:
-    """Apply hand corrections to ``clean_ratings``, and list the altered rows in ``year_changes``."""
+    """Apply hand corrections to ``clean_ratings``, and list altered rows in ``year_changes``."""
     store = Store(fixes.sparkSession, output)
     corrected = apply_year_fixes(store.read("clean_ratings"), fixes)
     changes = corrected.where("release_year IS DISTINCT FROM old_year").selectExpr(
@@ -67,7 +67,7 @@ def merge_current_ratings(ratings: DataFrame, lines: DataFrame, output: str) ->
 
 
 def add_yearly_sketches(ratings: DataFrame, output: str) -> Store:
-    """Append summaries of further ratings to ``sketches``, for ``distinct_estimates`` to combine."""
+    """Append summaries of further ratings to ``sketches``, for ``distinct_estimates`` to read."""
     store = Store(ratings.sparkSession, output)
     store.commit(append={"sketches": yearly_sketches(complete(ratings))})
     return store

@@ -21,7 +21,8 @@ _CLEANED = f"{sql.HISTORY}, {sql.featured('cleaned', 'history')}"
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete ratings with title, genres, release year and the movie's age when rated."""
     ratings, movies = read_table(spark, data_dir, "ratings"), catalogue(spark, data_dir)
-    return store_clean_ratings(ratings, movies, scratch_folder(spark, "clean")).read("clean_ratings")
+    store = store_clean_ratings(ratings, movies, scratch_folder(spark, "clean"))
+    return store.read("clean_ratings")
 
 
 CLEAN_RATINGS_SQL = f"""
@@ -62,7 +63,8 @@ def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").select("rating_id", "ts", rated_at)
 
 
-EPOCH_TO_TIMESTAMP_SQL = "SELECT rating_id, ts, make_timestamp(ts * 1000000) AS rated_at FROM ratings"
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT rating_id, ts, make_timestamp(ts * 1000000) AS rated_at FROM ratings"""
 
 
 def rating_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,7 +125,8 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return attached.selectExpr("rating_id", "rating", f"{model.predictor().raw} AS prediction")
 
 
-PREDICT_RATINGS_SQL = f"WITH {sql.PLAIN_MODEL} SELECT rating_id, rating, raw AS prediction FROM scored"
+PREDICT_RATINGS_SQL = f"""
+WITH {sql.PLAIN_MODEL} SELECT rating_id, rating, raw AS prediction FROM scored"""
 
 
 def fill_missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +137,8 @@ def fill_missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILL_MISSING_PREDICTIONS_SQL = f"""
-WITH {sql.PLAIN_MODEL} SELECT rating_id, rating, prediction, raw IS NULL AS is_missing FROM scored"""
+WITH {sql.PLAIN_MODEL}
+SELECT rating_id, rating, prediction, raw IS NULL AS is_missing FROM scored"""
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

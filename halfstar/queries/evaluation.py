@@ -52,7 +52,8 @@ def nested_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.nested_scores(model, featured_probe(spark, data_dir))
 
 
-NESTED_MODEL_RMSE_SQL = f"WITH {sql.PLAIN_MODEL}, {sql.nested_scores('scored')} SELECT * FROM nested"
+NESTED_MODEL_RMSE_SQL = f"""
+WITH {sql.PLAIN_MODEL}, {sql.nested_scores("scored")} SELECT * FROM nested"""
 
 
 def lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FOLD = "(rating_id % 5 + 5) % 5"
-_FOLD_GRID = f"SELECT {{'lam': lam, 'fold': range}}, lam, lam, lam, lam, true FROM {sql.LAMS}, range(5)"
+_FOLD_GRID = f"""SELECT {{'lam': lam, 'fold': range}}, lam, lam, lam, lam, true
+FROM {sql.LAMS}, range(5)"""
 CROSS_VALIDATED_LAMBDA_SQL = f"""
 WITH {sql.HISTORY}, {sql.featured("train", "history")}, holdout AS (SELECT * FROM train),
 {sql.bias_models(_FOLD_GRID, f"{_FOLD} != recipe.fold", f"{_FOLD} = recipe.fold")},

@@ -52,7 +52,8 @@ def scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCAN_ITEMS_SQL = f"""
-WITH {sql.MOVIE_FIELDS} SELECT movie_id, title, genres FROM movie_fields WHERE movie_id IS NOT NULL"""
+WITH {sql.MOVIE_FIELDS}
+SELECT movie_id, title, genres FROM movie_fields WHERE movie_id IS NOT NULL"""
 
 
 def movie_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +90,5 @@ def replace_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("file_name", text.replace_delimiter("raw_line").alias("line"))
 
 
-REPLACE_DELIMITER_SQL = "SELECT file_name, replace(raw_line, '::', chr(9)) AS line FROM rating_lines"
+REPLACE_DELIMITER_SQL = """
+SELECT file_name, replace(raw_line, '::', chr(9)) AS line FROM rating_lines"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators import profiles
-from halfstar.operators.joins import key_counts
+from halfstar.operators.partitioning import key_counts
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, cleaned_history, history
 from halfstar.settings import LIGHT_MOVIE_MAX, LIGHT_USER_MAX
@@ -86,7 +86,8 @@ def activity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SIX_NUMBERS = """count(*) AS n_entities, min(n) AS min_n, quantile_cont(n, 0.25) AS q1,
-quantile_cont(n, 0.5) AS median_n, avg(n) AS mean_n, quantile_cont(n, 0.75) AS q3, max(n) AS max_n"""
+quantile_cont(n, 0.5) AS median_n, avg(n) AS mean_n, quantile_cont(n, 0.75) AS q3,
+max(n) AS max_n"""
 ACTIVITY_SUMMARIES_SQL = f"""
 WITH {sql.COUNTS}
 SELECT 'user' AS kind, {_SIX_NUMBERS} FROM user_counts

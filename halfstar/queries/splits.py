@@ -105,7 +105,8 @@ def anti_join_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANTI_JOIN_REMOVED_SQL = f"""
 WITH {sql.OUTER_SPLIT}
-SELECT rating_id, user_id, movie_id, rating FROM outer_split WHERE is_holdout AND set_name = 'dev'"""
+SELECT rating_id, user_id, movie_id, rating
+FROM outer_split WHERE is_holdout AND set_name = 'dev'"""
 
 
 def union_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ FROM events, (SELECT avg(rating) AS mu FROM events) GROUP BY movie_id, mu"""
 
 def stream_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of the feed's users, with their live ratings folded into a frozen model."""
-    return _caught_up(UserEffects(history(spark, data_dir), scratch_folder(spark, "feed")), data_dir)
+    job = UserEffects(history(spark, data_dir), scratch_folder(spark, "feed"))
+    return _caught_up(job, data_dir)
 
 
 STREAM_USER_EFFECTS_SQL = f"""

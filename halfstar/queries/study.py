@@ -80,7 +80,7 @@ m AS (SELECT count(*) AS n, {sql.correlation("year_diff", "rating")} AS r
 SELECT (SELECT count(*) FROM dev) AS n_ratings,
        (SELECT count(*) FROM u) AS n_users,
        (SELECT count(*) FROM m) AS n_movies,
-       (SELECT rating FROM dev GROUP BY rating ORDER BY count(*) DESC, rating LIMIT 1) AS top_rating,
+       (SELECT rating FROM dev GROUP BY 1 ORDER BY count(*) DESC, rating LIMIT 1) AS top_rating,
        (SELECT quantile_cont(n, 0.75) FROM u) AS user_q3,
        (SELECT quantile_cont(n, 0.75) FROM m) AS movie_q3,
        (SELECT count(*) FROM u WHERE n <= 141) AS n_light_users,

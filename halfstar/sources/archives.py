@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.text import percent_decode
-from halfstar.operators.joins import shuffle_partitions
 from halfstar.storage import files
 
 BLOCK_BYTES = 1 << 20
@@ -154,8 +153,7 @@ def unpack_archives(archives: DataFrame, members: Members = STANDARD_MEMBERS) ->
             yield _to_batch(rows, _BLOCK_SCHEMA)
 
     unpacked = archives.mapInArrow(unpack, from_arrow_schema(_BLOCK_SCHEMA))
-    n_tasks = shuffle_partitions(archives.sparkSession)
-    return unpacked.repartition(n_tasks, "archive_name", "first_line")
+    return unpacked.repartition("archive_name", "first_line")
 
 
 def member_lines(blocks: DataFrame, member: str) -> DataFrame:

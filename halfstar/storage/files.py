@@ -1,6 +1,7 @@
 """Small file operations on any file system that the Spark session can reach."""
 
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,15 +53,6 @@ def publish_text(spark: SparkSession, path: str, text: str, draft_path: str) ->
         raise FileExistsError(f"{path} was written by someone else")
 
 
-def remove_folder(spark: SparkSession, path: str, *, at_exit: bool = False) -> None:
-    """Remove a folder that this run made, now or when the application ends."""
-    file_system, handle = _locate(spark, path)
-    if at_exit:
-        file_system.deleteOnExit(handle)
-    else:
-        file_system.delete(handle, True)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, handle = _locate(spark, path)
@@ -77,3 +69,21 @@ def stored_within(table: DataFrame, max_bytes: int) -> bool:
         if size > max_bytes:
             return False
     return bool(uris)
+
+
+class TemporaryFolder:
+    """A new folder with a random name, which is removed on request or when the application ends.
+
+    Such folders are the only thing that this library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._file_system, self._handle = _locate(spark, self.path)
+        self._file_system.mkdirs(self._handle)
+        self._file_system.deleteOnExit(self._handle)
+
+    def remove(self) -> None:
+        """Remove the folder now, if it is still there."""
+        self._file_system.delete(self._handle, True)
+        self._file_system.cancelDeleteOnExit(self._handle)

@@ -1,15 +1,19 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table cuts the lineage, outlives any executor, and has a size that can be checked before
-it is broadcast. Every scratch folder is new, and is removed when the application ends.
+it is broadcast. Scratch folders are removed when their scope ends, or else with the application.
 """
 
 import tempfile
-from uuid import uuid4
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.storage import files
+from halfstar.storage.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,42 +22,56 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="halfstar-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid4().hex}"
-    files.make_folder(spark, folder)
-    files.remove_folder(spark, folder, at_exit=True)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove on leaving the scratch tables made inside. Results must be written out by then."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty scratch folder."""
+    return _new_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as a scan of the written result."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+    return _write_and_read(rows, _new_folder(rows.sparkSession, "table"))
 
 
 class LoopState:
     """A table that a loop rewrites at every step. Only its latest version takes up space."""
 
     def __init__(self) -> None:
-        self._folder: str | None = None
+        self._folder: TemporaryFolder | None = None
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Materialize the next version. The one before it can't be read afterwards."""
-        spark = rows.sparkSession
-        previous, self._folder = self._folder, scratch_folder(spark, "step")
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
         current = _write_and_read(rows, self._folder)
         if previous:
-            files.remove_folder(spark, previous)
+            previous.remove()
         return current

@@ -74,7 +74,9 @@ class ErrorMonitor(RollupJob):
     keys = ("rate_day",)
     measures = {"n_scored": F.sum, "n_missing": F.sum, "squared_error": F.sum}
 
-    def __init__(self, ratings: DataFrame, movies: DataFrame, output: str, lam: float = LAM) -> None:
+    def __init__(
+        self, ratings: DataFrame, movies: DataFrame, output: str, lam: float = LAM
+    ) -> None:
         super().__init__(ratings.sparkSession, output)
         self.movies = movies
         self.model = BiasModel.load_or_fit(

@@ -38,12 +38,12 @@ ODD_TITLES = [
     "Tight(1999)",
     "Series (2000-)",
     "Tabbed \t (1980) (restored) ",
-    "Unbroken (2015)",
+    "Unbroken\u00a0(2015)",
     "Wide (１９９０)",
     "Far off (123456789)",
     "Too long (1234567890)",
     '"Quoted" $1 \\ 映画 🎬 (2001)\n',
-    "Separated (2002) ",
+    "Separated (2002)\u2028",
 ]
 ODD_GENRES = [None, "", "|", "Drama| Drama ||Spy", "drama", "Spy|Drama", "Féerie", "(unsorted)"]
 ODD_RATING_LINES = [
@@ -175,10 +175,9 @@ def _events(rng: random.Random) -> list[tuple]:
         logged = YEAR_2025 + event_id * 1800
         ts = rng.choice([old_ts, *(logged - delay for delay in (-60, 0, 0, 1, 3600, 3601, 90_000))])
         logged_at = datetime.fromtimestamp(logged, UTC) + timedelta(microseconds=999_999)
-        withdrawn, newcomer = rng.random() < 0.1, rng.random() < 0.1
-        events.append(
-            (event_id, 900 if newcomer else user, movie, None if withdrawn else rating, ts, logged_at)
-        )
+        rating = None if rng.random() < 0.1 else rating
+        user = 900 if rng.random() < 0.1 else user
+        events.append((event_id, user, movie, rating, ts, logged_at))
     events += events[:30] + [events[77]] * 200
     rng.shuffle(events)
     return events

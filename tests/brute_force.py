@@ -33,7 +33,8 @@ def grouped(rows: list[dict], key: str) -> dict[object, list[dict]]:
 
 
 def movies_by_user(rows: list[dict]) -> dict[int, set[int]]:
-    return {user: {row["movie_id"] for row in own} for user, own in grouped(rows, "user_id").items()}
+    by_user = grouped(rows, "user_id")
+    return {user: {row["movie_id"] for row in own} for user, own in by_user.items()}
 
 
 def genres_by_movie(data_dir: str) -> dict[int, set[str]]:
@@ -172,7 +173,7 @@ def components(links: set[tuple[int, int]]) -> list[tuple]:
 
 
 def dense_core(rows: list[dict], least: int) -> list[tuple]:
-    in_time = sorted(rows, key=lambda row: (-1 if row["ts"] is None else row["ts"], row["rating_id"]))
+    in_time = sorted(rows, key=lambda r: (-1 if r["ts"] is None else r["ts"], r["rating_id"]))
     core, size = list({(row["user_id"], row["movie_id"]): row for row in in_time}.values()), None
     while len(core) != size:
         size = len(core)

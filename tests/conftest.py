@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.joins import BROADCAST_BYTES_SETTING
+from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS
 from halfstar.queries import all_queries
 from halfstar.session import local_session
 from tests.awkward import as_arrow, awkward_tables, write_tables
@@ -29,7 +29,8 @@ def spark(tmp_path_factory) -> SparkSession:
 def cramped_spark(spark) -> SparkSession:
     """A session far from UTC in which no table is small enough to broadcast, as at full scale."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(MIN_HOT_ROWS, "10")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     return session

@@ -17,7 +17,9 @@ from tests.comparison import assert_rows, runs
 @runs("approx_distinct_counts", "medium", "awkward", "empty")
 def test_distinct_counts(result, data_dir):
     timed = [row for row in brute_force.complete_rows(data_dir) if row["ts"] is not None]
-    years = brute_force.grouped([{**r, "year": brute_force.year_of(r["ts"])} for r in timed], "year")
+    for row in timed:
+        row["year"] = brute_force.year_of(row["ts"])
+    years = brute_force.grouped(timed, "year")
     estimates = result.sort_by("rate_year").to_pylist()
     assert [row["rate_year"] for row in estimates] == sorted(years)
     seen = {"user": set(), "movie": set()}
@@ -31,7 +33,9 @@ def test_distinct_counts(result, data_dir):
 
 
 def test_sketches_of_later_ratings_combine_with_stored_ones(table, tmp_path):
-    for rows in ([(1, 1, 1, 3.0, 0), (2, 2, 1, 3.0, 0)], [(3, 2, 5, 3.0, 0), (4, 3, 1, 3.0, 10**8)]):
+    earlier = [(1, 1, 1, 3.0, 0), (2, 2, 1, 3.0, 0)]
+    later = [(3, 2, 5, 3.0, 0), (4, 3, 1, 3.0, 10**8)]
+    for rows in (earlier, later):
         store = add_yearly_sketches(table(SCHEMAS["ratings"], rows), str(tmp_path))
     expected = [(1970, 3, 2, 2, 2, 2), (1973, 1, 1, 1, 3, 2)]
     assert_rows(distinct_estimates(store.read("sketches")), expected)
@@ -75,7 +79,8 @@ def test_most_rated_movies_when_the_sketch_overflows(table):
 @runs("rmse_bootstrap_interval", "small", "awkward")
 def test_bootstrap_agrees_with_the_normal_approximation(result, data_dir):
     model = brute_force.fit(brute_force.complete_rows(data_dir), brute_force.KEYS[:2], lam=5)
-    squares = np.square(brute_force.errors(model, brute_force.complete_rows(data_dir, "probe_ratings")))
+    probe = brute_force.complete_rows(data_dir, "probe_ratings")
+    squares = np.square(brute_force.errors(model, probe))
     rmse = math.sqrt(squares.mean())
     std_error = squares.std() / (2 * rmse * math.sqrt(len(squares)))
     assert result.to_pylist() == [

@@ -31,12 +31,12 @@ def data(spark, data_dirs):
 
 
 @contextmanager
-def stopped_before_committing(name: str) -> Iterator[None]:
-    """Make a job fail after it has written the named table, but before that counts."""
+def stopped_before_committing(name: str, folder: Path) -> Iterator[None]:
+    """Make a job fail after it has written a table to the folder, but before that counts."""
     publish = files.publish_text
 
     def publish_or_stop(spark, path, text, draft_path):
-        if f'"{name}"' in text:
+        if path.startswith(str(folder)) and f'"{name}"' in text:
             raise RuntimeError("made-up stop")
         publish(spark, path, text, draft_path)
 
@@ -69,7 +69,7 @@ def test_rating_files_load_once_across_stops_and_repeats(spark, tmp_path):
     (inbox / "week 1.dat").write_bytes(b"1::2::3::4\r\n1::2::3::4\r\n1::2::NA::4")
     load_rating_files(spark, str(inbox), output)
     (inbox / "week 2.dat").write_text("5::6::0.5::7\n")
-    with stopped_before_committing("ratings"):
+    with stopped_before_committing("ratings", tmp_path):
         load_rating_files(spark, str(inbox), output)
     load_rating_files(spark, str(inbox), output)
     store = load_rating_files(spark, str(inbox), output)
@@ -85,8 +85,8 @@ def test_movie_files_load_counts_lines_without_an_id(spark, tmp_path):
     inbox.mkdir()
     (inbox / "m.dat").write_text("1::Été (1999)::Spy\n\nx::y\n", encoding="utf-8")
     store = load_movie_files(spark, str(inbox), str(tmp_path / "output"))
-    expected = [("m.dat", 1, "Été (1999)", "Spy"), ("m.dat", None, "", ""), ("m.dat", None, "y", "")]
-    assert_rows(store.read("movies"), expected)
+    expected = [(1, "Été (1999)", "Spy"), (None, "", ""), (None, "y", "")]
+    assert_rows(store.read("movies"), [("m.dat", *row) for row in expected])
     assert store.notes["n_without_id"] == 2
 
 
@@ -121,7 +121,7 @@ def test_merges_are_atomic_and_repeatable(spark, data, tmp_path, merge, start, l
 
     merge(data[start], data[lines].limit(0), str(tmp_path))
     old = stored()
-    with stopped_before_committing(name):
+    with stopped_before_committing(name, tmp_path):
         merge(data[start], data[lines], str(tmp_path))
     assert stored() == old
 
@@ -136,7 +136,7 @@ def test_refresh_counts_no_file_twice(data, data_dirs, tmp_path):
     output, lines = str(tmp_path), data["rating_lines"]
     start_model(data["ratings"], output)
     refresh_model(lines.where("file_name = 'week_2.dat'"), output)
-    with stopped_before_committing("files"):
+    with stopped_before_committing("files", tmp_path):
         refresh_model(lines, output)
     start_model(data["ratings"], output)
     refresh_model(lines, output)
@@ -155,12 +155,12 @@ def test_dev_and_validation_can_be_read_alone(spark, data, tmp_path):
 
 def test_a_swapped_row_fails_the_partition_check(table):
     with pytest.raises(RuntimeError, match="not the input's"):
-        check_partition(table("rating_id long", [(1,), (2,)]), table("rating_id long", [(1,), (1,)]))
+        check_partition(table("id long", [(1,), (2,)]), table("id long", [(1,), (1,)]), key="id")
 
 
 def test_tuning_resumes_without_redoing_stages(spark, data, data_dirs, tmp_path):
     output = str(tmp_path)
-    with stopped_before_committing("predictions"):
+    with stopped_before_committing("predictions", tmp_path):
         study.tune_final_model(data["ratings"], data["movies"], output)
     finished = Store(spark, output)
     assert {"sets", "tuning_curve", "model_user"} <= set(finished.names)
@@ -183,10 +183,11 @@ def test_tuning_resumes_without_redoing_stages(spark, data, data_dirs, tmp_path)
 
 def test_the_whole_study_resumes_from_the_command_line(spark, data_dirs, tmp_path, capsys):
     command = ["--cluster", "study", archive_inbox(spark, data_dirs["awkward"]), str(tmp_path)]
-    with stopped_before_committing("tuning_curve"):
+    with stopped_before_committing("tuning_curve", tmp_path):
         main(command)
     finished = Store(spark, str(tmp_path))
-    assert {"quarantine", "sets", "user_profiles", "movie_profiles", "headline"} < set(finished.names)
+    early_tables = {"quarantine", "sets", "user_profiles", "movie_profiles", "headline"}
+    assert early_tables < set(finished.names)
 
     main(command)
 
@@ -196,7 +197,7 @@ def test_the_whole_study_resumes_from_the_command_line(spark, data_dirs, tmp_pat
     assert "validation" in capsys.readouterr().out
 
 
-def test_the_command_line_lists_and_writes_queries(spark, data_dirs, tmp_path: Path, capsys):
+def test_the_command_line_lists_and_writes_queries(spark, data_dirs, tmp_path, capsys):
     main(["list"])
     assert "How often each star value is given." in capsys.readouterr().out
     output = str(tmp_path / "stars")

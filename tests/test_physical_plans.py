@@ -22,7 +22,8 @@ def test_filters_and_column_choices_reach_the_scan(plan):
 
 
 def test_a_hot_pair_is_cut_to_its_latest_row_before_the_shuffle(spark, data_dirs):
-    before_shuffle = plan_of(latest_ratings(history(spark, data_dirs["small"]))).split("Exchange")[1]
+    latest = latest_ratings(history(spark, data_dirs["small"]))
+    _, before_shuffle = plan_of(latest).split("Exchange")
     assert "WindowGroupLimit" in before_shuffle
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators import joins
-from halfstar.operators.joins import lookup, tiled_join
+from halfstar.operators.joins import lookup, repeated_lookups, tiled_join
+from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS
 from halfstar.operators.ranking import with_position, with_totals_before
 from halfstar.storage.scratch import materialize
+from tests.awkward import as_arrow
 from tests.comparison import assert_rows, plan_of, tuples
 
 
@@ -18,7 +20,8 @@ from tests.comparison import assert_rows, plan_of, tuples
 def unmerged_spark(cramped_spark):
     """A session that shuffles every join and doesn't merge small tasks, so that shares show."""
     session = cramped_spark.newSession()
-    session.conf.set(joins.BROADCAST_BYTES_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES, "0")
+    session.conf.set(MIN_HOT_ROWS, "10")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
@@ -51,12 +54,26 @@ def test_lookup_spreads_a_hot_key_whether_or_not_it_matches(unmerged_spark, hot_
 
 
 def test_lookup_broadcasts_only_a_table_of_checked_size(spark, cramped_spark):
-    def is_salted(session, values: DataFrame) -> bool:
-        return "salt" in plan_of(lookup(skewed(session), values, "key"))
+    def is_shuffled(session, values: DataFrame) -> bool:
+        return "hashpartitioning" in plan_of(lookup(skewed(session), values, "key"))
 
-    assert not is_salted(spark, materialize(spark.range(300).toDF("key")))
-    assert is_salted(spark, spark.range(300).toDF("key"))
-    assert is_salted(cramped_spark, materialize(cramped_spark.range(300).toDF("key")))
+    assert not is_shuffled(spark, materialize(spark.range(300).toDF("key")))
+    assert is_shuffled(spark, spark.range(10**9).toDF("key"))
+    assert is_shuffled(cramped_spark, materialize(cramped_spark.range(300).toDF("key")))
+
+
+def test_a_loop_shuffles_its_rows_once_and_then_lets_them_go(unmerged_spark):
+    rows = skewed(unmerged_spark)
+    counts = materialize(rows.groupBy("key").agg(F.count("*").alias("n")))
+    with repeated_lookups(rows) as rows_with:
+        for step in range(2):
+            values = counts.withColumn("step", F.lit(step))
+            joined = rows_with(values, "key")
+            assert_rows(joined, tuples(rows.join(values, "key")))
+            assert largest_task_share(joined) < 0.15
+            above_rows, found, _ = plan_of(joined).partition("InMemoryTableScan")
+            assert found and "Exchange" not in above_rows
+    assert "InMemoryTableScan" not in plan_of(joined.select("*"))
 
 
 def test_tiled_join_is_whole_and_spread(unmerged_spark, monkeypatch):
@@ -76,12 +93,13 @@ def test_positions_run_through_all_ranges(unmerged_spark):
     assert_rows(with_position(rows, [F.desc("value")], weight="weight"), expected)
 
 
-def test_totals_before_skip_ties_and_cross_spans(table):
+def test_totals_before_skip_ties_and_cross_spans(cramped_spark):
     rng = random.Random(2)
     times = [-1, 0, 1, 2**17 - 1, 2**17, 2**17 + 1, 10**10]
     rows = [(max(0, rng.randrange(-20, 30)), rng.choice(times), n) for n in range(400)]
     expected = [
-        (key, ts, value, sum(v for k, t, v in rows if k == key and t < ts)) for key, ts, value in rows
+        (key, ts, value, sum(v for k, t, v in rows if k == key and t < ts))
+        for key, ts, value in rows
     ]
-    events = table("key long, ts long, value long", rows)
+    events = cramped_spark.createDataFrame(as_arrow("key long, ts long, value long", rows))
     assert_rows(with_totals_before(events, "key", "ts", {"before": F.col("value")}), expected)

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from halfstar.storage.scratch import LoopState, materialize, shared_folder
+from halfstar.session import concurrently
+from halfstar.storage.scratch import LoopState, materialize, scratch_scope, shared_folder
 from halfstar.storage.store import Store
 from tests.comparison import assert_rows
 
@@ -61,10 +62,21 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def first_file(table) -> Path:
+    return Path(table.inputFiles()[0].removeprefix("file://"))
+
+
 def test_a_loop_keeps_only_its_latest_version(spark):
     state = LoopState()
     first = state.advance(spark.range(2))
-    first_file = Path(first.inputFiles()[0].removeprefix("file://"))
-    assert first_file.exists()
-    assert_rows(state.advance(first.selectExpr("id + 1 AS id")), [(1,), (2,)])
-    assert not first_file.exists()
+    second = state.advance(first.selectExpr("id + 1 AS id"))
+    assert_rows(second, [(1,), (2,)])
+    assert first_file(second).exists() and not first_file(first).exists()
+
+
+def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = concurrently(spark, materialize, [spark.range(1), spark.range(2)])
+    assert first_file(outside).exists()
+    assert not any(first_file(table).exists() for table in inside)

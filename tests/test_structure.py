@@ -40,7 +40,8 @@ def test_dense_core(result, data_dir):
 def test_peeling_follows_a_tail_all_the_way_to_the_core(table):
     square = [(0, 0), (0, 1), (1, 0), (1, 1)]
     tail = [(user, user - step) for user in range(2, 6) for step in (0, 1)]
-    ratings = table(SCHEMAS["ratings"], [(n, *link, 3.0, 0) for n, link in enumerate(square + tail)])
+    rows = [(row_id, *link, 3.0, 0) for row_id, link in enumerate(square + tail)]
+    ratings = table(SCHEMAS["ratings"], rows)
     assert_rows(dense_core(ratings, min_ratings=2).select("user_id", "movie_id"), square)
 
 
