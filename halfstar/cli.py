@@ -1,24 +1,68 @@
-"""The command line: run the study on a folder of archives, or any query on a folder of tables."""
+"""Run halfstar's queries, batch jobs and feed jobs."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans.study import run_study
+from halfstar.plans import holdouts, ingest, refresh, report, study, upkeep
 from halfstar.queries import TOPICS, all_queries, queries_of
 from halfstar.session import local_session
 from halfstar.settings import LAM, StudySettings
 from halfstar.sources.archives import STANDARD_MEMBERS, Members
+from halfstar.sources.tables import read_table, table_path
+from halfstar.streaming import activity, effects, tables
+from halfstar.streaming.feed import read_feed
+
+LOADERS = {
+    "archives": ingest.ingest_archives,
+    "ratings": ingest.load_rating_files,
+    "movies": ingest.load_movie_files,
+}
+
+# Each job by name, followed by the tables that it takes.
+BATCH_JOBS = {
+    "clean": (upkeep.store_clean_ratings, "ratings", "movies"),
+    "backfill-years": (upkeep.backfill_release_years, "year_fixes"),
+    "upsert-catalogue": (upkeep.upsert_catalogue, "movies", "movie_lines"),
+    "merge-ratings": (upkeep.merge_current_ratings, "ratings", "rating_lines"),
+    "sketch": (upkeep.add_yearly_sketches, "ratings"),
+    "hold-out": (holdouts.store_dev_validation, "ratings", "movies"),
+    "split": (holdouts.store_study_sets, "ratings"),
+    "explore": (report.explore_dev_set, "ratings", "movies"),
+    "compare": (study.compare_models, "ratings", "movies"),
+    "tune": (study.tune_final_model, "ratings", "movies"),
+    "train": (study.train_final_model, "ratings", "movies"),
+    "score": (study.score_with_saved_model, "probe_ratings", "movies"),
+    "start-model": (refresh.start_model, "ratings"),
+    "refresh-model": (refresh.refresh_model, "rating_lines"),
+}
+FEED_JOBS = {
+    "clean-ingest": (tables.CleanIngest, "movies"),
+    "current-ratings": (tables.CurrentRatings, "ratings"),
+    "movie-effects": (effects.MovieEffects,),
+    "user-effects": (effects.UserEffects, "ratings"),
+    "error-monitor": (effects.ErrorMonitor, "ratings", "movies"),
+    "daily-distribution": (activity.DailyDistribution,),
+    "trending-movies": (activity.TrendingMovies,),
+    "rating-sessions": (activity.RatingSessions,),
+    "feed-health": (activity.FeedHealth, "movies"),
+}
+
+FOLDERS = {
+    "data_dir": "the folder that holds the Parquet tables",
+    "inbox": "the folder that holds the delivered files",
+    "output": "the job's output folder; give the same one again to resume or update it",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = _parser().parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("halfstar").setLevel(logging.INFO)
-    arguments.run(arguments)
+    args.run(args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -28,51 +72,94 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="list the queries").set_defaults(run=_list)
-
-    query = commands.add_parser("query", help="run a query and show or write its result")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="a name from 'list'")
-    query.add_argument("data_dir", help="the folder that holds the Parquet tables")
+    def command(
+        name: str, run: Callable, choices: Iterable[str] = (), *folders: str
+    ) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        if choices:
+            added.add_argument("name", choices=choices, metavar="name", help="a name from 'list'")
+        for folder in folders:
+            added.add_argument(folder, help=FOLDERS[folder])
+        return added
+
+    command("list", _list)
+    command("load", _load, LOADERS, "inbox", "output")
+    command("job", _job, BATCH_JOBS, "data_dir", "output")
+
+    query = command("query", _query, all_queries(), "data_dir")
     query.add_argument("--output", help="a new folder to write the result to as Parquet")
-    query.set_defaults(run=_query)
-
-    study = commands.add_parser("study", help="run or resume the whole study on ZIP exports")
-    study.add_argument("inbox", help="the folder that holds the archives")
-    study.add_argument("output", help="the folder for the study's tables and model")
-    study.add_argument("--ratings-member", default=STANDARD_MEMBERS.ratings)
-    study.add_argument("--movies-member", default=STANDARD_MEMBERS.movies)
-    study.add_argument("--lam", type=float, default=LAM, help="the final model's regularizer")
-    study.set_defaults(run=_study)
+
+    feed = command("feed", _feed, FEED_JOBS, "data_dir", "output")
+    feed.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+
+    whole = command("study", _study, (), "inbox", "output")
+    whole.add_argument("--ratings-member", default=STANDARD_MEMBERS.ratings)
+    whole.add_argument("--movies-member", default=STANDARD_MEMBERS.movies)
+    whole.add_argument("--lam", type=float, default=LAM, help="the final model's regularizer")
     return parser
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    return SparkSession.builder.getOrCreate() if arguments.cluster else local_session()
+def _session(args: argparse.Namespace) -> SparkSession:
+    return SparkSession.builder.getOrCreate() if args.cluster else local_session()
 
 
-def _list(_: argparse.Namespace) -> None:
-    for topic in TOPICS:
-        print(topic)
-        for name, query in queries_of(topic).items():
-            print(f"  {name:<34}{query.__doc__.splitlines()[0]}")
+def _read(spark: SparkSession, args: argparse.Namespace, names: Iterable[str]) -> list[DataFrame]:
+    return [read_table(spark, args.data_dir, name) for name in names]
 
 
-def _query(arguments: argparse.Namespace) -> None:
-    result = all_queries()[arguments.name](_session(arguments), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def _list(_: argparse.Namespace) -> None:
+    """List everything that can be run."""
+    groups = {
+        "load": LOADERS,
+        "job": {name: job for name, (job, *_) in BATCH_JOBS.items()},
+        "feed": {name: job for name, (job, *_) in FEED_JOBS.items()},
+        **{f"query ({topic})": queries_of(topic) for topic in TOPICS},
+    }
+    for heading, members in groups.items():
+        print(heading)
+        for name, member in members.items():
+            print(f"  {name:<34}{member.__doc__.splitlines()[0].replace('``', '')}")
+
+
+def _query(args: argparse.Namespace) -> None:
+    """Run a query, and show or write its result."""
+    result = all_queries()[args.name](_session(args), args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
     else:
         result.show(30)
 
 
-def _study(arguments: argparse.Namespace) -> None:
-    store = run_study(
-        _session(arguments),
-        arguments.inbox,
-        arguments.output,
-        StudySettings(lam=arguments.lam),
-        Members(arguments.ratings_member, arguments.movies_member),
-        with_report=True,
+def _load(args: argparse.Namespace) -> None:
+    """Load a folder of delivered files into typed tables."""
+    LOADERS[args.name](_session(args), args.inbox, args.output)
+
+
+def _job(args: argparse.Namespace) -> None:
+    """Run a batch job on the tables."""
+    job, *names = BATCH_JOBS[args.name]
+    job(*_read(_session(args), args, names), args.output)
+
+
+def _feed(args: argparse.Namespace) -> None:
+    """Let a feed job catch up with the rating events, or follow them."""
+    spark = _session(args)
+    job_class, *names = FEED_JOBS[args.name]
+    job = job_class(spark, args.output, *_read(spark, args, names))
+    events = read_feed(spark, table_path(args.data_dir, "rating_events"))
+    if args.every:
+        job.start(events, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(events).show(30)
+
+
+def _study(args: argparse.Namespace) -> None:
+    """Run or resume the whole study, report included, on a folder of ZIP exports."""
+    settings = StudySettings(lam=args.lam)
+    members = Members(args.ratings_member, args.movies_member)
+    store = study.run_study(
+        _session(args), args.inbox, args.output, settings, members, with_report=True
     )
     store.read("headline").show()
     store.read("leaderboard").orderBy("model_no").show()

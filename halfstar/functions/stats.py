@@ -16,6 +16,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates: each column's sum, under its own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def pooled_mean() -> Column:
+    """Aggregate: the mean rating over rows that each hold a count ``n`` and a ``total``."""
+    return F.sum("total") / F.sum("n")
+
+
 def pearson_from_sums() -> Column:
     """The correlation of x and y, from the columns ``n, sx, sy, sxx, syy, sxy``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.stats import rmse
+from halfstar.functions.stats import rmse, sums_of
 from halfstar.operators.cleaning import REQUIRED, dated
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
@@ -45,7 +45,7 @@ def _history_by_year(movie_years: DataFrame) -> DataFrame:
     n_train, total = F.sum("n").over(earlier), F.sum("total").over(earlier)
     return (
         movie_years.groupBy("rate_year")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .agg(*sums_of("n", "total"))
         .select("rate_year", n_train.alias("n_train"), (total / n_train).alias("mu"))
         .where("n_train IS NOT NULL")
     )
@@ -68,7 +68,7 @@ def _movie_effects(movie_years: DataFrame, history: DataFrame, lam: float) -> Da
     return (
         _carried_forward(movie_years.withColumn("years", F.lit(years).cast("array<int>")))
         .groupBy("movie_id", "rate_year")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .agg(*sums_of("n", "total"))
         .join(F.broadcast(history), "rate_year")
         .select("movie_id", "rate_year", "n", score.alias("movie_score"))
     )

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.stats import sums_of
 from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.cleaning import genre_lists
 from halfstar.operators.joins import lookup
@@ -29,7 +30,7 @@ def fit_genre_weights(
         rating_totals(ratings, "movie_id")
         .join(genre_lists(movies), "movie_id", "left")
         .groupBy(F.sort_array("genre_list").alias("genre_list"))
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        .agg(*sums_of("n", "total"))
     )
     mu = F.lit(mean_of_totals(combinations)).cast("double")
     members = combinations.withColumn("genre", F.explode("genre_list"))

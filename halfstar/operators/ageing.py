@@ -10,7 +10,7 @@ from math import floor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import comparable, pearson_from_sums
+from halfstar.functions.stats import comparable, pearson_from_sums, sums_of
 from halfstar.operators.cleaning import parse_titles, with_overrides, with_rate_year, with_year_diff
 from halfstar.settings import YEAR_OVERRIDES
 from halfstar.storage.scratch import materialize
@@ -37,8 +37,7 @@ def age_cells(
     joined = by_year.repartition("movie_id").join(parse_titles(movies), "movie_id", "left")
     cells = with_year_diff(with_overrides(joined, overrides))
     # All years of a movie without a release year fall into one cell.
-    sums = (F.sum(name).alias(name) for name in ("n", "total", "squares"))
-    return cells.groupBy("movie_id", "year_diff").agg(*sums)
+    return cells.groupBy("movie_id", "year_diff").agg(*sums_of("n", "total", "squares"))
 
 
 def age_cells_of_cleaned(cleaned: DataFrame) -> DataFrame:

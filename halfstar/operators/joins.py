@@ -7,7 +7,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.partitioning import HotKeys, fits_in_memory, key_counts, shuffle_partitions
+from halfstar.operators.partitioning import HotKeys, key_counts, shuffle_partitions, tasks_to_hold
 from halfstar.storage.scratch import materialize
 
 TILE_ROWS = 256
@@ -25,21 +25,22 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most one row per key.
 
-    The table is broadcast if its files are small. Otherwise both sides are shuffled, with the
-    hot keys salted over several tasks.
+    The table is broadcast if it is measured to be small. Otherwise both sides are shuffled, with
+    the hot keys salted over several tasks.
 
     Args:
-        table: A stored table, or something no larger that is derived from stored tables.
+        table: Stored, or cheap to derive from stored tables, because it may be read twice.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         counts: Rows per key as ``[*on, n]``, if known. It saves a pass to find the hot keys.
         match_nulls: Whether a null key matches a null key.
         reused: Whether the result is read more than once. A shuffled join is then materialized.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_in_memory(table):
+    n_holders = tasks_to_hold(table)
+    if n_holders == 1:
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
     hot = HotKeys.find(key_counts(rows, *keys) if counts is None else counts, keys)
-    joined = _join_salted(hot.salt(rows), table, hot, how, match_nulls)
+    joined = _join_salted(hot.salt(rows), table, hot, n_holders, how, match_nulls)
     return materialize(joined) if reused else joined
 
 
@@ -48,12 +49,16 @@ def repeated_lookups(rows: DataFrame) -> Iterator[Callable[[DataFrame, str], Dat
     """``lookup(rows, table, key)`` for loops, in which the same rows meet a new table every step.
 
     Where tables are too large to broadcast, the rows are shuffled once per key and kept that way,
-    so each step moves only its table. A table must give its keys' row counts in ``n``.
+    so each step moves only its table. The tables of one key must be alike in size, and give each
+    key's number of rows in ``n``.
     """
+    holders: dict[str, int] = {}
     kept: dict[str, tuple[HotKeys, DataFrame]] = {}
 
     def look_up(table: DataFrame, key: str) -> DataFrame:
-        if fits_in_memory(table):
+        if key not in holders:
+            holders[key] = tasks_to_hold(table)
+        if holders[key] == 1:
             return rows.join(F.broadcast(table), key, "left")
         if key not in kept:
             hot = HotKeys.find(table, [key])
@@ -61,7 +66,7 @@ def repeated_lookups(rows: DataFrame) -> Iterator[Callable[[DataFrame, str], Dat
             placed = hot.salt(rows).repartition(n_tasks, *hot.salted_keys)
             kept[key] = hot, placed.persist(StorageLevel.MEMORY_AND_DISK)
         hot, placed = kept[key]
-        return _join_salted(placed, table, hot)
+        return _join_salted(placed, table, hot, holders[key], "left", match_nulls=False)
 
     try:
         yield look_up
@@ -71,11 +76,11 @@ def repeated_lookups(rows: DataFrame) -> Iterator[Callable[[DataFrame, str], Dat
 
 
 def _join_salted(
-    salted: DataFrame, table: DataFrame, hot: HotKeys, how: str = "left", match_nulls: bool = False
+    salted: DataFrame, table: DataFrame, hot: HotKeys, n_holders: int, how: str, match_nulls: bool
 ) -> DataFrame:
     """A shuffled join, which sorts only if a task's share of the table is too large to hash."""
     copied = hot.copy(table)
-    if fits_in_memory(table, shuffle_partitions(table.sparkSession)):
+    if n_holders <= shuffle_partitions(table.sparkSession):
         copied = copied.hint("shuffle_hash")
     return _join(salted, copied, hot.salted_keys, how, match_nulls).drop("salt")
 

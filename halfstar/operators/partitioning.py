@@ -7,14 +7,19 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from halfstar.storage import files
 
-# Session settings and their defaults: the most bytes on disk of a table that one task may hold,
+# Session settings and their defaults: the most bytes of a table that one task may hold in memory,
 # and the fewest rows of a key that is worth splitting.
 BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
 MIN_HOT_ROWS = "spark.halfstar.minHotRows"
-_DEFAULTS = {BROADCAST_BYTES: 16 << 20, MIN_HOT_ROWS: 10_000}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_ROWS: 10_000}
+
+# Files this many times smaller than the limit are trusted to fit without being measured.
+TRUSTED_EXPANSION = 32
+SMALL_INPUT_BYTES = 16 << 20
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -26,14 +31,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_in_memory(table: DataFrame, n_shares: int = 1) -> bool:
-    """Whether a task can hold ``table``, or one of ``n_shares`` of it, going by its files' size."""
-    return files.stored_within(table, _setting(table.sparkSession, BROADCAST_BYTES) * n_shares)
+def tasks_to_hold(table: DataFrame) -> int:
+    """How many tasks it takes to hold ``table`` in memory. At 1, it may be broadcast.
+
+    Its rows are measured unless its files are tiny: Parquet can be far smaller than what it holds.
+    """
+    limit = _setting(table.sparkSession, BROADCAST_BYTES)
+    if files.stored_within(table, limit // TRUSTED_EXPANSION):
+        return 1
+    row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
+    size = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return size // max(limit, 1) + 1
+
+
+def _field_bytes(field: StructField) -> str:
+    kind = field.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+    if isinstance(kind, NumericType | BooleanType):
+        return "8"
+    return f"8 + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
 def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
     """Share a small input among all cores before costly work. A large one is spread already."""
-    if not fits_in_memory(rows):
+    if not files.stored_within(rows, SMALL_INPUT_BYTES):
         return rows
     spark = rows.sparkSession
     n_tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import sum_or_zero
+from halfstar.functions.stats import pooled_mean, sum_or_zero
 from halfstar.operators.cleaning import PAIR, complete
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_position
@@ -37,7 +37,7 @@ def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
 
 def mean_of_totals(totals: DataFrame) -> float | None:
     """The mean of all ratings that ``rating_totals`` summed; None if there are none."""
-    return totals.agg(F.sum("total") / F.sum("n")).first()[0]
+    return totals.agg(pooled_mean()).first()[0]
 
 
 def distinct_ids(ratings: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def overview(ratings: DataFrame) -> DataFrame:
     pairs = rating_totals(usable, *PAIR).agg(
         sum_or_zero("n").alias("n_ratings"),
         F.count("*").alias("n_pairs"),
-        (F.sum("total") / F.sum("n")).alias("mu"),
+        pooled_mean().alias("mu"),
     )
     return side_by_side(pairs, distinct_ids(usable), table_shape(ratings)).selectExpr(
         "n_rows - n_ratings AS n_skipped",
@@ -116,7 +116,7 @@ def movie_profiles(ratings: DataFrame) -> DataFrame:
         .groupBy("movie_id")
         .agg(
             F.sum("n").alias("n"),
-            (F.sum("total") / F.sum("n")).alias("mean_rating"),
+            pooled_mean().alias("mean_rating"),
             F.percentile("rating", 0.5, F.col("n")).alias("median_rating"),
         )
     )
@@ -215,7 +215,7 @@ def popularity_by_decile(ratings: DataFrame) -> DataFrame:
     deciles = ranked.groupBy(decile.alias("decile")).agg(
         F.count("*").alias("n_movies"),
         F.sum("n").alias("n_ratings"),
-        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        pooled_mean().alias("mean_rating"),
     )
     so_far = F.sum("n_ratings").over(Window.orderBy("decile"))
     in_all = F.sum("n_ratings").over(Window.partitionBy())

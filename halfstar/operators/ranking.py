@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from halfstar.functions.stats import sums_of
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import HotKeys, key_counts
 from halfstar.storage.scratch import materialize
@@ -91,7 +92,7 @@ def _totals_before_by_span(
     earlier_spans = _strictly_before([key], "span")
     carried = (
         points.groupBy(key, "span")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+        .agg(*sums_of(*measures))
         .withColumns({f"carried_{name}": _sum_over(name, earlier_spans) for name in measures})
         .drop(*measures)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
 from halfstar.operators.cleaning import dated
+from halfstar.operators.partitioning import shuffle_partitions
 from halfstar.operators.profiles import counts_by_kind
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -69,8 +70,10 @@ def heavy_movies(ratings: DataFrame, share: float = 0.002) -> DataFrame:
     is under a quarter of ``share``, so a cut at three quarters separates the two cases.
     """
     sketch = F.expr(f"approx_top_k(movie_id, {round(2 / share)}, {round(16 / share)})")
+    # One task merges all sketches, so their number must not grow with the number of input files.
     return (
-        ratings.agg(sketch.alias("heaviest"), F.count("*").alias("n_total"))
+        ratings.coalesce(shuffle_partitions(ratings.sparkSession))
+        .agg(sketch.alias("heaviest"), F.count("*").alias("n_total"))
         .select(F.inline("heaviest").alias("movie_id", "approx_n"), "n_total")
         .where(F.col("approx_n") >= 0.75 * share * F.col("n_total"))
     )

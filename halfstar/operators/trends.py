@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date, utc_week_start, utc_year
-from halfstar.functions.stats import sum_or_zero
+from halfstar.functions.stats import pooled_mean, sum_or_zero, sums_of
 from halfstar.operators.cleaning import REQUIRED, dated, genre_lists
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
@@ -20,7 +20,7 @@ def _over_users() -> list[Column]:
     return [
         F.count("*").alias("n_users"),
         sum_or_zero("n").alias("n_ratings"),
-        (F.sum("total") / F.sum("n")).alias("mean_rating"),
+        pooled_mean().alias("mean_rating"),
     ]
 
 
@@ -38,9 +38,7 @@ def by_genre_and_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         "rating",
     )
     yearly = rating_totals(cells, "genre", "rate_year", "user_id")
-    all_time = yearly.groupBy("genre", "user_id").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total")
-    )
+    all_time = yearly.groupBy("genre", "user_id").agg(*sums_of("n", "total"))
     parts = [
         yearly.groupBy("genre", "rate_year").agg(*_over_users()),
         all_time.groupBy("genre").agg(*_over_users()),

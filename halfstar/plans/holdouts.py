@@ -20,7 +20,7 @@ def store_dev_validation(
     store = Store(ratings.sparkSession, output)
     rows = complete(ratings)
     labelled = with_catalogue(dev_validation(rows, settings), movies)
-    store.commit({"sets": labelled}, partition_by={"sets": "set_name"})
+    store.commit({"sets": labelled}, partition_by="set_name")
     sets = store.read("sets")
     check_partition(rows, sets)
     store.commit({"set_sizes": set_sizes(sets), "preview": first_rows(rows_of(sets, "dev"))})
@@ -34,7 +34,7 @@ def store_study_sets(
     """Store train, test and validation as ``sets``, and their ``set_sizes``."""
     store = Store(ratings.sparkSession, output)
     labelled = study_sets(complete(ratings), settings)
-    store.commit({"sets": labelled}, partition_by={"sets": "set_name"})
+    store.commit({"sets": labelled}, partition_by="set_name")
     store.commit({"set_sizes": set_sizes(store.read("sets"))})
     return store
 

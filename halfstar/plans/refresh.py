@@ -9,6 +9,7 @@ the new rows to these sums, and passes each touched movie's change on to its ear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.stats import sums_of
 from halfstar.operators.cleaning import PAIR, REQUIRED, complete
 from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import mean_of_totals, rating_totals
@@ -93,5 +94,4 @@ def _user_terms(rows: DataFrame, movies: DataFrame, lam: float) -> DataFrame:
 
 
 def _add_up(terms: DataFrame, key: str) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in terms.columns if name != key)
-    return terms.groupBy(key).agg(*sums)
+    return terms.groupBy(key).agg(*sums_of(*terms.drop(key).columns))

@@ -5,8 +5,8 @@ are done, so new input needs a new folder.
 """
 
 import json
-from dataclasses import asdict
-from functools import cache
+from functools import cache, partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from halfstar.operators.profiles import movie_profiles, user_profiles
 from halfstar.operators.splits import rows_of, study_sets
 from halfstar.plans.ingest import ingest_archives
 from halfstar.plans.report import report_tables
+from halfstar.session import concurrently
 from halfstar.settings import STANDARD_STUDY, StudySettings
 from halfstar.sources.archives import STANDARD_MEMBERS, Members
 from halfstar.storage.scratch import scratch_scope
@@ -62,27 +63,16 @@ def run_study(
         return with_age(parse_titles(labelled), settings.year_overrides)
 
     sets = store.once("sets", split, partition_by="set_name")
-    dev = rows_of(sets, "train", "test")
-    if "user_profiles" not in store:
-        store.commit({"user_profiles": user_profiles(dev), "movie_profiles": movie_profiles(dev)})
-    if with_report and "headline" not in store:
-        store.commit(report_tables(dev, settings))
 
-    @cache
-    def family() -> ModelFamily:
-        finals = map(final_recipe, sorted({settings.lam, *settings.lam_grid}))
-        return fit_family(rows_of(sets, "train"), [plain_recipe(), *finals])
-
-    curve = store.once(
-        "tuning_curve", lambda: tuning_curve(family(), rows_of(sets, "test"), settings.lam_grid)
-    )
-    BiasModel.load_or_fit(store, lambda: family().member(final_recipe(settings.lam)))
+    def profile() -> None:
+        dev = rows_of(sets, "train", "test")
+        if "user_profiles" not in store:
+            users, movies = user_profiles(dev), movie_profiles(dev)
+            store.commit({"user_profiles": users, "movie_profiles": movies})
+        if with_report and "headline" not in store:
+            store.commit(report_tables(dev, settings))
 
-    def results() -> DataFrame:
-        best_lam = F.when(F.col("scored_on") == "validation", best_point(curve).first().lam)
-        return _leaderboard(family(), sets, settings).withColumn("best_lam", best_lam)
-
-    store.once("leaderboard", results)
+    concurrently(spark, call, [profile, partial(_tune_and_compare, sets, store, settings)])
     return store
 
 
@@ -108,7 +98,7 @@ def tune_final_model(
 ) -> Store:
     """Save the final model with the ``lam`` that does best on test, and score validation with it.
 
-    Besides the model it stores ``sets``, ``tuning_curve``, ``predictions`` and their ``score``.
+    Besides the model it stores ``sets``, ``tuning_curve``, ``predictions`` and their ``accuracy``.
     """
     store = _open_study(ratings.sparkSession, output, settings)
     sets = _featured_sets(ratings, movies, store, settings)
@@ -125,7 +115,7 @@ def tune_final_model(
         return scored.select("rating_id", "rating", chosen, "prediction", "is_missing")
 
     predictions = store.once("predictions", predict)
-    store.once("score", lambda: summarize_predictions(predictions))
+    store.once("accuracy", lambda: summarize_predictions(predictions))
     return store
 
 
@@ -143,24 +133,23 @@ def train_final_model(
 def score_with_saved_model(
     ratings: DataFrame,
     movies: DataFrame,
-    model_folder: str,
     output: str,
     settings: StudySettings = STANDARD_STUDY,
     fallback: Fallback = "zero",
 ) -> Store:
-    """Replace ``predictions`` by each rating's effects and prediction under a saved model."""
-    model = BiasModel.load(Store(ratings.sparkSession, model_folder))
+    """Score ratings with the model that is saved in ``output``, replacing its ``scores``."""
+    store = Store(ratings.sparkSession, output)
+    model = BiasModel.load(store)
     scored = model.predict(clean(complete(ratings), movies, settings.year_overrides), fallback)
     effects = [effect.column for effect in model.tables]
-    store = Store(ratings.sparkSession, output)
-    store.commit({"predictions": scored.select("rating_id", *effects, "prediction")})
+    store.commit({"scores": scored.select("rating_id", *effects, "prediction")})
     return store
 
 
 def _open_study(spark: SparkSession, output: str, settings: StudySettings) -> Store:
     """The study's store. Resuming under other settings would mix results, and is refused."""
     store = Store(spark, output)
-    wanted = json.loads(json.dumps(asdict(settings)))
+    wanted = json.loads(json.dumps(vars(settings), default=dict))
     if "settings" not in store.notes:
         store.commit(notes={"settings": wanted})
     elif store.notes["settings"] != wanted:
@@ -178,6 +167,26 @@ def _featured_sets(
     return store.once("sets", split)
 
 
+def _tune_and_compare(sets: DataFrame, store: Store, settings: StudySettings) -> None:
+    """The model stages of ``run_study``. One fit serves those of them that are still open."""
+
+    @cache
+    def family() -> ModelFamily:
+        finals = map(final_recipe, sorted({settings.lam, *settings.lam_grid}))
+        return fit_family(rows_of(sets, "train"), [plain_recipe(), *finals])
+
+    curve = store.once(
+        "tuning_curve", lambda: tuning_curve(family(), rows_of(sets, "test"), settings.lam_grid)
+    )
+    BiasModel.load_or_fit(store, lambda: family().member(final_recipe(settings.lam)))
+
+    def results() -> DataFrame:
+        best_lam = F.when(F.col("scored_on") == "validation", best_point(curve).first().lam)
+        return _leaderboard(family(), sets, settings).withColumn("best_lam", best_lam)
+
+    store.once("leaderboard", results)
+
+
 def _leaderboard(family: ModelFamily, sets: DataFrame, settings: StudySettings) -> DataFrame:
     plain, final = family.member(plain_recipe()), family.member(final_recipe(settings.lam))
     return leaderboard(plain, final, rows_of(sets, "test"), rows_of(sets, "validation"))

@@ -143,11 +143,9 @@ SELECT rating_id, rating, prediction, raw IS NULL AS is_missing FROM scored"""
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probe's effects and predictions, from the final model after it is saved and loaded."""
-    movies = catalogue(spark, data_dir)
-    model_folder, output = scratch_folder(spark, "model"), scratch_folder(spark, "scores")
-    train_final_model(history(spark, data_dir), movies, model_folder)
-    store = score_with_saved_model(probe(spark, data_dir), movies, model_folder, output)
-    return store.read("predictions")
+    movies, output = catalogue(spark, data_dir), scratch_folder(spark, "model")
+    train_final_model(history(spark, data_dir), movies, output)
+    return score_with_saved_model(probe(spark, data_dir), movies, output).read("scores")
 
 
 SAVED_MODEL_SCORING_SQL = f"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, history
+from halfstar.sources.tables import table_path
 from halfstar.storage.scratch import scratch_folder
 from halfstar.streaming.activity import (
     DailyDistribution,
@@ -19,14 +20,16 @@ _EVENTS = f"""events AS (
     SELECT DISTINCT *, {sql.RATE_DAY} AS rate_day FROM rating_events WHERE {sql.COMPLETE})"""
 
 
-def _caught_up(job: FeedJob, data_dir: str) -> DataFrame:
-    return job.catch_up(read_feed(job.spark, f"{data_dir}/rating_events.parquet"))
+def _caught_up(
+    spark: SparkSession, data_dir: str, job_class: type[FeedJob], *tables: DataFrame
+) -> DataFrame:
+    job = job_class(spark, scratch_folder(spark, "feed"), *tables)
+    return job.catch_up(read_feed(spark, table_path(data_dir, "rating_events")))
 
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete event of the feed exactly once, with genres and year features."""
-    job = CleanIngest(catalogue(spark, data_dir), scratch_folder(spark, "feed"))
-    return _caught_up(job, data_dir)
+    return _caught_up(spark, data_dir, CleanIngest, catalogue(spark, data_dir))
 
 
 STREAM_CLEAN_INGEST_SQL = f"""
@@ -37,8 +40,7 @@ FROM cleaned"""
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current ratings, after the feed's revisions and withdrawals."""
-    job = CurrentRatings(history(spark, data_dir), scratch_folder(spark, "feed"))
-    return _caught_up(job, data_dir)
+    return _caught_up(spark, data_dir, CurrentRatings, history(spark, data_dir))
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""
@@ -53,7 +55,7 @@ QUALIFY rating IS NOT NULL AND 1 = row_number() OVER (
 
 def stream_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's mean rating and every movie's regularized effect."""
-    return _caught_up(MovieEffects(spark, scratch_folder(spark, "feed")), data_dir)
+    return _caught_up(spark, data_dir, MovieEffects)
 
 
 STREAM_MOVIE_EFFECTS_SQL = f"""
@@ -65,8 +67,7 @@ FROM events, (SELECT avg(rating) AS mu FROM events) GROUP BY movie_id, mu"""
 
 def stream_user_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects of the feed's users, with their live ratings folded into a frozen model."""
-    job = UserEffects(history(spark, data_dir), scratch_folder(spark, "feed"))
-    return _caught_up(job, data_dir)
+    return _caught_up(spark, data_dir, UserEffects, history(spark, data_dir))
 
 
 STREAM_USER_EFFECTS_SQL = f"""
@@ -80,7 +81,7 @@ LEFT JOIN effects_i USING (movie_id) GROUP BY user_id HAVING n_events > 0"""
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frozen final model's RMSE and unscorable ratings on each day of the feed."""
     ratings, movies = history(spark, data_dir), catalogue(spark, data_dir)
-    return _caught_up(ErrorMonitor(ratings, movies, scratch_folder(spark, "feed")), data_dir)
+    return _caught_up(spark, data_dir, ErrorMonitor, ratings, movies)
 
 
 STREAM_ERROR_MONITOR_SQL = f"""
@@ -92,7 +93,7 @@ FROM scored GROUP BY rate_day"""
 
 def stream_daily_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of star values on each day of the feed."""
-    return _caught_up(DailyDistribution(spark, scratch_folder(spark, "feed")), data_dir)
+    return _caught_up(spark, data_dir, DailyDistribution)
 
 
 STREAM_DAILY_DISTRIBUTION_SQL = f"""
@@ -103,7 +104,7 @@ FROM events WHERE ts IS NOT NULL GROUP BY rate_day, rating"""
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most rated movies of every sliding seven-day window of the feed."""
-    return _caught_up(TrendingMovies(spark, scratch_folder(spark, "feed")), data_dir)
+    return _caught_up(spark, data_dir, TrendingMovies)
 
 
 STREAM_TRENDING_MOVIES_SQL = f"""
@@ -119,7 +120,7 @@ QUALIFY pos <= 10"""
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's sittings in the feed, which tell bulk rating from rating as they watch."""
-    return _caught_up(RatingSessions(spark, scratch_folder(spark, "feed")), data_dir)
+    return _caught_up(spark, data_dir, RatingSessions)
 
 
 STREAM_RATING_SESSIONS_SQL = f"""
@@ -137,8 +138,7 @@ FROM numbered GROUP BY user_id, sitting"""
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, incomplete, withdrawn, unlisted and late events on each day of logging."""
-    job = FeedHealth(catalogue(spark, data_dir), scratch_folder(spark, "feed"))
-    return _caught_up(job, data_dir)
+    return _caught_up(spark, data_dir, FeedHealth, catalogue(spark, data_dir))
 
 
 STREAM_FEED_HEALTH_SQL = """

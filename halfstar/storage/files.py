@@ -40,10 +40,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, draft_path: str) -> None:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file by way of a draft, so that readers see all of it or nothing."""
     file_system, handle = _locate(spark, path)
-    _, draft = _locate(spark, draft_path)
+    _, draft = _locate(spark, f"{path}.{uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -1,6 +1,6 @@
 """A job's output folder: named Parquet tables that change together or not at all.
 
-Every write goes to a new subfolder and counts only once a small JSON manifest names it::
+Every write goes to a new subfolder, or *part*, and counts only once a small manifest names it::
 
     <folder>/ratings/000001-5f3a9c1e/part-*.parquet
     <folder>/_manifests/0000000001.json
@@ -12,6 +12,7 @@ overwritten or deleted. A folder takes one writer at a time, and any number of r
 import json
 import logging
 from collections.abc import Callable, Mapping
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -31,17 +32,19 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._manifests = f"{self.folder}/_manifests"
-        self._state = {"version": 0, "tables": {}, "notes": {}}
+        self._publishing = Lock()
+        # For each table: its schema, and its parts with the number of commits that each one holds.
+        self._state = {"version": 0, "schemas": {}, "parts": {}, "notes": {}}
         if latest := files.last_match(spark, self._manifests, "*.json"):
             self._state = json.loads(files.read_text(spark, f"{self._manifests}/{latest}"))
 
     def __contains__(self, name: str) -> bool:
-        return name in self._state["tables"]
+        return name in self._state["parts"]
 
     @property
     def names(self) -> list[str]:
         """The names of the committed tables."""
-        return sorted(self._state["tables"])
+        return sorted(self._state["parts"])
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -49,13 +52,14 @@ class Store:
         return dict(self._state["notes"])
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, for use by other tools."""
-        return [f"{self.folder}/{part}" for part in self._state["tables"][name]["parts"]]
+        """The Parquet folders that make up a table, oldest first, for use by other tools."""
+        if name not in self:
+            raise KeyError(f"{self.folder} has no table {name!r}, only {self.names}")
+        return [f"{self.folder}/{name}/{part}" for part in self._state["parts"][name]]
 
     def read(self, name: str) -> DataFrame:
         """A table's committed rows. Later commits don't change the returned DataFrame."""
-        schema = StructType.fromJson(self._state["tables"][name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.paths(name)).select(schema.names)
+        return self._scan(name, self.paths(name))
 
     def commit(
         self,
@@ -63,36 +67,26 @@ class Store:
         *,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
-        partition_by: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
     ) -> None:
         """Replace some tables, append to others and set notes, all in one step.
 
-        ``partition_by`` maps replaced tables to a column whose values can each be read alone.
+        With ``partition_by``, replaced tables get a subfolder for each value of that column.
         """
-        append, partition_by = append or {}, partition_by or {}
-        changed = {**(replace or {}), **append}
-        version = self._state["version"] + 1
-        part = f"{version:06d}-{uuid4().hex[:8]}"
-
-        def write(name: str) -> None:
-            path = f"{self.folder}/{name}/{part}"
-            changed[name].write.parquet(path, partitionBy=partition_by.get(name))
-
-        concurrently(self.spark, write, changed)
-
-        tables = dict(self._state["tables"])
-        for name, rows in changed.items():
-            kept = tables[name]["parts"] if name in append and name in tables else []
-            tables[name] = {"schema": rows.schema.jsonValue(), "parts": [*kept, f"{name}/{part}"]}
-        state = {"version": version, "tables": tables, "notes": {**self.notes, **(notes or {})}}
-        manifest = json.dumps(state)
-        files.publish_text(
-            self.spark,
-            f"{self._manifests}/{version:010d}.json",
-            manifest,
-            draft_path=f"{self._manifests}/{part}.draft",
-        )
-        self._state = json.loads(manifest)
+        replace, append = replace or {}, append or {}
+        changed = {**replace, **append}
+
+        def write(name: str) -> str:
+            return self._write(name, changed[name], partition_by if name in replace else None)
+
+        written = dict(zip(changed, concurrently(self.spark, write, changed)))
+        with self._publishing:
+            kept = {name: self._state["parts"].get(name, {}) for name in append}
+            self._publish(
+                schemas={name: rows.schema.jsonValue() for name, rows in changed.items()},
+                parts={name: {**kept.get(name, {}), part: 1} for name, part in written.items()},
+                notes=notes or {},
+            )
         log.info("Committed %s to %s", ", ".join(changed) or "notes", self.folder)
 
     def once(
@@ -100,5 +94,35 @@ class Store:
     ) -> DataFrame:
         """A resumable stage: build and commit the table, unless an earlier run already has."""
         if name not in self:
-            self.commit({name: build()}, partition_by={name: partition_by})
+            self.commit({name: build()}, partition_by=partition_by)
         return self.read(name)
+
+    def compact(self, name: str, merge: Callable[[DataFrame], DataFrame], fan_in: int) -> None:
+        """Rewrite an appended table's newest parts as one, once ``fan_in`` are of equal standing.
+
+        After c appends, both the number of parts and the rewrites of any row are about log(c).
+        """
+        with self._publishing:
+            while True:
+                parts = list(self._state["parts"][name].items())
+                commits = [n for _, n in parts[-fan_in:]]
+                if len(commits) < fan_in or commits[0] > commits[-1]:
+                    return
+                part = self._write(name, merge(self._scan(name, self.paths(name)[-fan_in:])))
+                self._publish(parts={name: {**dict(parts[:-fan_in]), part: sum(commits)}})
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._state["schemas"][name])
+        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        part = f"{self._state['version'] + 1:06d}-{uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.folder}/{name}/{part}", partitionBy=partition_by)
+        return part
+
+    def _publish(self, **changes: Mapping[str, Any]) -> None:
+        version = self._state["version"] + 1
+        updated = {field: {**self._state[field], **values} for field, values in changes.items()}
+        manifest = json.dumps({**self._state, **updated, "version": version})
+        files.publish_text(self.spark, f"{self._manifests}/{version:010d}.json", manifest)
+        self._state = json.loads(manifest)

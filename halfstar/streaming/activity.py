@@ -1,9 +1,10 @@
 """What users are doing in the feed, and how well the feed itself is doing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
+from halfstar.functions.stats import pooled_mean
 from halfstar.operators.cleaning import complete, dated
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import top_k
@@ -51,7 +52,7 @@ class TrendingMovies(RollupJob):
             self.rollup()
             .withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
             .groupBy(F.date_sub("rate_day", "days_in").alias("window_start"), "movie_id")
-            .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+            .agg(F.sum("n").alias("n"), pooled_mean().alias("mean_rating"))
         )
         return top_k(windows, ["window_start"], [F.desc("n"), "movie_id"], k).select(
             "window_start", "pos", "movie_id", "n", "mean_rating"
@@ -84,7 +85,7 @@ class RatingSessions(RollupJob):
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
                 F.sum("n").alias("n_ratings"),
-                (F.sum("total") / F.sum("n")).alias("mean_rating"),
+                pooled_mean().alias("mean_rating"),
             )
             .drop("sitting")
         )
@@ -104,8 +105,8 @@ class FeedHealth(RollupJob):
         "max_delay": F.max,
     }
 
-    def __init__(self, movies: DataFrame, output: str) -> None:
-        super().__init__(movies.sparkSession, output)
+    def __init__(self, spark: SparkSession, output: str, movies: DataFrame) -> None:
+        super().__init__(spark, output)
         self.listed = movies.select("movie_id", F.lit(True).alias("listed"))
 
     def admit(self, events: DataFrame) -> DataFrame:

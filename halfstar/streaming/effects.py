@@ -1,6 +1,6 @@
 """Model effects and model error that follow the feed. A revision counts as a further rating."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
@@ -44,10 +44,12 @@ class UserEffects(RollupJob):
     keys = ("user_id",)
     measures = {"n_events": F.sum, "residual": F.sum}
 
-    def __init__(self, ratings: DataFrame, output: str, lam: float = LAM) -> None:
-        super().__init__(ratings.sparkSession, output)
+    def __init__(
+        self, spark: SparkSession, output: str, ratings: DataFrame, lam: float = LAM
+    ) -> None:
+        super().__init__(spark, output)
         self.model = BiasModel.load_or_fit(
-            Store(self.spark, output), lambda: fit_movie_and_user(complete(ratings), lam)
+            Store(spark, output), lambda: fit_movie_and_user(complete(ratings), lam)
         )
 
     def contributions(self, batch: DataFrame) -> DataFrame:
@@ -75,12 +77,17 @@ class ErrorMonitor(RollupJob):
     measures = {"n_scored": F.sum, "n_missing": F.sum, "squared_error": F.sum}
 
     def __init__(
-        self, ratings: DataFrame, movies: DataFrame, output: str, lam: float = LAM
+        self,
+        spark: SparkSession,
+        output: str,
+        ratings: DataFrame,
+        movies: DataFrame,
+        lam: float = LAM,
     ) -> None:
-        super().__init__(ratings.sparkSession, output)
+        super().__init__(spark, output)
         self.movies = movies
         self.model = BiasModel.load_or_fit(
-            Store(self.spark, output),
+            Store(spark, output),
             lambda: fit(with_features(complete(ratings), movies), final_recipe(lam)),
         )
 

@@ -9,6 +9,7 @@ follows its own size, and readers add up what has been committed.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from threading import Lock
 from typing import ClassVar
 
@@ -46,6 +47,9 @@ def read_feed(spark: SparkSession, path: str, max_batch_bytes: int = MAX_BATCH_B
 class FeedJob(ABC):
     """A job that keeps tables in an output folder current from the feed, exactly once."""
 
+    # How many batches' parts of a table are rewritten as one.
+    fan_in = 16
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = output
@@ -62,12 +66,14 @@ class FeedJob(ABC):
     def current(self) -> DataFrame:
         """The job's result as of its last batch. It can be read while the stream runs."""
 
-    def tidy(self, store: Store) -> None:
-        """Rewrite tables between batches, without changing what they mean."""
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Several batches' rows of a table in a more compact form that means the same."""
+        return rows.hint("rebalance")
 
     def start(self, events: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as in ``DataStreamWriter.trigger``."""
-        writer = self.admit(events).writeStream.foreachBatch(self._apply)
+        store = Store(self.spark, self.output)
+        writer = self.admit(events).writeStream.foreachBatch(partial(self._apply, store))
         writer = writer.option("checkpointLocation", f"{self.output}/_checkpoint")
         with _STARTING, _unless_set(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -85,16 +91,16 @@ class FeedJob(ABC):
         no_events = self.spark.createDataFrame([], SCHEMAS["rating_events"])
         return self.additions(self.admit(no_events))[name]
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        store = Store(self.spark, self.output)
+    def _apply(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         # Counting runs the stream's state through the batch once, also when it is only replayed.
         batch.persist().count()
         try:
             if batch_id > store.notes.get("last_batch", -1):
                 store.commit(append=self.additions(batch), notes={"last_batch": batch_id})
-                self.tidy(store)
         finally:
             batch.unpersist()
+        for name in store.names:
+            store.compact(name, self.merge, self.fan_in)
 
 
 class RollupJob(FeedJob):
@@ -102,7 +108,6 @@ class RollupJob(FeedJob):
 
     keys: ClassVar[Sequence[str]]
     measures: ClassVar[Mapping[str, Callable[[str], Column]]]
-    max_parts: int = 32
 
     @abstractmethod
     def contributions(self, batch: DataFrame) -> DataFrame:
@@ -116,10 +121,6 @@ class RollupJob(FeedJob):
     def additions(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"rollup": self.merge(self.contributions(batch))}
 
-    def tidy(self, store: Store) -> None:
-        if len(store.paths("rollup")) > self.max_parts:
-            store.commit({"rollup": self.merge(store.read("rollup"))})
-
     def rollup(self) -> DataFrame:
         """One row per key over all batches so far."""
         return self.merge(self.table("rollup"))

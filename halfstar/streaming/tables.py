@@ -1,6 +1,6 @@
 """Tables of ratings that follow the feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, REQUIRED, clean, complete, incomplete, latest_ratings
@@ -12,8 +12,8 @@ from halfstar.streaming.feed import FeedJob, RollupJob
 class CleanIngest(FeedJob):
     """Appends each complete event to ``ratings`` with its features, and others to ``set_aside``."""
 
-    def __init__(self, movies: DataFrame, output: str) -> None:
-        super().__init__(movies.sparkSession, output)
+    def __init__(self, spark: SparkSession, output: str, movies: DataFrame) -> None:
+        super().__init__(spark, output)
         self.movies = movies
 
     def additions(self, batch: DataFrame) -> dict[str, DataFrame]:
@@ -32,9 +32,9 @@ class CurrentRatings(RollupJob):
     a rating, so an older event that arrives after it can't bring the rating back.
     """
 
-    def __init__(self, ratings: DataFrame, output: str) -> None:
-        super().__init__(ratings.sparkSession, output)
-        self.stored = Store(self.spark, output).once(
+    def __init__(self, spark: SparkSession, output: str, ratings: DataFrame) -> None:
+        super().__init__(spark, output)
+        self.stored = Store(spark, output).once(
             "stored", lambda: latest_ratings(complete(ratings)).select(*REQUIRED, "ts")
         )
 

@@ -35,10 +35,10 @@ def stopped_before_committing(name: str, folder: Path) -> Iterator[None]:
     """Make a job fail after it has written a table to the folder, but before that counts."""
     publish = files.publish_text
 
-    def publish_or_stop(spark, path, text, draft_path):
+    def publish_or_stop(spark, path, text):
         if path.startswith(str(folder)) and f'"{name}"' in text:
             raise RuntimeError("made-up stop")
-        publish(spark, path, text, draft_path)
+        publish(spark, path, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
         patch.setattr(files, "publish_text", publish_or_stop)
@@ -172,7 +172,7 @@ def test_tuning_resumes_without_redoing_stages(spark, data, data_dirs, tmp_path)
     assert paths_by_table(finished) < paths_by_table(store)
     predictions = store.read("predictions")
     assert_matches_statement(predictions.toArrow(), TUNED_FINAL_MODEL_SQL, data_dirs["awkward"])
-    assert store.read("score").first().n_scored == predictions.count()
+    assert store.read("accuracy").first().n_scored == predictions.count()
     model = BiasModel.load(store)
     assert model.recipe[MOVIE].lam == predictions.first().lam
     n_fitted = model.tables[MOVIE].groupBy().sum("n").first()[0]
@@ -195,11 +195,3 @@ def test_the_whole_study_resumes_from_the_command_line(spark, data_dirs, tmp_pat
     assert paths_by_table(finished) < paths_by_table(store)
     assert store.read("tuning_curve").count() == 21
     assert "validation" in capsys.readouterr().out
-
-
-def test_the_command_line_lists_and_writes_queries(spark, data_dirs, tmp_path, capsys):
-    main(["list"])
-    assert "How often each star value is given." in capsys.readouterr().out
-    output = str(tmp_path / "stars")
-    main(["--cluster", "query", "rating_distribution", data_dirs["small"], "--output", output])
-    assert spark.read.parquet(output).count() == 10

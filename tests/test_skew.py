@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import joins
 from halfstar.operators.joins import lookup, repeated_lookups, tiled_join
-from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS
+from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS, tasks_to_hold
 from halfstar.operators.ranking import with_position, with_totals_before
 from halfstar.storage.scratch import materialize
 from tests.awkward import as_arrow
@@ -58,7 +58,9 @@ def test_lookup_broadcasts_only_a_table_of_checked_size(spark, cramped_spark):
         return "hashpartitioning" in plan_of(lookup(skewed(session), values, "key"))
 
     assert not is_shuffled(spark, materialize(spark.range(300).toDF("key")))
-    assert is_shuffled(spark, spark.range(10**9).toDF("key"))
+    assert is_shuffled(spark, spark.range(10**7).toDF("key"))
+    bulky = spark.range(10**6).selectExpr("id AS key", "repeat('x', 100) AS compressible")
+    assert tasks_to_hold(materialize(bulky)) == 2
     assert is_shuffled(cramped_spark, materialize(cramped_spark.range(300).toDF("key")))
 
 

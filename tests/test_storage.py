@@ -44,6 +44,16 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
         second.commit(notes={"by": "second"})
 
 
+def test_compaction_keeps_parts_few_and_leaves_large_ones_alone(spark, tmp_path):
+    store, part_counts = Store(spark, str(tmp_path)), []
+    for batch in range(6):
+        store.commit(append={"log": spark.range(batch, batch + 1, numPartitions=1)})
+        store.compact("log", lambda rows: rows.coalesce(1), fan_in=2)
+        part_counts.append(len(store.paths("log")))
+    assert part_counts == [1, 1, 2, 1, 2, 2]
+    assert_rows(Store(spark, str(tmp_path)).read("log"), [(batch,) for batch in range(6)])
+
+
 def test_a_stage_is_built_once(spark, tmp_path):
     Store(spark, str(tmp_path)).once("stage", lambda: spark.range(2))
     assert_rows(Store(spark, str(tmp_path)).once("stage", pytest.fail), [(0,), (1,)])

@@ -7,36 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from halfstar.cli import FEED_JOBS
 from halfstar.queries import streams
-from halfstar.queries.inputs import catalogue, history
 from halfstar.session import concurrently
-from halfstar.sources.tables import SCHEMAS
+from halfstar.sources.tables import SCHEMAS, read_table
 from halfstar.storage.store import Store
-from halfstar.streaming.activity import (
-    DailyDistribution,
-    FeedHealth,
-    RatingSessions,
-    TrendingMovies,
-)
-from halfstar.streaming.effects import ErrorMonitor, MovieEffects, UserEffects
+from halfstar.streaming.activity import RatingSessions
+from halfstar.streaming.effects import MovieEffects
 from halfstar.streaming.feed import FeedJob, read_feed
-from halfstar.streaming.tables import CleanIngest, CurrentRatings
+from halfstar.streaming.tables import CurrentRatings
 from tests.awkward import as_arrow
 from tests.comparison import assert_matches_statement, assert_rows, statement_of
 
-# Each query's job, and the inputs that the job takes before its output folder.
-JOBS = {
-    "stream_clean_ingest": (CleanIngest, ["movies"]),
-    "stream_current_ratings": (CurrentRatings, ["ratings"]),
-    "stream_movie_effects": (MovieEffects, ["spark"]),
-    "stream_user_effects": (UserEffects, ["ratings"]),
-    "stream_error_monitor": (ErrorMonitor, ["ratings", "movies"]),
-    "stream_daily_distribution": (DailyDistribution, ["spark"]),
-    "stream_trending_movies": (TrendingMovies, ["spark"]),
-    "stream_rating_sessions": (RatingSessions, ["spark"]),
-    "stream_feed_health": (FeedHealth, ["movies"]),
-}
-
 
 class Feed:
     """A folder to which a test adds files of made-up events."""
@@ -59,11 +41,16 @@ class Feed:
         self.deliver(as_arrow(SCHEMAS["rating_events"], rows))
 
 
-def stop_in(job: FeedJob, step: str, feed: Feed) -> None:
-    def stop(_):
+def stop_in_batch(job: FeedJob, feed: Feed, after_commit: bool) -> None:
+    """Stop a job in its next new batch, either before or after the batch's rows are committed."""
+    apply = job._apply
+
+    def stop(*batch):
+        if after_commit:
+            apply(*batch)
         raise RuntimeError("made-up stop")
 
-    setattr(job, step, stop)
+    setattr(job, "_apply" if after_commit else "additions", stop)
     with pytest.raises(StreamingQueryException, match="made-up stop"):
         job.catch_up(feed.events)
 
@@ -73,33 +60,29 @@ def interrupted_results(spark, data_dirs, tmp_path_factory):
     """Each job's result after three deliveries, with stops before and after a batch's commit."""
     data_dir, root = data_dirs["awkward"], tmp_path_factory.mktemp("feeds")
     events = pq.read_table(f"{data_dir}/rating_events.parquet")
-    inputs = {
-        "spark": spark,
-        "ratings": history(spark, data_dir),
-        "movies": catalogue(spark, data_dir),
-    }
 
     def run(name: str):
         def new_job() -> FeedJob:
-            job_class, needs = JOBS[name]
-            job = job_class(*(inputs[need] for need in needs), str(root / f"{name}-output"))
-            job.max_parts = 2
+            job_class, *tables = FEED_JOBS[name]
+            inputs = (read_table(spark, data_dir, table) for table in tables)
+            job = job_class(spark, str(root / f"{name}-output"), *inputs)
+            job.fan_in = 2
             return job
 
         feed = Feed(spark, root / name)
         feed.deliver(events[:300])
-        stop_in(new_job(), "tidy", feed)
+        stop_in_batch(new_job(), feed, after_commit=True)
         feed.deliver(events[300:500])
-        stop_in(new_job(), "additions", feed)
+        stop_in_batch(new_job(), feed, after_commit=False)
         feed.deliver(events[500:], modified_at=1_000_000_000)
         return new_job().catch_up(feed.events).toArrow()
 
-    return dict(zip(JOBS, concurrently(spark, run, JOBS)))
+    return dict(zip(FEED_JOBS, concurrently(spark, run, FEED_JOBS)))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", FEED_JOBS)
 def test_stops_and_batch_cuts_change_nothing(interrupted_results, data_dirs, name):
-    statement = statement_of(getattr(streams, name))
+    statement = statement_of(getattr(streams, f"stream_{name.replace('-', '_')}"))
     assert_matches_statement(interrupted_results[name], statement, data_dirs["awkward"])
 
 
@@ -127,8 +110,9 @@ def test_a_late_event_joins_two_sittings(spark, tmp_path):
 
 def test_a_withdrawal_outlasts_older_events_but_not_newer_ones(spark, table, tmp_path):
     stored = table(SCHEMAS["ratings"], [(9, 1, 1, 3.0, 100)])
-    feed, job = Feed(spark, tmp_path / "feed"), CurrentRatings(stored, str(tmp_path / "output"))
-    job.max_parts = 1
+    feed = Feed(spark, tmp_path / "feed")
+    job = CurrentRatings(spark, str(tmp_path / "output"), stored)
+    job.fan_in = 2
     assert_rows(job.current(), [(1, 1, 3.0, 100, None)])
     for event in ((5, None, 100), (4, 2.0, 100), (6, 2.0, 99)):
         feed.rate(event)
