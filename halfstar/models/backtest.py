@@ -76,14 +76,13 @@ def _movie_effects(movie_years: DataFrame, history: DataFrame, lam: float) -> Da
 
 def _user_effects(rows: DataFrame, movie_effects: DataFrame, lam: float) -> DataFrame:
     """``[user_id, rate_year, b_u]`` for each year in which a user comes back."""
-    returning = materialize(
+    users = materialize(
         key_counts(rows, "user_id", "rate_year")
         .groupBy("user_id")
         .agg(F.sum("n").alias("n"), F.collect_list("rate_year").alias("years"))
-        .where("size(years) > 1")
     )
-    train = lookup(rows, returning.drop("n"), "user_id", "inner", counts=returning)
-    train = _carried_forward(train)
+    returning = users.where("size(years) > 1").drop("n")
+    train = _carried_forward(lookup(rows, returning, "user_id", "inner", counts=users))
     train = lookup(train, movie_effects, ["movie_id", "rate_year"], counts=movie_effects)
     effect = F.sum(F.col("rating") - F.col("movie_score")) / (F.count("*") + lam)
     return train.groupBy("user_id", "rate_year").agg(effect.alias("b_u"))

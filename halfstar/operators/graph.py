@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.stats import sums_of
 from halfstar.operators.cleaning import PAIR, REQUIRED, latest_ratings
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
@@ -74,34 +75,34 @@ def _contract(ratings: DataFrame, popularity: DataFrame) -> list[DataFrame]:
 
 
 def dense_core(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
-    """The most pairs' latest ratings among which every user and movie has ``min_ratings``.
+    """The largest set of latest ratings in which every user and movie has ``min_ratings``.
 
     Users and movies below the minimum are peeled off in turn. The ratings are never rewritten: a
     step looks up those of the newly removed, and lowers the counts on the other side.
     """
     current = materialize(latest_ratings(ratings).select("rating_id", *REQUIRED))
-    states = {key: LoopState() for key in PAIR}
-    first_counts = concurrently(
-        ratings.sparkSession, lambda key: states[key].advance(key_counts(current, key)), PAIR
+    counted = concurrently(
+        ratings.sparkSession, lambda key: materialize(key_counts(current, key)), PAIR
     )
-    counts = dict(zip(PAIR, first_counts))
+    at_first = dict(zip(PAIR, counted))
+    standing, states = dict(at_first), {key: LoopState() for key in PAIR}
     too_few = F.col("n") < min_ratings
 
     key, other = PAIR
     for step in count():
-        removed = counts[key].where(too_few)
+        removed = standing[key].where(too_few)
         if not removed.isEmpty():
-            lost = lookup(current, removed, key, "left_semi", counts=removed)
-            losses = lost.select(other, F.lit(-1).alias("n"))
+            lost = lookup(current, removed.select(key), key, "left_semi", counts=at_first[key])
+            changes = standing[other].unionByName(lost.select(other, F.lit(-1).alias("n")))
             # Those removed earlier have only losses, and drop out along with any now left bare.
-            remaining = counts[other].unionByName(losses).groupBy(other).agg(F.sum("n").alias("n"))
-            counts[other] = states[other].advance(remaining.where("n > 0"))
-            counts[key] = counts[key].where(~too_few)
+            remaining = changes.groupBy(other).agg(*sums_of("n")).where("n > 0")
+            standing[other] = states[other].advance(remaining)
+            standing[key] = standing[key].where(~too_few)
         elif step > 0:
             break
         key, other = other, key
 
     core = current
-    for key, kept in counts.items():
-        core = lookup(core, kept, key, "left_semi", counts=kept)
+    for key in PAIR:
+        core = lookup(core, standing[key].select(key), key, "left_semi", counts=at_first[key])
     return core.select("rating_id", *REQUIRED)

@@ -102,15 +102,16 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     every two pieces are joined on their own. Both sides are read twice.
     """
     left_sizes = key_counts(left, on).toDF(on, "n_left")
-    sizes = materialize(left_sizes.join(key_counts(right, on).toDF(on, "n_right"), on))
+    sizes = materialize(left_sizes.join(key_counts(right, on).toDF(on, "n_right"), on, "full"))
     tile = [on, "tile_left", "tile_right"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         own_pieces, other_pieces = (F.ceil(F.col(f"n_{name}") / TILE_ROWS) for name in (own, other))
+        counts = sizes.selectExpr(on, f"n_{own} AS n").dropna(subset="n")
         # The partition count is explicit because the input is small next to the work it causes,
         # which adaptive execution would mistake for a reason to merge tasks.
         return (
-            lookup(side, sizes, on, "inner", counts=sizes.withColumnRenamed(f"n_{own}", "n"))
+            lookup(side, sizes.dropna(), on, "inner", counts=counts)
             .withColumn(f"tile_{own}", F.pmod(F.xxhash64(*side.columns), own_pieces))
             .withColumn(f"tile_{other}", F.explode(F.sequence(F.lit(0), other_pieces - 1)))
             .drop("n_left", "n_right")

@@ -57,25 +57,19 @@ def with_position(
 
 
 def with_totals_before(
-    rows: DataFrame,
-    key: str,
-    order: str,
-    measures: Mapping[str, Column],
-    counts: DataFrame | None = None,
+    rows: DataFrame, key: str, order: str, measures: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sum of each measure over the same key's rows that have a smaller ``order``.
 
     ``order`` is a non-null integer column, such as a time in seconds. Ordinary keys take a plain
     window. Hot keys are set apart and summed span by span, in parallel.
-
-    If ``rows`` are costly to compute, pass their ``counts`` per key: they are then computed once.
     """
     earlier = _strictly_before([key], order)
     running = {name: _sum_over(measure, earlier) for name, measure in measures.items()}
-    hot = HotKeys.find(key_counts(rows, key) if counts is None else counts, [key])
+    hot = HotKeys.find(key_counts(rows, key), [key])
     if not hot:
         return rows.withColumns(running)
-    ordinary, hot_rows = hot.split(rows if counts is None else materialize(rows))
+    ordinary, hot_rows = hot.split(rows)
     totals = materialize(_totals_before_by_span(hot_rows, key, order, measures))
     return ordinary.withColumns(running).unionByName(lookup(hot_rows, totals, [key, order]))
 

@@ -10,7 +10,6 @@ from halfstar.functions.dates import utc_date, utc_week_start, utc_year
 from halfstar.functions.stats import pooled_mean, sum_or_zero, sums_of
 from halfstar.operators.cleaning import REQUIRED, dated, genre_lists
 from halfstar.operators.joins import lookup
-from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import rating_totals
 from halfstar.operators.ranking import with_totals_before
 
@@ -106,11 +105,10 @@ def profiles_as_of_rating(ratings: DataFrame) -> DataFrame:
 
     These features leak nothing: later ratings never change them.
     """
-    timed = dated(ratings).select("rating_id", *REQUIRED, "ts")
-    rows = timed
+    rows = dated(ratings).select("rating_id", *REQUIRED, "ts")
     for kind, key in (("movie", "movie_id"), ("user", "user_id")):
         measures = {f"{kind}_n": F.lit(1), f"{kind}_total": F.col("rating")}
-        rows = with_totals_before(rows, key, "ts", measures, key_counts(timed, key)).drop(key)
+        rows = with_totals_before(rows, key, "ts", measures).drop(key)
     return rows.selectExpr(
         "rating_id",
         "movie_n",

@@ -54,15 +54,13 @@ FROM (SELECT unnest(generate_series(1, max(bin))) AS k FROM binned), grid"""
 
 
 def correlation_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The age-correlation histogram as the bars of a chart: centre, width and height."""
-    return age_correlation_histogram(spark, data_dir).selectExpr(
-        "bin_no", "(lo + hi) / 2 AS centre", "hi - lo AS width", "n_movies"
-    )
+    """The histogram of ``item_age_correlation``, which leaves out the undefined values."""
+    histogram = ageing.correlation_bins(item_age_correlation(spark, data_dir))
+    return histogram.toDF("bin", "lo", "hi", "n")
 
 
 CORRELATION_HISTOGRAM_SQL = f"""
-SELECT bin_no, (lo + hi) / 2 AS centre, hi - lo AS width, n_movies
-FROM ({AGE_CORRELATION_HISTOGRAM_SQL})"""
+SELECT bin_no AS bin, lo, hi, n_movies AS n FROM ({AGE_CORRELATION_HISTOGRAM_SQL})"""
 
 
 def movie_age_rating_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Creating a Spark session and running independent actions on it side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -12,26 +12,28 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
-LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
-
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+# On one machine, jobs are short, so these settings mainly cut the fixed cost of each job.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session sized for one machine. On a cluster, pass in your own session instead."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("halfstar")
-        .config("spark.driver.memory", memory)
-        .config("spark.driver.extraJavaOptions", LOCAL_JVM_OPTIONS)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.files.openCostInBytes", "256k")
-        .config("spark.buffer.pageSize", "4m")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("halfstar")
+    return builder.config(map={**LOCAL_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(
