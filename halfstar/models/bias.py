@@ -1,9 +1,8 @@
 """The additive bias model: ``prediction = mu + movie + user + age + genres effect``.
 
 Each effect is fitted once, in that order, on what the earlier ones leave unexplained. A *recipe*
-says which effects a model has and how each is shrunk. Many recipes are fitted together as a
-*family*, whose tables hold one array of effects per level. Tuning over a grid thus costs the same
-three passes over the ratings as a single fit, and no row is ever repeated per recipe.
+says which effects a model has and how each is shrunk. A *family* is several recipes' models of the
+same ratings, whose tables hold one array of effects per level, so that one join serves them all.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -14,12 +13,10 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formulas import sql_array, sql_double
+from halfstar.functions.formulas import sql_double
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
-from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.settings import LAM
-from halfstar.storage.scratch import materialize
 from halfstar.storage.store import Store
 
 
@@ -201,91 +198,6 @@ class ModelFamily:
         return BiasModel(self.mu, recipe, tables)
 
 
-def fit(train: DataFrame, recipe: Recipe) -> BiasModel:
-    """Fit one model. ``train`` needs ``rating``, ``movie_id`` and the key of each effect."""
-    return fit_family(train, [recipe]).member(recipe)
-
-
-def fit_movie_and_user(train: DataFrame, lam: float = LAM) -> BiasModel:
-    """Fit the regularized model with just the two effects that need no catalogue."""
-    return fit(train, standard_recipe(lam, (MOVIE, USER)))
-
-
-def fit_family(train: DataFrame, recipes: Sequence[Recipe]) -> ModelFamily:
-    """Fit all recipes in one pass by movie, one by user, and one by age and genres together."""
-    used = [effect for effect in EFFECTS if any(effect in recipe for recipe in recipes)]
-    features = [effect for effect in used if effect in FEATURE_EFFECTS]
-
-    # A movie's effect follows from its count and total under every recipe, so the ratings carry
-    # those two numbers through later shuffles instead of one number per recipe.
-    totals = materialize(rating_totals(train, MOVIE.key))
-    mu = mean_of_totals(totals)
-    movie_effects = _shrunk(MOVIE, recipes, [f"total - n * {sql_double(mu)}"] * len(recipes))
-    tables = {MOVIE: totals.selectExpr(MOVIE.key, "n", f"{sql_array(movie_effects)} AS effect")}
-
-    narrow = train.select("rating", MOVIE.key, *(each.key for each in used if each != MOVIE))
-    residuals = _Residuals(
-        lookup(narrow, totals, MOVIE.key, counts=totals, reused=USER in used and bool(features)),
-        [f"rating - {sql_double(mu)} - {effect}" for effect in movie_effects],
-    )
-    for effect in used:
-        if effect == MOVIE:
-            continue
-        if features and effect == features[0]:
-            residuals = residuals.collapsed([each.key for each in features])
-        tables[effect] = materialize(residuals.effect_table(effect, recipes))
-        if effect != used[-1]:
-            residuals = residuals.without(effect, tables[effect])
-    return ModelFamily(mu, recipes, {effect: tables[effect] for effect in used})
-
-
-@dataclass(frozen=True)
-class _Residuals:
-    """What is left to explain: rows, their residual under each recipe, and their rating count."""
-
-    rows: DataFrame
-    formulas: Sequence[str]
-    weight: str = "1"
-
-    def collapsed(self, keys: Sequence[str]) -> "_Residuals":
-        """The residuals summed by ``keys``: all that is needed to fit effects of those keys."""
-        return _Residuals(materialize(self._sum_by(keys)), self._elements("sums"), "n")
-
-    def effect_table(self, effect: Effect, recipes: Sequence[Recipe]) -> DataFrame:
-        values = _shrunk(effect, recipes, self._elements("sums"))
-        sums = self._sum_by([effect.key])
-        return sums.selectExpr(effect.key, "n", f"{sql_array(values)} AS effect")
-
-    def without(self, effect: Effect, table: DataFrame) -> "_Residuals":
-        """The residuals after a fitted effect is taken out."""
-        values = table.select(effect.key, F.col("effect").alias(effect.column))
-        rows = lookup(
-            self.rows, values, effect.key, counts=table, match_nulls=effect in FEATURE_EFFECTS
-        )
-        formulas = [
-            f"{residual} - {self.weight} * {value}"
-            for residual, value in zip(self.formulas, self._elements(effect.column))
-        ]
-        return _Residuals(rows, formulas, self.weight)
-
-    def _sum_by(self, keys: Sequence[str]) -> DataFrame:
-        sums = sql_array(f"sum({residual})" for residual in self.formulas)
-        return self.rows.groupBy(*keys).agg(
-            F.expr(f"sum({self.weight}) AS n"), F.expr(f"{sums} AS sums")
-        )
-
-    def _elements(self, array: str) -> list[str]:
-        return [f"{array}[{index}]" for index in range(len(self.formulas))]
-
-
-def _shrunk(effect: Effect, recipes: Sequence[Recipe], residual_sums: Sequence[str]) -> list[str]:
-    """An effect's formula under each recipe; 0 under those that leave it out."""
-    return [
-        recipe[effect].sql(residual_sum) if effect in recipe else "0D"
-        for recipe, residual_sum in zip(recipes, residual_sums)
-    ]
-
-
 def _attach(rows: DataFrame, tables: Mapping[Effect, DataFrame]) -> DataFrame:
     attached = rows
     # Users come first: theirs is the table most likely to need a shuffle, which is cheapest while

@@ -13,10 +13,11 @@ from halfstar.models.bias import (
     Fallback,
     Predictor,
     final_recipe,
-    fit_family,
     plain_recipe,
     standard_recipe,
 )
+from halfstar.models.fitting import fit_family
+from halfstar.operators.cleaning import with_features
 from halfstar.settings import LAM
 
 Labels = Mapping[str, int | float | str]
@@ -76,20 +77,21 @@ def leaderboard(
 
 
 def compare_shrinkage_and_fallback(
-    train: DataFrame, holdout: DataFrame, lam: float = LAM
+    train: DataFrame, holdout: DataFrame, movies: DataFrame, lam: float = LAM
 ) -> DataFrame:
     """``[shrinkage, fallback, rmse]``: the cost of damping, and of each rule for unseen levels."""
     recipes = {"standard": standard_recipe(lam), "damped": final_recipe(lam)}
-    family = fit_family(train, list(recipes.values()))
+    family = fit_family(train, list(recipes.values()), movies)
+    attached = family.attach(with_features(holdout, movies))
     entries = [
         ({"shrinkage": shrinkage, "fallback": fallback}, family.predictor(recipe, fallback))
         for shrinkage, recipe in recipes.items()
         for fallback in get_args(Fallback)
     ]
-    return scoreboard(family.attach(holdout), entries).select("shrinkage", "fallback", "rmse")
+    return scoreboard(attached, entries).select("shrinkage", "fallback", "rmse")
 
 
-def ablate_effects(train: DataFrame, holdout: DataFrame) -> DataFrame:
+def ablate_effects(train: DataFrame, holdout: DataFrame, movies: DataFrame) -> DataFrame:
     """``[left_out, n_scored, rmse]``: the plain model refitted without each effect in turn.
 
     Only rows whose four levels were all seen are scored, so the models compare on equal terms.
@@ -97,7 +99,8 @@ def ablate_effects(train: DataFrame, holdout: DataFrame) -> DataFrame:
     recipes = {"none": plain_recipe()}
     for left_out in EFFECTS:
         recipes[left_out.kind] = plain_recipe(effect for effect in EFFECTS if effect != left_out)
-    family = fit_family(train, list(recipes.values()))
-    all_seen = family.attach(holdout).dropna(subset=[effect.column for effect in EFFECTS])
+    family = fit_family(train, list(recipes.values()), movies)
+    attached = family.attach(with_features(holdout, movies))
+    all_seen = attached.dropna(subset=[effect.column for effect in EFFECTS])
     entries = [({"left_out": name}, family.predictor(recipe)) for name, recipe in recipes.items()]
     return scoreboard(all_seen, entries).drop("n_missing")

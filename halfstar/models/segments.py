@@ -55,7 +55,7 @@ def _genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``[user_id, genre, n, n_movies]``: n of the user's movies have the genre."""
     described = genre_lists(movies).where("size(genre_list) > 0")
     rated = materialize(ratings.select(*PAIR).distinct())
-    rated = lookup(rated, described, "movie_id", "inner", reused=True)
+    rated = lookup(rated, described, "movie_id", "inner")
     by_genre = key_counts(rated.withColumn("genre", F.explode("genre_list")), "user_id", "genre")
     return by_genre.join(key_counts(rated, "user_id").toDF("user_id", "n_movies"), "user_id")
 

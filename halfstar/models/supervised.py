@@ -121,7 +121,7 @@ def _history_features(
 
     surprise = F.col("rating") - F.col("expected")
     residual = surprise - effect("movie")
-    examples = lookup(train, movie_history, "movie_id", counts=by_movie, reused=True)
+    examples = lookup(train, movie_history, "movie_id", counts=by_movie)
     examples = without_own(examples, "movie", surprise)
     by_user = materialize(
         examples.groupBy("user_id").agg(F.count("*").alias("n"), F.sum(residual).alias("user_sum"))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import comparable
-from halfstar.models.bias import MOVIE, USER, ModelFamily, Shrinkage, final_recipe, fit_family
+from halfstar.models.bias import MOVIE, USER, ModelFamily, Shrinkage, final_recipe
 from halfstar.models.evaluation import scoreboard
+from halfstar.models.fitting import fit_family
+from halfstar.operators.cleaning import with_features
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import count_histogram
 from halfstar.session import concurrently
@@ -22,9 +24,11 @@ PER_EFFECT_GRID = (0.0, 2.5, 5.0, 7.5, 10.0)
 N_FOLDS = 5
 
 
-def fit_grid(train: DataFrame, grid: Sequence[float] = LAM_GRID) -> ModelFamily:
-    """The final model under every strength in the grid."""
-    return fit_family(train, [final_recipe(lam) for lam in grid])
+def fit_grid(
+    train: DataFrame, grid: Sequence[float] = LAM_GRID, movies: DataFrame | None = None
+) -> ModelFamily:
+    """The final model under every strength in the grid. Uncleaned ratings need ``movies``."""
+    return fit_family(train, [final_recipe(lam) for lam in grid], movies)
 
 
 def tuning_curve(
@@ -59,7 +63,7 @@ def pair_by_rank(curve: DataFrame) -> DataFrame:
 
 
 def cross_validate(
-    ratings: DataFrame, grid: Sequence[float] = LAM_GRID, n_folds: int = N_FOLDS
+    ratings: DataFrame, movies: DataFrame, grid: Sequence[float] = LAM_GRID, n_folds: int = N_FOLDS
 ) -> DataFrame:
     """``[lam, mean_rmse, min_rmse, max_rmse]`` over folds that ``rating_id`` deals the rows into.
 
@@ -69,7 +73,8 @@ def cross_validate(
 
     def score_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        return tuning_curve(fit_grid(dealt.where(~held_out), grid), dealt.where(held_out), grid)
+        family = fit_grid(dealt.where(~held_out), grid, movies)
+        return tuning_curve(family, with_features(dealt.where(held_out), movies), grid)
 
     curves = concurrently(ratings.sparkSession, score_fold, range(n_folds))
     return (

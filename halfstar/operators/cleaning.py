@@ -88,12 +88,16 @@ def clean(
     return with_age(joined.select(*ratings.columns, *added), overrides)
 
 
+def movie_features(movies: DataFrame) -> DataFrame:
+    """``[movie_id, genres, release_year]``: what models need of the catalogue."""
+    return parse_titles(movies).select("movie_id", "genres", "release_year")
+
+
 def with_features(
     ratings: DataFrame, movies: DataFrame, overrides: Mapping[int, int] = YEAR_OVERRIDES
 ) -> DataFrame:
-    """Like ``clean`` without the title, and cheap to read many times, as fitting a model does."""
-    catalogue = parse_titles(movies).select("movie_id", "genres", "release_year")
-    return with_age(lookup(ratings, catalogue, "movie_id", reused=True), overrides)
+    """Like ``clean`` without the title, and cheap to read several times, as scoring does."""
+    return with_age(lookup(ratings, movie_features(movies), "movie_id", reused=True), overrides)
 
 
 def genre_lists(movies: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def _contract(ratings: DataFrame, popularity: DataFrame) -> list[DataFrame]:
     of its nodes, and the number of steps is logarithmic. Users start by picking their most rated
     movie, which collapses most of a real rating graph at once.
     """
-    edges = lookup(ratings.select(*PAIR), popularity, "movie_id", counts=popularity, reused=True)
+    edges = lookup(ratings.select(*PAIR), popularity, "movie_id", counts=popularity)
     edges = edges.selectExpr("user_id AS node", "movie_id AS neighbour", "n AS appeal")
     state, merges = LoopState(), []
     for step in count():

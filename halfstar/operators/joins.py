@@ -33,7 +33,7 @@ def lookup(
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         counts: Rows per key as ``[*on, n]``, if known. It saves a pass to find the hot keys.
         match_nulls: Whether a null key matches a null key.
-        reused: Whether the result is read more than once. A shuffled join is then materialized.
+        reused: Whether the result is read many times. A shuffled join is then materialized.
     """
     keys = [on] if isinstance(on, str) else list(on)
     n_holders = tasks_to_hold(table)

@@ -69,31 +69,31 @@ def key_counts(rows: DataFrame, *keys: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that hold more than one task's share of the rows. False if there are none.
+    """The keys that hold a large part of one task's share of the rows. False if there are none.
 
-    There can't be more of them than shuffle partitions, so they are always safe to broadcast.
+    There can be only a few of them per shuffle partition, so they are always safe to broadcast.
     """
 
     keys: Sequence[str]
     table: DataFrame | None
 
     @classmethod
-    def find(cls, counts: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """The hot keys among ``[*keys, n]``, each to be cut into quarters of a task's share."""
+    def find(cls, counts: DataFrame, keys: Sequence[str], per_task: int = 4) -> "HotKeys":
+        """The keys among ``[*keys, n]`` that are too heavy for a task to take ``per_task`` of."""
         spark = counts.sparkSession
-        n_tasks = shuffle_partitions(spark)
+        n_pieces = per_task * shuffle_partitions(spark)
         # All light keys are summed into one row, which serves only to give the total.
         is_heavy = F.col("n") >= _setting(spark, MIN_HOT_ROWS)
         names = (F.when(is_heavy, F.col(key)).alias(f"hot_{key}") for key in keys)
         groups = counts.groupBy(is_heavy.alias("is_heavy"), *names).agg(F.sum("n").alias("n"))
-        heaviest = groups.orderBy(F.desc("n")).limit(n_tasks + 1).toArrow()
+        heaviest = groups.orderBy(F.desc("n")).limit(n_pieces + 1).toArrow()
 
         rows = heaviest.to_pylist()
-        fair_share = sum(row["n"] for row in rows) / n_tasks
-        hot = [place for place, row in enumerate(rows) if row["is_heavy"] and row["n"] > fair_share]
+        piece_rows = sum(row["n"] for row in rows) / n_pieces
+        hot = [place for place, row in enumerate(rows) if row["is_heavy"] and row["n"] > piece_rows]
         if not hot:
             return cls(keys, None)
-        pieces = pa.array([math.ceil(4 * rows[place]["n"] / fair_share) for place in hot])
+        pieces = pa.array([math.ceil(rows[place]["n"] / piece_rows) for place in hot])
         table = heaviest.take(hot).drop_columns(["is_heavy", "n"]).append_column("pieces", pieces)
         return cls(keys, spark.createDataFrame(table))
 

@@ -66,7 +66,7 @@ def with_totals_before(
     """
     earlier = _strictly_before([key], order)
     running = {name: _sum_over(measure, earlier) for name, measure in measures.items()}
-    hot = HotKeys.find(key_counts(rows, key), [key])
+    hot = HotKeys.find(key_counts(rows, key), [key], per_task=1)
     if not hot:
         return rows.withColumns(running)
     ordinary, hot_rows = hot.split(rows)

@@ -17,13 +17,12 @@ from halfstar.models.bias import (
     Fallback,
     ModelFamily,
     final_recipe,
-    fit,
-    fit_family,
     plain_recipe,
 )
 from halfstar.models.evaluation import leaderboard, summarize_predictions
+from halfstar.models.fitting import fit, fit_family
 from halfstar.models.tuning import best_point, fit_grid, tuning_curve
-from halfstar.operators.cleaning import clean, complete, parse_titles, with_age, with_features
+from halfstar.operators.cleaning import clean, complete, parse_titles, with_age
 from halfstar.operators.profiles import movie_profiles, user_profiles
 from halfstar.operators.splits import rows_of, study_sets
 from halfstar.plans.ingest import ingest_archives
@@ -53,7 +52,7 @@ def run_study(
     keeps ``settings.lam``; the leaderboard shows the tuned value beside it as ``best_lam``.
     ``with_report`` adds the tables of the exploration report.
     """
-    store = _open_study(spark, output, settings)
+    store = _open_study(spark, output, "study", settings)
     if "ratings" not in store:
         store = ingest_archives(spark, inbox, output, members)
 
@@ -81,7 +80,7 @@ def compare_models(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:
     """Store the ``sets`` of the given ratings, and the ``leaderboard`` of the five models."""
-    store = _open_study(ratings.sparkSession, output, settings)
+    store = _open_study(ratings.sparkSession, output, "compare", settings)
     sets = _featured_sets(ratings, movies, store, settings)
 
     def results() -> DataFrame:
@@ -100,7 +99,7 @@ def tune_final_model(
 
     Besides the model it stores ``sets``, ``tuning_curve``, ``predictions`` and their ``accuracy``.
     """
-    store = _open_study(ratings.sparkSession, output, settings)
+    store = _open_study(ratings.sparkSession, output, "tune", settings)
     sets = _featured_sets(ratings, movies, store, settings)
     family = cache(lambda: fit_grid(rows_of(sets, "train"), settings.lam_grid))
     curve = store.once(
@@ -125,8 +124,7 @@ def train_final_model(
 ) -> Store:
     """Fit the final model on all given ratings and save it, in place of any earlier one."""
     store = Store(ratings.sparkSession, output)
-    train = with_features(complete(ratings), movies, settings.year_overrides)
-    fit(train, final_recipe(settings.lam)).save(store)
+    fit(complete(ratings), final_recipe(settings.lam), movies, settings.year_overrides).save(store)
     return store
 
 
@@ -146,14 +144,14 @@ def score_with_saved_model(
     return store
 
 
-def _open_study(spark: SparkSession, output: str, settings: StudySettings) -> Store:
-    """The study's store. Resuming under other settings would mix results, and is refused."""
+def _open_study(spark: SparkSession, output: str, job: str, settings: StudySettings) -> Store:
+    """The study's store. It refuses a folder whose tables it could mistake for finished stages."""
     store = Store(spark, output)
-    wanted = json.loads(json.dumps(vars(settings), default=dict))
-    if "settings" not in store.notes:
-        store.commit(notes={"settings": wanted})
-    elif store.notes["settings"] != wanted:
-        raise ValueError(f"{output} holds a study with other settings: {store.notes['settings']}")
+    wanted = json.loads(json.dumps({"job": job, **vars(settings)}, default=dict))
+    if not store.names:
+        store.commit(notes={"study": wanted})
+    elif store.notes.get("study") != wanted:
+        raise ValueError(f"{output} holds the tables of another job, or of other settings")
     return store
 
 

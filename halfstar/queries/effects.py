@@ -12,25 +12,24 @@ from halfstar.models.bias import (
     Effect,
     Recipe,
     final_recipe,
-    fit,
     plain_recipe,
 )
 from halfstar.plans.study import score_with_saved_model, train_final_model
 from halfstar.queries import sql_parts as sql
-from halfstar.queries.inputs import catalogue, featured_history, featured_probe, history, probe
+from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe
 from halfstar.storage.scratch import scratch_folder
 
 
-def _one_effect(train: DataFrame, recipe: Recipe, effect: Effect) -> DataFrame:
+def _one_effect(spark: SparkSession, data_dir: str, recipe: Recipe, effect: Effect) -> DataFrame:
     """One effect's table. Only the effects before it have to be fitted for that."""
     needed = {each: recipe[each] for each in EFFECTS[: EFFECTS.index(effect) + 1]}
-    table = fit(train, needed).tables[effect]
+    table = fitted(spark, data_dir, needed).tables[effect]
     return table.select(effect.key, F.col("effect").alias(effect.column))
 
 
 def plain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four unregularized effects, level by level."""
-    return fit(featured_history(spark, data_dir), plain_recipe()).listing()
+    return fitted(spark, data_dir, plain_recipe()).listing()
 
 
 PLAIN_EFFECTS_SQL = f"WITH {sql.PLAIN_MODEL} SELECT * FROM listing"
@@ -38,7 +37,7 @@ PLAIN_EFFECTS_SQL = f"WITH {sql.PLAIN_MODEL} SELECT * FROM listing"
 
 def regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four effects of the final model, level by level."""
-    return fit(featured_history(spark, data_dir), final_recipe()).listing()
+    return fitted(spark, data_dir, final_recipe()).listing()
 
 
 REGULARIZED_EFFECTS_SQL = f"WITH {sql.FINAL_MODEL} SELECT * FROM listing"
@@ -46,7 +45,7 @@ REGULARIZED_EFFECTS_SQL = f"WITH {sql.FINAL_MODEL} SELECT * FROM listing"
 
 def item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each movie's mean lies from the overall mean."""
-    return _one_effect(history(spark, data_dir), plain_recipe(), MOVIE)
+    return _one_effect(spark, data_dir, plain_recipe(), MOVIE)
 
 
 ITEM_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT movie_id, b_i FROM effects_i"
@@ -54,7 +53,7 @@ ITEM_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT movie_id, b_i FROM effects_i"
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How generous each user is, given the movies they rated."""
-    return _one_effect(history(spark, data_dir), plain_recipe(), USER)
+    return _one_effect(spark, data_dir, plain_recipe(), USER)
 
 
 USER_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT user_id, b_u FROM effects_u"
@@ -62,7 +61,7 @@ USER_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT user_id, b_u FROM effects_u"
 
 def age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each movie age adds, beyond movie and user."""
-    return _one_effect(featured_history(spark, data_dir), plain_recipe(), AGE)
+    return _one_effect(spark, data_dir, plain_recipe(), AGE)
 
 
 AGE_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT year_diff, b_v FROM effects_v"
@@ -70,7 +69,7 @@ AGE_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT year_diff, b_v FROM effects_v"
 
 def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each whole genres text adds, beyond movie, user and age."""
-    return _one_effect(featured_history(spark, data_dir), plain_recipe(), GENRES)
+    return _one_effect(spark, data_dir, plain_recipe(), GENRES)
 
 
 GENRE_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT genres, b_w FROM effects_w"
@@ -78,7 +77,7 @@ GENRE_EFFECT_SQL = f"WITH {sql.PLAIN_MODEL} SELECT genres, b_w FROM effects_w"
 
 def reg_item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's movie effects, shrunk where ratings are few."""
-    return _one_effect(history(spark, data_dir), final_recipe(), MOVIE)
+    return _one_effect(spark, data_dir, final_recipe(), MOVIE)
 
 
 REG_ITEM_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT movie_id, b_i FROM effects_i"
@@ -86,7 +85,7 @@ REG_ITEM_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT movie_id, b_i FROM effects
 
 def reg_user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's user effects, shrunk where ratings are few."""
-    return _one_effect(history(spark, data_dir), final_recipe(), USER)
+    return _one_effect(spark, data_dir, final_recipe(), USER)
 
 
 REG_USER_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT user_id, b_u FROM effects_u"
@@ -94,7 +93,7 @@ REG_USER_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT user_id, b_u FROM effects_
 
 def reg_age_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's damped age effects."""
-    return _one_effect(featured_history(spark, data_dir), final_recipe(), AGE)
+    return _one_effect(spark, data_dir, final_recipe(), AGE)
 
 
 REG_AGE_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT year_diff, b_v FROM effects_v"
@@ -102,7 +101,7 @@ REG_AGE_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT year_diff, b_v FROM effects
 
 def reg_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's damped genre effects."""
-    return _one_effect(featured_history(spark, data_dir), final_recipe(), GENRES)
+    return _one_effect(spark, data_dir, final_recipe(), GENRES)
 
 
 REG_GENRE_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT genres, b_w FROM effects_w"
@@ -110,7 +109,7 @@ REG_GENRE_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT genres, b_w FROM effects_
 
 def join_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model's four effects for each probe rating; null where a level is unseen."""
-    model = fit(featured_history(spark, data_dir), plain_recipe())
+    model = fitted(spark, data_dir, plain_recipe())
     attached = model.attach(featured_probe(spark, data_dir))
     return attached.select("rating_id", *(effect.column for effect in EFFECTS))
 
@@ -120,7 +119,7 @@ JOIN_EFFECTS_SQL = f"WITH {sql.PLAIN_MODEL} SELECT rating_id, b_i, b_u, b_v, b_w
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model's prediction for each probe rating; null where a level is unseen."""
-    model = fit(featured_history(spark, data_dir), plain_recipe())
+    model = fitted(spark, data_dir, plain_recipe())
     attached = model.attach(featured_probe(spark, data_dir))
     return attached.selectExpr("rating_id", "rating", f"{model.predictor().raw} AS prediction")
 
@@ -131,7 +130,7 @@ WITH {sql.PLAIN_MODEL} SELECT rating_id, rating, raw AS prediction FROM scored""
 
 def fill_missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model's predictions with 0, and a flag, where a level is unseen."""
-    model = fit(featured_history(spark, data_dir), plain_recipe())
+    model = fitted(spark, data_dir, plain_recipe())
     predictions = model.predict(featured_probe(spark, data_dir))
     return predictions.select("rating_id", "rating", "prediction", "is_missing")
 

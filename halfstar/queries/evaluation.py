@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import diagnostics, evaluation, tuning
 from halfstar.models.backtest import backtest_by_year
-from halfstar.models.bias import MOVIE, fit, fit_movie_and_user, plain_recipe, standard_recipe
+from halfstar.models.bias import MOVIE, plain_recipe, standard_recipe
+from halfstar.models.fitting import fit_movie_and_user
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.effects import fill_missing_predictions
-from halfstar.queries.inputs import catalogue, featured_history, featured_probe, history, probe
+from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe
 
 _CURVE = f"""{sql.HISTORY_AND_PROBE}, {sql.bias_models(sql.FINAL_GRID)},
 curve AS (
@@ -19,7 +20,7 @@ ascending AS (SELECT rmse AS sorted_rmse, row_number() OVER (ORDER BY rmse) AS p
 
 
 def _tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    family = tuning.fit_grid(featured_history(spark, data_dir))
+    family = tuning.fit_grid(history(spark, data_dir), movies=catalogue(spark, data_dir))
     return tuning.tuning_curve(family, featured_probe(spark, data_dir))
 
 
@@ -48,7 +49,7 @@ WITH {sql.PLAIN_MODEL} SELECT count(*) - count(raw) AS n_missing FROM scored"""
 
 def nested_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each added effect gains on the probe: movie, then user, then age, then genres."""
-    model = fit(featured_history(spark, data_dir), plain_recipe())
+    model = fitted(spark, data_dir, plain_recipe())
     return evaluation.nested_scores(model, featured_probe(spark, data_dir))
 
 
@@ -96,7 +97,7 @@ WITH {_CURVE} SELECT curve.pos, lam, sorted_rmse AS rmse FROM curve JOIN ascendi
 
 def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's RMSE at each strength, over five folds of the stored ratings."""
-    return tuning.cross_validate(featured_history(spark, data_dir))
+    return tuning.cross_validate(history(spark, data_dir), catalogue(spark, data_dir))
 
 
 _FOLD = "(rating_id % 5 + 5) % 5"
@@ -127,8 +128,8 @@ FROM recipes LEFT JOIN scored USING (recipe) GROUP BY recipe"""
 
 def shrinkage_and_fallback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What damping, and predicting 0 for unseen levels, cost against the usual choices."""
-    train, holdout = featured_history(spark, data_dir), featured_probe(spark, data_dir)
-    return evaluation.compare_shrinkage_and_fallback(train, holdout)
+    train, holdout = history(spark, data_dir), probe(spark, data_dir)
+    return evaluation.compare_shrinkage_and_fallback(train, holdout, catalogue(spark, data_dir))
 
 
 _SHRINKAGES = "VALUES ('standard', 5, 5, 5, 5, false), ('damped', 5, 5, 5, 5, true)"
@@ -145,8 +146,8 @@ SELECT recipe AS shrinkage, fallback, {sql.RMSE} AS rmse FROM filled GROUP BY re
 
 def effect_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe RMSE of the plain model refitted without each of its effects."""
-    train, holdout = featured_history(spark, data_dir), featured_probe(spark, data_dir)
-    return evaluation.ablate_effects(train, holdout)
+    train, holdout = history(spark, data_dir), probe(spark, data_dir)
+    return evaluation.ablate_effects(train, holdout, catalogue(spark, data_dir))
 
 
 _ABLATIONS = """VALUES ('none', 0, 0, 0, 0, false), ('movie', NULL, 0, 0, 0, false),
@@ -216,7 +217,7 @@ FROM scored WHERE raw IS NOT NULL GROUP BY band"""
 
 def user_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well regularized movie scores order each user's probe movies, as NDCG at 10."""
-    model = fit(history(spark, data_dir), standard_recipe(effects=[MOVIE]))
+    model = fitted(spark, data_dir, standard_recipe(effects=[MOVIE]))
     return diagnostics.ranking_quality(model, probe(spark, data_dir))
 
 

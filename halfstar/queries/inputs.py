@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models.bias import BiasModel, Recipe
+from halfstar.models.fitting import fit
 from halfstar.operators.cleaning import clean, complete, with_features
 from halfstar.sources.archives import write_archives
 from halfstar.sources.lines import write_lines
@@ -24,9 +26,9 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
-def featured_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``history`` with genres and age, ready for fitting."""
-    return with_features(history(spark, data_dir), catalogue(spark, data_dir))
+def fitted(spark: SparkSession, data_dir: str, recipe: Recipe) -> BiasModel:
+    """A bias model of ``history``."""
+    return fit(history(spark, data_dir), recipe, catalogue(spark, data_dir))
 
 
 def featured_probe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.bias import final_recipe, fit
+from halfstar.models.bias import final_recipe
 from halfstar.models.evaluation import summarize_predictions
+from halfstar.models.fitting import fit
 from halfstar.operators.cleaning import clean
 from halfstar.operators.splits import rows_of, study_sets
 from halfstar.plans.report import explore_dev_set

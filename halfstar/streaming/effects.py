@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
-from halfstar.models.bias import MOVIE, USER, BiasModel, final_recipe, fit, fit_movie_and_user
-from halfstar.operators.cleaning import clean, complete, with_features
+from halfstar.models.bias import MOVIE, USER, BiasModel, final_recipe
+from halfstar.models.fitting import fit, fit_movie_and_user
+from halfstar.operators.cleaning import clean, complete
 from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import mean_of_totals
 from halfstar.settings import LAM
@@ -87,8 +88,7 @@ class ErrorMonitor(RollupJob):
         super().__init__(spark, output)
         self.movies = movies
         self.model = BiasModel.load_or_fit(
-            Store(spark, output),
-            lambda: fit(with_features(complete(ratings), movies), final_recipe(lam)),
+            Store(spark, output), lambda: fit(complete(ratings), final_recipe(lam), movies)
         )
 
     def contributions(self, batch: DataFrame) -> DataFrame:

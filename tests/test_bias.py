@@ -11,10 +11,10 @@ from halfstar.models.bias import (
     BiasModel,
     Shrinkage,
     final_recipe,
-    fit_family,
     plain_recipe,
 )
 from halfstar.models.evaluation import nested_scores
+from halfstar.models.fitting import fit_family
 from halfstar.models.tuning import best_point, tuning_curve
 from halfstar.operators.cleaning import clean, parse_titles
 from halfstar.settings import LAM_GRID

@@ -100,6 +100,13 @@ def test_effects_are_readable_while_the_stream_runs(spark, tmp_path):
         query.stop()
 
 
+def test_a_job_without_its_checkpoint_refuses_to_miscount(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "feed"), MovieEffects(spark, str(tmp_path / "output"))
+    Store(spark, job.output).commit(notes={"last_batch": 0})
+    with pytest.raises(RuntimeError, match="lost its checkpoint"):
+        job.start(feed.events)
+
+
 def test_a_late_event_joins_two_sittings(spark, tmp_path):
     feed, job = Feed(spark, tmp_path / "feed"), RatingSessions(spark, str(tmp_path / "output"))
     feed.rate((1, 1.0, 100), (2, 2.0, 3700), (3, 5.0, 5501))
