@@ -11,7 +11,7 @@ from halfstar.settings import LAM
 from halfstar.storage.scratch import LoopState, materialize
 
 
-def fit_jointly(ratings: DataFrame, lam: float = LAM, tolerance: float = 1e-3) -> DataFrame:
+def fit_jointly(ratings: DataFrame, lam: float = LAM, tolerance: float = 5e-4) -> DataFrame:
     """``[kind, entity_id, n, effect, adjusted_mean]``: ridge estimates of movie and user effects.
 
     Given the movie effects, the user effects follow directly, so they are eliminated and only the

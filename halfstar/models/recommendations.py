@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import comparable
@@ -65,27 +65,49 @@ def first_unseen(
 ) -> DataFrame:
     """For each user, the first ``k`` movies of a chart that they haven't rated, with ``pos``.
 
-    Users are never paired with the whole chart. Each of a user's first k free positions is at
-    most k after a taken one, or after the start, and none is past their number of ratings plus k.
+    Users are never paired with the whole chart: their picks are read off the gaps between the
+    positions that they have rated. No pick lies past a user's number of ratings plus k.
 
     Args:
         users: ``user_id``, their number of ratings ``n``, and any columns to carry along.
         chart: ``position`` from 1 without gaps, ``movie_id``, and any columns to carry along.
         by: Columns of both that say which of several charts a user follows.
     """
-    rated = lookup(ratings.select(*PAIR), users, "user_id", counts=users)
-    positions = chart.select(*by, "movie_id", "position")
-    taken = lookup(rated, positions, [*by, "movie_id"]).where(F.col("position") < F.col("n") + k)
-    starts = users.withColumn("position", F.lit(0))
-    free = (
-        starts.unionByName(taken.drop("movie_id"))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(k))))
-        .groupBy(*users.columns, (F.col("position") + F.col("ahead")).alias("position"))
-        .agg(F.min("ahead").alias("ahead"))
-        .where("ahead > 0")
-        .drop("ahead", "n")
-    )
-    chosen = top_k(free, ["user_id"], ["position"], k)
+    n_users, most_rated = users.agg(F.count("*"), F.max("n")).first()
+    reach = chart.where(F.col("position") <= (most_rated or 0) + k)
+    in_reach = reach.select("movie_id").distinct()
+    rated = lookup(ratings.select(*PAIR), in_reach, "movie_id", "left_semi")
+    rated = lookup(rated, users, "user_id", counts=users)
+    taken = lookup(rated, reach.select(*by, "movie_id", "position"), [*by, "movie_id"], "inner")
+    taken = taken.where(F.col("position") < F.col("n") + k).drop("movie_id")
+
     # Nearly all picks come from the top of a chart, which makes those positions hot keys.
-    demand = chart.where(F.col("position") <= 2 * k).withColumn("n", F.lit(users.count()))
-    return lookup(chosen, chart, [*by, "position"], "inner", counts=demand)
+    demand = reach.where(F.col("position") <= 2 * k).withColumn("n", F.lit(n_users))
+    return lookup(_first_free(users, taken, k), reach, [*by, "position"], "inner", counts=demand)
+
+
+def _first_free(users: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """``users`` with each of their first ``k`` positions that aren't ``taken``, and its ``pos``."""
+    # A gap opens at position 1 and after each taken position, and closes at a taken position.
+    # Where it would do both, there is no gap.
+    around_taken = taken.withColumn("opens", F.explode(F.lit([False, True]))).withColumn(
+        "position", F.expr("position + int(opens)")
+    )
+    marks = users.selectExpr("*", "1L AS position", "true AS opens").unionByName(around_taken)
+    edges = (
+        marks.groupBy(*users.columns, "position")
+        .agg(F.every("opens").alias("opens"), F.every(~F.col("opens")).alias("closes"))
+        .where("opens OR closes")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("position")
+    to_next_edge = F.lead("position").over(in_order) - F.col("position")
+    gaps = (
+        top_k(edges, ["user_id"], ["position"], 2 * k)
+        .withColumn("size", F.least(to_next_edge, F.lit(k)))
+        .where("opens")
+        .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+    )
+    picks = gaps.selectExpr("*", "explode(sequence(0, size - 1)) AS step").selectExpr(
+        *users.columns, "position + step AS position", "int(before + step + 1) AS pos"
+    )
+    return picks.where(F.col("pos") <= k)

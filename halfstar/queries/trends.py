@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators import ageing, trends
 from halfstar.operators.cleaning import dated
+from halfstar.operators.genre_cube import by_genre_and_year
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, history
 
@@ -80,7 +81,7 @@ GROUP BY year_diff"""
 
 def genre_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, raters and mean by single genre and year, with totals over either and both."""
-    return trends.by_genre_and_year(history(spark, data_dir), catalogue(spark, data_dir))
+    return by_genre_and_year(history(spark, data_dir), catalogue(spark, data_dir))
 
 
 GENRE_YEAR_CUBE_SQL = f"""

@@ -46,6 +46,7 @@ ODD_TITLES = [
     "Separated (2002)\u2028",
 ]
 ODD_GENRES = [None, "", "|", "Drama| Drama ||Spy", "drama", "Spy|Drama", "Féerie", "(unsorted)"]
+MANY_GENRES = "|".join(f"Tag {number}" for number in range(70))
 ODD_RATING_LINES = [
     "",
     "   ",
@@ -164,7 +165,7 @@ def _movies(rng: random.Random) -> list[tuple]:
         return "|".join(rng.sample(["Drama", "Spy", "Comedy", "Sport", "Crime"], rng.randint(1, 3)))
 
     titles = ODD_TITLES + [f"Film {n} ({rng.randrange(1990, 2004)})" for n in MOVIE_IDS]
-    texts = ODD_GENRES + [genres() for _ in MOVIE_IDS]
+    texts = ODD_GENRES + [MANY_GENRES] + [genres() for _ in MOVIE_IDS]
     return list(zip(MOVIE_IDS, titles, texts))
 
 

@@ -1,5 +1,7 @@
 """Properties of query plans that matter only at scale, and so would break unnoticed."""
 
+import re
+
 import pytest
 
 from halfstar.operators.cleaning import latest_ratings
@@ -45,3 +47,8 @@ def test_a_sweep_scores_all_strengths_in_one_scan_of_the_holdout(plan):
 def test_no_product_joins_and_no_python(plan, name):
     text = plan(name)
     assert not any(step in text for step in ("Cartesian", "NestedLoop", "Python", "Arrow"))
+
+
+@pytest.mark.parametrize("name", ["top_unseen_recommendations", "top_movies_per_genre"])
+def test_top_lists_are_cut_before_the_shuffle(plan, name):
+    assert re.search(r"WindowGroupLimit .*Partial", plan(name))
