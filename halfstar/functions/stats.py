@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from halfstar.settings import MAX_RATING, MIN_RATING
+from halfstar.settings import MAX_RATING, MID_RATING, MIN_RATING
 
 
 def rmse(error: Column) -> Column:
@@ -47,8 +47,9 @@ def comparable(value: Column | str) -> Column:
 
 
 def on_scale(prediction: Column) -> Column:
-    """The prediction, clipped to the rating scale."""
-    return F.least(F.greatest(prediction, F.lit(MIN_RATING)), F.lit(MAX_RATING))
+    """The prediction clipped to the rating scale, or the scale's middle if there is none."""
+    known = F.coalesce(prediction, F.lit(MID_RATING))
+    return F.least(F.greatest(known, F.lit(MIN_RATING)), F.lit(MAX_RATING))
 
 
 def hashed_uniform(*seeds: Column | str) -> Column:

@@ -14,12 +14,11 @@ from halfstar.operators.cleaning import parse_titles, with_overrides
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import mean_of_totals, rating_totals
-from halfstar.settings import LAM, MAX_RATING, MIN_RATING
+from halfstar.settings import LAM, MID_RATING
 from halfstar.storage.scratch import materialize
 
 LIKED_FROM = 4.0
 GENRE_SLOTS = 256
-MID_SCALE = (MIN_RATING + MAX_RATING) / 2
 
 # A number outside these years is part of a title, not a release year.
 PLAUSIBLE_YEARS = (1880, 2100)
@@ -33,7 +32,7 @@ def is_liked() -> Column:
 def regress_ratings(train: DataFrame, targets: DataFrame, movies: DataFrame) -> DataFrame:
     """Add ``prediction`` to ``targets``, from one linear model over all features."""
     if train.isEmpty():
-        return targets.withColumn("prediction", F.lit(MID_SCALE))
+        return targets.withColumn("prediction", F.lit(MID_RATING))
     examples, cases = _history_features(train, targets, movies)
     model = LinearRegression(labelCol="rating", regParam=1e-3, solver="normal").fit(examples)
     prediction = on_scale(F.col("prediction")).alias("prediction")
@@ -88,7 +87,7 @@ def _expected_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     rated = rows.where("n > 0").withColumn("label", F.expr("total / n"))
     if rated.isEmpty():
-        rows = rows.withColumn("prediction", F.lit(MID_SCALE))
+        rows = rows.withColumn("prediction", F.lit(MID_RATING))
     else:
         learner = LinearRegression(weightCol="n", regParam=1e-2, solver="normal")
         rows = learner.fit(rated).transform(rows)

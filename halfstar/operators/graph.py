@@ -20,7 +20,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     no rating, so they can't be compared.
     """
     popularity = materialize(key_counts(ratings, "movie_id"))
-    merges = _contract(ratings, popularity)
+    merges = _shrink_to_stars(ratings, popularity)
 
     # Odd steps merged the movie side. Following them, last first, gives each movie's component.
     movie_merges = [merge.select("node", "group") for merge in merges[1::2]]
@@ -46,7 +46,7 @@ def connected_components(ratings: DataFrame) -> DataFrame:
     return lookup(entities, materialize(components), "label").drop("label")
 
 
-def _contract(ratings: DataFrame, popularity: DataFrame) -> list[DataFrame]:
+def _shrink_to_stars(ratings: DataFrame, popularity: DataFrame) -> list[DataFrame]:
     """Shrink the graph until each component is a star; returns each step's ``[node, group]``.
 
     In a step, every node on one side picks a neighbour, nodes that picked the same one merge, and

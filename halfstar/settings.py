@@ -19,6 +19,7 @@ YEAR_OVERRIDES = MappingProxyType({889: 1994})
 # The rating scale, in half-star steps.
 MIN_RATING = 0.5
 MAX_RATING = 5.0
+MID_RATING = (MIN_RATING + MAX_RATING) / 2
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -78,8 +78,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("content").alias("zip_bytes"),
     )
     # A scan skips files of length 0. They are failed downloads, which must be reported too.
-    names = [unquote(uri.rsplit("/", 1)[-1]) for uri in found.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"archive_name": pa.array(names, pa.string())}))
+    names = pa.array(files.input_names(found), pa.string())
+    listed = spark.createDataFrame(pa.table({"archive_name": names}))
     empty = listed.join(filled.select("archive_name"), "archive_name", "left_anti")
     archives = filled.unionByName(empty, allowMissingColumns=True)
     return archives.withColumn("archive_name", percent_decode(F.col("archive_name")))

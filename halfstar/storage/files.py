@@ -59,9 +59,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(handle)
 
 
+def input_names(table: DataFrame) -> list[str]:
+    """The names of the files behind ``table``, empty ones too."""
+    return [unquote(uri.rsplit("/", 1)[-1]) for uri in table.inputFiles()]
+
+
 def stored_within(table: DataFrame, max_bytes: int) -> bool:
     """Whether ``table`` is read from files, and these take no more than ``max_bytes``."""
-    uris = table.inputFiles()
+    # ``table.inputFiles()`` would fetch every name, one call each, where a few usually decide.
+    uris = table._jdf.inputFiles()
     size = 0
     for uri in uris:
         file_system, handle = _locate(table.sparkSession, unquote(uri))
