@@ -116,10 +116,11 @@ def _list(_: argparse.Namespace) -> None:
         "feed": {name: job for name, (job, *_) in FEED_JOBS.items()},
         **{f"query ({topic})": queries_of(topic) for topic in TOPICS},
     }
+    lines = []
     for heading, members in groups.items():
-        print(heading)
-        for name, member in members.items():
-            print(f"  {name:<34}{member.__doc__.splitlines()[0].replace('``', '')}")
+        lines.append(heading)
+        lines += (f"  {name:<34}{each.__doc__.splitlines()[0]}" for name, each in members.items())
+    print("\n".join(lines).replace("``", ""))
 
 
 def _query(args: argparse.Namespace) -> None:
