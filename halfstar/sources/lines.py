@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.text import DELIMITER, percent_decode, replace_delimiter, split_fixed
-from halfstar.storage import files
 
 # What a field may hold, between optional spaces. A cast alone would let signs and NaN through.
 _ID = r" *+[0-9]{1,18} *+"
@@ -25,29 +24,37 @@ RATING_FIELDS = (
 )
 _RATING_LINE = rf"(?:{DELIMITER}|\t)".join(pattern for _, _, pattern in RATING_FIELDS)
 
+# How Spark names the subfolder of a delivery in parts.
+_PARTS_PREFIX = "file_name="
+_PARTS_OF_EMPTY_NAME = "file_name=__HIVE_DEFAULT_PARTITION__"
+
 # Without this, a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``[file_name, raw_line]``: the lines of all UTF-8 text deliveries in a folder."""
-    return _lines(spark, spark.read, folder)
+    return _lines(spark.read, folder)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream, in which each file appears once."""
-    return _lines(spark, spark.readStream.options(**ANY_FILE_AGE), folder)
-
-
-def _lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
-) -> DataFrame:
-    if files.last_match(spark, folder, "file_name=*"):
-        text = reader.schema("value string, file_name string").text(folder)
-        name = F.coalesce("file_name", F.lit(""))
-    else:
-        text = reader.schema("value string").text(folder)
-        name = percent_decode(F.col("_metadata.file_name"))
+    return _lines(spark.readStream.options(**ANY_FILE_AGE), folder)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    # Names come from paths, because partition discovery would silently skip plain files that lie
+    # beside subfolders.
+    text = reader.schema("value string").option("recursiveFileLookup", "true").text(folder)
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # A subfolder's name is escaped twice: by the writer, and again as part of a URI.
+    escaped = F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1))
+    name = (
+        F.when(~parent.startswith(_PARTS_PREFIX), percent_decode(F.col("_metadata.file_name")))
+        .when(parent == _PARTS_OF_EMPTY_NAME, "")
+        .when(parent.contains("%"), percent_decode(percent_decode(escaped)))
+        .otherwise(escaped)
+    )
     return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
 
 

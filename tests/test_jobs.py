@@ -54,6 +54,12 @@ def test_lines_survive_a_trip_through_a_folder(spark, data, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path)), tuples(data["movie_lines"]))
 
 
+def test_plain_files_and_deliveries_in_parts_can_share_a_folder(spark, table, tmp_path):
+    write_lines(table(SCHEMAS["rating_lines"], [("parts.dat", "a")]), str(tmp_path))
+    (tmp_path / "plain %41.dat").write_text("b\n")
+    assert_rows(read_lines(spark, str(tmp_path)), [("parts.dat", "a"), ("plain %41.dat", "b")])
+
+
 def test_every_rating_line_is_parsed_or_has_a_reason(data):
     lines = data["rating_lines"].select("raw_line")
     parsed = [(line, brute_force.parse_rating_line(line)) for (line,) in tuples(lines)]

@@ -6,10 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.genre_weights import fit_genre_weights
 from halfstar.models.joint import fit_jointly
+from halfstar.models.supervised import classify_liked, rate_from_catalogue, regress_ratings
 from halfstar.operators.nearest import nearest_vectors
 from halfstar.queries.inputs import catalogue, history
+from halfstar.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import complete_rows, grouped, root_mean_square
 from tests.comparison import assert_rows, runs
@@ -218,3 +221,15 @@ def test_blocks_along_curves_find_most_true_neighbours(table):
 )
 def test_nothing_to_learn_from_gives_no_rows(result):
     assert len(result) == 0
+
+
+def test_untrained_models_still_predict_on_the_scale(table):
+    nothing, movies = table(SCHEMAS["ratings"], []), table(SCHEMAS["movies"], [(1, None, None)])
+    targets = table(SCHEMAS["ratings"], [(1, 1, 1, 4.0, None)])
+    for predictions in (
+        fit_factors(nothing, FactorSettings(n_passes=1)).predict(targets),
+        regress_ratings(nothing, targets, movies),
+        rate_from_catalogue(nothing, movies),
+    ):
+        assert_rows(predictions.select("prediction"), [(2.75,)])
+    assert_rows(classify_liked(nothing, targets, movies).select("probability"), [(0.5,)])
