@@ -18,6 +18,13 @@ def segment_numbers(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of every segment; 0 for an empty one."""
+    sums, filled = np.zeros(len(offsets) - 1, values.dtype), np.flatnonzero(np.diff(offsets))
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def concat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all ranges ``[start, start + length)``, range after range."""
     offsets = offsets_of(lengths)

@@ -17,6 +17,11 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def text_bytes(text: Column | str) -> Column:
+    """The UTF-8 bytes of a text; none for null."""
+    return F.coalesce(text, F.lit("")).cast("binary")
+
+
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut texts into blocks of whole texts, to bound the memory that working on them takes."""
     return block_slices(pc.binary_length(texts).to_numpy(), block_bytes)
@@ -39,12 +44,24 @@ def map_texts(
     return by_block(whole_text(text))
 
 
+def document_key() -> Column:
+    """What identifies a document in joins: its id and its text, so ids may be null or repeated."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` from ``results``, which has the two columns key and value.
+    """Add the column ``name`` from ``results``, whose two columns are a unique key and its value.
 
-    Each key may occur once in ``results``; rows without a match get null. The rows travel as one
-    struct, so their columns may have any names.
+    Rows without a match get null.
     """
-    packed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    joined = packed.join(results.toDF("key", "value"), "key", "left")
-    return joined.select(F.col("row").withField(name, F.col("value")).alias("row")).select("row.*")
+    own_key, value = unused_name(rows, f"{name}_key"), unused_name(rows, f"{name}_value")
+    joined = rows.join(results.toDF(own_key, value), key == F.col(own_key), "left")
+    return joined.withColumn(name, F.col(value)).drop(own_key, value)

@@ -9,11 +9,24 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.byte_pairs import BytePairEncoder
 from halfstar.llm.credentials import STRONG_KINDS, credential_spans
+from halfstar.llm.html_layout import visible_text
+from halfstar.llm.language import identify_language, train_language_model
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.piece_model import PieceModel
+from halfstar.llm.projection_forest import nearest_neighbours
+from halfstar.llm.quality import score_quality
+from halfstar.llm.repeats import kept_bytes, with_repeats
 from halfstar.llm.sentence_pieces import round_trip
+from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.tables import BYTE_PAIR_VOCABULARY, PIECE_VOCABULARY, read_table, vocabulary_path
 
+QUERY_EVERY = 50
+GOOD_FROM = 0.3
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+
 
 def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credential spans, with counts and a digest of the strong ones."""
@@ -36,6 +49,23 @@ def credential_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeats of 200 bytes or more, and a digest of the rest."""
+    return with_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.expr("bigint(coalesce(octet_length(text), 0)) AS n_bytes"),
+        F.expr("aggregate(repeats, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
+        F.expr("bigint(array_size(repeats)) AS n_spans"),
+        F.sha2(kept_bytes("text", "repeats"), 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, among all, of every fiftieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and the decoded text."""
     model = PieceModel.load(vocabulary_path(PIECE_VOCABULARY))
@@ -48,6 +78,36 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page, with its layout."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", visible_text("html").alias("text"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the least id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that a fifth of the labels is held out of."""
+    held_out = _in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
+    scores = score_quality(read_table(spark, data_dir, "documents"), labels.where(~held_out))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, from a model that a third of the documents is held out of."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    found = identify_language("text", train_language_model(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.rejected"
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     encoder = BytePairEncoder(vocabulary_path(BYTE_PAIR_VOCABULARY))

@@ -14,20 +14,26 @@ def uniform(*keys: Column | str) -> Column:
 
 
 def bounded_sample(
-    rows: DataFrame, turn: Column, max_rows: int, row_bytes: Column, max_bytes: int
+    rows: DataFrame,
+    turn: Column,
+    max_rows: int,
+    row_bytes: Column | None = None,
+    max_bytes: int = 0,
 ) -> pa.Table:
-    """The rows whose turn comes first, as many as keep within both bounds, in that order.
+    """The rows whose turn comes first, as many as keep within the bounds, in that order.
 
     Args:
-        turn: ``uniform`` times the number of rows, or times the size of the row's class to sample
-            all classes alike. Rows whose turn is far beyond ``max_rows`` never leave the scan.
-        row_bytes: The size of a row.
+        turn: ``uniform`` times the number of rows. To sample classes alike, take it times the size
+            of the row's class and the number of classes.
+        row_bytes: The size of a row, if rows vary in size. Their sum stays within ``max_bytes``.
     """
-    drawn = rows.select(turn.alias("turn"), row_bytes.alias("size"), F.struct("*").alias("row"))
+    size = F.lit(0) if row_bytes is None else row_bytes
+    drawn = rows.select(turn.alias("turn"), size.alias("size"), F.struct("*").alias("row"))
     with scratch_scope():
-        early = materialize(drawn.where(F.col("turn") < 1.1 * max_rows + 30))
-        sizes = early.orderBy("turn", "size").limit(max_rows).select("size").toArrow()["size"]
-        n_rows = int(np.searchsorted(np.cumsum(sizes.to_numpy()), max_bytes, side="right"))
-        turns = early.select("turn").orderBy("turn").limit(n_rows).toArrow()["turn"].to_numpy()
-        chosen = early.where(F.col("turn") <= float(turns.max(initial=-1)))
-        return chosen.orderBy("turn", "size", "row").limit(n_rows).select("row.*").toArrow()
+        # Rows whose turn lies beyond the bound are dropped where they are read.
+        early = materialize(drawn.where(F.col("turn") < max_rows))
+        first = early.select("turn", "size").orderBy("turn", "size").limit(max_rows).toArrow()
+        n_rows = int(np.searchsorted(np.cumsum(first["size"].to_numpy()), max_bytes, side="right"))
+        last_turn = float(first["turn"].to_numpy()[:n_rows].max(initial=-1))
+        chosen = early.where(F.col("turn") <= last_turn).orderBy("turn", "size", "row")
+        return chosen.limit(n_rows).select("row.*").toArrow()
