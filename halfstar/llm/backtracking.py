@@ -43,9 +43,7 @@ class BacktrackingEncoder:
             elif piece.kind == BYTE:
                 self._byte_ids[model.surface(piece)[0]] = piece_id
 
-        # The automaton reads backwards, so the first match at a place is the longest to start there.
-        tokens: dict[str, _Token] = {}
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        tokens = {" ": self._spelled(" ")}
         for text in sorted(ids, key=len):
             history = self._history(text)
             # A piece that its own characters don't merge into can never come out.
@@ -54,11 +52,15 @@ class BacktrackingEncoder:
                 shorter = next((tokens[p] for p in prefixes if p in tokens), None)
                 if shorter is None and len(text) > 1:
                     shorter = self._spelled(text[0])
-                self._automaton.add_word(text[::-1], len(tokens))
                 tokens[text] = _Token(len(text), (ids[text],), history, shorter)
-        self._automaton.make_automaton()
         self._tokens = list(tokens.values())
 
+        # The automaton reads backwards: its first match at a place is the longest to start there.
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, text in enumerate(tokens):
+            self._automaton.add_word(text[::-1], number)
+        self._automaton.make_automaton()
+
     def _history(self, text: str) -> tuple[tuple[str, str, float], ...]:
         parts, steps = list(text), []
         while True:
