@@ -74,7 +74,7 @@ def _bin_edges(values: np.ndarray) -> np.ndarray:
 def _best_splits(
     bins: np.ndarray, node: np.ndarray, width: int, slope: np.ndarray, curvature: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature and the last bin on its left side that gain the most."""
+    """For each node of a level, the feature and the left side's last bin that gain the most."""
     cells = bins + node * N_BINS
 
     def sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -79,7 +79,9 @@ def _byte_of_character() -> dict[str, int]:
 
 def _require_plain_byte_level(spec: dict) -> None:
     splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-    merged = (pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", []))
+    merged = (
+        pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", [])
+    )
     ids = [model["vocab"].get("".join(pair), -1) for pair in merged]
     is_plain = (
         model.get("type") == "BPE"

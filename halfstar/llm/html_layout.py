@@ -105,7 +105,9 @@ def _draw(element: Element, canvas: _Canvas, keeps_spaces: bool) -> None:
         children = [children[0].removeprefix("\n"), *children[1:]]
     usual = "pre" if keeps_spaces or tag in PREFORMATTED else "normal"
     keeps_spaces = element.style.get("white-space", usual).startswith(("pre", "break"))
-    display = element.style.get("display", "block" if tag in BLOCKS or tag == "option" else "inline")
+    display = element.style.get(
+        "display", "block" if tag in BLOCKS or tag == "option" else "inline"
+    )
     if display.startswith(("inline", "contents")) and tag != "table":
         _draw_all(children, canvas, keeps_spaces)
         return
@@ -186,7 +188,9 @@ def _place_cells(rows: list[list[Element]], keeps_spaces: bool) -> list[list[_Ce
             while taken_until.get(column, 0) > row_number:
                 column += 1
             end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
-            taken_until |= dict.fromkeys(range(column, end), row_number + _number(cell, "rowspan", 1))
+            taken_until |= dict.fromkeys(
+                range(column, end), row_number + _number(cell, "rowspan", 1)
+            )
             alignment = cell.style.get("text-align", cell.attributes.get("align", "")).lower()
             cells.append(_Cell(column, end, _lines_of(cell, keeps_spaces), alignment))
             column = end

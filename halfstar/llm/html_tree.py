@@ -136,8 +136,12 @@ class _Builder:
     def _element(self, tag: str, source: str) -> Element:
         found = reversed(_ATTRIBUTE.findall(source))
         attributes = {name.lower(): unescape("".join(value)) for name, *value in found}
-        declarations = (part.partition(":") for part in attributes.get("style", "").lower().split(";"))
-        style = {name.strip(): value.split("!")[0].strip() for name, _, value in declarations if value}
+        declarations = (
+            part.partition(":") for part in attributes.get("style", "").lower().split(";")
+        )
+        style = {
+            name.strip(): value.split("!")[0].strip() for name, _, value in declarations if value
+        }
         parent = self._stack[-1]
         is_hidden = (
             tag in UNSHOWN
@@ -149,7 +153,9 @@ class _Builder:
         )
         inherited = "visible" if parent.is_visible else "hidden"
         is_visible = style.get("visibility", inherited) not in ("hidden", "collapse")
-        return Element(tag, attributes, style, [], parent.is_displayed and not is_hidden, is_visible)
+        return Element(
+            tag, attributes, style, [], parent.is_displayed and not is_hidden, is_visible
+        )
 
     def _append(self, child: Element | str) -> None:
         self._stack[min(len(self._stack) - 1, MAX_DEPTH)].children.append(child)

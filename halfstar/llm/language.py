@@ -63,13 +63,16 @@ def train_language_model(
     passages = _Passages(sample["text"].combine_chunks())
     kept_back = np.zeros(len(labels), bool)
     for language in range(len(languages)):
-        kept_back[np.flatnonzero(labels == language)[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
+        own = np.flatnonzero(labels == language)
+        kept_back[own[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
     embeddings, weights = _descend(passages, labels, np.flatnonzero(~kept_back), n_steps)
     if kept_back.any():
         weights /= _temperature(passages, labels, np.flatnonzero(kept_back), embeddings, weights)
     # Only the directions that the weights see need to be shipped and averaged.
     basis, weights = np.linalg.qr(weights.T)
-    return LanguageModel(languages.tolist(), np.ascontiguousarray((embeddings @ basis).T), weights.T)
+    return LanguageModel(
+        languages.tolist(), np.ascontiguousarray((embeddings @ basis).T), weights.T
+    )
 
 
 def identify_language(
@@ -86,7 +89,9 @@ def identify_language(
     def identify(texts: pa.Array) -> pa.Array:
         known = _has_letter(texts).to_numpy(zero_copy_only=False) & bool(model.languages)
         chances = _softmax(_logits(texts, model)) if known.any() else np.zeros((len(texts), 1))
-        names = pa.array([UNDETERMINED, *model.languages]).take((chances.argmax(axis=1) + 1) * known)
+        names = pa.array([UNDETERMINED, *model.languages]).take(
+            (chances.argmax(axis=1) + 1) * known
+        )
         score = chances.max(axis=1) * known
         rejected = ~known | (score < min_confidence)
         return pa.StructArray.from_arrays([names, score, rejected], ["lang", "score", "rejected"])
@@ -156,7 +161,9 @@ class _Passages:
         length = min(int(LONGEST_PASSAGE ** self.random.random()), end - first)
         start = self.random.integers(first, end - length + 1)
         words = self._words.codes[start : start + length]
-        buckets = self._buckets.take(concat_ranges(self._offsets[words], self._sizes[words]), axis=1)
+        buckets = self._buckets.take(
+            concat_ranges(self._offsets[words], self._sizes[words]), axis=1
+        )
         buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
         return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
@@ -188,7 +195,9 @@ def _temperature(
 ) -> float:
     """The divisor of the logits with the least log loss on passages that training hasn't seen."""
     drawn = passages.random.choice(texts, CALIBRATION_PASSAGES)
-    means = np.stack([shares @ embeddings[buckets] for buckets, shares in map(passages.draw, drawn)])
+    means = np.stack(
+        [shares @ embeddings[buckets] for buckets, shares in map(passages.draw, drawn)]
+    )
     logits = (means @ weights.T).astype(np.float64)
     # Smoothing the targets by one example keeps a flawless sample from asking for certainty.
     doubt = 1 / (len(drawn) + 2)

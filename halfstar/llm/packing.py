@@ -109,7 +109,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
 
     Pieces are dealt by hash into shards, and each shard streams through a packer of its own,
     longest piece first, with ties in the order of the columns. The result doesn't depend on how the
-    input is partitioned. All columns are shuffled, so drop ``ids`` first if only the plan is wanted.
+    input is partitioned. All columns are shuffled, so drop ``ids`` first if only the plan is
+    wanted.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +144,8 @@ def pack_documents(
 ) -> DataFrame:
     """The rows of ``cut_into_pieces`` with their ``sequence_id`` and gapless ``offset``.
 
-    A shard takes about ``SHARD_PIECES`` documents, so there are more shards, not larger ones, as the
-    corpus grows. An empty table gives no rows.
+    A shard takes about ``SHARD_PIECES`` documents, so there are more shards, not larger ones, as
+    the corpus grows. An empty table gives no rows.
     """
     pieces = cut_into_pieces(docs, encode, capacity, end_id)
     n_shards = max(1, math.ceil(docs.count() / SHARD_PIECES))
@@ -152,7 +153,7 @@ def pack_documents(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``[sequence_id, ids, doc_ids, offsets]``: what a trainer reads, from pieces with their ids."""
+    """``[sequence_id, ids, doc_ids, offsets]``: what a trainer reads, from pieces with ids."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

@@ -18,7 +18,7 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 
 
 class Piece(NamedTuple):
-    """An entry of the vocabulary. Of two possible merges, the one with the higher score is first."""
+    """An entry of the vocabulary. Of two possible merges, that with the higher score is first."""
 
     text: str
     score: float
@@ -36,7 +36,9 @@ class PieceModel(NamedTuple):
     def load(cls, path: str) -> "PieceModel":
         """Read a ``.model`` file on this machine. Other sorts of model raise ``ValueError``."""
         fields = list(_fields(Path(path).read_bytes()))
-        trainer, normalizer = (dict(_fields(dict(fields)[part])) for part in (_TRAINER, _NORMALIZER))
+        trainer, normalizer = (
+            dict(_fields(dict(fields)[part])) for part in (_TRAINER, _NORMALIZER)
+        )
         pieces = [_piece(dict(_fields(value))) for number, value in fields if number == _PIECE]
         unsupported = {
             "is not of the merge type": trainer.get(_MODEL_TYPE) != MERGE_TYPE,
@@ -45,7 +47,9 @@ class PieceModel(NamedTuple):
             "normalizes characters": normalizer.get(_CHARACTER_MAP),
             "squeezes spaces": normalizer.get(_SQUEEZE_SPACES, True),
             "leaves spaces unmarked": not normalizer.get(_MARK_SPACES, True),
-            "has user-defined or unused pieces": any(p.kind in (USER_DEFINED, UNUSED) for p in pieces),
+            "has user-defined or unused pieces": any(
+                p.kind in (USER_DEFINED, UNUSED) for p in pieces
+            ),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"The model {' and '.join(reasons)}, which is not supported")

@@ -37,7 +37,9 @@ BLOCK = 1 << 10
 RANKS_AT_ONCE = 1 << 18
 
 
-def repeated_suffixes(strings: DataFrame, depth: int, seed_depth: int, state: LoopState) -> DataFrame:
+def repeated_suffixes(
+    strings: DataFrame, depth: int, seed_depth: int, state: LoopState
+) -> DataFrame:
     """``[position, length, rank]``: the runs of suffixes whose first ``depth`` bytes recur.
 
     Args:
@@ -121,7 +123,9 @@ def _rank_pairs(pairs: DataFrame) -> DataFrame:
         .agg(F.min("position").alias("position"), F.count("*").alias("copies"))
         .repartition("shift", "block")
         .sortWithinPartitions("shift", "rank")
-        .mapInArrow(rank, "shift long, block long, moves array<struct<start: long, end: long, by: long>>")
+        .mapInArrow(
+            rank, "shift long, block long, moves array<struct<start: long, end: long, by: long>>"
+        )
     )
     overlapping = "filter(moves, move -> move.start < rank + length AND move.end > rank)"
     return (
@@ -143,7 +147,9 @@ def _rank_blocks(runs: pa.RecordBatch) -> pa.RecordBatch:
     # Every pair of ranks gets a slot: the groups' blocks lie side by side.
     n_slots = (len(groups) - 1) * BLOCK
     slot = segment_numbers(groups) * BLOCK + rank % BLOCK
-    changes = np.bincount(slot, copies, n_slots + 1) - np.bincount(slot + length, copies, n_slots + 1)
+    changes = np.bincount(slot, copies, n_slots + 1) - np.bincount(
+        slot + length, copies, n_slots + 1
+    )
     is_shared = np.cumsum(changes[:-1]) > 1
     move = _least_over_ranges(slot, length, position - rank, n_slots)
 
@@ -151,10 +157,16 @@ def _rank_blocks(runs: pa.RecordBatch) -> pa.RecordBatch:
     kept = is_shared[edges[:-1]]
     firsts, sizes = edges[:-1][kept], np.diff(edges)[kept]
     starts = block[groups[firsts // BLOCK]] * BLOCK + firsts % BLOCK
-    moves = pa.StructArray.from_arrays([starts, starts + sizes, move[firsts]], ["start", "end", "by"])
+    moves = pa.StructArray.from_arrays(
+        [starts, starts + sizes, move[firsts]], ["start", "end", "by"]
+    )
     offsets = np.searchsorted(firsts, np.arange(len(groups)) * BLOCK)
     return pa.record_batch(
-        {"shift": shift[groups[:-1]], "block": block[groups[:-1]], "moves": list_array(moves, offsets)}
+        {
+            "shift": shift[groups[:-1]],
+            "block": block[groups[:-1]],
+            "moves": list_array(moves, offsets),
+        }
     )
 
 

@@ -41,9 +41,9 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the exact
     cosine in double precision, and ties go to the smaller id. A query never finds its own id or a
-    vector of another length, and gets fewer rows if there are fewer candidates. Rows take no part if
-    the id is null, or the vector is null, empty, zero, or has a null or non-finite component. An id
-    that is repeated counts once, with its best score.
+    vector of another length, and gets fewer rows if there are fewer candidates. Rows take no part
+    if the id is null, or the vector is null, empty, zero, or has a null or non-finite component. An
+    id that is repeated counts once, with its best score.
     """
     n_shards = max(1, math.ceil(vectors.count() / settings.shard_size))
     n_blocks = max(1, math.ceil(queries.count() / settings.block_size))
@@ -78,7 +78,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    typed = rows.selectExpr(
+        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
+    )
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     return typed.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
 
@@ -127,7 +129,8 @@ class Forest:
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             leaf = node - self._width
-            is_found[self._members[tree, self._leaf_offsets[leaf] : self._leaf_offsets[leaf + 1]]] = True
+            start, end = self._leaf_offsets[leaf], self._leaf_offsets[leaf + 1]
+            is_found[self._members[tree, start:end]] = True
         return np.flatnonzero(is_found)
 
 

@@ -52,7 +52,9 @@ def text_statistics(text: Column | str) -> Column:
 
     def measure(texts: pa.Array) -> pa.Array:
         found = _byte_statistics(texts) | _word_statistics(texts) | _line_statistics(texts)
-        return matrix_rows(np.stack([found[name] for name in STATISTICS], axis=1).astype(np.float32))
+        return matrix_rows(
+            np.stack([found[name] for name in STATISTICS], axis=1).astype(np.float32)
+        )
 
     return map_texts(text, measure, "array<float>")
 
@@ -79,7 +81,7 @@ def quality_score(statistics: Column | str, model: BoostedTrees) -> Column:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> DataFrame:
-    """``[doc_id, score]`` for every row, learned from ``[doc_id, label]`` in one pass over the texts.
+    """``[doc_id, score]`` for every row, learned from ``[doc_id, label]``. Texts are read once.
 
     Only the text decides a score, so equal texts score alike, and null scores like empty. Repeated
     rows and null ids are scored like any other; labels without a document are ignored, and so are
@@ -107,7 +109,9 @@ def _byte_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     n_bytes = np.diff(offsets)
     by_sort = {sort: counts[:, list(members)].sum(axis=1) for sort, members in BYTE_SORTS.items()}
     by_sort["symbol"] = n_bytes - sum(by_sort.values())
-    return {"n_bytes": n_bytes} | {f"{sort}_share": _ratio(n, n_bytes) for sort, n in by_sort.items()}
+    return {"n_bytes": n_bytes} | {
+        f"{sort}_share": _ratio(n, n_bytes) for sort, n in by_sort.items()
+    }
 
 
 def _word_statistics(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -96,7 +96,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").withColumnRenamed("quality", "label")
     scores = score_quality(read_table(spark, data_dir, "documents"), labels.where(~held_out))
     predicted = (F.col("score") >= GOOD_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def _picks(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_spans(picks: DataFrame) -> DataFrame:
-    """``[owner, spans]``: each document's stretches of windows whose gram is picked twice or more."""
+    """``[owner, spans]``: each document's stretches of windows whose gram is picked repeatedly."""
     shared = picks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     salt = F.pmod("owner", F.ceil(F.col("n") / NEIGHBOURS))
     # Without a shuffle of its own, the aggregate would keep Spark from splitting hot grams.
@@ -125,12 +125,14 @@ def _suspect_spans(picks: DataFrame) -> DataFrame:
 
 
 def _merged_spans(spans: DataFrame, key: str, *summaries: Column) -> DataFrame:
-    """``[key, spans]``: each key's sorted array of the unions of its spans that overlap or touch."""
+    """``[key, spans]``: each key's spans in order, merged where they overlap or touch."""
     in_order = Window.partitionBy(key).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
         spans.withColumn("opens", (F.col("start") > F.coalesce(reach, F.lit(-1))).cast("int"))
-        .withColumn("union", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "union", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        )
         .groupBy(key, "union")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), *summaries)
     )
@@ -166,7 +168,9 @@ def _covered_spans(runs: DataFrame, stretches: DataFrame, window: int) -> DataFr
     places = stretches.selectExpr(
         "key", "start", "position AS first", "position + length(bytes) AS beyond", buckets
     )
-    inside = F.expr(f"position DIV {JOIN_BUCKET} = bucket AND first <= position AND position < beyond")
+    inside = F.expr(
+        f"position DIV {JOIN_BUCKET} = bucket AND first <= position AND position < beyond"
+    )
     spans = runs.join(places, inside).selectExpr(
         "key",
         "start + (position - first) AS start",

@@ -33,7 +33,7 @@ GROUP_SHREDS = 1 << 15
 
 
 def seed_ranks(strings: DataFrame, depth: int, state: LoopState) -> DataFrame:
-    """``[position, length, rank]`` for the positions whose next ``depth`` bytes occur twice or more."""
+    """``[position, length, rank]`` for the positions whose next ``depth`` bytes recur."""
 
     def shred(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +69,8 @@ def _shreds(strings: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     codes = distinct.indices.to_numpy()
     order = np.argsort(codes, kind="stable")
     copies = run_offsets(codes[order])
-    positions = (strings["position"].to_numpy() - offsets[:-1])[picks.text_number] + picks.first_window
+    to_position = strings["position"].to_numpy() - offsets[:-1]
+    positions = picks.first_window + to_position[picks.text_number]
     return pa.record_batch(
         {
             "gram": gram_hashes(data, picks.gram_start[order[copies[:-1]]], gram),
@@ -87,7 +88,9 @@ def _rank_groups(shreds: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     starts = concat_ranges(offsets[:-1], n_windows)
     inset = starts - offsets[shred]
 
-    windows = binary_array(sliding_window_view(data, depth)[starts], np.arange(len(starts) + 1) * depth)
+    windows = binary_array(
+        sliding_window_view(data, depth)[starts], np.arange(len(starts) + 1) * depth
+    )
     bucket = windows.dictionary_encode().indices.to_numpy()
     least = np.full(bucket.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, bucket, np.minimum.reduceat(positions, copies[:-1])[shred] + inset)
@@ -122,7 +125,9 @@ def _rank_by_window(shreds: DataFrame, depth: int) -> DataFrame:
         windows.join(buckets.where("is_shared").hint("rebalance"), "window")
         .withColumn("gaps", F.col("inset") - F.row_number().over(in_step))
         .groupBy("first", F.col("rank") - F.col("inset"), "gaps")
-        .agg(F.min("inset").alias("inset"), F.count("*").alias("length"), F.min("rank").alias("rank"))
+        .agg(
+            F.min("inset").alias("inset"), F.count("*").alias("length"), F.min("rank").alias("rank")
+        )
     )
     copied = runs.join(shreds, "first").withColumn("start", F.explode("positions"))
     return copied.selectExpr("start + inset AS position", "length", "rank")

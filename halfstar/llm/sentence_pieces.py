@@ -74,7 +74,9 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+            texts = pc.if_else(
+                pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")
+            )
         return self._wordwise(texts)
 
 

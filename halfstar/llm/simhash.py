@@ -28,7 +28,9 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
-        bits = [_majority(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]
+        bits = [
+            _majority(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()
+        ]
         return pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
 
     return map_texts(text, fingerprints, "long")

@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from halfstar.llm.sampling import uniform
 
@@ -130,7 +129,8 @@ def _metrics(max_distance: int) -> list[list[Metric]]:
 def _best_split(points: np.ndarray, metrics: list[Metric]) -> Split | None:
     """Among a few vantage points and all radii, the split that leaves the fewest comparisons."""
     trial = points[:: math.ceil(len(points) / TRIAL_POINTS)]
-    vantages = trial[len(trial) // (2 * N_VANTAGE_TRIALS) :: math.ceil(len(trial) / N_VANTAGE_TRIALS)]
+    step = math.ceil(len(trial) / N_VANTAGE_TRIALS)
+    vantages = trial[step // 2 :: step]
     for mask, reach in metrics:
         distance = np.bitwise_count((vantages[:, None] ^ trial) & np.uint64(mask))
         bins = distance + 65 * np.arange(len(vantages))[:, None]
@@ -143,7 +143,7 @@ def _best_split(points: np.ndarray, metrics: list[Metric]) -> Split | None:
 
 
 class _Shards:
-    """The tops of the trees, as arrays by node. A leaf is a shard; the first nodes are the roots."""
+    """The tops of the trees, as arrays by node. Leaves are shards; the first nodes are roots."""
 
     def __init__(self, sample: np.ndarray, max_distance: int) -> None:
         metrics = _metrics(max_distance)
@@ -153,7 +153,8 @@ class _Shards:
         while level:
             below = []
             for tree, points in level:
-                split = _best_split(points, metrics[tree]) if len(points) > SAMPLE_PER_SHARD else None
+                is_large = len(points) > SAMPLE_PER_SHARD
+                split = _best_split(points, metrics[tree]) if is_large else None
                 splits.append(split or Split(0, 0, 0, 0))
                 parts = max(1, len(points) // SAMPLE_PER_SHARD)
                 nodes.append((tree, parts, n_nodes if split else 0))

@@ -18,7 +18,9 @@ def document(doc_id: int | None, text: str | None, lang: str | None = "one") ->
 
 def clean_documents() -> list[tuple]:
     alphabets = {"one": "abcde", "two": "vwxyz"}
-    return [document(n, prose(n, 60, alphabets[lang]), lang) for n, lang in enumerate([*alphabets] * 10)]
+    return [
+        document(n, prose(n, 60, alphabets[lang]), lang) for n, lang in enumerate([*alphabets] * 10)
+    ]
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, table, cluttered):

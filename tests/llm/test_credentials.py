@@ -29,7 +29,9 @@ def test_strong_spans_equal_plain_matching(documents):
     bits = ["token", "ToKeN", "to\u212aen", "ſecret", "api_key", "passwd", "=", ":", " ", '"', "🙂"]
     bits += ["AKIA", "MADEUP00", "0123456789ab", "abcde", "\n", "user=me"]
     texts = ["".join(chance.choices(bits, k=60)) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "token=token:abcdefg", ACCESS[:-1], "f" * 23, f"{prose(1, 300_000)} {ACCESS}"]
+    texts += [
+        *ODD_TEXTS, "token=token:abcdefg", ACCESS[:-1], "f" * 23, f"{prose(1, 300_000)} {ACCESS}"
+    ]
     found = values_of(documents(texts), credential_spans("text"))
     assert [[span[:3] for span in spans if span.kind in KINDS] for spans in found] == [
         strong_spans(text) for text in texts

@@ -22,20 +22,25 @@ LABELLED = "doc_id long, text string, lang string"
 def model(table, cluttered):
     languages = [*ALPHABETS, "one", "one"] * 80
     rows = [(n, prose(n, 80, ALPHABETS[lang]), lang) for n, lang in enumerate(languages)]
-    rows += [rows[0], (None, *rows[1][1:]), (900, None, "one"), (901, "123", "none"), (902, "x", None)]
+    rows += [
+        rows[0], (None, *rows[1][1:]), (900, None, "one"), (901, "123", "none"), (902, "x", None)
+    ]
     return train_language_model(cluttered(table(LABELLED, rows)), n_steps=5000)
 
 
 def test_odd_texts_and_unknown_scripts_are_rejected(documents, model):
     assert model.languages == list(ALPHABETS)
     mostly_two = f"{prose(1, 2000, ALPHABETS['one'])} {prose(2, 400_000, ALPHABETS['two'])}"
-    texts = [None, "", " 12 + 3! 🙂", "совсем другой язык", prose(-1, 30, ALPHABETS["three"]).upper()]
+    texts = [
+        None, "", " 12 + 3! 🙂", "совсем другой язык", prose(-1, 30, ALPHABETS["three"]).upper()
+    ]
     *blank, foreign, shouted, long = values_of(
         documents([*texts, mostly_two]), identify_language("text", model)
     )
     assert blank == [("und", 0.0, True)] * 3
     assert foreign.rejected and foreign.lang in ALPHABETS
-    assert (shouted.lang, shouted.rejected, long.lang, long.rejected) == ("three", False, "two", False)
+    assert (shouted.lang, shouted.rejected) == ("three", False)
+    assert (long.lang, long.rejected) == ("two", False)
 
 
 def test_scores_say_how_often_short_texts_are_right(documents, model):

@@ -79,7 +79,9 @@ def test_each_piece_goes_where_the_sum_of_squares_is_least():
 
 
 def test_odd_rows_are_packed_and_sequences_hold_their_ids(documents, cluttered, encoder):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (50, "again"), (50, "again"), (51, prose(1, 9000))]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), (50, "again"), (50, "again"), (51, prose(1, 9000))
+    ]
     rows += [(60 + n, " a" * n) for n in (14, 15, 16, 31, 32)]
     packed = pack_documents(cluttered(documents(rows)), encoder, capacity=16)
     pieces = packed.collect()

@@ -17,7 +17,9 @@ def recall(found: list, ids: list[int], vectors: np.ndarray, query_ids: list[int
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     row_of = {vec_id: row for row, vec_id in enumerate(ids)}
     for hit in found:
-        assert hit.score == pytest.approx(units[row_of[hit.query_id]] @ units[row_of[hit.vec_id]], abs=1e-12)
+        assert hit.score == pytest.approx(
+            units[row_of[hit.query_id]] @ units[row_of[hit.vec_id]], abs=1e-12
+        )
     true = {(q, ids[row]) for q in query_ids for row in np.argsort(-units @ units[row_of[q]])[1:6]}
     return len(true & {(hit.query_id, hit.vec_id) for hit in found}) / len(true)
 
@@ -63,7 +65,9 @@ def test_unusable_vectors_take_no_part(table, cluttered):
 
 def test_an_empty_side_gives_no_rows(table):
     some, none = table(VECTORS, [(1, [1.0])]), table(VECTORS, [])
-    assert all(nearest_neighbours(*sides).isEmpty() for sides in [(some, none), (none, some), (some, some)])
+    assert all(
+        nearest_neighbours(*sides).isEmpty() for sides in [(some, none), (none, some), (some, some)]
+    )
 
 
 def test_the_query_reaches_the_recall(spark, corpus_dir):

@@ -72,7 +72,9 @@ def test_the_threshold_is_exact_and_documents_are_not_joined(documents):
 def test_removal_keeps_rows_columns_and_whole_characters(documents, cluttered):
     shared, twice = prose(1, 60), prose(2, 60)
     # é and è share their first byte, and é and ũ their last.
-    rows = [(1, f"aé{shared}éb"), (None, f"cũ{shared}èd"), (3, twice), (3, twice), (3, "x"), (4, None)]
+    rows = [
+        (1, f"aé{shared}éb"), (None, f"cũ{shared}èd"), (3, twice), (3, twice), (3, "x"), (4, None)
+    ]
     docs = cluttered(documents(rows))
     result = remove_repeats(docs)
     assert result.columns == docs.columns
@@ -103,7 +105,9 @@ def test_every_window_picks_once_and_equal_windows_pick_alike(texts, gram, slack
     joined, window = "".join(texts).encode(), gram + slack
     offsets = offsets_of(np.array([len(text) for text in texts]))
     picks = winnow(np.frombuffer(joined, np.uint8), offsets, window, gram)
-    insets = [(at, pick - at) for first, n, pick, _ in zip(*picks) for at in range(first, first + n)]
+    insets = [
+        (at, pick - at) for first, n, pick, _ in zip(*picks) for at in range(first, first + n)
+    ]
     starts = [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - window + 1)]
     assert [at for at, _ in insets] == starts
     by_content = {(joined[at : at + window], inset) for at, inset in insets}

@@ -59,7 +59,9 @@ def test_small_shards_lose_no_link(table, monkeypatch, max_distance, worthwhile)
     values += [flipped(values[0], chance.randrange(7), among=20) for _ in range(1200)]
     points = np.unique(np.array(values, np.uint64))
     names = points.view(np.int64).tolist()
-    links = close_links(table("fingerprint long", [(n,) for n in names]), max_distance, 400).collect()
+    links = close_links(
+        table("fingerprint long", [(n,) for n in names]), max_distance, 400
+    ).collect()
     expected = least_reachable(names, all_close_pairs(names, points, max_distance))
     assert least_reachable(names, links) == expected
 
@@ -73,9 +75,13 @@ def test_long_chains_and_large_stars_become_one_component_each(table):
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(documents, cluttered):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(5, text), (4, text + " more"), (None, text.upper()), (7, other), (7, other), (4, "own")]
+    rows = [
+        (5, text), (4, text + " more"), (None, text.upper()), (7, other), (7, other), (4, "own")
+    ]
     docs = cluttered(documents([*rows, (9, None), (8, " "), (None, "nameless")]))
-    groups = Counter((row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect())
+    groups = Counter(
+        (row.doc_id, row.component_id) for row in near_duplicate_groups(docs).collect()
+    )
     assert groups == Counter(
         [(5, 4), (4, 4), (None, 4), (7, 7), (7, 7), (4, 4), (9, 8), (8, 8), (None, None)]
     )

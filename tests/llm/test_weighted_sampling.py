@@ -7,7 +7,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.weighted_sampling import likeness, signature_hex, text_signature, weighted_signature
+from halfstar.llm.weighted_sampling import (
+    likeness,
+    signature_hex,
+    text_signature,
+    weighted_signature,
+)
 from tests.llm.texts import ODD_TEXTS, prose, values_of
 
 

@@ -20,7 +20,9 @@ ODD_TEXTS = [
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:
     """Random words; different seeds share no long passage."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(n_words)
+    )
 
 
 def sha256(value: str | bytes) -> str:
@@ -29,4 +31,6 @@ def sha256(value: str | bytes) -> str:
 
 def values_of(rows, column) -> list:
     """The values of a column expression, in the order of ``doc_id``."""
-    return [value for _, value in sorted(rows.select("doc_id", column).collect(), key=lambda r: r[0])]
+    return [
+        value for _, value in sorted(rows.select("doc_id", column).collect(), key=lambda r: r[0])
+    ]
