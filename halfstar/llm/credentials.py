@@ -7,6 +7,7 @@ part close by in the same scope. Scopes never cross documents, so the join needs
 """
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +22,19 @@ REACH = 200
 
 
 class Kind(NamedTuple):
-    """A sort of part. A match counts if its group, or else all of it, is long enough."""
+    """A sort of part. The part is the pattern's group, if it has one, or else the whole match."""
 
     name: str
     role: str
     is_strong: bool
     pattern: str
     min_length: int = 1
+    mixes: tuple[str, ...] = ()
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = r"""[^\s"',;]+"""
-_HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*(?::[0-9]+)?"
+_VALUE = r"""([^\s"',;]+)"""
+_HOST = r"([A-Za-z0-9][A-Za-z0-9.-]*(?::[0-9]+)?)"
 
 # The kinds of part, in the order in which spans with the same start are listed.
 KINDS = (
@@ -46,8 +48,9 @@ KINDS = (
     Kind("access", IDENTIFIER, True, r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", SECRET, True, r"[0-9a-f]{24,}"),
     Kind("password", SECRET, False, rf"(?i:password|passwd|passphrase|\bpass|\bpwd){_IS}{_VALUE}"),
-    Kind("key", SECRET, False, r"[A-Za-z0-9+/]{40,}={0,2}"),
-    Kind("userinfo", SECRET, False, r"://[^\s:/@]*:[^\s/@]+@"),
+    # Random keys mix cases and digits; long words and most paths don't.
+    Kind("key", SECRET, False, r"[A-Za-z0-9+/]{40,}={0,2}", mixes=("[a-z]", "[A-Z]", "[0-9]")),
+    Kind("userinfo", SECRET, False, r"://([^\s:/@]*:[^\s/@]+)@"),
     Kind("user", IDENTIFIER, False, rf"(?i:user(?:_?name|_?id)?|login|client_?id){_IS}{_VALUE}"),
     Kind("url", ENDPOINT, False, rf"\b[a-z][a-z0-9+]{{1,20}}://(?:[^\s/@]+@)?{_HOST}"),
     Kind("host", ENDPOINT, False, rf"(?i:host(?:name)?|server|endpoint){_IS}{_HOST}"),
@@ -70,10 +73,11 @@ class Span(NamedTuple):
 def credential_spans(text: Column | str, reach: int = REACH) -> Column:
     """The array of ``Span`` structs of a whole text, by start and then in the order of ``KINDS``.
 
-    Matches of one kind are leftmost and don't overlap. Strong parts are always reported. A weak
-    secret needs an identifier or an endpoint at most ``reach`` characters away in its scope, and a
-    weak identifier or endpoint needs a secret there; ``linked`` says whether a part has such a
-    partner. A null or empty text gives an empty array, and a text of any length is scanned whole.
+    Matches of one kind are leftmost and don't overlap, and the span of an assignment is its value.
+    Strong parts are always reported. A weak secret needs an identifier or an endpoint at most
+    ``reach`` characters away in its scope, and a weak identifier or endpoint needs a secret there;
+    ``linked`` says whether a part has such a partner. A null or empty text gives an empty array,
+    and a text of any length is scanned whole.
     """
     span_type = pa.struct(
         {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_()}
@@ -115,10 +119,9 @@ def _suspects(texts: pa.Array) -> pa.BooleanArray:
 
 def _spans(text: str, reach: int) -> list[Span]:
     parts = sorted(
-        (match.start(), number, match.end())
+        (start, number, end)
         for number, kind in enumerate(KINDS)
-        for match in re.finditer(kind.pattern, text, re.ASCII)
-        if _counts(kind, match[match.lastindex or 0])
+        for start, end in _find(kind, text)
     )
     starts, numbers, ends = np.array(parts, np.int64).reshape(-1, 3).T
     is_strong = np.array([kind.is_strong for kind in KINDS])[numbers]
@@ -142,11 +145,11 @@ def _spans(text: str, reach: int) -> list[Span]:
     ]
 
 
-def _counts(kind: Kind, value: str) -> bool:
-    if kind.name == "key":
-        # Random keys mix all three; long words and most paths don't.
-        return all(re.search(sort, value) for sort in ("[a-z]", "[A-Z]", "[0-9]"))
-    return len(value) >= kind.min_length
+def _find(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
+    for match in re.finditer(kind.pattern, text, re.ASCII):
+        part = match[match.re.groups]
+        if len(part) >= kind.min_length and all(re.search(sort, part) for sort in kind.mixes):
+            yield match.span(match.re.groups)
 
 
 def _furthest_end(starts: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:

@@ -49,7 +49,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, table, cluttered):
         document(40, long),
         document(42, f"{prose(52, 90, 'abcde')}12"),
         document(43, f"34{prose(53, 90, 'abcde')}"),
-        document(45, f"{prose(54, 40, 'abcde')} [REDACTED]"),
+        document(45, f"{prose(54, 40, 'abcde')} token=[REDACTED]"),
     }
     packed = corpus_pipeline.pack_sequences(spark, docs, "")
     assert packed.where("piece = 0").count() == sizes[-1]

@@ -20,7 +20,8 @@ def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
         [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     )
-    spans = sorted((m.start(), kind, m.end()) for kind, some in enumerate(matches) for m in some)
+    parts = [(kind, m.span(m.re.groups)) for kind, some in enumerate(matches) for m in some]
+    spans = sorted((start, kind, end) for kind, (start, end) in parts)
     return [(KINDS[kind], start, end) for start, kind, end in spans]
 
 
@@ -38,6 +39,15 @@ def test_strong_spans_equal_plain_matching(documents):
     ]
 
 
+def test_spans_with_one_start_come_in_the_order_of_their_kinds(documents):
+    texts = [f"token={ACCESS}", "🙂 SECRET: '" + "ab" * 12]
+    found = values_of(documents(texts), credential_spans("text"))
+    assert [[span[:3] for span in spans] for spans in found] == [
+        [("assign", 6, 26), ("access", 6, 26)],
+        [("assign", 11, 35), ("hex", 11, 35)],
+    ]
+
+
 def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(documents):
     cases = {
         f"see {KEY}": [],
@@ -45,12 +55,12 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(documents):
         "pwd=abc and pwd=def": [],
         f"{ACCESS} {KEY}": ["access", "key"],
         "user=ann\npwd=a!c\nhost=db.invalid:5432": ["user", "password", "host"],
-        "postgres://ann:abc@db.invalid/app": ["url", "userinfo"],
+        "postgres://ann:abc@db.invalid/app": ["userinfo", "url"],
         "login: ann password=madeup123": ["user", "assign"],
         "user=ann\n\npwd=abc": [],
         f"[one]\n{ACCESS}\n[two]\n{KEY}": ["access"],
-        "user=ann" + " " * 200 + "pwd=abc": ["user", "password"],
-        "user=ann" + " " * 201 + "pwd=abc": [],
+        "user=ann" + " " * 196 + "pwd=abc": ["user", "password"],
+        "user=ann" + " " * 197 + "pwd=abc": [],
         "user=ann " + "long" * 12: [],
     }
     found = values_of(documents(list(cases)), credential_spans("text"))
@@ -60,7 +70,7 @@ def test_weak_parts_need_a_complementary_part_nearby_in_their_scope(documents):
 
 def test_redaction_masks_each_run_of_spans_once(documents, cluttered):
     texts = ["é token=" + "ab" * 15 + " end", ACCESS, ACCESS, "clean", None, "user=ann pwd=abc"]
-    masked = ["é * end", "*", "*", "clean", "", "* *"]
+    masked = ["é token=* end", "*", "*", "clean", "", "user=* pwd=*"]
     assert values_of(cluttered(documents(texts)), redacted("text", "*")) == masked
 
 
