@@ -5,12 +5,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.stats import hashed_uniform
 from halfstar.storage.scratch import materialize, scratch_scope
 
+LARGE_ROW_SHARE = 0.01
+
 
 def uniform(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the keys."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit("sample"), *keys), 11) / float(1 << 53)
+    return hashed_uniform(F.lit("sample"), *keys)
 
 
 def bounded_sample(
@@ -26,12 +29,17 @@ def bounded_sample(
         turn: ``uniform`` times the number of rows. To sample classes alike, take it times the size
             of the row's class and the number of classes.
         row_bytes: The size of a row, if rows vary in size. Their sum stays within ``max_bytes``.
+            The turn of a very large row is put back, so that it can't crowd out the others.
     """
     size = F.lit(0) if row_bytes is None else row_bytes
     drawn = rows.select(turn.alias("turn"), size.alias("size"), F.struct("*").alias("row"))
     with scratch_scope():
         # Rows whose turn lies beyond the bound are dropped where they are read.
-        early = materialize(drawn.where(F.col("turn") < max_rows))
+        delay = F.greatest(F.lit(1), F.col("size") / (LARGE_ROW_SHARE * max_bytes + 1))
+        early = drawn.where(F.col("turn") < max_rows).withColumn(
+            "turn", (F.col("turn") + 1) * delay
+        )
+        early = materialize(early)
         first = early.select("turn", "size").orderBy("turn", "size").limit(max_rows).toArrow()
         n_rows = int(np.searchsorted(np.cumsum(first["size"].to_numpy()), max_bytes, side="right"))
         last_turn = float(first["turn"].to_numpy()[:n_rows].max(initial=-1))

@@ -67,6 +67,7 @@ def test_samples_keep_their_bounds_and_repeat(spark):
     by_rows = sample(1)
     assert 340 <= len(by_rows) <= 400
     assert sample(7, F.lit(10), 1005) == by_rows[:100]
+    assert sample(3, F.expr(f"if(id = {by_rows[0]}, 9000, 10)"), 1005) == by_rows[1:101]
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, corpus_dir):
