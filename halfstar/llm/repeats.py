@@ -86,7 +86,8 @@ def _without_spans(
                 kept = map(outside, texts[block].to_pylist(), spans[block].to_pylist())
                 yield pa.array(kept, pa.binary())
 
-    return cut(text_bytes(text), spans)
+    # Otherwise a filter on the result would get a second evaluation of its own.
+    return cut.asNondeterministic()(text_bytes(text), spans)
 
 
 def _picks(texts: DataFrame, window: int) -> DataFrame:
