@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType
 
 from halfstar.storage import files
 
@@ -17,7 +17,7 @@ BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
 MIN_HOT_ROWS = "spark.halfstar.minHotRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_ROWS: 10_000}
 
-# Files this many times smaller than the limit are trusted to fit without being measured.
+# Files of plain numbers that are this many times smaller than the limit fit without being measured.
 TRUSTED_EXPANSION = 32
 SMALL_INPUT_BYTES = 16 << 20
 
@@ -34,23 +34,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def tasks_to_hold(table: DataFrame) -> int:
     """How many tasks it takes to hold ``table`` in memory. At 1, it may be broadcast.
 
-    Its rows are measured unless its files are tiny: Parquet can be far smaller than what it holds.
+    Parquet can be thousands of times smaller than the texts or arrays that it holds, so a table
+    with any such column is always measured.
     """
     limit = _setting(table.sparkSession, BROADCAST_BYTES)
-    if files.stored_within(table, limit // TRUSTED_EXPANSION):
+    is_all_numbers = _number_columns(table) == table.columns
+    if is_all_numbers and files.stored_within(table, limit // TRUSTED_EXPANSION):
         return 1
-    row_bytes = " + ".join(["8L", *map(_field_bytes, table.schema)])
+    row_bytes = " + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in table.schema)])
     size = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
     return size // max(limit, 1) + 1
 
 
-def _field_bytes(field: StructField) -> str:
-    kind = field.dataType
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"24 + 8 * coalesce(array_size(`{field.name}`), 0)"
+def _number_columns(rows: DataFrame) -> list[str]:
+    return [f.name for f in rows.schema if isinstance(f.dataType, NumericType | BooleanType)]
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """A formula for about the bytes that a value takes in a row."""
     if isinstance(kind, NumericType | BooleanType):
         return "8"
-    return f"8 + coalesce(octet_length(string(`{field.name}`)), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"24 + 8 * coalesce(array_size({value}), 0)"
+    if isinstance(kind, MapType) and isinstance(kind.keyType, NumericType):
+        add = f"(size, entry) -> size + 8 + {_value_bytes('entry', kind.valueType)}"
+        return f"32 + coalesce(aggregate(map_values({value}), 0L, {add}), 0)"
+    return f"8 + coalesce(octet_length(string({value})), 0)"
 
 
 def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
@@ -112,10 +121,11 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> DataFrame:
         """Deal each hot key's rows into its pieces.
 
-        Dealing by input partition spreads even rows that are all alike, and gives a row the same
-        piece when its task is retried.
+        A row's numbers spread the rows of one input partition, and the partition spreads rows that
+        are all alike. Both stay the same when a task is retried.
         """
-        return self._with_salt(rows, F.spark_partition_id() % self._pieces())
+        numbers = F.hash(F.lit(0), *_number_columns(rows)).cast("long")
+        return self._with_salt(rows, F.pmod(numbers + F.spark_partition_id(), self._pieces()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each hot key's row for every one of its pieces."""

@@ -22,6 +22,7 @@ LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

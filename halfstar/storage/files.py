@@ -59,9 +59,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(handle)
 
 
-def input_names(table: DataFrame) -> list[str]:
-    """The names of the files behind ``table``, empty ones too."""
-    return [unquote(uri.rsplit("/", 1)[-1]) for uri in table.inputFiles()]
+def _input_uris(table: DataFrame):
+    """The files behind ``table``, as a sequence that stays in the JVM."""
+    sequences = getattr(table.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(table._jdf.inputFiles())
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``[uri]`` for every file in a folder. A scan would skip the empty ones; this doesn't.
+
+    The table is made from Spark's own file index, inside the JVM.
+    """
+    uris = _input_uris(spark.read.format("binaryFile").load(folder))
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def folder_identity(spark: SparkSession, folder: str) -> list[int | None]:
+    """Numbers that change when a file is added to a folder, or is removed or rewritten."""
+    listing = spark.read.format("binaryFile").load(folder)
+    entry = "xxhash64(substring_index(path, '/', -1), length, modificationTime)"
+    return list(listing.selectExpr("count(*)", f"bit_xor({entry})").first())
+
+
+def input_identity(table: DataFrame) -> list[int]:
+    """Numbers that change when ``table`` is read from other files, or their sizes change."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
+    return [_input_uris(table).toSet().hashCode(), *sizes]
 
 
 def stored_within(table: DataFrame, max_bytes: int) -> bool:

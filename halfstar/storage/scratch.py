@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from halfstar.storage.files import TemporaryFolder
 
@@ -47,9 +48,15 @@ def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return folder
 
 
-def _write_and_read(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    rows.write.parquet(folder.path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+def _write_and_read(
+    rows: DataFrame,
+    folder: TemporaryFolder,
+    partition_by: str | None = None,
+    schema: StructType | None = None,
+) -> DataFrame:
+    rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(schema or rows.schema).parquet(folder.path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -57,9 +64,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return _new_folder(spark, label).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and return them as a scan of the written result."""
-    return _write_and_read(rows, _new_folder(rows.sparkSession, "table"))
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, and return them as a scan of the written result.
+
+    Args:
+        partition_by: A column with few values, each of which can then be read alone.
+        schema: The types to read the columns back as, if they differ but are stored alike.
+    """
+    return _write_and_read(rows, _new_folder(rows.sparkSession, "table"), partition_by, schema)
 
 
 class LoopState:
