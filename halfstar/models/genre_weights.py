@@ -1,30 +1,24 @@
 """What each single genre adds to a rating, with all genres fitted together by ridge regression."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import sums_of
 from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.cleaning import genre_lists
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import repeated_lookups
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.settings import LAM
 from halfstar.storage.scratch import materialize
 
-MAX_DIRECT_GENRES = 500
-TOLERANCE = 1e-5
+TOLERANCE = 1e-9
 
 
-def fit_genre_weights(
-    ratings: DataFrame, movies: DataFrame, lam: float = LAM, max_direct: int = MAX_DIRECT_GENRES
-) -> DataFrame:
+def fit_genre_weights(ratings: DataFrame, movies: DataFrame, lam: float = LAM) -> DataFrame:
     """``[genre, n_ratings, weight, expected_rating]``.
 
-    The ratings are first summed per combination of genres, which loses nothing. Up to
-    ``max_direct`` genres, the normal equations are small enough to solve on the spot. Beyond that
-    they stay on the cluster and are solved by iteration.
+    The ratings are first summed per combination of genres, which loses nothing. The normal
+    equations stay on the cluster and are solved by iteration, however many genres there are.
     """
     combinations = materialize(
         rating_totals(ratings, "movie_id")
@@ -33,38 +27,23 @@ def fit_genre_weights(
         .agg(*sums_of("n", "total"))
     )
     mu = F.lit(mean_of_totals(combinations)).cast("double")
-    members = combinations.withColumn("genre", F.explode("genre_list"))
+    members = combinations.selectExpr(
+        "genre_list", "n AS size", "total", "explode(genre_list) AS genre"
+    )
     system = materialize(
         members.groupBy("genre").agg(
-            F.sum("n").alias("n_ratings"),
-            F.sum(F.col("total") - F.col("n") * mu).alias("rhs"),
-            (F.sum("n") + lam).alias("scale"),
+            F.count("*").alias("n"),
+            F.sum("size").alias("n_ratings"),
+            F.sum(F.col("total") - F.col("size") * mu).alias("rhs"),
+            (F.sum("size") + lam).alias("scale"),
         )
     )
-    solve = _solve_directly if system.count() <= max_direct else _solve_by_iteration
-    return solve(system, members, lam).select(
-        "genre", "n_ratings", F.col("x").alias("weight"), (mu + F.col("x")).alias("expected_rating")
-    )
-
 
-def _solve_directly(system: DataFrame, members: DataFrame, lam: float) -> DataFrame:
-    unknowns = system.toArrow()
-    index = {genre: place for place, genre in enumerate(unknowns["genre"].to_pylist())}
-    companions = members.withColumn("other", F.explode("genre_list"))
-    together = companions.groupBy("genre", "other").sum("n")
-    matrix = lam * np.eye(len(index))
-    for genre, other, n in together.collect():
-        matrix[index[genre], index[other]] += n
-    weights = np.linalg.solve(matrix, unknowns["rhs"].to_numpy())
-    return system.sparkSession.createDataFrame(unknowns.append_column("x", pa.array(weights)))
-
-
-def _solve_by_iteration(system: DataFrame, members: DataFrame, lam: float) -> DataFrame:
     def multiply(vectors: DataFrame) -> DataFrame:
         fitted = (
-            lookup(members, vectors.select("genre", "p"), "genre")
+            members_with(vectors.select("genre", "n", "p"), "genre")
             .groupBy("genre_list")
-            .agg(F.sum(F.col("n") * F.col("p")).alias("term"))
+            .agg(F.sum(F.col("size") * F.col("p")).alias("term"))
             .select(F.explode("genre_list").alias("genre"), "term")
         )
         penalty = vectors.select("genre", (lam * F.col("p")).alias("term"))
@@ -72,4 +51,8 @@ def _solve_by_iteration(system: DataFrame, members: DataFrame, lam: float) -> Da
 
     # No eigenvalue of the matrix is below lam.
     error_bound = F.sqrt(F.sum(F.col("residual") * F.col("residual"))) / lam
-    return conjugate_gradient(system, "genre", multiply, error_bound, TOLERANCE)
+    with repeated_lookups(members) as members_with:
+        solved = conjugate_gradient(system, "genre", multiply, error_bound, TOLERANCE)
+    return solved.select(
+        "genre", "n_ratings", F.col("x").alias("weight"), (mu + F.col("x")).alias("expected_rating")
+    )

@@ -1,29 +1,49 @@
 """Segments of users by the genres of the movies they rate."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from halfstar.functions.formulas import sql_array
 from halfstar.operators.cleaning import PAIR, genre_lists
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
+from halfstar.operators.ranking import with_position
 from halfstar.storage.scratch import materialize
 
-# The commonest genres get an axis each for clustering. Any others share the axes by hash.
-MAX_AXES = 64
-MAX_ATTEMPTS = 3
+# A smaller squared distance is rounding error: the profile is its cluster's mean.
+NEGLIGIBLE = 1e-12
 
 
 def segment_users(ratings: DataFrame, movies: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """``[user_id, n_movies, cluster_no, sq_distance]`` from k-means on genre profiles.
 
     A profile gives, for each genre, the share of the user's distinct movies that have it. Movies
-    without a genre are ignored. ``sq_distance`` is to the mean profile of the user's cluster.
+    without a genre are ignored. ``sq_distance`` is to the mean profile of the user's cluster. All
+    ``k`` clusters are used if there are that many different profiles.
     """
     profiles = materialize(_genre_profiles(ratings, movies))
-    clusters = _cluster(profiles, k, seed)
+    points = _sparse_points(profiles)
+    clusters = points.select("user_id", "profile", F.lit(1).alias("cluster_no"))
+    if not points.isEmpty():
+        labelled = KMeans(k=k, seed=seed, maxIter=20, tol=1e-3).fit(points).transform(points)
+        clusters = labelled.selectExpr("user_id", "profile", "prediction + 1 AS cluster_no")
+
+    # A cluster that k-means leaves empty takes the profile that fits its own cluster worst.
+    while True:
+        clusters = materialize(clusters)
+        segments = _with_distances(profiles, clusters.drop("profile"))
+        unused = set(range(1, k + 1)) - set(dict(key_counts(clusters, "cluster_no").collect()))
+        misfits = segments.where(F.col("sq_distance") > NEGLIGIBLE).join(points, "user_id")
+        worst = unused and misfits.orderBy(F.desc("sq_distance"), "user_id").first()
+        if not worst:
+            return segments
+        moved = F.when(F.col("profile") == worst.profile, min(unused))
+        clusters = clusters.withColumn("cluster_no", F.coalesce(moved, "cluster_no"))
+
+
+def _with_distances(profiles: DataFrame, clusters: DataFrame) -> DataFrame:
     members = lookup(profiles, clusters, "user_id", reused=True).withColumn(
         "share", F.col("n") / F.col("n_movies")
     )
@@ -60,26 +80,19 @@ def _genre_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return by_genre.join(key_counts(rated, "user_id").toDF("user_id", "n_movies"), "user_id")
 
 
-def _cluster(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    """``[user_id, cluster_no]``. A start that leaves a cluster empty is tried anew."""
-    commonest = key_counts(profiles, "genre").orderBy(F.desc("n"), "genre").limit(MAX_AXES)
-    axes = [genre for genre, _ in commonest.collect()]
-    if not axes:
-        return profiles.select("user_id", F.lit(1).alias("cluster_no"))
-
-    own_axis = F.nullif(F.array_position(F.lit(axes), F.col("genre")), F.lit(0)) - 1
-    shares = sql_array(f"sum(if(axis = {i}, n, 0)) / max(n_movies)" for i in range(len(axes)))
-    points = materialize(
-        profiles.withColumn("axis", F.coalesce(own_axis, F.pmod(F.hash("genre"), F.lit(len(axes)))))
+def _sparse_points(profiles: DataFrame) -> DataFrame:
+    """``[user_id, profile, features]``: the profile's hash, and a vector with an axis per genre."""
+    genres = with_position(key_counts(profiles, "genre"), ["genre"])
+    axes = genres.selectExpr("genre", "int(position - 1) AS axis")
+    # This is how MLlib stores a sparse vector, so it is read back as one.
+    vector = f"""named_struct(
+        'type', 0Y, 'size', {genres.count()}, 'indices', entries.axis, 'values', entries.share)"""
+    points = (
+        lookup(profiles, axes, "genre", counts=genres)
         .groupBy("user_id")
-        .agg(F.expr(f"{shares} AS shares"))
-    ).withColumn("features", array_to_vector("shares"))
-
-    for attempt in range(MAX_ATTEMPTS):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=20, tol=1e-3).fit(points)
-        clusters = materialize(
-            model.transform(points).selectExpr("user_id", "prediction + 1 AS cluster_no")
-        )
-        if clusters.select("cluster_no").distinct().count() == k:
-            break
-    return clusters
+        .agg(F.expr("array_sort(collect_list(struct(axis, n / n_movies AS share))) AS entries"))
+        .selectExpr("user_id", "xxhash64(entries) AS profile", f"{vector} AS features")
+    )
+    return materialize(
+        points, schema=StructType(points.schema[:2].fields).add("features", VectorUDT())
+    )

@@ -1,7 +1,7 @@
 """MLlib models on features of users, movies, genres and age: challengers to the bias model."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from halfstar.settings import LAM, MID_RATING
 from halfstar.storage.scratch import materialize
 
 LIKED_FROM = 4.0
-GENRE_SLOTS = 256
+NO_VOCABULARY_LIMIT = 2**31 - 1
 
 # A number outside these years is part of a title, not a release year.
 PLAUSIBLE_YEARS = (1880, 2100)
@@ -80,16 +80,21 @@ def _expected_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     decades = (_plausible_year() - 2000) / 10
     era = {"decades": decades, "curvature": decades * decades, "undated": decades.isNull()}
-    rows = described.withColumns({**era, "genre_list": single_genres("genres")}).fillna(0, [*era])
-    hashing = HashingTF(inputCol="genre_list", outputCol="genre_flags", numFeatures=GENRE_SLOTS)
-    assembler = VectorAssembler(inputCols=[*era, "genre_flags"], outputCol="features")
-    rows = assembler.transform(hashing.transform(rows))
+    # Every genre is a feature of its own, and so is having none.
+    genres = single_genres("genres")
+    genre_list = F.when(F.size(genres) > 0, genres).otherwise(F.array(F.lit("")))
+    rows = described.withColumns({**era, "genre_list": genre_list}).fillna(0, [*era])
 
-    rated = rows.where("n > 0").withColumn("label", F.expr("total / n"))
-    if rated.isEmpty():
+    if rows.where("n > 0").isEmpty():
         rows = rows.withColumn("prediction", F.lit(MID_RATING))
     else:
-        learner = LinearRegression(weightCol="n", regParam=1e-2, solver="normal")
+        flags = CountVectorizer(
+            inputCol="genre_list", outputCol="flags", vocabSize=NO_VOCABULARY_LIMIT
+        )
+        assembler = VectorAssembler(inputCols=[*era, "flags"], outputCol="features")
+        rows = assembler.transform(flags.fit(rows).transform(rows))
+        learner = LinearRegression(weightCol="n", regParam=1e-2, solver="l-bfgs")
+        rated = rows.where("n > 0").withColumn("label", F.expr("total / n"))
         rows = learner.fit(rated).transform(rows)
     expected = on_scale(F.col("prediction")).alias("expected")
     return rows.select("movie_id", "listed", "release_year", "n", "total", expected)

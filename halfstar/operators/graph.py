@@ -5,11 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import sums_of
 from halfstar.operators.cleaning import PAIR, REQUIRED, latest_ratings
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
-from halfstar.session import concurrently
 from halfstar.storage.scratch import LoopState, materialize
 
 
@@ -77,32 +75,19 @@ def _shrink_to_stars(ratings: DataFrame, popularity: DataFrame) -> list[DataFram
 def dense_core(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
     """The largest set of latest ratings in which every user and movie has ``min_ratings``.
 
-    Users and movies below the minimum are peeled off in turn. The ratings are never rewritten: a
-    step looks up those of the newly removed, and lowers the counts on the other side.
+    Each step peels off the users and movies below the minimum, and reads only the ratings that
+    survived the step before. There is no limit on the number of steps.
     """
-    current = materialize(latest_ratings(ratings).select("rating_id", *REQUIRED))
-    counted = concurrently(
-        ratings.sparkSession, lambda key: materialize(key_counts(current, key)), PAIR
-    )
-    at_first = dict(zip(PAIR, counted))
-    standing, states = dict(at_first), {key: LoopState() for key in PAIR}
-    too_few = F.col("n") < min_ratings
-
-    key, other = PAIR
-    for step in count():
-        removed = standing[key].where(too_few)
-        if not removed.isEmpty():
-            lost = lookup(current, removed.select(key), key, "left_semi", counts=at_first[key])
-            changes = standing[other].unionByName(lost.select(other, F.lit(-1).alias("n")))
-            # Those removed earlier have only losses, and drop out along with any now left bare.
-            remaining = changes.groupBy(other).agg(*sums_of("n")).where("n > 0")
-            standing[other] = states[other].advance(remaining)
-            standing[key] = standing[key].where(~too_few)
-        elif step > 0:
-            break
-        key, other = other, key
-
-    core = current
-    for key in PAIR:
-        core = lookup(core, standing[key].select(key), key, "left_semi", counts=at_first[key])
-    return core.select("rating_id", *REQUIRED)
+    state, tallies = LoopState(), LoopState()
+    core = state.advance(latest_ratings(ratings).select("rating_id", *REQUIRED))
+    while True:
+        counts = tallies.advance(
+            core.groupingSets([[key] for key in PAIR], *PAIR).agg(F.expr("count(*) AS n"))
+        )
+        too_few = counts.where(F.col("n") < min_ratings)
+        if too_few.isEmpty():
+            return core
+        for key in PAIR:
+            peeled, sizes = too_few.select(key).dropna(), counts.select(key, "n").dropna()
+            core = lookup(core, peeled, key, "left_anti", counts=sizes)
+        core = state.advance(core.select("rating_id", *REQUIRED))

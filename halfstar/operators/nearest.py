@@ -1,93 +1,146 @@
-"""Approximate nearest neighbours of short vectors, by cosine similarity.
+"""Exact nearest neighbours of short vectors, by cosine similarity.
 
-Points are sorted along a few randomly shifted Z-order curves, which keep close points close (Zhang,
-Li and Jestes, "Efficient parallel kNN joins for large data in MapReduce", 2012). Each curve is cut
-into blocks of a fixed size, and points are compared only within a block. The work is linear in the
-number of points, however they cluster.
+Points are sorted along a Z-order curve, which keeps close points close, and cut into blocks. A
+point's own block gives it a first list of neighbours, and so a radius within which all its true
+neighbours lie. It then descends a tree of the blocks' bounding boxes, one join per level, and is
+compared with every other block that reaches into that radius. In few dimensions those are few.
 """
 
-import random
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formulas import sql_array, sql_double
-from halfstar.functions.stats import comparable
-from halfstar.operators.partitioning import shuffle_partitions
+from halfstar.functions.formulas import sql_array
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts, shuffle_partitions
 from halfstar.operators.ranking import top_k, with_position
+from halfstar.storage.scratch import materialize
 
 CODE_BITS = 60
+FAN_OUT = 64
 
 
 def nearest_vectors(
-    points: DataFrame,
-    dimensions: int,
-    k: int = 10,
-    n_curves: int = 4,
-    block_size: int = 512,
-    seed: int = 1,
+    points: DataFrame, dimensions: int, k: int = 10, block_size: int = 512
 ) -> DataFrame:
-    """``[id, pos, neighbour_id, similarity]`` for points ``[id, vector]``.
+    """``[id, pos, neighbour_id, similarity]``: the ``k`` nearest others of each ``[id, vector]``.
 
-    More curves or larger blocks find more of the true ``k`` nearest.
+    Similarities have nine decimals, and ties go to the smaller id. A zero vector has similarity 0.
     """
     if not 1 <= dimensions <= CODE_BITS:
         raise ValueError(f"Vectors must have 1 to {CODE_BITS} dimensions, not {dimensions}")
     axes = range(dimensions)
     length = "sqrt(" + " + ".join(f"vector[{i}] * vector[{i}]" for i in axes) + ")"
-    unit = sql_array(f"coalesce(try_divide(vector[{i}], {length}), 0D)" for i in axes)
-    placed = _on_curves(points.selectExpr("id", f"{unit} AS unit"), dimensions, n_curves, seed)
-    blocks = with_position(placed, ["curve", "code", "id"]).withColumn(
-        "block", F.expr(f"(position - 1) div {block_size}")
+    unit = sql_array(
+        f"rint(coalesce(try_divide(vector[{i}], {length}), 0) * 1e13) / 1e13" for i in axes
     )
+    units = materialize(points.selectExpr("id", f"{unit} AS unit"))
 
-    def nearest_in_block(block: pa.Table) -> pa.Table:
-        block = block.sort_by("id")
-        ids = block["id"].to_numpy()
-        units = block["unit"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        cosines = np.einsum("id,jd->ij", units, units)
-        np.fill_diagonal(cosines, -np.inf)
-        found = min(k, len(ids) - 1)
-        best = np.argpartition(-cosines, found, axis=1)[:, :found]
-        return pa.table(
-            {
-                "id": np.repeat(ids, found),
-                "neighbour_id": ids[best].ravel(),
-                "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-            }
-        )
+    # Points with the same direction share one search, and only their first few can be anyone's
+    # neighbour. A search finds one more than k, since it finds the point itself.
+    firsts = top_k(units, ["unit"], ["id"], k + 1).selectExpr(
+        "*", f"{_z_order(dimensions)} AS code"
+    )
+    blocks = with_position(materialize(firsts), ["code", "id"]).selectExpr(
+        "id", "unit", "pos = 1 AS searches", f"(position - 1) div {block_size} AS block"
+    )
+    seekers = blocks.where("searches").drop("searches")
+    at_home = materialize(_compare(seekers.withColumn("share", F.lit(0)), blocks, k + 1))
+    worst = F.when(F.count("*") > k, F.min("similarity")).otherwise(-1)
+    radii = at_home.groupBy("id").agg((2 - 2 * worst + 1e-8).alias("sq_radius"))
+    visits = _blocks_in_reach(seekers.join(radii, "id"), blocks, dimensions, block_size)
 
-    candidates = (
-        blocks.select("curve", "block", "id", "unit")
-        .repartition(shuffle_partitions(points.sparkSession), "curve", "block")
-        .groupBy("curve", "block")
-        .applyInArrow(nearest_in_block, "id long, neighbour_id long, similarity double")
-        .repartition("id")
-        .groupBy("id", "neighbour_id")
-        .agg(comparable(F.max("similarity")).alias("similarity"))
+    nearest_first = [F.desc("similarity"), "neighbour_id"]
+    found = top_k(at_home.union(_compare(visits, blocks, k + 1)), ["id"], nearest_first, k + 1)
+    lists = found.groupBy("id").agg(
+        F.expr("collect_list(struct(neighbour_id, similarity)) AS list")
     )
-    nearest = top_k(candidates, ["id"], [F.desc("similarity"), "neighbour_id"], k)
+    by_direction = materialize(lists.join(seekers, "id").select("unit", "list"))
+    others = lookup(units, by_direction, "unit").selectExpr("id", "inline(list)")
+    nearest = top_k(others.where("id != neighbour_id"), ["id"], nearest_first, k)
     return nearest.select("id", "pos", "neighbour_id", "similarity")
 
 
-def _on_curves(units: DataFrame, dimensions: int, n_curves: int, seed: int) -> DataFrame:
-    """Each point once per ``curve``, with its ``code``: the interleaved bits of its grid cell."""
-    bits, shifts = CODE_BITS // dimensions, random.Random(seed)
+def _z_order(dimensions: int) -> str:
+    """The interleaved bits of the grid cell that holds ``unit``."""
+    bits = CODE_BITS // dimensions
+    cells = [f"floor((unit[{i}] + 1) / 2.001D * {1 << bits})" for i in range(dimensions)]
+    return " | ".join(
+        f"shiftleft(shiftright({cell}, {bit}) & 1, {bit * dimensions + i})"
+        for bit in range(bits)
+        for i, cell in enumerate(cells)
+    )
+
 
-    def shifted_cell() -> str:
-        return sql_array(
-            f"floor(((unit[{i}] + 1) / 4 + {sql_double(shifts.random() / 2)}) * {1 << bits})"
-            for i in range(dimensions)
-        )
+def _blocks_in_reach(
+    seekers: DataFrame, blocks: DataFrame, dimensions: int, block_size: int
+) -> DataFrame:
+    """``[id, unit, block, share]``: the other blocks whose box lies within a point's radius.
 
-    cells = sql_array(shifted_cell() for _ in range(n_curves))
-    code = " | ".join(
-        f"shiftleft(shiftright(cell[{i}], {bit}) & 1, {bit * dimensions + i})"
-        for bit in range(bits)
-        for i in range(dimensions)
+    The visitors of a block are dealt into shares of about a block's size.
+    """
+    axes = range(dimensions)
+    box = [
+        F.expr(f"{sql_array(f'{extreme}({corner}[{i}])' for i in axes)} AS {corner}")
+        for extreme, corner in (("min", "low"), ("max", "high"))
+    ]
+    corners = blocks.selectExpr("block", "unit AS low", "unit AS high")
+    levels = [materialize(corners.groupBy("block").agg(*box))]
+    n_boxes = levels[0].count()
+    while n_boxes > FAN_OUT:
+        parent = F.expr(f"block div {FAN_OUT} AS block")
+        levels.append(materialize(levels[-1].groupBy(parent).agg(*box)))
+        n_boxes = -(-n_boxes // FAN_OUT)
+
+    gaps = (f"greatest(low[{i}] - unit[{i}], unit[{i}] - high[{i}], 0)" for i in axes)
+    in_reach = " + ".join(f"{gap} * {gap}" for gap in gaps) + " <= sq_radius"
+    visits = materialize(
+        seekers.selectExpr("id", "unit", "sq_radius", "block AS home", "0L AS block")
     )
-    return units.selectExpr("id", "unit", f"posexplode({cells}) AS (curve, cell)").selectExpr(
-        "id", "unit", "curve", f"{code} AS code"
+    for boxes in reversed(levels):
+        children = boxes.groupBy(F.expr(f"block div {FAN_OUT} AS parent")).agg(
+            F.expr("collect_list(struct(block, low, high)) AS children")
+        )
+        below = lookup(visits.withColumnRenamed("block", "parent"), children, "parent")
+        below = below.selectExpr("id", "unit", "sq_radius", "home", "inline(children)")
+        visits = materialize(below.where(in_reach).drop("low", "high"))
+
+    away = visits.where("block != home")
+    demand = key_counts(away, "block")
+    share = F.pmod(F.hash("id"), F.ceil(F.col("n") / block_size)).alias("share")
+    return lookup(away, demand, "block", counts=demand).select("id", "unit", "block", share)
+
+
+def _compare(visits: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """``[id, neighbour_id, similarity]``: for each visit, the block's ``k`` nearest points."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for visitors, residents in zip(batch["visitors"], batch["residents"]):
+                (ids, units), (other_ids, other_units) = _unpack(visitors), _unpack(residents)
+                cosines = np.einsum("id,jd->ij", units, other_units).round(9)
+                best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+                yield pa.record_batch(
+                    {
+                        "id": np.repeat(ids, best.shape[1]),
+                        "neighbour_id": other_ids[best].ravel(),
+                        "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+                    }
+                )
+
+    points = F.array_sort(F.collect_list(F.struct("id", "unit")))
+    return (
+        visits.groupBy("block", "share")
+        .agg(points.alias("visitors"))
+        .join(blocks.groupBy("block").agg(points.alias("residents")), "block")
+        .repartition(shuffle_partitions(visits.sparkSession), "block", "share")
+        .mapInArrow(compare, "id long, neighbour_id long, similarity double")
     )
+
+
+def _unpack(points: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    ids, units = points.values.flatten()
+    return ids.to_numpy(), units.flatten().to_numpy().reshape(len(ids), -1)

@@ -1,21 +1,28 @@
 """Learned models: exact ones against linear algebra, the others by held-out accuracy."""
 
+import random
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import DataFrame
 
+from halfstar.models import segments
 from halfstar.models.factors import FactorSettings, fit_factors
 from halfstar.models.genre_weights import fit_genre_weights
 from halfstar.models.joint import fit_jointly
+from halfstar.models.segments import segment_users
 from halfstar.models.supervised import classify_liked, rate_from_catalogue, regress_ratings
+from halfstar.operators import nearest
 from halfstar.operators.nearest import nearest_vectors
 from halfstar.queries.inputs import catalogue, history
 from halfstar.sources.tables import SCHEMAS
 from tests import brute_force
+from tests.awkward import write_tables
 from tests.brute_force import complete_rows, grouped, root_mean_square
-from tests.comparison import assert_rows, runs
+from tests.comparison import assert_rows, runs, tuples
 
 
 def ridge(rows: list[dict], terms_of) -> tuple[float, dict]:
@@ -62,10 +69,27 @@ def test_genre_weights(result, data_dir):
     assert_rows(result, exact_genre_weights(data_dir))
 
 
-def test_genre_weights_by_iteration(spark, data_dirs):
-    folder = data_dirs["awkward"]
-    weights = fit_genre_weights(history(spark, folder), catalogue(spark, folder), max_direct=0)
-    assert_rows(weights, exact_genre_weights(folder), tolerance=1e-5)
+@pytest.fixture
+def many_genres(tmp_path) -> str:
+    """A made-up service with 300 genres, whose users keep to one of twelve groups of them."""
+    rng = random.Random(1)
+    movies = [(m, "Movie (2000)", f"g{m % 300}|g{(m + m // 300 * 12) % 300}") for m in range(600)]
+    links = [(u, u % 12 + 12 * rng.randrange(50)) for u in range(1000) for _ in range(25)]
+    ratings = [(n, user, movie, 1.0 + movie % 5, 0) for n, (user, movie) in enumerate(links)]
+    return write_tables(tmp_path, {"movies": movies, "ratings": ratings})
+
+
+def test_one_solver_serves_hundreds_of_genres(spark, many_genres):
+    weights = fit_genre_weights(history(spark, many_genres), catalogue(spark, many_genres))
+    assert_rows(weights, exact_genre_weights(many_genres))
+
+
+def test_no_two_genres_share_a_weight(table):
+    genres = ["action", "cartoon", *(f"g{n}" for n in range(600))]
+    movies = table(SCHEMAS["movies"], [(m, None, genre) for m, genre in enumerate(genres)])
+    stars = [(m, 1.0 + 3 * (m % 2)) for m in range(len(genres))]
+    ratings = table(SCHEMAS["ratings"], [(m, 1, m, given, 0) for m, given in stars])
+    assert_rows(rate_from_catalogue(ratings, movies).select("movie_id", "prediction"), stars, 0.05)
 
 
 def error_against_baseline(result, data_dir: str) -> float:
@@ -160,6 +184,26 @@ def test_personal_lists_find_what_users_rate_next(result, data_dir, data_set):
 
 @runs("user_taste_clusters", "small", "medium", "awkward")
 def test_clusters_are_tight_and_settled(result, data_dir):
+    assert_tight_and_settled(result, data_dir)
+
+
+def test_hundreds_of_genres_each_get_an_axis(spark, many_genres):
+    found = segment_users(history(spark, many_genres), catalogue(spark, many_genres))
+    assert_tight_and_settled(found.toArrow(), many_genres)
+
+
+@pytest.mark.parametrize("n_profiles", [2, 5])
+def test_empty_clusters_are_reseeded_while_profiles_differ(table, monkeypatch, n_profiles):
+    monkeypatch.setattr(segments, "KMeans", lambda k, **settings: KMeans(k=2, **settings))
+    movies = table(SCHEMAS["movies"], [(m, None, f"g{m}") for m in range(n_profiles)])
+    ratings = table(SCHEMAS["ratings"], [(u, u, u % n_profiles, 3.0, 0) for u in range(20)])
+    found = {
+        (r.user_id % n_profiles, r.cluster_no) for r in segment_users(ratings, movies, 4).collect()
+    }
+    assert len(found) == n_profiles and len(set(dict(found).values())) == min(n_profiles, 4)
+
+
+def assert_tight_and_settled(result, data_dir: str) -> None:
     genres = brute_force.genres_by_movie(data_dir)
     axes = sorted(set().union(*genres.values()))
     described = [row for row in complete_rows(data_dir) if genres[row["movie_id"]]]
@@ -193,17 +237,32 @@ def test_every_rated_movie_has_ten_other_neighbours(result, data_dir):
         assert [1, *similarities, -1] == sorted([1, *similarities, -1], reverse=True)
 
 
-def test_blocks_along_curves_find_most_true_neighbours(table):
+def assert_true_neighbours(points: DataFrame, found: DataFrame) -> None:
+    """Lists may differ from brute force only where rounding to nine decimals is a toss-up."""
+    ids, vectors = map(np.array, zip(*sorted(tuples(points))))
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    cosines = (units @ units.T).round(9)
+    np.fill_diagonal(cosines, -2)
+    true = np.argsort(-cosines, axis=1, kind="stable")[:, :10]
+    _, _, neighbours, similarities = map(np.array, zip(*sorted(tuples(found))))
+    assert similarities == pytest.approx(np.take_along_axis(cosines, true, 1).ravel(), abs=2e-9)
+    assert np.mean(neighbours == ids[true].ravel()) > 0.9999
+
+
+def test_neighbours_are_exact_among_clumps_copies_and_zeros(table, monkeypatch):
+    monkeypatch.setattr(nearest, "FAN_OUT", 8)
     vectors = np.random.default_rng(5).normal(size=(4000, 4))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    true = np.argsort(-units @ units.T, axis=1)[:, 1:11]
-    points = table("id long, vector array<double>", [*enumerate(vectors.tolist()), (-1, [0.0] * 4)])
+    vectors[:1000] = 1 + vectors[:1000] / 100
+    vectors[1000:2000] = np.arange(1, 1001)[:, None] * vectors[2000]
+    vectors[2001:2020] = 0
+    points = table("id long, vector array<double>", list(enumerate(vectors.tolist())))
+    assert_true_neighbours(points, nearest_vectors(points, dimensions=4, block_size=40))
 
-    found = nearest_vectors(points, dimensions=4).toArrow().to_pylist()
 
-    assert len(found) == 10 * 4001
-    assert all(row["similarity"] == 0 for row in found if row["id"] == -1)
-    assert np.mean([row["neighbour_id"] in true[row["id"]] for row in found]) > 0.95
+def test_neighbours_in_the_learned_taste_space_equal_brute_force(spark, data_dirs):
+    model = fit_factors(history(spark, data_dirs["medium"]), FactorSettings(n_passes=1))
+    points = model.movies.selectExpr("movie_id AS id", "factors AS vector")
+    assert_true_neighbours(points, nearest_vectors(points, model.rank, block_size=128))
 
 
 @pytest.mark.parametrize("data_set", ["empty"])
