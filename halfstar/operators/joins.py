@@ -95,19 +95,20 @@ def _join(
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
     """An inner many-to-many join in which no task gets a whole large group.
 
     Each side of a key's group is cut by row hash into pieces of about ``TILE_ROWS`` rows, and
     every two pieces are joined on their own. Both sides are read twice.
     """
-    left_sizes = key_counts(left, on).toDF(on, "n_left")
-    sizes = materialize(left_sizes.join(key_counts(right, on).toDF(on, "n_right"), on, "full"))
-    tile = [on, "tile_left", "tile_right"]
+    left_sizes = key_counts(left, *on).toDF(*on, "n_left")
+    right_sizes = key_counts(right, *on).toDF(*on, "n_right")
+    sizes = materialize(left_sizes.join(right_sizes, list(on), "full"))
+    tile = [*on, "tile_left", "tile_right"]
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
         own_pieces, other_pieces = (F.ceil(F.col(f"n_{name}") / TILE_ROWS) for name in (own, other))
-        counts = sizes.selectExpr(on, f"n_{own} AS n").dropna(subset="n")
+        counts = sizes.selectExpr(*on, f"n_{own} AS n").dropna(subset="n")
         # The partition count is explicit because the input is small next to the work it causes,
         # which adaptive execution would mistake for a reason to merge tasks.
         return (

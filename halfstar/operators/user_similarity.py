@@ -17,6 +17,8 @@ from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_totals_before
 from halfstar.storage.scratch import materialize
 
+BANDS_PER_DOUBLING = 4
+
 
 def similar_users(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: int = 20) -> DataFrame:
     """``[user_a, user_b, n_common, jaccard]``: all matches among users with enough movies."""
@@ -63,11 +65,16 @@ def _share_of(count: Column, share: Fraction) -> Column:
     return F.ceil(count * share.numerator / share.denominator)
 
 
+def _size_band(size: Column) -> Column:
+    return F.floor(BANDS_PER_DOUBLING * F.log2(size))
+
+
 def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """``[list_a, list_b, size_a, size_b]``, shorter list first: every pair that might match.
 
     If two lists have ``needed`` movies in common, then the ``witnesses`` rarest of these lie among
-    the ``size - needed + witnesses`` rarest of either list.
+    the ``size - needed + witnesses`` rarest of either list. A shorter list meets only the bands of
+    sizes for which a movie is still among those.
     """
     popularity = materialize(key_counts(entries, "movie_id"))
     ranked = lookup(entries, popularity, "movie_id", counts=popularity, reused=True)
@@ -91,8 +98,13 @@ def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     slack = witnesses(size_a) - needed(size_a, size_b)
+    most_common = F.least(size_a, size_a - F.col("rarer_a") + witnesses(size_a) - 1)
+    largest_b = _share_of(most_common, (1 + threshold) / threshold) - size_a
+    bands = F.sequence(_size_band(size_a), _size_band(F.greatest(size_a, largest_b)))
+    shorter = shorter.withColumn("band", F.explode(bands))
+    longer = longer.withColumn("band", _size_band(size_b))
     return (
-        tiled_join(shorter, longer, "movie_id")
+        tiled_join(shorter, longer, "movie_id", "band")
         .where("size_a < size_b OR (size_a = size_b AND list_a < list_b)")
         .where((F.col("rarer_a") < size_a + slack) & (F.col("rarer_b") < size_b + slack))
         .groupBy("list_a", "list_b", "size_a", "size_b")
@@ -107,10 +119,10 @@ def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
 
     def entries_of(side: str) -> DataFrame:
         rows = entries.select(F.col("list_id").alias(side), "movie_id")
-        return lookup(rows, candidates.select(side).distinct(), side, "left_semi")
+        return materialize(lookup(rows, candidates.select(side).distinct(), side, "left_semi"))
 
     return (
-        candidates.join(entries_of("list_a"), "list_a")
+        tiled_join(candidates, entries_of("list_a"), "list_a")
         .join(entries_of("list_b"), ["list_b", "movie_id"])
         .groupBy("list_a", "list_b", "size_a", "size_b")
         .agg(F.count("*").alias("n_common"))
@@ -120,7 +132,8 @@ def _overlaps(candidates: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _to_user_pairs(matches: DataFrame, holders: DataFrame) -> DataFrame:
     """Matches between lists as matches between their holders."""
-    halves = matches.join(holders.selectExpr("list_id AS list_a", "user_id AS one"), "list_a")
+    first_holders = holders.selectExpr("list_id AS list_a", "user_id AS one")
+    halves = materialize(tiled_join(matches, first_holders, "list_a"))
     return (
         tiled_join(halves, holders.selectExpr("list_id AS list_b", "user_id AS other"), "list_b")
         .where("list_a != list_b OR one < other")

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators import joins
+from halfstar.operators.co_ratings import pieces_by_tile
 from halfstar.operators.joins import lookup, repeated_lookups, tiled_join
 from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS, tasks_to_hold
 from halfstar.operators.ranking import with_position, with_totals_before
+from halfstar.operators.user_similarity import similar_users
+from halfstar.storage import files
 from halfstar.storage.scratch import materialize
 from tests.awkward import as_arrow
 from tests.comparison import assert_rows, plan_of, tuples
@@ -53,6 +56,19 @@ def test_lookup_spreads_a_hot_key_whether_or_not_it_matches(unmerged_spark, hot_
     assert largest_task_share(lookup(rows, values, "key")) < 0.15
 
 
+def test_lookup_spreads_a_hot_key_that_lies_in_one_partition(unmerged_spark):
+    rows, values = skewed(unmerged_spark).coalesce(1), unmerged_spark.range(300).toDF("key")
+    assert largest_task_share(lookup(rows, values, "key")) < 0.15
+
+
+def test_a_small_file_of_bulky_texts_is_not_broadcast(spark):
+    titles = materialize(
+        spark.range(0, 10**5, 1, 1).selectExpr("id", "repeat('x', 10000) AS title")
+    )
+    assert files.stored_within(titles, 1 << 20)
+    assert tasks_to_hold(titles) > 10
+
+
 def test_lookup_broadcasts_only_a_table_of_checked_size(spark, cramped_spark):
     def is_shuffled(session, values: DataFrame) -> bool:
         return "hashpartitioning" in plan_of(lookup(skewed(session), values, "key"))
@@ -87,6 +103,24 @@ def test_tiled_join_is_whole_and_spread(unmerged_spark, monkeypatch):
     assert largest_task_share(joined) < 0.15
 
 
+def test_the_pairs_of_a_much_copied_list_are_spread(unmerged_spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
+    copies = unmerged_spark.range(200 * 20).selectExpr(
+        "id div 20 AS user_id", "id % 20 AS movie_id"
+    )
+    pairs = similar_users(copies)
+    assert pairs.count() == 200 * 199 // 2
+    assert largest_task_share(pairs) < 0.15
+
+
+def test_the_lists_of_five_heavy_users_are_spread(unmerged_spark):
+    pieces = unmerged_spark.range(5 * 40).selectExpr(
+        "id % 5 AS user_id", "id div 5 AS block", "9 AS size", "sequence(1, 9) AS list"
+    )
+    assert pieces_by_tile(pieces).count() == 5 * 40 * 40
+    assert largest_task_share(pieces_by_tile(pieces)) < 0.1
+
+
 def test_positions_run_through_all_ranges(unmerged_spark):
     rows = unmerged_spark.range(500).selectExpr("id * 7919 % 500 AS value", "id % 4 + 1 AS weight")
     ordered = sorted(tuples(rows), reverse=True)
