@@ -12,8 +12,8 @@ from halfstar.operators.ranking import first_per_key
 from halfstar.sources.archives import (
     STANDARD_MEMBERS,
     Members,
+    list_archives,
     member_lines,
-    read_archives,
     unpack_archives,
 )
 from halfstar.sources.lines import (
@@ -39,8 +39,9 @@ def ingest_archives(
     A rating is known by its ``archive_name`` and ``line_no``, and gets the title and genres that
     its own archive lists first for the movie.
     """
-    blocks = materialize(unpack_archives(read_archives(spark, inbox), members))
-    rating_lines, movie_lines = member_lines(blocks, "ratings"), member_lines(blocks, "movies")
+    unpacked = unpack_archives(list_archives(spark, inbox), members)
+    lines = unpacked.lines(require_all=True)
+    rating_lines, movie_lines = (member_lines(lines, path) for path in members)
 
     listing = ["archive_name", "movie_id"]
     listed = parse_movie_lines(movie_lines).where("movie_id IS NOT NULL")
@@ -51,7 +52,7 @@ def ingest_archives(
     rejects = [
         bad_rating_lines(rating_lines).withColumn("member", F.lit(members.ratings)),
         bad_movie_lines(movie_lines).withColumn("member", F.lit(members.movies)),
-        blocks.where("status != 'ok'").selectExpr("archive_name", "status || ' archive' AS reason"),
+        unpacked.faults.selectExpr("archive_name", "status || ' archive' AS reason"),
     ]
     store = Store(spark, output)
     store.commit(
@@ -63,6 +64,19 @@ def ingest_archives(
     return store
 
 
+@scratch_scope()
+def store_archive_lines(spark: SparkSession, inbox: str, output: str) -> Store:
+    """Replace ``lines`` by the numbered, unparsed lines of every member of a folder's ZIP files.
+
+    ``member_lines`` reads one member from the table. Its files are sorted by member, so such a
+    read skips most of the others' data.
+    """
+    lines = unpack_archives(list_archives(spark, inbox)).lines()
+    store = Store(spark, output)
+    store.commit({"lines": lines.sortWithinPartitions("member_name")})
+    return store
+
+
 def unapplied_lines(lines: DataFrame, store: Store) -> DataFrame:
     """The lines of those files that the store's ``files`` table doesn't list yet."""
     if "files" not in store:
@@ -70,12 +84,17 @@ def unapplied_lines(lines: DataFrame, store: Store) -> DataFrame:
     return lookup(lines, store.read("files"), "file_name", "left_anti")
 
 
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """``[file_name, n_lines]``: the rows that applying some lines adds to the table ``files``."""
+    return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+
+
 def delivery_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """What rating files add to a store. In one commit, a file counts exactly if it is listed."""
     return {
         "ratings": parse_rating_lines(lines),
         "quarantine": bad_rating_lines(lines),
-        "files": lines.groupBy("file_name").agg(F.count("*").alias("n_lines")),
+        "files": file_sizes(lines),
     }
 
 

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions import text
-from halfstar.plans.ingest import ingest_archives, load_movie_files, load_rating_files
+from halfstar.plans.ingest import (
+    ingest_archives,
+    load_movie_files,
+    load_rating_files,
+    store_archive_lines,
+)
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import archive_inbox, text_inbox
-from halfstar.sources.archives import check_archives, member_lines, unpack_archives
+from halfstar.sources.archives import STANDARD_MEMBERS, check_archives, scan_member
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.tables import read_table
 from halfstar.storage.scratch import scratch_folder
@@ -18,8 +23,14 @@ def archive_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_zip_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered, unparsed lines of the rating file in every sound archive."""
-    return member_lines(unpack_archives(read_table(spark, data_dir, "rating_archives")), "ratings")
+    """The numbered, unparsed lines of every archive's rating file, if it has a readable one."""
+    return scan_member(read_table(spark, data_dir, "rating_archives"), STANDARD_MEMBERS.ratings)
+
+
+def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered, unparsed lines of every member of every readable archive."""
+    inbox = archive_inbox(spark, data_dir)
+    return store_archive_lines(spark, inbox, scratch_folder(spark, "lines")).read("lines")
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """ZIP exports, each with a rating file and its own catalogue file.
 
-Archives travel as ``[archive_name, zip_bytes]``. A ZIP member can only be inflated from its start,
-so that much happens in one task per archive. The task cuts the text into blocks and does nothing
-else: the blocks are spread over the cluster, where the JVM splits and parses them.
+Archives travel as ``[archive_name, uri]`` if they are files, or as ``[archive_name, zip_bytes]`` if
+they come from a table. A ZIP member can only be inflated from its start, so that much happens in
+one task per archive. The task streams each member once, cuts it into blocks and does nothing else:
+the blocks are spread over the cluster, where the JVM splits and parses them.
 """
 
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -21,7 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.text import percent_decode
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import shuffle_partitions
 from halfstar.storage import files
+from halfstar.storage.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
@@ -50,7 +54,7 @@ _BLOCK_SCHEMA = pa.schema(
     {
         "archive_name": pa.string(),
         "status": pa.string(),
-        "member": pa.string(),
+        "member_name": pa.string(),
         "first_line": pa.int64(),
         "text": pa.string(),
     }
@@ -67,22 +71,38 @@ class Members(NamedTuple):
 STANDARD_MEMBERS = Members()
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``[archive_name, zip_bytes]`` for every file in a folder, its name percent-decoded.
+class Unpacked(NamedTuple):
+    """``blocks`` of lines, and the ``faults`` of the archives as ``[archive_name, status]``.
 
-    Spark limits a binary file to 2 GB. Larger exports should be delivered as text.
+    A status is ``unreadable``, or ``incomplete`` if a member that was asked for is missing.
     """
-    found = spark.read.format("binaryFile").load(folder)
-    filled = found.select(
-        F.substring_index("path", "/", -1).alias("archive_name"),
-        F.col("content").alias("zip_bytes"),
-    )
-    # A scan skips files of length 0. They are failed downloads, which must be reported too.
-    names = pa.array(files.input_names(found), pa.string())
-    listed = spark.createDataFrame(pa.table({"archive_name": names}))
-    empty = listed.join(filled.select("archive_name"), "archive_name", "left_anti")
-    archives = filled.unionByName(empty, allowMissingColumns=True)
-    return archives.withColumn("archive_name", percent_decode(F.col("archive_name")))
+
+    blocks: DataFrame
+    faults: DataFrame
+
+    def lines(self, require_all: bool = False) -> DataFrame:
+        """``[archive_name, member_name, line_no, raw_line]``, numbered from 1 in each member.
+
+        An unreadable archive gives no lines, even if the damage lies at its very end. With
+        ``require_all``, neither does an incomplete one.
+        """
+        faults = self.faults if require_all else self.faults.where("status = 'unreadable'")
+        sound = lookup(self.blocks, faults.select("archive_name"), "archive_name", "left_anti")
+        lines = F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")
+        return sound.select("archive_name", "member_name", "first_line", lines).selectExpr(
+            "archive_name", "member_name", "first_line + offset AS line_no", "raw_line"
+        )
+
+
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``[archive_name, uri]`` for every file in a folder, its name percent-decoded.
+
+    The files may have any size. Executors open them through PyArrow's file systems.
+    """
+    # A name is escaped twice: by ``write_archives``, and again as part of a URI.
+    name = percent_decode(percent_decode(F.substring_index("uri", "/", -1)))
+    listed = files.list_files(spark, folder).repartition(shuffle_partitions(spark))
+    return listed.select(name.alias("archive_name"), "uri")
 
 
 def write_archives(archives: DataFrame, folder: str) -> None:
@@ -94,7 +114,7 @@ def write_archives(archives: DataFrame, folder: str) -> None:
     uri = quote(files.qualified(archives.sparkSession, folder), safe="/:@")
 
     def write(rows: Iterable[Row]) -> None:
-        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        file_system, path = _locate(uri)
         for name, zip_bytes in rows:
             file_name = quote(name, safe="")
             if file_name.startswith((".", "_")):
@@ -115,31 +135,33 @@ def check_archives(archives: DataFrame, members: Members = STANDARD_MEMBERS) ->
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(name, *_inspect(data, members)) for name, data in _archives_in(batch)]
+            rows = [(name, *_inspect(source, members)) for name, source in _archives_in(batch)]
             yield _to_batch(rows, _CHECK_SCHEMA)
 
     return archives.mapInArrow(check, from_arrow_schema(_CHECK_SCHEMA))
 
 
-def unpack_archives(archives: DataFrame, members: Members = STANDARD_MEMBERS) -> DataFrame:
-    """``[archive_name, status, member, first_line, text]``: data members in blocks of lines.
+def unpack_archives(archives: DataFrame, paths: Collection[str] | None = None) -> Unpacked:
+    """Inflate the members with the given full paths, or all members, into a scratch table.
 
-    ``member`` is ``ratings`` or ``movies``. An archive whose status isn't ``ok`` gives a single
-    row with no member, even if the damage lies at its very end.
+    If a path occurs twice in an archive, its last entry counts.
     """
 
     def blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for name, data in _archives_in(batch):
-            status = _inspect(data, members)[0]
-            if status != "ok":
-                yield name, status, None, None, ""
-                continue
-            with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                for member, path in members._asdict().items():
+        for name, source in _archives_in(batch):
+            missing = set(paths or ())
+            try:
+                for path, member in _members(source, paths):
+                    missing.discard(path)
                     first_line = 1
-                    for block in _line_blocks(archive, path):
-                        yield name, status, member, first_line, block.decode(errors="replace")
+                    for block in member:
+                        yield name, None, path, first_line, block.decode(errors="replace")
                         first_line += block.count(b"\n") + 1
+            except _UNREADABLE:
+                yield name, "unreadable", None, None, ""
+                continue
+            if missing:
+                yield name, "incomplete", None, None, ""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,45 +175,68 @@ def unpack_archives(archives: DataFrame, members: Members = STANDARD_MEMBERS) ->
             yield _to_batch(rows, _BLOCK_SCHEMA)
 
     unpacked = archives.mapInArrow(unpack, from_arrow_schema(_BLOCK_SCHEMA))
-    return unpacked.repartition("archive_name", "first_line")
+    stored = materialize(unpacked.repartition("archive_name", "member_name", "first_line"))
+    faults = stored.where("status IS NOT NULL").select("archive_name", "status")
+    return Unpacked(stored.where("status IS NULL").drop("status"), faults)
+
+
+def member_lines(lines: DataFrame, path: str) -> DataFrame:
+    """``[archive_name, line_no, raw_line]``: those of the unpacked lines that one member holds."""
+    return lines.where(F.col("member_name") == path).drop("member_name")
+
+
+def scan_member(archives: DataFrame, path: str) -> DataFrame:
+    """One member's lines from every archive that has it. No other member is inflated."""
+    return member_lines(unpack_archives(archives, [path]).lines(), path)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def member_lines(blocks: DataFrame, member: str) -> DataFrame:
-    """``[archive_name, line_no, raw_line]``: one member's lines, numbered from 1."""
-    lines = F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")
-    return (
-        blocks.where(F.col("member") == member)
-        .select("archive_name", "first_line", lines)
-        .selectExpr("archive_name", "first_line + offset AS line_no", "raw_line")
-    )
+def _archives_in(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
+    """Each archive as a seekable file. One that can't be opened fails the task, to be retried."""
+    if "uri" in batch.schema.names:
+        for name, uri in zip(batch["archive_name"].to_pylist(), batch["uri"].to_pylist()):
+            file_system, path = _locate(uri)
+            with file_system.open_input_file(path) as source:
+                yield name, source
+    else:
+        for name, data in zip(batch["archive_name"], batch["zip_bytes"]):
+            yield name.as_py(), io.BytesIO(data.as_py() or b"")
 
 
-def _archives_in(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
-    for name, data in zip(batch["archive_name"], batch["zip_bytes"]):
-        yield name.as_py(), data.as_py() or b""
+def _members(
+    source: BinaryIO, paths: Collection[str] | None
+) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """The wanted members' paths and blocks. Reading a member to its end checks its CRC."""
+    with zipfile.ZipFile(source) as archive:
+        entries = {entry.orig_filename: entry for entry in archive.infolist() if not entry.is_dir()}
+        for path, entry in entries.items():
+            if paths is None or path in paths:
+                yield path, _line_blocks(archive, entry)
 
 
 def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def _inspect(data: bytes, members: Members) -> tuple[str, int | None, int | None]:
-    """An archive's status and line counts. Reading each member to its end checks its CRC."""
+def _inspect(source: BinaryIO, members: Members) -> tuple[str, int | None, int | None]:
+    """An archive's status and line counts."""
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            counts = {
-                path: sum(block.count(b"\n") + 1 for block in _line_blocks(archive, path))
-                for path in set(members) & set(archive.namelist())
-            }
+        counts = {
+            path: sum(block.count(b"\n") + 1 for block in member)
+            for path, member in _members(source, members)
+        }
     except _UNREADABLE:
         return "unreadable", None, None
     status = "ok" if len(counts) == len(members) else "incomplete"
     return status, counts.get(members.ratings), counts.get(members.movies)
 
 
-def _line_blocks(archive: zipfile.ZipFile, path: str) -> Iterator[bytes]:
+def _line_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
     """A member's text in runs of whole lines, joined by LF and with no line end after the last."""
-    with archive.open(path) as member:
+    with archive.open(entry) as member:
         while block := member.read(BLOCK_BYTES):
             block += member.readline()
             yield block.replace(b"\r\n", b"\n").removesuffix(b"\n")

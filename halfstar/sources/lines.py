@@ -1,14 +1,19 @@
 """Header-less, ``::``-delimited rating and catalogue files.
 
 Lines travel as ``[file_name, raw_line]``. In a folder, a delivery is either a plain file or, if it
-was written in parallel, a subfolder ``file_name=<name>`` that holds its parts.
+was written in parallel, a subfolder ``file_name=<name>`` that holds its parts. Its ``file_name`` is
+its path from that folder, so like-named files in different subfolders are different deliveries.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.text import DELIMITER, percent_decode, replace_delimiter, split_fixed
+from halfstar.operators.partitioning import shuffle_partitions
+from halfstar.storage import files
 
 # What a field may hold, between optional spaces. A cast alone would let signs and NaN through.
 _ID = r" *+[0-9]{1,18} *+"
@@ -28,24 +33,32 @@ _RATING_LINE = rf"(?:{DELIMITER}|\t)".join(pattern for _, _, pattern in RATING_F
 _PARTS_PREFIX = "file_name="
 _PARTS_OF_EMPTY_NAME = "file_name=__HIVE_DEFAULT_PARTITION__"
 
+_SCHEME_AND_HOST = r"^[^/]*(?://[^/]*)?+"
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Without this, a file stream skips files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``[file_name, raw_line]``: the lines of all UTF-8 text deliveries in a folder."""
-    return _lines(spark.read, folder)
+    return _lines(spark, spark.read, folder)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``read_lines`` as a stream, in which each file appears once."""
-    return _lines(spark.readStream.options(**ANY_FILE_AGE), folder)
+    return _lines(spark, spark.readStream.options(**ANY_FILE_AGE), folder)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str
+) -> DataFrame:
     # Names come from paths, because partition discovery would silently skip plain files that lie
     # beside subfolders.
     text = reader.schema("value string").option("recursiveFileLookup", "true").text(folder)
+    depth = re.sub(_SCHEME_AND_HOST, "", files.qualified(spark, folder)).rstrip("/").count("/")
+    inside = rf"{_SCHEME_AND_HOST}(?:/[^/]++){{{depth}}}/((?:(?!{_PARTS_PREFIX})[^/]++/)*+)"
+    subfolders = percent_decode(F.regexp_extract("_metadata.file_path", inside, 1))
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # A subfolder's name is escaped twice: by the writer, and again as part of a URI.
     escaped = F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1))
@@ -55,13 +68,30 @@ def _lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame
         .when(parent.contains("%"), percent_decode(percent_decode(escaped)))
         .otherwise(escaped)
     )
-    return text.select(name.alias("file_name"), F.col("value").alias("raw_line"))
+    return text.select(F.concat(subfolders, name), "value").toDF("file_name", "raw_line")
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Add ``[file_name, raw_line]`` to a folder as deliveries, each written in parallel parts."""
-    parts = lines.select("file_name", "raw_line").hint("rebalance", "file_name")
-    parts.write.mode("append").partitionBy("file_name").text(folder)
+    """Add ``[file_name, raw_line]`` to a folder as deliveries, each written in parallel parts.
+
+    A reader drops a byte order mark that starts a file. So the lines that start with one go to
+    parts of their own, which begin with a further mark for the reader to drop.
+    """
+    lines = lines.select("file_name", "raw_line")
+    is_marked = F.col("raw_line").startswith(_BYTE_ORDER_MARK)
+    plain = lines.where(~is_marked).hint("rebalance", "file_name")
+
+    n_tasks = shuffle_partitions(lines.sparkSession)
+    is_first = F.row_number().over(Window.partitionBy("file_name", "task").orderBy("raw_line")) == 1
+    opening = F.when(is_first, _BYTE_ORDER_MARK).otherwise("")
+    marked = (
+        lines.where(is_marked)
+        .withColumn("task", F.pmod(F.hash("file_name", "raw_line"), F.lit(n_tasks)))
+        .repartitionById(n_tasks, "task")
+        .select("file_name", F.concat(opening, "raw_line"))
+    )
+    for parts in (plain, marked):
+        parts.write.mode("append").partitionBy("file_name").text(folder)
 
 
 def _is(text: Column, pattern: str) -> Column:
