@@ -3,8 +3,7 @@
 A tuning curve has one row per grid point, so the windows over it need no partitioning.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
@@ -14,21 +13,21 @@ from halfstar.functions.stats import comparable
 from halfstar.models.bias import MOVIE, USER, ModelFamily, Shrinkage, final_recipe
 from halfstar.models.evaluation import scoreboard
 from halfstar.models.fitting import fit_family
-from halfstar.operators.cleaning import with_features
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.profiles import count_histogram
-from halfstar.session import concurrently
-from halfstar.settings import LAM_GRID
+from halfstar.settings import LAM_GRID, YEAR_OVERRIDES
 
 PER_EFFECT_GRID = (0.0, 2.5, 5.0, 7.5, 10.0)
-N_FOLDS = 5
 
 
 def fit_grid(
-    train: DataFrame, grid: Sequence[float] = LAM_GRID, movies: DataFrame | None = None
+    train: DataFrame,
+    grid: Sequence[float] = LAM_GRID,
+    movies: DataFrame | None = None,
+    overrides: Mapping[int, int] = YEAR_OVERRIDES,
 ) -> ModelFamily:
     """The final model under every strength in the grid. Uncleaned ratings need ``movies``."""
-    return fit_family(train, [final_recipe(lam) for lam in grid], movies)
+    return fit_family(train, [final_recipe(lam) for lam in grid], movies, overrides)
 
 
 def tuning_curve(
@@ -62,32 +61,6 @@ def pair_by_rank(curve: DataFrame) -> DataFrame:
     return ranked.withColumn("sorted_rmse", F.try_element_at(ascending, F.col("pos")))
 
 
-def cross_validate(
-    ratings: DataFrame, movies: DataFrame, grid: Sequence[float] = LAM_GRID, n_folds: int = N_FOLDS
-) -> DataFrame:
-    """``[lam, mean_rmse, min_rmse, max_rmse]`` over folds that ``rating_id`` deals the rows into.
-
-    Each fold is scored by models fitted on all the others. Empty folds don't count.
-    """
-    dealt = ratings.withColumn("fold", F.pmod("rating_id", F.lit(n_folds)))
-
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        family = fit_grid(dealt.where(~held_out), grid, movies)
-        return tuning_curve(family, with_features(dealt.where(held_out), movies), grid)
-
-    curves = concurrently(ratings.sparkSession, score_fold, range(n_folds))
-    return (
-        reduce(DataFrame.unionByName, curves)
-        .groupBy("lam")
-        .agg(
-            F.avg("rmse").alias("mean_rmse"),
-            F.min("rmse").alias("min_rmse"),
-            F.max("rmse").alias("max_rmse"),
-        )
-    )
-
-
 def tune_each_effect(
     train: DataFrame, holdout: DataFrame, grid: Sequence[float] = PER_EFFECT_GRID
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models import diagnostics, evaluation, tuning
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.bias import MOVIE, plain_recipe, standard_recipe
+from halfstar.models.cross_validation import cross_validate
 from halfstar.models.fitting import fit_movie_and_user
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.effects import fill_missing_predictions
@@ -97,7 +98,7 @@ WITH {_CURVE} SELECT curve.pos, lam, sorted_rmse AS rmse FROM curve JOIN ascendi
 
 def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's RMSE at each strength, over five folds of the stored ratings."""
-    return tuning.cross_validate(history(spark, data_dir), catalogue(spark, data_dir))
+    return cross_validate(history(spark, data_dir), catalogue(spark, data_dir))
 
 
 _FOLD = "(rating_id % 5 + 5) % 5"
