@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.stats import comparable, hashed_uniform, rmse
 from halfstar.models.bias import BiasModel
-from halfstar.operators.cleaning import PAIR, with_catalogue
+from halfstar.operators.cleaning import PAIR
 from halfstar.operators.partitioning import key_counts, shuffle_partitions
 from halfstar.operators.ranking import top_k
 from halfstar.storage.scratch import materialize
@@ -46,7 +46,9 @@ def worst_predictions(predictions: DataFrame, movies: DataFrame, n: int = 100) -
         .limit(n)
         .withColumn("pos", F.row_number().over(Window.orderBy(*worst_first)))
     )
-    return with_catalogue(materialize(worst), movies).select(
+    worst = materialize(worst)
+    titles = movies.join(F.broadcast(worst.select("movie_id")), "movie_id", "left_semi")
+    return worst.join(F.broadcast(titles), "movie_id", "left").select(
         "pos", "rating_id", "user_id", "movie_id", "title", "rating", "prediction"
     )
 

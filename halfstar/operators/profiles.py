@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.stats import pooled_mean, sum_or_zero
-from halfstar.operators.cleaning import PAIR, complete
+from halfstar.operators.cleaning import PAIR
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_position
 from halfstar.session import concurrently
@@ -50,21 +50,26 @@ def distinct_ids(ratings: DataFrame) -> DataFrame:
 
 def overview(ratings: DataFrame) -> DataFrame:
     """One row on the size and sparsity of a history, which may include incomplete rows."""
-    usable = complete(ratings)
-    pairs = rating_totals(usable, *PAIR).agg(
-        sum_or_zero("n").alias("n_ratings"),
-        F.count("*").alias("n_pairs"),
-        pooled_mean().alias("mu"),
+    # One scan sums the ratings by pair, and one pass over the pairs groups them both ways.
+    pairs = ratings.groupBy(*PAIR).agg(
+        F.count("*").alias("n_rows"), F.count("rating").alias("n"), F.sum("rating").alias("total")
     )
-    return side_by_side(pairs, distinct_ids(usable), table_shape(ratings)).selectExpr(
-        "n_rows - n_ratings AS n_skipped",
-        "n_ratings",
-        "n_users",
-        "n_movies",
-        "n_pairs",
-        "mu",
-        "try_divide(n_pairs, double(n_users) * n_movies) AS density",
+    is_usable = "user_id IS NOT NULL AND movie_id IS NOT NULL AND n > 0"
+    entities = pairs.groupingSets([[key] for key in PAIR], *PAIR).agg(
+        (F.grouping("movie_id") == 1).alias("is_user"),
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr(f"count_if({is_usable}) AS n_pairs"),
+        *(F.expr(f"sum(if({is_usable}, {name}, 0)) AS {name}") for name in ("n", "total")),
     )
+    sums = {name: f"coalesce(sum(if(is_user, {name}, 0)), 0)" for name in entities.columns}
+    return entities.selectExpr(
+        f"{sums['n_rows']} - {sums['n']} AS n_skipped",
+        f"{sums['n']} AS n_ratings",
+        "count_if(is_user AND n_pairs > 0) AS n_users",
+        "count_if(NOT is_user AND n_pairs > 0) AS n_movies",
+        f"{sums['n_pairs']} AS n_pairs",
+        f"try_divide({sums['total']}, {sums['n']}) AS mu",
+    ).withColumn("density", F.expr("try_divide(n_pairs, double(n_users) * n_movies)"))
 
 
 def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -185,6 +190,7 @@ def _column_summary(rows: DataFrame, column: str) -> DataFrame:
 def light(counts: DataFrame, most: float | None = None) -> DataFrame:
     """The rows with ``n`` up to ``most``, which is by default the third quartile of ``n``."""
     if most is None:
+        counts = materialize(counts)
         most = counts.agg(F.percentile("n", QUARTILES["q3"])).first()[0]
     return counts.where(F.col("n") <= F.lit(most))
 
