@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans import holdouts, ingest, refresh, report, study, upkeep
+from halfstar.plans import holdouts, ingest, promotion, refresh, report, study, upkeep
 from halfstar.queries import TOPICS, all_queries, queries_of
 from halfstar.session import local_session
 from halfstar.settings import LAM, StudySettings
@@ -17,6 +17,7 @@ from halfstar.streaming.feed import read_feed
 
 LOADERS = {
     "archives": ingest.ingest_archives,
+    "archive-lines": ingest.store_archive_lines,
     "ratings": ingest.load_rating_files,
     "movies": ingest.load_movie_files,
 }
@@ -27,6 +28,8 @@ BATCH_JOBS = {
     "backfill-years": (upkeep.backfill_release_years, "year_fixes"),
     "upsert-catalogue": (upkeep.upsert_catalogue, "movies", "movie_lines"),
     "merge-ratings": (upkeep.merge_current_ratings, "ratings", "rating_lines"),
+    "merge-movies": (upkeep.merge_duplicate_movies, "ratings", "movies"),
+    "revisions": (upkeep.store_rating_periods, "ratings", "rating_events"),
     "sketch": (upkeep.add_yearly_sketches, "ratings"),
     "hold-out": (holdouts.store_dev_validation, "ratings", "movies"),
     "split": (holdouts.store_study_sets, "ratings"),
@@ -35,6 +38,8 @@ BATCH_JOBS = {
     "tune": (study.tune_final_model, "ratings", "movies"),
     "train": (study.train_final_model, "ratings", "movies"),
     "score": (study.score_with_saved_model, "probe_ratings", "movies"),
+    "promote": (promotion.promote_if_better, "ratings", "rating_lines", "probe_ratings", "movies"),
+    "backtest": (promotion.backtest_recommendations, "ratings"),
     "start-model": (refresh.start_model, "ratings"),
     "refresh-model": (refresh.refresh_model, "rating_lines"),
 }
@@ -162,5 +167,7 @@ def _study(args: argparse.Namespace) -> None:
     store = study.run_study(
         _session(args), args.inbox, args.output, settings, members, with_report=True
     )
-    store.read("headline").show()
-    store.read("leaderboard").orderBy("model_no").show()
+    for name in ("set_sizes", "preview", "headline"):
+        store.read(name).show()
+    best = store.read("leaderboard").select("model_no", "n_missing", "best_lam")
+    store.read("results").join(best, "model_no").orderBy("model_no").show(truncate=False)

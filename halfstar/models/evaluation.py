@@ -6,7 +6,7 @@ from typing import get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import rmse
+from halfstar.functions.stats import comparable, rmse
 from halfstar.models.bias import (
     EFFECTS,
     BiasModel,
@@ -19,9 +19,20 @@ from halfstar.models.bias import (
 from halfstar.models.fitting import fit_family
 from halfstar.operators.cleaning import with_features
 from halfstar.settings import LAM
+from halfstar.storage.scratch import materialize
 
 Labels = Mapping[str, int | float | str]
 
+MODEL_NAMES = (
+    "movie",
+    "movie + user",
+    "movie + user + age",
+    "movie + user + age + genres",
+    "regularized movie + user + age + genres",
+)
+# A gain must exceed this many standard errors, which chance does once in forty times.
+CLEAR_GAIN = 1.96
+
 
 def summarize_predictions(predictions: DataFrame) -> DataFrame:
     """``[n_scored, n_missing, rmse]`` for the output of ``BiasModel.predict``."""
@@ -76,6 +87,36 @@ def leaderboard(
     return on_test.unionByName(scoreboard(final.attach(validation), [(labels, final.predictor())]))
 
 
+def named_results(board: DataFrame) -> DataFrame:
+    """``[model_no, method, scored_on, rmse]``: a ``leaderboard`` with the models' effects named."""
+    method = F.element_at(F.lit(list(MODEL_NAMES)), F.col("model_no")).alias("method")
+    return board.select("model_no", method, "scored_on", "rmse")
+
+
+def paired_comparison(serving: BiasModel, candidate: BiasModel, holdout: DataFrame) -> DataFrame:
+    """One row with both models' errors on the same rows, and whether the candidate is ``promoted``.
+
+    A row's gain is its squared error under ``serving`` less that under ``candidate``. Pairing the
+    errors takes the ratings' own noise out of the gain's standard error.
+    """
+    first = serving.predict(holdout).selectExpr(
+        *holdout.columns, "rating - prediction AS serving_error", "is_missing AS serving_missed"
+    )
+    old, new = F.col("serving_error"), F.col("rating") - F.col("prediction")
+    gain = old * old - new * new
+    summary = candidate.predict(materialize(first)).agg(
+        F.count("*").alias("n_scored"),
+        F.count_if("serving_missed").alias("serving_missing"),
+        F.count_if("is_missing").alias("candidate_missing"),
+        rmse(old).alias("serving_rmse"),
+        rmse(new).alias("candidate_rmse"),
+        F.avg(gain).alias("mean_gain"),
+        F.try_divide(F.stddev_samp(gain), F.sqrt(F.count("*"))).alias("std_error"),
+    )
+    margin = comparable(F.col("mean_gain") - CLEAR_GAIN * F.col("std_error"))
+    return summary.withColumn("promoted", F.coalesce(margin > 0, F.lit(False)))
+
+
 def compare_shrinkage_and_fallback(
     train: DataFrame, holdout: DataFrame, movies: DataFrame, lam: float = LAM
 ) -> DataFrame:

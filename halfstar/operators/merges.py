@@ -1,4 +1,10 @@
-"""Merging deliveries and corrections into stored tables. Repeating a merge changes nothing."""
+"""Merging deliveries and corrections into stored tables. Repeating a merge changes nothing.
+
+A merge resolves only the keys that a delivery touches. All other stored rows pass through, and are
+not even shuffled while the delivery is small enough to broadcast.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,48 +12,55 @@ from pyspark.sql import functions as F
 from halfstar.operators.cleaning import PAIR, with_year_diff
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import first_per_key
+from halfstar.storage.scratch import materialize
+
+
+def touched(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``changes``, a stored table with one row per key."""
+    return lookup(stored, changes.select(*keys), keys, "left_semi").select(stored.columns)
+
+
+def replaced(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored table with the rows of ``changes`` in place of, or in addition to, its own."""
+    kept = lookup(stored, changes.select(*keys), keys, "left_anti")
+    return changes.select(stored.columns).unionByName(kept)
 
 
-def merge_movies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """``[movie_id, title, genres, file_name, outcome]``: the catalogue after a delivery.
+def movie_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``[movie_id, title, genres, file_name, raw_line, outcome]``: the lines that take effect.
 
-    ``delivered`` holds parsed catalogue lines. For each id the latest file wins, then the greatest
-    line. ``outcome`` is ``inserted``, ``updated`` or ``unchanged``; nothing is deleted.
+    For each id the latest file wins, then the greatest line. ``stored`` has the line that each
+    entry came from, or null, so an older file that arrives late loses. ``outcome`` is ``inserted``,
+    ``updated``, or ``unchanged`` if the line only confirms title and genres.
     """
     latest = [F.desc("file_name"), F.desc("raw_line")]
-    new = first_per_key(delivered.where("movie_id IS NOT NULL"), ["movie_id"], latest).select(
-        "movie_id", "file_name", F.struct("title", "genres").alias("new")
-    )
-    old = stored.select("movie_id", F.struct("title", "genres").alias("old"))
+    new = materialize(first_per_key(delivered.where("movie_id IS NOT NULL"), ["movie_id"], latest))
+    old = touched(stored, new, ["movie_id"]).select("movie_id", F.struct("*").alias("old"))
     outcome = (
         F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new") | F.col("new").eqNullSafe(F.col("old")), "unchanged")
+        .when(F.expr("title = old.title AND genres = old.genres"), "unchanged")
         .otherwise("updated")
     )
-    merged = old.join(new, "movie_id", "full").withColumn("entry", F.coalesce("new", "old"))
-    return merged.select("movie_id", "entry.*", "file_name", outcome.alias("outcome"))
+    return (
+        new.join(old, "movie_id", "left")
+        .where("old.file_name IS NULL OR (old.file_name, old.raw_line) < (file_name, raw_line)")
+        .select(*stored.columns, outcome.alias("outcome"))
+    )
 
 
-def merge_ratings(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """``[user_id, movie_id, rating, ts, outcome]``: each pair's current rating after a delivery.
+def rating_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``[user_id, movie_id, rating, ts, outcome]``: the parsed rating lines that take effect.
 
-    ``stored`` has one row per pair, and ``delivered`` holds parsed rating lines. A line replaces a
-    stored rating only if it is newer. ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+    ``stored`` has one row per pair, which only a newer line replaces. ``outcome`` is ``inserted``
+    or ``updated``.
     """
     latest = [F.desc("ts"), F.desc("file_name"), F.desc("rating")]
-    value = F.struct("rating", "ts")
-    new = first_per_key(delivered, PAIR, latest).select(*PAIR, value.alias("new"))
-    old = stored.select(*PAIR, value.alias("old"))
-    outcome = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.expr("new IS NOT NULL AND (old.ts IS NULL OR old.ts < new.ts)"), "updated")
-        .otherwise("kept")
-    )
+    new = materialize(first_per_key(delivered, PAIR, latest).select(stored.columns))
+    old = touched(stored, new, PAIR).select(*PAIR, F.struct("ts").alias("old"))
     return (
-        old.join(new, list(PAIR), "full")
-        .withColumn("outcome", outcome)
-        .withColumn("current", F.expr("if(outcome = 'kept', old, new)"))
-        .select(*PAIR, "current.*", "outcome")
+        new.join(old, list(PAIR), "left")
+        .where("old.ts IS NULL OR old.ts < ts")
+        .selectExpr(*stored.columns, "if(old IS NULL, 'inserted', 'updated') AS outcome")
     )
 
 

@@ -44,10 +44,14 @@ class Strata:
         return sum(((F.col("rating") > edge).cast("int") for edge in self.edges), F.lit(1))
 
 
-def rating_strata(ratings: DataFrame) -> Strata:
-    """Cut the ratings at their quartiles. Equal quartiles merge, so there are 1 to 4 strata."""
-    # One row per value of the rating scale.
-    counts = dict(sorted(key_counts(ratings, "rating").collect()))
+def star_counts(ratings: DataFrame) -> Counter[float]:
+    """How often each value of the rating scale occurs."""
+    return Counter(dict(key_counts(ratings, "rating").collect()))
+
+
+def rating_strata(stars: Mapping[float, int]) -> Strata:
+    """Cut ratings with these ``star_counts`` at their quartiles, into 1 to 4 different strata."""
+    counts = dict(sorted(stars.items()))
     if not counts:
         return Strata([], {})
     values, cumulative = list(counts), list(accumulate(counts.values()))
@@ -72,6 +76,7 @@ def stratified_draw(
     key: RowKey = "rating_id",
     *,
     reused: bool = False,
+    stars: Counter[float] | None = None,
 ) -> DataFrame:
     """Add ``stratum``, and ``is_holdout`` for exactly ``ceil(share * n)`` of a stratum's n rows.
 
@@ -79,11 +84,12 @@ def stratified_draw(
     Those outside a band around that point are clamped to its ends, which leaves about sqrt(n)
     values to be ordered. In the rare case that a cutoff misses its band, the bands are widened.
 
-    If the result is ``reused``, it is materialized so that each row is hashed only once.
+    If the result is ``reused``, it is materialized so that each row is hashed only once, and the
+    drawn rows can be read almost alone. ``stars`` saves a pass if the ``star_counts`` are known.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    strata = rating_strata(ratings)
+    strata = rating_strata(star_counts(ratings) if stars is None else stars)
     quotas = {stratum: math.ceil(Fraction(str(share)) * n) for stratum, n in strata.sizes.items()}
     rows = spread_out(ratings, key) if reused else ratings
     stratified = rows.withColumn("stratum", strata.number())
@@ -94,12 +100,13 @@ def stratified_draw(
         lows, highs = (_band_end(strata, share, side * sigmas) for side in (-1, 1))
         clamped = F.least(F.greatest(digest, _by_stratum(lows)), _by_stratum(highs))
         hashed = stratified.withColumn("digest", clamped)
+        hashed = hashed.withColumn("is_near", F.col("digest") < _by_stratum(highs))
         if reused:
-            hashed = materialize(hashed)
-        cutoffs = _cutoffs(hashed, quotas)
-        if all(lows[stratum] < cutoffs[stratum] < highs[stratum] for stratum in quotas):
-            is_holdout = F.col("digest") <= _by_stratum(cutoffs)
-            return hashed.withColumn("is_holdout", is_holdout).drop("digest")
+            hashed = materialize(hashed, partition_by="is_near")
+        cutoffs = _cutoffs(hashed.where("is_near") if reused else hashed, quotas)
+        if all(lows[stratum] < cutoffs.get(stratum, "") < highs[stratum] for stratum in quotas):
+            is_holdout = F.col("is_near") & (F.col("digest") <= _by_stratum(cutoffs))
+            return hashed.withColumn("is_holdout", is_holdout).drop("digest", "is_near")
         sigmas *= 4
 
 
@@ -169,14 +176,13 @@ def repair_coverage(drawn: DataFrame) -> DataFrame:
     A drawn row moves back to dev if all rows of its user, or of its movie, were drawn: a model
     could not score it. Only the drawn rows are joined, and only to those few users and movies.
     """
-
-    def uncovered(key: str) -> DataFrame:
-        tally = drawn.groupBy(key).agg(F.every("is_holdout").alias(f"uncovered_{key}"))
-        return materialize(tally.where(f"uncovered_{key}"))
+    tallies = drawn.groupingSets([[key] for key in PAIR], *PAIR)
+    uncovered = materialize(tallies.agg(F.every("is_holdout").alias("flag")).where("flag"))
 
     undrawn, candidates = (rows.drop("is_holdout") for rows in separate(drawn))
     flagged = candidates
-    for key, table in zip(PAIR, concurrently(drawn.sparkSession, uncovered, PAIR)):
+    for key in PAIR:
+        table = uncovered.selectExpr(key, f"flag AS uncovered_{key}").dropna()
         flagged = lookup(flagged, table, key, counts=key_counts(candidates, key))
     moved_back = F.coalesce("uncovered_user_id", "uncovered_movie_id", F.lit(False))
     set_name = F.when(moved_back, "dev").otherwise("validation")
@@ -187,19 +193,25 @@ def repair_coverage(drawn: DataFrame) -> DataFrame:
 
 
 def dev_validation(
-    ratings: DataFrame, settings: StudySettings = STANDARD_STUDY, key: RowKey = "rating_id"
+    ratings: DataFrame,
+    settings: StudySettings = STANDARD_STUDY,
+    key: RowKey = "rating_id",
+    stars: Counter[float] | None = None,
 ) -> DataFrame:
     """Add ``set_name`` and ``moved_back``: a stratified validation set, fully covered by dev."""
     seed, share = settings.validation_seed, settings.holdout_share
-    drawn = stratified_draw(ratings, seed, share, key, reused=True)
+    drawn = stratified_draw(ratings, seed, share, key, reused=True, stars=stars)
     return repair_coverage(drawn.drop("stratum"))
 
 
 def train_test(
-    dev: DataFrame, settings: StudySettings = STANDARD_STUDY, key: RowKey = "rating_id"
+    dev: DataFrame,
+    settings: StudySettings = STANDARD_STUDY,
+    key: RowKey = "rating_id",
+    stars: Counter[float] | None = None,
 ) -> DataFrame:
     """Set ``set_name`` to train or test. Test may hold users and movies that train lacks."""
-    drawn = stratified_draw(dev, settings.test_seed, settings.holdout_share, key)
+    drawn = stratified_draw(dev, settings.test_seed, settings.holdout_share, key, stars=stars)
     set_name = F.when(F.col("is_holdout"), "test").otherwise("train")
     return drawn.withColumn("set_name", set_name).drop("stratum", "is_holdout")
 
@@ -208,9 +220,12 @@ def study_sets(
     ratings: DataFrame, settings: StudySettings = STANDARD_STUDY, key: RowKey = "rating_id"
 ) -> DataFrame:
     """Add ``set_name``: validation is set aside first, then dev is split into train and test."""
-    outer = dev_validation(ratings, settings, key).drop("moved_back")
-    inner = train_test(outer.where("set_name = 'dev'"), settings, key)
-    return inner.unionByName(outer.where("set_name = 'validation'"))
+    stars = star_counts(ratings)
+    outer = dev_validation(ratings, settings, key, stars).drop("moved_back")
+    validation = outer.where("set_name = 'validation'")
+    dev_stars = stars - star_counts(validation)
+    inner = train_test(outer.where("set_name = 'dev'"), settings, key, dev_stars)
+    return inner.unionByName(validation)
 
 
 def rows_of(labelled: DataFrame, *set_names: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stats import sums_of
 from halfstar.operators.cleaning import PAIR, REQUIRED, complete
 from halfstar.operators.joins import lookup
+from halfstar.operators.merges import replaced, touched
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.plans.ingest import delivery_tables, unapplied_lines
 from halfstar.settings import LAM
@@ -36,28 +37,42 @@ def start_model(ratings: DataFrame, output: str, lam: float = LAM) -> Store:
 
 @scratch_scope()
 def refresh_model(lines: DataFrame, output: str) -> Store:
-    """Count in the rating files among ``lines`` that the table ``files`` doesn't list yet."""
+    """Count in the rating files among ``lines`` that the table ``files`` doesn't list yet.
+
+    Only the sums of the touched movies and their raters are shuffled. Without a new file, nothing
+    is read of the model or written.
+    """
     store = Store(lines.sparkSession, output)
     lam = store.notes["lam"]
-    delivery = delivery_tables(unapplied_lines(lines, store))
+    lines = unapplied_lines(lines, store)
+    if lines.isEmpty():
+        return store
+    delivery = delivery_tables(lines)
     rows = materialize(delivery.pop("ratings").select(*REQUIRED))
 
-    before = store.read("movie_sums").selectExpr("*", "n AS old_n", "total AS old_total")
-    added = rating_totals(rows, "movie_id").selectExpr("*", "0L AS old_n", "0D AS old_total")
-    movies = materialize(_add_up(before.unionByName(added), "movie_id"))
+    added = materialize(rating_totals(rows, "movie_id"))
+    before = touched(store.read("movie_sums"), added, ["movie_id"])
+    before = before.selectExpr("*", "n AS old_n", "total AS old_total")
+    movies = materialize(_add_up(before.unionByName(added, allowMissingColumns=True), "movie_id"))
+    movie_sums = replaced(store.read("movie_sums"), movies, ["movie_id"])
 
     new, old = _movie_terms("n", "total", lam), _movie_terms("old_n", "old_total", lam)
-    shifts = movies.where("0 < old_n AND old_n < n").select(
+    shifts = movies.where("old_n > 0").select(
         "movie_id", *((new[name] - old[name]).alias(name) for name in new)
     )
-    passed_on = lookup(store.read("rated"), materialize(shifts), "movie_id", "inner", counts=movies)
-    terms = store.read("user_sums").unionByName(_user_terms(rows, movies, lam))
+    passed_on = lookup(store.read("rated"), shifts, "movie_id", "inner", counts=movie_sums)
+    terms = _user_terms(rows, movies, lam)
     terms = terms.unionByName(passed_on.drop("movie_id"), allowMissingColumns=True)
+    terms = materialize(_add_up(terms, "user_id"))
+    users = touched(store.read("user_sums"), terms, ["user_id"]).unionByName(terms)
+    user_sums = replaced(
+        store.read("user_sums"), materialize(_add_up(users, "user_id")), ["user_id"]
+    )
 
     store.commit(
-        {"movie_sums": movies.drop("old_n", "old_total"), "user_sums": _add_up(terms, "user_id")},
+        {"movie_sums": movie_sums, "user_sums": user_sums},
         append={"rated": rows.select(*PAIR), **delivery},
-        notes={"mu": mean_of_totals(movies)},
+        notes={"mu": mean_of_totals(movie_sums)},
     )
     return store
 

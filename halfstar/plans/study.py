@@ -1,7 +1,7 @@
 """The modelling study: split, fit on train, compare and tune on test, and score validation last.
 
 The study jobs commit stage by stage. Called again on the same folder, they skip the stages that
-are done, so new input needs a new folder.
+are done. They refuse a folder that was started with other input or other settings.
 """
 
 import json
@@ -11,29 +11,24 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.bias import (
-    EFFECTS,
-    BiasModel,
-    Fallback,
-    ModelFamily,
-    final_recipe,
-    plain_recipe,
-)
-from halfstar.models.evaluation import leaderboard, summarize_predictions
+from halfstar.models.bias import BiasModel, Fallback, ModelFamily, final_recipe, plain_recipe
+from halfstar.models.evaluation import leaderboard, named_results, summarize_predictions
 from halfstar.models.fitting import fit, fit_family
 from halfstar.models.tuning import best_point, fit_grid, tuning_curve
-from halfstar.operators.cleaning import clean, complete, parse_titles, with_age
+from halfstar.operators.cleaning import REQUIRED, clean, complete, parse_titles, with_age
 from halfstar.operators.profiles import movie_profiles, user_profiles
 from halfstar.operators.splits import rows_of, study_sets
+from halfstar.plans.holdouts import set_sizes
 from halfstar.plans.ingest import ingest_archives
 from halfstar.plans.report import report_tables
 from halfstar.session import concurrently
 from halfstar.settings import STANDARD_STUDY, StudySettings
 from halfstar.sources.archives import STANDARD_MEMBERS, Members
-from halfstar.storage.scratch import scratch_scope
+from halfstar.storage import files
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
-_MODEL_COLUMNS = ("rating_id", "rating", *(effect.key for effect in EFFECTS), "set_name")
+_PLACE = ("archive_name", "line_no")
 
 
 @scratch_scope()
@@ -50,14 +45,16 @@ def run_study(
     On the way it stores ``ratings``, ``quarantine``, the cleaned ``sets``, the development set's
     ``user_profiles`` and ``movie_profiles``, the ``tuning_curve`` and the final model. That model
     keeps ``settings.lam``; the leaderboard shows the tuned value beside it as ``best_lam``.
-    ``with_report`` adds the tables of the exploration report.
+    For handing in, it adds the validation ``predictions``, the ``set_sizes``, a ``preview`` of the
+    development set and the named ``results``. ``with_report`` adds the exploration report.
     """
-    store = _open_study(spark, output, "study", settings)
+    inputs = [files.folder_identity(spark, inbox), members]
+    store = _open_study(spark, output, "study", settings, inputs)
     if "ratings" not in store:
         store = ingest_archives(spark, inbox, output, members)
 
     def split() -> DataFrame:
-        place = F.concat_ws(":", "archive_name", "line_no")
+        place = F.concat_ws(":", *_PLACE)
         labelled = study_sets(store.read("ratings"), settings, key=place)
         return with_age(parse_titles(labelled), settings.year_overrides)
 
@@ -66,8 +63,9 @@ def run_study(
     def profile() -> None:
         dev = rows_of(sets, "train", "test")
         if "user_profiles" not in store:
-            users, movies = user_profiles(dev), movie_profiles(dev)
-            store.commit({"user_profiles": users, "movie_profiles": movies})
+            tables = {"user_profiles": user_profiles(dev), "movie_profiles": movie_profiles(dev)}
+            preview = dev.orderBy(*_PLACE).limit(3)
+            store.commit({**tables, "set_sizes": _sizes_with_dev(sets), "preview": preview})
         if with_report and "headline" not in store:
             store.commit(report_tables(dev, settings))
 
@@ -80,12 +78,19 @@ def compare_models(
     ratings: DataFrame, movies: DataFrame, output: str, settings: StudySettings = STANDARD_STUDY
 ) -> Store:
     """Store the ``sets`` of the given ratings, and the ``leaderboard`` of the five models."""
-    store = _open_study(ratings.sparkSession, output, "compare", settings)
-    sets = _featured_sets(ratings, movies, store, settings)
+    store, sets = _split_tables(ratings, movies, output, "compare", settings)
 
     def results() -> DataFrame:
-        family = fit_family(rows_of(sets, "train"), [plain_recipe(), final_recipe(settings.lam)])
-        return _leaderboard(family, sets, settings)
+        recipes, overrides = [plain_recipe(), final_recipe(settings.lam)], settings.year_overrides
+        family, held_out = concurrently(
+            ratings.sparkSession,
+            call,
+            [
+                partial(fit_family, rows_of(sets, "train"), recipes, movies, overrides),
+                partial(_held_out, sets, movies, settings),
+            ],
+        )
+        return _leaderboard(family, held_out, settings)
 
     store.once("leaderboard", results)
     return store
@@ -99,17 +104,18 @@ def tune_final_model(
 
     Besides the model it stores ``sets``, ``tuning_curve``, ``predictions`` and their ``accuracy``.
     """
-    store = _open_study(ratings.sparkSession, output, "tune", settings)
-    sets = _featured_sets(ratings, movies, store, settings)
-    family = cache(lambda: fit_grid(rows_of(sets, "train"), settings.lam_grid))
+    store, sets = _split_tables(ratings, movies, output, "tune", settings)
+    grid, overrides = settings.lam_grid, settings.year_overrides
+    family = cache(lambda: fit_grid(rows_of(sets, "train"), grid, movies, overrides))
+    held_out = cache(lambda: _held_out(sets, movies, settings))
     curve = store.once(
-        "tuning_curve", lambda: tuning_curve(family(), rows_of(sets, "test"), settings.lam_grid)
+        "tuning_curve", lambda: tuning_curve(family(), rows_of(held_out(), "test"), grid)
     )
     lam = best_point(curve).first().lam
     model = BiasModel.load_or_fit(store, lambda: family().member(final_recipe(lam)))
 
     def predict() -> DataFrame:
-        scored = model.predict(rows_of(sets, "validation"))
+        scored = model.predict(rows_of(held_out(), "validation"))
         chosen = F.lit(lam).alias("lam")
         return scored.select("rating_id", "rating", chosen, "prediction", "is_missing")
 
@@ -144,25 +150,39 @@ def score_with_saved_model(
     return store
 
 
-def _open_study(spark: SparkSession, output: str, job: str, settings: StudySettings) -> Store:
+def _open_study(
+    spark: SparkSession, output: str, job: str, settings: StudySettings, inputs: list
+) -> Store:
     """The study's store. It refuses a folder whose tables it could mistake for finished stages."""
     store = Store(spark, output)
-    wanted = json.loads(json.dumps({"job": job, **vars(settings)}, default=dict))
+    notes = {"study": {"job": job, **vars(settings)}, "inputs": inputs}
+    wanted = json.loads(json.dumps(notes, default=dict))
     if not store.names:
-        store.commit(notes={"study": wanted})
-    elif store.notes.get("study") != wanted:
+        store.commit(notes=wanted)
+    elif store.notes.get("study") != wanted["study"]:
         raise ValueError(f"{output} holds the tables of another job, or of other settings")
+    elif store.notes.get("inputs") != wanted["inputs"]:
+        raise ValueError(f"{output} holds a study of other input; use a new folder")
     return store
 
 
-def _featured_sets(
-    ratings: DataFrame, movies: DataFrame, store: Store, settings: StudySettings
-) -> DataFrame:
-    def split() -> DataFrame:
-        labelled = study_sets(complete(ratings), settings)
-        return clean(labelled, movies, settings.year_overrides).select(*_MODEL_COLUMNS)
+def _split_tables(
+    ratings: DataFrame, movies: DataFrame, output: str, job: str, settings: StudySettings
+) -> tuple[Store, DataFrame]:
+    inputs = [files.input_identity(table) for table in (ratings, movies)]
+    store = _open_study(ratings.sparkSession, output, job, settings, inputs)
+    return store, store.once("sets", lambda: study_sets(complete(ratings), settings), "set_name")
+
 
-    return store.once("sets", split)
+def _held_out(sets: DataFrame, movies: DataFrame, settings: StudySettings) -> DataFrame:
+    """Test and validation with their features. Train gets its own while it is being fitted."""
+    featured = clean(sets.where("set_name != 'train'"), movies, settings.year_overrides)
+    return materialize(featured.drop("title"), partition_by="set_name")
+
+
+def _sizes_with_dev(sets: DataFrame) -> DataFrame:
+    names = "if(set_name = 'validation', array(set_name), array(set_name, 'dev'))"
+    return set_sizes(sets.withColumn("set_name", F.explode(F.expr(names))))
 
 
 def _tune_and_compare(sets: DataFrame, store: Store, settings: StudySettings) -> None:
@@ -176,13 +196,19 @@ def _tune_and_compare(sets: DataFrame, store: Store, settings: StudySettings) ->
     curve = store.once(
         "tuning_curve", lambda: tuning_curve(family(), rows_of(sets, "test"), settings.lam_grid)
     )
-    BiasModel.load_or_fit(store, lambda: family().member(final_recipe(settings.lam)))
+    model = BiasModel.load_or_fit(store, lambda: family().member(final_recipe(settings.lam)))
+
+    def predictions() -> DataFrame:
+        scored = model.predict(rows_of(sets, "validation"))
+        return scored.select(*_PLACE, *REQUIRED, "title", "year_diff", "is_missing", "prediction")
 
     def results() -> DataFrame:
         best_lam = F.when(F.col("scored_on") == "validation", best_point(curve).first().lam)
         return _leaderboard(family(), sets, settings).withColumn("best_lam", best_lam)
 
-    store.once("leaderboard", results)
+    board = store.once("leaderboard", results)
+    store.once("results", lambda: named_results(board))
+    store.once("predictions", predictions)
 
 
 def _leaderboard(family: ModelFamily, sets: DataFrame, settings: StudySettings) -> DataFrame:

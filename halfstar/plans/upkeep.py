@@ -1,12 +1,17 @@
 """Keeping stored tables clean and current. A stop leaves a table's old or new version whole."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from halfstar.operators.cleaning import REQUIRED, clean, complete, incomplete, latest_ratings
-from halfstar.operators.merges import apply_year_fixes, merge_movies, merge_ratings
+from halfstar.operators.cleaning import PAIR, REQUIRED, clean, complete, incomplete, latest_ratings
+from halfstar.operators.duplicates import merge_report, same_movie_groups, with_kept_ids
+from halfstar.operators.joins import lookup
+from halfstar.operators.merges import apply_year_fixes, movie_changes, rating_changes, replaced
+from halfstar.operators.revisions import rating_periods
 from halfstar.operators.sketches import yearly_sketches
+from halfstar.plans.ingest import file_sizes, unapplied_lines
 from halfstar.settings import YEAR_OVERRIDES
 from halfstar.sources.lines import (
     bad_movie_lines,
@@ -14,6 +19,7 @@ from halfstar.sources.lines import (
     parse_movie_lines,
     parse_rating_lines,
 )
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
 
@@ -30,44 +36,114 @@ def store_clean_ratings(
     return store
 
 
+@scratch_scope()
 def backfill_release_years(fixes: DataFrame, output: str) -> Store:
-    """Apply hand corrections to ``clean_ratings``, and list altered rows in ``year_changes``."""
+    """Apply hand corrections to ``clean_ratings``, and list the altered rows in ``year_changes``.
+
+    Finding the changes reads only ids and years. If there are none, the table isn't rewritten.
+    """
     store = Store(fixes.sparkSession, output)
     corrected = apply_year_fixes(store.read("clean_ratings"), fixes)
-    changes = corrected.where("release_year IS DISTINCT FROM old_year").selectExpr(
-        "rating_id", "movie_id", "old_year", "release_year AS new_year", "year_diff"
+    changes = materialize(
+        corrected.where("release_year IS DISTINCT FROM old_year").selectExpr(
+            "rating_id", "movie_id", "old_year", "release_year AS new_year", "year_diff"
+        )
     )
-    store.commit({"clean_ratings": corrected.drop("old_year"), "year_changes": changes})
+    rewritten = {} if changes.isEmpty() else {"clean_ratings": corrected.drop("old_year")}
+    store.commit({"year_changes": changes, **rewritten})
     return store
 
 
+@scratch_scope()
 def upsert_catalogue(movies: DataFrame, lines: DataFrame, output: str) -> Store:
-    """Merge catalogue lines into ``catalogue``, which the first run starts from ``movies``.
+    """Merge new catalogue files into ``catalogue``, which the first run starts from ``movies``.
 
-    Its ``outcome`` and ``file_name`` columns, like ``quarantine``, describe the latest merge.
+    Each entry keeps the ``file_name`` and ``raw_line`` that it came from. ``changes`` reports on
+    the latest merge, and ``quarantine`` and ``files`` grow by each file once.
     """
     store = Store(movies.sparkSession, output)
-    merged = merge_movies(store.once("catalogue", lambda: movies), parse_movie_lines(lines))
-    store.commit({"catalogue": merged, "quarantine": bad_movie_lines(lines)})
+    no_source = dict.fromkeys(["file_name", "raw_line"], F.lit(None).cast("string"))
+    stored = store.once("catalogue", lambda: movies.withColumns(no_source))
+    lines = unapplied_lines(lines, store)
+    if "changes" not in store or not lines.isEmpty():
+        changes = movie_changes(stored, parse_movie_lines(lines))
+        _commit_merge(store, "catalogue", ["movie_id"], changes, lines, bad_movie_lines(lines))
     return store
 
 
+@scratch_scope()
 def merge_current_ratings(ratings: DataFrame, lines: DataFrame, output: str) -> Store:
-    """Merge rating lines into ``current_ratings``, which the first run starts from ``ratings``.
+    """Merge new rating files into ``current_ratings``, which the first run starts from ``ratings``.
 
-    Its ``outcome`` column, like ``quarantine``, describes the latest merge.
+    ``changes`` reports on the latest merge, and ``quarantine`` and ``files`` grow by each file
+    once.
     """
     store = Store(ratings.sparkSession, output)
     stored = store.once(
         "current_ratings", lambda: latest_ratings(complete(ratings)).select(*REQUIRED, "ts")
     )
-    merged = merge_ratings(stored, parse_rating_lines(lines))
-    store.commit({"current_ratings": merged, "quarantine": bad_rating_lines(lines)})
+    lines = unapplied_lines(lines, store)
+    if "changes" not in store or not lines.isEmpty():
+        changes = rating_changes(stored, parse_rating_lines(lines))
+        _commit_merge(store, "current_ratings", PAIR, changes, lines, bad_rating_lines(lines))
+    return store
+
+
+def _commit_merge(
+    store: Store,
+    name: str,
+    keys: Sequence[str],
+    changes: DataFrame,
+    lines: DataFrame,
+    bad_lines: DataFrame,
+) -> None:
+    changes = materialize(changes)
+    rewritten = {} if changes.isEmpty() else {name: replaced(store.read(name), changes, keys)}
+    store.commit(
+        {"changes": changes, **rewritten},
+        append={"quarantine": bad_lines, "files": file_sizes(lines)},
+    )
+
+
+@scratch_scope()
+def merge_duplicate_movies(ratings: DataFrame, movies: DataFrame, output: str) -> Store:
+    """Keep one id for each movie that is listed several times, and move its ratings to that id.
+
+    Replaces ``movies``, ``ratings``, and the ``report`` with a row for each listed id.
+    """
+    store = Store(ratings.sparkSession, output)
+    groups = materialize(same_movie_groups(movies))
+    dropped = groups.where("kept_id != movie_id").select("movie_id")
+    moved = with_kept_ids(ratings, groups)
+    store.commit(
+        {
+            "movies": lookup(movies, dropped, "movie_id", "left_anti"),
+            "ratings": moved,
+            "report": merge_report(groups, ratings, moved),
+        }
+    )
     return store
 
 
+@scratch_scope()
+def store_rating_periods(ratings: DataFrame, events: DataFrame, output: str) -> Store:
+    """Replace ``periods``, from which ``valid_at`` restores the ratings of any past moment."""
+    store = Store(ratings.sparkSession, output)
+    store.commit({"periods": rating_periods(ratings, events)})
+    return store
+
+
+@scratch_scope()
 def add_yearly_sketches(ratings: DataFrame, output: str) -> Store:
-    """Append summaries of further ratings to ``sketches``, for ``distinct_estimates`` to read."""
+    """Append summaries of further ratings to ``sketches``, for ``distinct_estimates`` to read.
+
+    Rating ids follow load order, so only those beyond the last summarized one are read.
+    """
     store = Store(ratings.sparkSession, output)
-    store.commit(append={"sketches": yearly_sketches(complete(ratings))})
+    last_id = store.notes.get("last_rating_id")
+    new = ratings if last_id is None else ratings.where(F.col("rating_id") > last_id)
+    sketches = materialize(yearly_sketches(complete(new)))
+    newest_id = sketches.agg(F.max("last_rating_id")).first()[0]
+    if "sketches" not in store or newest_id is not None:
+        store.commit(append={"sketches": sketches}, notes={"last_rating_id": newest_id})
     return store

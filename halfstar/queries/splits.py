@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators import splits
 from halfstar.operators.cleaning import PAIR, REQUIRED
+from halfstar.operators.leakage import audit_leakage
 from halfstar.plans.holdouts import store_dev_validation, store_study_sets
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, history, probe
@@ -49,7 +50,7 @@ TRAIN_TEST_VALIDATION_SPLIT_SQL = f"WITH {sql.STUDY_SETS} SELECT * EXCLUDE ts FR
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile stratum of every rating."""
     ratings = history(spark, data_dir)
-    stratum = splits.rating_strata(ratings).number()
+    stratum = splits.rating_strata(splits.star_counts(ratings)).number()
     return ratings.select("rating_id", "rating", stratum.alias("stratum"))
 
 
@@ -157,3 +158,32 @@ SELECT rating_id, user_id, movie_id, rating,
        if(row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, rating_id DESC) = 1
           AND count(*) OVER (PARTITION BY user_id) > 1, 'test', 'train') AS set_name
 FROM latest"""
+
+
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the study's hold-outs share with the other sets, and what is new in them."""
+    return audit_leakage(splits.study_sets(history(spark, data_dir)))
+
+
+def _held_rows(condition: str, found: str = "EXISTS") -> str:
+    return f"""(SELECT count(*) FROM study_sets h WHERE h.set_name = held_set AND {found} (
+        SELECT 1 FROM study_sets o WHERE o.set_name = other_set AND {condition}))"""
+
+
+_SAME_USER, _SAME_MOVIE = "o.user_id = h.user_id", "o.movie_id = h.movie_id"
+_SAME_STARS_AND_TIME = "o.rating = h.rating AND o.ts IS NOT DISTINCT FROM h.ts"
+SPLIT_LEAKAGE_AUDIT_SQL = f"""
+WITH {sql.STUDY_SETS},
+shares AS (
+    SELECT set_name, halves, avg(if(2 * rating <= halves, 1, 0)) AS share
+    FROM study_sets, range(1, 11) scale(halves) GROUP BY ALL)
+SELECT held_set, other_set, (SELECT count(*) FROM study_sets WHERE set_name = held_set) AS n_rows,
+       {_held_rows(f"{_SAME_USER} AND {_SAME_MOVIE}")} AS n_same_pair,
+       {_held_rows(f"{_SAME_USER} AND {_SAME_MOVIE} AND {_SAME_STARS_AND_TIME}")} AS n_same_row,
+       {_held_rows(f"{_SAME_USER} AND o.ts > h.ts")} AS n_look_ahead,
+       {_held_rows(_SAME_USER, "NOT EXISTS")} AS n_new_user,
+       {_held_rows(_SAME_MOVIE, "NOT EXISTS")} AS n_new_movie,
+       (SELECT max(abs(h.share - o.share)) FROM shares h JOIN shares o USING (halves)
+        WHERE h.set_name = held_set AND o.set_name = other_set) AS rating_gap
+FROM (VALUES ('validation', 'train'), ('validation', 'test'), ('test', 'train'))
+    comparisons(held_set, other_set)"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.bias import final_recipe
 from halfstar.models.evaluation import summarize_predictions
 from halfstar.models.fitting import fit
-from halfstar.operators.cleaning import clean
+from halfstar.operators.cleaning import with_features
 from halfstar.operators.splits import rows_of, study_sets
 from halfstar.plans.report import explore_dev_set
 from halfstar.plans.study import compare_models, run_study, tune_final_model
@@ -24,6 +24,12 @@ def archive_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_study(spark, inbox, scratch_folder(spark, "study")).read("leaderboard")
 
 
+def archive_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-in of the study on the ZIP exports: the final model's validation predictions."""
+    inbox = archive_inbox(spark, data_dir)
+    return run_study(spark, inbox, scratch_folder(spark, "study")).read("predictions")
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four nested bias models scored on test, and the regularized final model on validation."""
     ratings, movies = history(spark, data_dir), catalogue(spark, data_dir)
@@ -56,10 +62,11 @@ FROM scored JOIN best USING (recipe) WHERE set_name = 'validation'"""
 
 def final_validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's one acceptance figure: the final model, fitted on train, on validation."""
-    labelled = clean(study_sets(history(spark, data_dir)), catalogue(spark, data_dir))
-    sets = materialize(labelled.drop("title"))
-    model = fit(rows_of(sets, "train"), final_recipe())
-    return summarize_predictions(model.predict(rows_of(sets, "validation"))).select("rmse")
+    movies = catalogue(spark, data_dir)
+    sets = materialize(study_sets(history(spark, data_dir)), partition_by="set_name")
+    model = fit(rows_of(sets, "train"), final_recipe(), movies)
+    predictions = model.predict(with_features(rows_of(sets, "validation"), movies))
+    return summarize_predictions(predictions).select("rmse")
 
 
 FINAL_VALIDATION_RMSE_SQL = f"""

@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.cleaning import PAIR
+from halfstar.operators.joins import lookup
+from halfstar.plans.promotion import promote_if_better
 from halfstar.plans.refresh import current_effects, refresh_model, start_model
 from halfstar.plans.upkeep import (
     backfill_release_years,
     merge_current_ratings,
+    merge_duplicate_movies,
     store_clean_ratings,
+    store_rating_periods,
     upsert_catalogue,
 )
 from halfstar.queries import sql_parts as sql
@@ -33,7 +38,10 @@ FROM cleaned JOIN latest_fixes USING (movie_id) WHERE new_year IS DISTINCT FROM
 def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after the delivered files are merged in, with each movie's outcome."""
     movies, lines = catalogue(spark, data_dir), read_table(spark, data_dir, "movie_lines")
-    return upsert_catalogue(movies, lines, scratch_folder(spark, "catalogue")).read("catalogue")
+    store = upsert_catalogue(movies, lines, scratch_folder(spark, "catalogue"))
+    outcomes = store.read("changes").select("movie_id", "outcome")
+    merged = lookup(store.read("catalogue").drop("raw_line"), outcomes, "movie_id")
+    return merged.fillna("unchanged", "outcome")
 
 
 CATALOGUE_UPSERT_SQL = f"""
@@ -52,8 +60,9 @@ FROM movies m FULL JOIN winners w USING (movie_id)"""
 def current_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating of each movie, after the delivered files are merged in."""
     ratings, lines = history(spark, data_dir), read_table(spark, data_dir, "rating_lines")
-    output = scratch_folder(spark, "current")
-    return merge_current_ratings(ratings, lines, output).read("current_ratings")
+    store = merge_current_ratings(ratings, lines, scratch_folder(spark, "current"))
+    outcomes = store.read("changes").select(*PAIR, "outcome")
+    return lookup(store.read("current_ratings"), outcomes, PAIR).fillna("kept", "outcome")
 
 
 CURRENT_RATINGS_MERGE_SQL = f"""
@@ -93,3 +102,75 @@ everything AS (SELECT * FROM history UNION ALL BY NAME SELECT * FROM good_lines)
 SELECT 'movie' AS kind, movie_id AS entity_id, n, b_i AS effect, mu FROM effects_i
 UNION ALL
 SELECT 'user', user_id, n, b_u, mu FROM effects_u"""
+
+
+def duplicate_movie_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listed id, the id that its movie keeps and the ratings that then meet there."""
+    ratings, movies = read_table(spark, data_dir, "ratings"), catalogue(spark, data_dir)
+    return merge_duplicate_movies(ratings, movies, scratch_folder(spark, "merged")).read("report")
+
+
+DUPLICATE_MOVIE_MERGE_SQL = f"""
+WITH {sql.HISTORY},
+keyed AS (
+    SELECT movie_id, CASE WHEN {sql.FIRST_YEAR} IS NULL THEN movie_id::VARCHAR ELSE translate(
+        regexp_replace(title, '[[:space:]]', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS name
+    FROM movies),
+merged AS (
+    SELECT name, min(movie_id) AS kept_id, count(DISTINCT movie_id) AS n_ids,
+           count(rating) AS merged_ratings, count(DISTINCT user_id) AS merged_users,
+           avg(rating) AS merged_mean
+    FROM keyed LEFT JOIN history USING (movie_id) GROUP BY name)
+SELECT movie_id, kept_id, n_ids,
+       (SELECT count(*) FROM history WHERE history.movie_id = keyed.movie_id) AS n_ratings,
+       merged_ratings, merged_users, merged_mean
+FROM keyed JOIN merged USING (name)"""
+
+
+def rating_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each rating was valid, through revisions and withdrawals."""
+    ratings, events = history(spark, data_dir), read_table(spark, data_dir, "rating_events")
+    return store_rating_periods(ratings, events, scratch_folder(spark, "periods")).read("periods")
+
+
+RATING_REVISION_HISTORY_SQL = f"""
+WITH {sql.HISTORY},
+entries AS (
+    SELECT * FROM (SELECT * FROM history UNION ALL BY NAME SELECT * FROM rating_events)
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id, ts ORDER BY event_id DESC NULLS LAST, rating_id DESC) = 1),
+changes AS (
+    SELECT * FROM entries
+    QUALIFY rating IS DISTINCT FROM lag(rating) OVER (PARTITION BY user_id, movie_id ORDER BY ts))
+SELECT user_id, movie_id, rating, ts AS valid_from, lead(ts) OVER pair AS valid_to,
+       count(rating) OVER pair AS version_no
+FROM changes WINDOW pair AS (PARTITION BY user_id, movie_id ORDER BY ts)
+QUALIFY rating IS NOT NULL"""
+
+
+def model_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a refit with the delivered ratings clearly beats the serving model on the probe."""
+    names = "ratings", "rating_lines", "probe_ratings", "movies"
+    tables = (read_table(spark, data_dir, name) for name in names)
+    return promote_if_better(*tables, scratch_folder(spark, "models")).read("comparison")
+
+
+MODEL_PROMOTION_GATE_SQL = f"""
+WITH {sql.HISTORY}, {sql.PROBE}, {sql.GOOD_LINES},
+everything AS (SELECT * FROM history UNION ALL BY NAME SELECT * FROM good_lines),
+{sql.featured("train", "everything")}, {sql.featured("holdout", "probe")},
+{sql.bias_models(
+    "SELECT unnest(['serving', 'candidate']), 5, 5, 5, 5, true",
+    train_if="recipe = 'candidate' OR file_name IS NULL",
+)},
+errors AS (SELECT recipe, rating_id, raw, pow(rating - prediction, 2) AS square FROM scored)
+SELECT count(*) AS n_scored, count(*) - count(s.raw) AS serving_missing,
+       count(*) - count(c.raw) AS candidate_missing,
+       sqrt(avg(s.square)) AS serving_rmse, sqrt(avg(c.square)) AS candidate_rmse,
+       avg(s.square - c.square) AS mean_gain,
+       stddev_samp(s.square - c.square) / sqrt(count(*)) AS std_error,
+       coalesce(round(mean_gain - 1.96 * std_error, 9) > 0, false) AS promoted
+FROM errors s JOIN errors c USING (rating_id)
+WHERE s.recipe = 'serving' AND c.recipe = 'candidate'"""

@@ -71,6 +71,11 @@ class FeedJob(ABC):
         """Several batches' rows of a table in a more compact form that means the same."""
         return rows.hint("rebalance")
 
+    def tidy(self, store: Store) -> None:
+        """After a batch, rewrite tables so that they stay cheap to read."""
+        for name in store.names:
+            store.compact(name, self.merge, self.fan_in)
+
     def start(self, events: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as in ``DataStreamWriter.trigger``."""
         store = Store(self.spark, self.output)
@@ -103,8 +108,7 @@ class FeedJob(ABC):
                 store.commit(append=self.additions(batch), notes={"last_batch": batch_id})
         finally:
             batch.unpersist()
-        for name in store.names:
-            store.compact(name, self.merge, self.fan_in)
+        self.tidy(store)
 
 
 class RollupJob(FeedJob):

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, REQUIRED, clean, complete, incomplete, latest_ratings
+from halfstar.operators.merges import replaced, touched
 from halfstar.operators.ranking import first_per_key
+from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 from halfstar.streaming.feed import FeedJob, RollupJob
 
@@ -29,13 +31,18 @@ class CurrentRatings(RollupJob):
 
     The table starts from the stored ratings. A batch adds each pair's latest event rather than
     rewriting the table, and the latest row wins on reading. A withdrawal stays on as a row without
-    a rating, so an older event that arrives after it can't bring the rating back.
+    a rating, so an older event that arrives after it can't bring the rating back. Reading resolves
+    only the pairs that have events, and passes all other stored rows through.
     """
 
+    # The events are folded into the stored table once they amount to this share of it.
+    fold_share = 0.1
+
     def __init__(self, spark: SparkSession, output: str, ratings: DataFrame) -> None:
         super().__init__(spark, output)
-        self.stored = Store(spark, output).once(
-            "stored", lambda: latest_ratings(complete(ratings)).select(*REQUIRED, "ts")
+        no_event = F.lit(None).cast("long").alias("event_id")
+        Store(spark, output).once(
+            "stored", lambda: latest_ratings(complete(ratings)).select(*REQUIRED, "ts", no_event)
         )
 
     def admit(self, events: DataFrame) -> DataFrame:
@@ -48,6 +55,20 @@ class CurrentRatings(RollupJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, PAIR, [F.desc_nulls_last("ts"), F.desc_nulls_last("event_id")])
 
+    def tidy(self, store: Store) -> None:
+        events = store.read("rollup")
+        if events.count() > self.fold_share * store.read("stored").count():
+            with scratch_scope():
+                store.commit({"stored": self._latest_rows(store), "rollup": events.limit(0)})
+        super().tidy(store)
+
     def current(self) -> DataFrame:
-        versions = self.stored.unionByName(self.table("rollup"), allowMissingColumns=True)
-        return self.merge(versions).where("rating IS NOT NULL")
+        return self._latest_rows(Store(self.spark, self.output)).where("rating IS NOT NULL")
+
+    def _latest_rows(self, store: Store) -> DataFrame:
+        stored = store.read("stored")
+        if "rollup" not in store:
+            return stored
+        events = store.read("rollup")
+        rivals = touched(stored, events.select(*PAIR).distinct(), PAIR)
+        return replaced(stored, materialize(self.merge(events.unionByName(rivals))), PAIR)

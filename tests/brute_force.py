@@ -59,11 +59,11 @@ def root_mean_square(errors) -> float | None:
     return math.sqrt(sum(squares) / len(squares)) if squares else None
 
 
-def member_lines(zip_bytes: bytes | None) -> dict[str, list[str]] | None:
-    """The lines of the data members that an archive has; None if it is unreadable."""
+def member_lines(zip_bytes: bytes | None, paths=(RATINGS_MEMBER, MOVIES_MEMBER)) -> dict | None:
+    """The lines of the given members, or of all if ``paths`` is None; None if one is unreadable."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(zip_bytes or b""))
-        present = {RATINGS_MEMBER, MOVIES_MEMBER} & set(archive.namelist())
+        present = [name for name in archive.namelist() if paths is None or name in paths]
         pieces = {name: re.split("\r?\n", archive.read(name).decode()) for name in present}
     except zipfile.BadZipFile:
         return None

@@ -1,8 +1,13 @@
 """ZIP archives, from the intake check to the study's results table."""
 
+import re
+import zipfile
+from pathlib import Path
+from urllib.parse import unquote, urlsplit
+
 import pytest
 
-from halfstar.plans.ingest import ingest_archives
+from halfstar.plans.ingest import ingest_archives, store_archive_lines
 from halfstar.sources import archives
 from halfstar.sources.tables import SCHEMAS, read_table
 from tests import brute_force
@@ -11,9 +16,9 @@ from tests.brute_force import KEYS, MOVIES_MEMBER, RATINGS_MEMBER
 from tests.comparison import assert_rows, runs, tuples
 
 
-def unpacked(data_dir: str) -> dict[str, dict | None]:
+def unpacked(data_dir: str, **wanted) -> dict[str, dict | None]:
     stored = brute_force.read(data_dir, "rating_archives")
-    return {row["archive_name"]: brute_force.member_lines(row["zip_bytes"]) for row in stored}
+    return {r["archive_name"]: brute_force.member_lines(r["zip_bytes"], **wanted) for r in stored}
 
 
 @runs("archive_intake_check", "medium", "awkward", "empty")
@@ -30,26 +35,62 @@ def test_intake_check(result, data_dir):
 def test_member_lines(result, data_dir):
     expected = [
         (name, line_no, line)
-        for name, members in unpacked(data_dir).items()
-        if len(members or {}) == 2
-        for line_no, line in enumerate(members[RATINGS_MEMBER], 1)
+        for name, members in unpacked(data_dir, paths=[RATINGS_MEMBER]).items()
+        for line_no, line in enumerate((members or {}).get(RATINGS_MEMBER, []), 1)
     ]
     assert_rows(result, expected)
 
 
+@runs("archive_unpack")
+def test_lines_of_every_member(result, data_dir):
+    expected = [
+        (row["archive_name"], path, line_no, line)
+        for row in brute_force.read(data_dir, "rating_archives")
+        for path, lines in (brute_force.member_lines(row["zip_bytes"], paths=None) or {}).items()
+        for line_no, line in enumerate(lines, 1)
+    ]
+    assert_rows(result, expected)
+
+
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_one_stored_member_is_read_alone_and_its_last_entry_counts(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    with zipfile.ZipFile(tmp_path / "inbox" / "x.zip", "w") as archive:
+        for path, text in [("a", "old"), ("A", "other"), ("d/", ""), ("a", "\ufeffnew\n\n")]:
+            archive.writestr(path, text)
+    lines = store_archive_lines(spark, str(tmp_path / "inbox"), str(tmp_path / "out")).read("lines")
+    assert lines.count() == 3
+    assert_rows(archives.member_lines(lines, "a"), [("x.zip", 1, "\ufeffnew"), ("x.zip", 2, "")])
+
+
 @runs("archive_ingest", "medium", "awkward", "empty")
 def test_ingest(result, data_dir):
     assert_rows(result, [tuple(row.values()) for row in brute_force.ingest(data_dir)])
 
 
-@runs("archive_to_leaderboard")
-def test_whole_study(result, data_dir):
+def archive_sets(data_dir: str) -> tuple[list[dict], ...]:
     rows = brute_force.ingest(data_dir)
     for row in rows:
         year = brute_force.release_year(row["movie_id"], row["title"])
         row["year_diff"] = None if year is None else brute_force.year_of(row["ts"]) - year
         row["rating_id"] = f"{row['archive_name']}:{row['line_no']}"
-    train, test, validation = brute_force.study_sets(rows)
+    return brute_force.study_sets(rows)
+
+
+@runs("archive_study_report")
+def test_validation_predictions(result, data_dir):
+    train, _, validation = archive_sets(data_dir)
+    model, expected = brute_force.fit(train, lam=5), []
+    for row in validation:
+        title = row["title"] and re.sub(r"\s+\([0-9]{1,9}\)", "", row["title"], count=1, flags=re.A)
+        outcome = (True, 0.0) if None in model(row) else (False, sum(model(row)))
+        expected.append((*list(row.values())[:5], title, row["year_diff"], *outcome))
+    assert_rows(result, expected)
+
+
+@runs("archive_to_leaderboard")
+def test_whole_study(result, data_dir):
+    train, test, validation = archive_sets(data_dir)
 
     def rmse_on_test(lam: float) -> float:
         return round(brute_force.score(brute_force.fit(train, lam=lam), test)[2] or 0, 9)
@@ -67,7 +108,9 @@ def test_archives_survive_a_trip_through_a_folder(spark, data_dirs, tmp_path):
     stored = read_table(spark, data_dirs["awkward"], "rating_archives")
     inbox = tmp_path / "in box"
     archives.write_archives(stored, str(inbox))
-    assert_rows(archives.read_archives(spark, str(inbox)), tuples(stored))
+    listed = tuples(archives.list_archives(spark, str(inbox)))
+    found = {name: Path(unquote(urlsplit(uri).path)).read_bytes() or None for name, uri in listed}
+    assert found == dict(tuples(stored))
     assert list(tmp_path.iterdir()) == [inbox]
 
 
@@ -76,9 +119,9 @@ def test_blocks_may_end_anywhere_in_a_line(table, monkeypatch, block_bytes):
     monkeypatch.setattr(archives, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(archives, "BATCH_BYTES", 3)
     data = zip_of({RATINGS_MEMBER: "a\r\n\n映画\r\nb\rc\n\r\nlast", MOVIES_MEMBER: ""})
-    blocks = archives.unpack_archives(table(SCHEMAS["rating_archives"], [("x", data)]))
-    assert blocks.count() > 2
-    lines = archives.member_lines(blocks, "ratings").drop("archive_name")
+    inflated = archives.unpack_archives(table(SCHEMAS["rating_archives"], [("x", data)]))
+    assert inflated.blocks.count() > 2
+    lines = archives.member_lines(inflated.lines(), RATINGS_MEMBER).drop("archive_name")
     assert_rows(lines, enumerate(["a", "", "映画", "b\rc", "", "last"], 1))
 
 
@@ -91,7 +134,10 @@ def test_ingest_quarantines_with_reasons_under_any_member_names(spark, tmp_path)
     (inbox / "half.zip").write_bytes(zip_of({"d/r.dat": "1::2::3::4"}))
     (inbox / "nothing.zip").write_bytes(b"")
 
-    store = ingest_archives(spark, str(inbox), str(tmp_path / "out"), archives.Members(*members))
+    # No archive is ever read as one value, so Spark's limit on such values plays no role.
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
+    store = ingest_archives(session, str(inbox), str(tmp_path / "out"), archives.Members(*members))
 
     assert_rows(store.read("ratings"), [("good.zip", 2, 1, 2, 3.0, 4, "Two", "Spy")])
     assert_rows(

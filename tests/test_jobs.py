@@ -1,17 +1,23 @@
 """Batch jobs write what they promise, can be repeated, and resume after a stop."""
 
+import random
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import pytest
 
 from halfstar.cli import main
 from halfstar.models.bias import MOVIE, BiasModel
+from halfstar.operators.cleaning import PAIR
+from halfstar.operators.merges import rating_changes, replaced, touched
+from halfstar.operators.revisions import rating_periods, valid_at
 from halfstar.operators.splits import rows_of
 from halfstar.plans import study, upkeep
-from halfstar.plans.holdouts import check_partition, store_dev_validation
+from halfstar.plans.holdouts import check_partition, store_dev_validation, store_study_sets
 from halfstar.plans.ingest import load_movie_files, load_rating_files
+from halfstar.plans.promotion import promote_if_better
 from halfstar.plans.refresh import current_effects, refresh_model, start_model
 from halfstar.queries.inputs import archive_inbox
 from halfstar.queries.study import TUNED_FINAL_MODEL_SQL
@@ -20,9 +26,11 @@ from halfstar.settings import StudySettings
 from halfstar.sources.lines import bad_rating_lines, parse_rating_lines, read_lines, write_lines
 from halfstar.sources.tables import SCHEMAS, read_table
 from halfstar.storage import files
+from halfstar.storage.scratch import materialize
 from halfstar.storage.store import Store
 from tests import brute_force
-from tests.comparison import assert_matches_statement, assert_rows, tuples
+from tests.awkward import as_arrow
+from tests.comparison import assert_matches_statement, assert_rows, plan_of, tuples
 
 
 @pytest.fixture
@@ -60,6 +68,24 @@ def test_plain_files_and_deliveries_in_parts_can_share_a_folder(spark, table, tm
     assert_rows(read_lines(spark, str(tmp_path)), [("parts.dat", "a"), ("plain %41.dat", "b")])
 
 
+def test_a_byte_order_mark_survives_wherever_its_line_lands(spark, table, tmp_path):
+    rows = [(f"f{n % 3}", "﻿" * (n % 4) + str(n % 50)) for n in range(200)]
+    rows.append(("own", "﻿"))
+    write_lines(table(SCHEMAS["rating_lines"], rows), str(tmp_path))
+    assert_rows(read_lines(spark, str(tmp_path)), rows)
+
+
+def test_like_named_files_in_different_subfolders_both_load(spark, table, tmp_path):
+    inbox, output = tmp_path / "in box", str(tmp_path / "output")
+    for week in ("w 1", "w2/late"):
+        (inbox / week).mkdir(parents=True)
+        (inbox / week / "r.dat").write_text("1::2::3::4\n")
+        load_rating_files(spark, str(inbox), output)
+    write_lines(table(SCHEMAS["rating_lines"], [("r.dat", "1::2::3::4")]), str(inbox / "w3"))
+    loaded = load_rating_files(spark, f"{inbox}/", output).read("ratings")
+    assert_rows(loaded, [(f"{week}/r.dat", 1, 2, 3.0, 4) for week in ("w 1", "w2/late", "w3")])
+
+
 def test_every_rating_line_is_parsed_or_has_a_reason(data):
     lines = data["rating_lines"].select("raw_line")
     parsed = [(line, brute_force.parse_rating_line(line)) for (line,) in tuples(lines)]
@@ -111,7 +137,7 @@ def test_cleaning_loses_no_row_and_backfills_once(data, tmp_path):
 
     second = upkeep.backfill_release_years(data["year_fixes"], output)
     assert second.read("year_changes").isEmpty()
-    assert_rows(second.read("clean_ratings"), tuples(after))
+    assert second.paths("clean_ratings") == first.paths("clean_ratings")
 
 
 @pytest.mark.parametrize(
@@ -131,11 +157,35 @@ def test_merges_are_atomic_and_repeatable(spark, data, tmp_path, merge, start, l
         merge(data[start], data[lines], str(tmp_path))
     assert stored() == old
 
-    merged = merge(data[start], data[lines], str(tmp_path)).read(name)
-    again = merge(data[start], data[lines], str(tmp_path)).read(name)
-    assert_rows(again.drop("outcome"), tuples(merged.drop("outcome")))
-    changed = "outcome IN ('inserted', 'updated')"
-    assert again.where(changed).isEmpty() and not merged.where(changed).isEmpty()
+    merged = merge(data[start], data[lines], str(tmp_path))
+    assert stored() != old
+    assert paths_by_table(merge(data[start], data[lines], str(tmp_path))) == paths_by_table(merged)
+
+    # The same lines under an earlier name are a new delivery, but one that changes nothing.
+    late = data[lines].selectExpr("'!' || file_name AS file_name", "raw_line")
+    again = merge(data[start], late.where("file_name != '!'"), str(tmp_path))
+    assert again.read("changes").isEmpty() and again.paths(name) == merged.paths(name)
+
+
+def test_a_late_older_file_loses_and_earlier_bad_lines_stay(table, tmp_path):
+    movies = table(SCHEMAS["movies"], [(1, "First", "Spy")])
+    # The lines, good and bad, are made up for this test.
+    deliveries = {"w2": ["1::First::Spy", "bad 2"], "w1": ["1::Older::Spy", "2::New::", "bad 1"]}
+    for name in ("w2", "w1", "w2"):
+        lines = table(SCHEMAS["movie_lines"], [(name, line) for line in deliveries[name]])
+        store = upkeep.upsert_catalogue(movies, lines, str(tmp_path))
+    assert_rows(
+        store.read("catalogue").drop("raw_line"), [(1, "First", "Spy", "w2"), (2, "New", "", "w1")]
+    )
+    assert_rows(store.read("quarantine").drop("reason"), [("w2", "bad 2"), ("w1", "bad 1")])
+
+
+def test_a_small_delivery_does_not_shuffle_the_history(data):
+    stored = data["ratings"].drop("rating_id")
+    changes = rating_changes(stored, parse_rating_lines(data["rating_lines"]))
+    keys = materialize(changes)
+    for rows in (touched(stored, keys, PAIR), replaced(stored, keys, PAIR)):
+        assert "hashpartitioning" not in plan_of(rows)
 
 
 def test_refresh_counts_no_file_twice(data, data_dirs, tmp_path):
@@ -145,8 +195,9 @@ def test_refresh_counts_no_file_twice(data, data_dirs, tmp_path):
     with stopped_before_committing("files", tmp_path):
         refresh_model(lines, output)
     start_model(data["ratings"], output)
-    refresh_model(lines, output)
-    effects = current_effects(refresh_model(lines, output)).toArrow()
+    refreshed, again = refresh_model(lines, output), refresh_model(lines, output)
+    assert paths_by_table(again) == paths_by_table(refreshed)
+    effects = current_effects(again).toArrow()
     assert_matches_statement(effects, INCREMENTAL_MODEL_REFRESH_SQL, data_dirs["awkward"])
 
 
@@ -185,10 +236,13 @@ def test_tuning_resumes_without_redoing_stages(spark, data, data_dirs, tmp_path)
     assert n_fitted == rows_of(store.read("sets"), "train").count()
     with pytest.raises(ValueError, match="other settings"):
         study.tune_final_model(data["ratings"], data["movies"], output, StudySettings(test_seed=2))
+    with pytest.raises(ValueError, match="other input"):
+        study.tune_final_model(data["probe_ratings"], data["movies"], output)
 
 
 def test_the_whole_study_resumes_from_the_command_line(spark, data_dirs, tmp_path, capsys):
-    command = ["--cluster", "study", archive_inbox(spark, data_dirs["awkward"]), str(tmp_path)]
+    inbox = archive_inbox(spark, data_dirs["awkward"])
+    command = ["--cluster", "study", inbox, str(tmp_path)]
     with stopped_before_committing("tuning_curve", tmp_path):
         main(command)
     finished = Store(spark, str(tmp_path))
@@ -200,4 +254,72 @@ def test_the_whole_study_resumes_from_the_command_line(spark, data_dirs, tmp_pat
     store = Store(spark, str(tmp_path))
     assert paths_by_table(finished) < paths_by_table(store)
     assert store.read("tuning_curve").count() == 21
-    assert "validation" in capsys.readouterr().out
+    assert "regularized movie + user + age + genres|validation" in capsys.readouterr().out
+
+    dev = rows_of(store.read("sets"), "train", "test")
+    sizes = {row.set_name: row[1:] for row in store.read("set_sizes").collect()}
+    assert sizes["dev"] == (dev.count(), len(dev.columns))
+    assert sizes["train"][0] + sizes["test"][0] == dev.count()
+    assert sizes["validation"][0] == store.read("predictions").count()
+    assert_rows(store.read("preview"), sorted(tuples(dev), key=lambda row: row[:2])[:3])
+
+    files.publish_text(spark, f"{inbox}/new.zip", "made-up download")
+    with pytest.raises(ValueError, match="other input"):
+        main(command)
+
+
+def test_the_three_sets_are_stored_with_their_sizes(data, data_dirs, tmp_path):
+    sets = brute_force.study_sets(brute_force.complete_rows(data_dirs["awkward"]))
+    expected = [(name, len(rows), 5) for name, rows in zip(("train", "test", "validation"), sets)]
+    assert_rows(store_study_sets(data["ratings"], str(tmp_path)).read("set_sizes"), expected)
+
+
+def test_merging_movies_moves_every_rating_and_settles(table, tmp_path):
+    titles = ["Ferry, The (1998)", "FERRY,\tthe(1998) ", "Ferry", "Ferry", "É (1)", "é (1)", None]
+    movies = table(SCHEMAS["movies"], [(m, title, None) for m, title in enumerate(titles)])
+    rows = [(1, 7, 0, 2.0, 0), (2, 7, 1, 4.0, 0), (3, 7, 99, 1.0, 0), (4, None, 1, None, None)]
+    store = upkeep.merge_duplicate_movies(table(SCHEMAS["ratings"], rows), movies, str(tmp_path))
+    assert_rows(
+        store.read("ratings").select("rating_id", "movie_id"), [(1, 0), (2, 0), (3, 99), (4, 0)]
+    )
+    assert_rows(store.read("movies"), tuples(movies.where("movie_id != 1")))
+    assert_rows(store.read("report").where("n_ids > 1"), [(m, 0, 2, 1, 2, 1, 3.0) for m in (0, 1)])
+    again = upkeep.merge_duplicate_movies(
+        store.read("ratings"), store.read("movies"), str(tmp_path)
+    )
+    assert again.read("report").where("kept_id != movie_id").isEmpty()
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_past_ratings_are_restored_from_their_periods(spark, cramped_spark, is_hot):
+    rng, session = random.Random(0), cramped_spark if is_hot else spark
+    given = {rng.randrange(1, 3 << 20): rng.choice([None, 3.0, 3.0, 4.0]) for _ in range(80)}
+    events = [(n, 1, 1, stars, ts, None) for n, (ts, stars) in enumerate(given.items())]
+    tables = {"ratings": [(999, 1, 1, 0.5, min(given))], "rating_events": events * 2}
+    inputs = (
+        session.createDataFrame(as_arrow(SCHEMAS[name], rows)) for name, rows in tables.items()
+    )
+    periods = materialize(rating_periods(*inputs))
+
+    changes = [next(run) for _, run in groupby(sorted(given.items()), key=lambda entry: entry[1])]
+    runs = [
+        (stars, ts, end) for (ts, stars), (end, _) in pairwise([*changes, (None, None)]) if stars
+    ]
+    assert_rows(periods, [(1, 1, *run, number) for number, run in enumerate(runs, 1)])
+    for ts, stars in changes[:3] + changes[-1:]:
+        assert_rows(valid_at(periods, ts), [(1, 1, stars)] if stars else [])
+
+
+@pytest.mark.parametrize("delivered_user", [2, 3])
+def test_a_candidate_is_published_only_if_it_is_clearly_better(table, tmp_path, delivered_user):
+    store = promote_if_better(
+        table(SCHEMAS["ratings"], [(1, 1, 1, 3.0, 0)]),
+        table(SCHEMAS["rating_lines"], [("f", f"{delivered_user}::1::4::0")]),
+        table(SCHEMAS["ratings"], [(n, 2, 1, 4.0, 0) for n in range(5)]),
+        table(SCHEMAS["movies"], []),
+        str(tmp_path),
+    )
+    is_better = delivered_user == 2
+    assert store.read("comparison").first().promoted == is_better
+    means = [BiasModel.load(store, name).mu for name in ("serving", "candidate", "model")]
+    assert means == [3.0, 3.5, 3.5 if is_better else 3.0]

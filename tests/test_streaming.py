@@ -115,11 +115,12 @@ def test_a_late_event_joins_two_sittings(spark, tmp_path):
     assert_rows(job.catch_up(feed.events), [(1, 100, 3700, 3, 2.0), (1, 5501, 5501, 1, 5.0)])
 
 
-def test_a_withdrawal_outlasts_older_events_but_not_newer_ones(spark, table, tmp_path):
+@pytest.mark.parametrize("fold_share", [0.1, 100])
+def test_a_withdrawal_outlasts_older_events_but_not_newer_ones(spark, table, tmp_path, fold_share):
     stored = table(SCHEMAS["ratings"], [(9, 1, 1, 3.0, 100)])
     feed = Feed(spark, tmp_path / "feed")
     job = CurrentRatings(spark, str(tmp_path / "output"), stored)
-    job.fan_in = 2
+    job.fan_in, job.fold_share = 2, fold_share
     assert_rows(job.current(), [(1, 1, 3.0, 100, None)])
     for event in ((5, None, 100), (4, 2.0, 100), (6, 2.0, 99)):
         feed.rate(event)
@@ -127,3 +128,4 @@ def test_a_withdrawal_outlasts_older_events_but_not_newer_ones(spark, table, tmp
     feed.rate((1, 4.5, 101))
     assert_rows(job.catch_up(feed.events), [(1, 1, 4.5, 101, 1)])
     assert len(Store(spark, job.output).paths("rollup")) == 1
+    assert job.table("rollup").isEmpty() == (fold_share < 1)
