@@ -44,15 +44,20 @@ def table(spark) -> Callable[[str, list[tuple]], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(as_arrow(schema, rows))
 
 
+class DataDirs(dict):
+    """Folders by data set. Only those that aren't made up here need ``TEST_DATA_DIR``."""
+
+    def __missing__(self, data_set: str) -> str:
+        scale = {"small": "sf0.001", "medium": "sf0.01"}[data_set]
+        return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    shared = os.environ["TEST_DATA_DIR"]
-    return {
-        "small": f"{shared}/sf0.001",
-        "medium": f"{shared}/sf0.01",
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture
