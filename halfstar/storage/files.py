@@ -18,11 +18,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(handle).toString()
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in ``folder`` that matches a glob pattern, if there is any."""
-    file_system, handle = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    matches = file_system.globStatus(handle)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, handle = _locate(spark, path)
+    return file_system.exists(handle)
 
 
 def escape_glob(path: str) -> str:

@@ -11,6 +11,7 @@ overwritten or deleted. A folder takes one writer at a time, and any number of r
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from threading import Lock
 from typing import Any
@@ -31,12 +32,11 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._manifests = f"{self.folder}/_manifests"
         self._publishing = Lock()
         # For each table: its schema, and its parts with the number of commits that each one holds.
         self._state = {"version": 0, "schemas": {}, "parts": {}, "notes": {}}
-        if latest := files.last_match(spark, self._manifests, "*.json"):
-            self._state = json.loads(files.read_text(spark, f"{self._manifests}/{latest}"))
+        if version := self._latest_version():
+            self._state = json.loads(files.read_text(spark, self._manifest(version)))
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["parts"]
@@ -111,6 +111,20 @@ class Store:
                 part = self._write(name, merge(self._scan(name, self.paths(name)[-fan_in:])))
                 self._publish(parts={name: {**dict(parts[:-fan_in]), part: sum(commits)}})
 
+    def _manifest(self, version: int) -> str:
+        return f"{self.folder}/_manifests/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last; nothing is listed."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schemas"][name])
         return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
@@ -124,5 +138,5 @@ class Store:
         version = self._state["version"] + 1
         updated = {field: {**self._state[field], **values} for field, values in changes.items()}
         manifest = json.dumps({**self._state, **updated, "version": version})
-        files.publish_text(self.spark, f"{self._manifests}/{version:010d}.json", manifest)
+        files.publish_text(self.spark, self._manifest(version), manifest)
         self._state = json.loads(manifest)

@@ -79,7 +79,7 @@ class FeedJob(ABC):
     def start(self, events: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is as in ``DataStreamWriter.trigger``."""
         store = Store(self.spark, self.output)
-        has_checkpoint = files.last_match(self.spark, self.output, "_checkpoint")
+        has_checkpoint = files.exists(self.spark, f"{self.output}/_checkpoint")
         if "last_batch" in store.notes and not has_checkpoint:
             raise RuntimeError(f"{self.output} has lost its checkpoint; start in a new folder")
         writer = self.admit(events).writeStream.foreachBatch(partial(self._apply, store))

@@ -90,3 +90,10 @@ def test_a_scope_removes_the_tables_made_in_it_and_no_others(spark):
         inside = concurrently(spark, materialize, [spark.range(1), spark.range(2)])
     assert first_file(outside).exists()
     assert not any(first_file(table).exists() for table in inside)
+
+
+def test_a_store_opens_at_its_latest_version_however_many_there_are(spark, tmp_path):
+    for number in range(19):
+        store = Store(spark, str(tmp_path))
+        assert store.notes.get("next", 0) == number
+        store.commit(notes={"next": number + 1})
