@@ -61,6 +61,24 @@ _BLOCK_SCHEMA = pa.schema(
 )
 
 
+class StorageError(Exception):
+    """A file could not be fetched. That says nothing about the archive, so the task must fail."""
+
+
+class _Fetched:
+    """A file whose read errors can't be mistaken for the errors of a damaged archive."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._read = file.read
+        self.seek, self.tell, self.seekable = file.seek, file.tell, file.seekable
+
+    def read(self, size: int = -1) -> bytes:
+        try:
+            return self._read(None if size < 0 else size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+
 class Members(NamedTuple):
     """The paths of the two data files inside an archive."""
 
@@ -200,7 +218,7 @@ def _archives_in(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
         for name, uri in zip(batch["archive_name"].to_pylist(), batch["uri"].to_pylist()):
             file_system, path = _locate(uri)
             with file_system.open_input_file(path) as source:
-                yield name, source
+                yield name, _Fetched(source)
     else:
         for name, data in zip(batch["archive_name"], batch["zip_bytes"]):
             yield name.as_py(), io.BytesIO(data.as_py() or b"")

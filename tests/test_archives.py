@@ -1,8 +1,10 @@
 """ZIP archives, from the intake check to the study's results table."""
 
+import io
 import re
 import zipfile
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import unquote, urlsplit
 
 import pytest
@@ -149,3 +151,15 @@ def test_ingest_quarantines_with_reasons_under_any_member_names(spark, tmp_path)
             ("nothing.zip", None, None, "unreadable archive"),
         ],
     )
+
+
+def test_a_storage_failure_fails_the_job_instead_of_condemning_the_archive(table, monkeypatch):
+    # This file system is made up for the test: it opens files, and then fails to read them.
+    class Flaky(io.BytesIO):
+        def read(self, size=None):
+            raise OSError("made-up outage")
+
+    flaky = SimpleNamespace(open_input_file=lambda _: Flaky(bytes(100)))
+    monkeypatch.setattr(archives, "_locate", lambda uri: (flaky, uri))
+    with pytest.raises(Exception, match="made-up outage"):
+        archives.check_archives(table("archive_name string, uri string", [("a", "a")])).collect()
