@@ -94,19 +94,20 @@ def user_spreads(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _partner_counts(ratings: DataFrame, key: str, name: str) -> DataFrame:
-    return ratings.select(*PAIR).distinct().groupBy(key).agg(F.count("*").alias(name))
-
-
 def user_profiles(ratings: DataFrame) -> DataFrame:
-    """``[user_id, n, n_movies, mean_rating, standard_dev]``."""
-    stars = ratings.groupBy("user_id").agg(
-        F.count("*").alias("n"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_samp("rating").alias("standard_dev"),
+    """``[user_id, n, n_movies, mean_rating, standard_dev]``, from one scan that sums by pair."""
+    pairs = ratings.groupBy(*PAIR).agg(
+        F.expr("count(*) AS n"),
+        F.expr("sum(rating) AS total"),
+        F.expr("sum(rating * rating) AS squares"),
     )
-    return stars.join(_partner_counts(ratings, "user_id", "n_movies"), "user_id").select(
-        "user_id", "n", "n_movies", "mean_rating", "standard_dev"
+    # Half stars and their squares add up exactly, so equal ratings give a spread of exactly 0.
+    spread = "greatest(sum(n) * sum(squares) - sum(total) * sum(total), 0)"
+    return pairs.groupBy("user_id").agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_movies"),
+        pooled_mean().alias("mean_rating"),
+        F.expr(f"sqrt(try_divide({spread} / sum(n), sum(n) - 1)) AS standard_dev"),
     )
 
 
@@ -125,7 +126,8 @@ def movie_profiles(ratings: DataFrame) -> DataFrame:
             F.percentile("rating", 0.5, F.col("n")).alias("median_rating"),
         )
     )
-    return stars.join(_partner_counts(ratings, "movie_id", "n_users"), "movie_id").select(
+    raters = key_counts(ratings.select(*PAIR).distinct(), "movie_id").toDF("movie_id", "n_users")
+    return stars.join(raters, "movie_id").select(
         "movie_id", "n", "n_users", "mean_rating", "median_rating"
     )
 

@@ -54,6 +54,24 @@ def release_year(movie_id: int, title: str | None) -> int | None:
     return 1994 if movie_id == 889 else match and int(match[1])
 
 
+def catalogue(data_dir: str) -> dict[int, dict]:
+    unlisted = {"title": None, "genres": None}
+    return defaultdict(
+        lambda: unlisted, {r["movie_id"]: r for r in read(data_dir, "movies")}
+    )
+
+
+def featured(data_dir: str, name: str = "ratings") -> list[dict]:
+    movies, rows = catalogue(data_dir), complete_rows(data_dir, name)
+    for row in rows:
+        movie = movies[row["movie_id"]]
+        year = release_year(row["movie_id"], movie["title"])
+        is_dated = year is not None and row["ts"] is not None
+        row["year_diff"] = year_of(row["ts"]) - year if is_dated else None
+        row["genres"] = movie["genres"]
+    return rows
+
+
 def root_mean_square(errors) -> float | None:
     squares = [error * error for error in errors]
     return math.sqrt(sum(squares) / len(squares)) if squares else None

@@ -13,9 +13,8 @@ from halfstar.queries.inputs import catalogue, history
 from halfstar.settings import StudySettings
 from tests import brute_force
 from tests.awkward import write_tables
-from tests.brute_force import grouped
+from tests.brute_force import featured, grouped
 from tests.comparison import assert_rows
-from tests.test_model_queries import featured
 
 DAY = 86_400
 MONDAY = date(1970, 1, 5)

@@ -10,28 +10,20 @@ import pytest
 from halfstar.models.cross_validation import cross_validate
 from halfstar.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.brute_force import KEYS, complete_rows, errors, fit, grouped, root_mean_square, score
+from tests.brute_force import (
+    KEYS,
+    catalogue,
+    complete_rows,
+    errors,
+    featured,
+    fit,
+    grouped,
+    root_mean_square,
+    score,
+)
 from tests.comparison import assert_rows, runs
 
 
-def catalogue(data_dir: str) -> dict[int, dict]:
-    unlisted = {"title": None, "genres": None}
-    return defaultdict(
-        lambda: unlisted, {r["movie_id"]: r for r in brute_force.read(data_dir, "movies")}
-    )
-
-
-def featured(data_dir: str, name: str = "ratings") -> list[dict]:
-    movies, rows = catalogue(data_dir), complete_rows(data_dir, name)
-    for row in rows:
-        movie = movies[row["movie_id"]]
-        year = brute_force.release_year(row["movie_id"], movie["title"])
-        is_dated = year is not None and row["ts"] is not None
-        row["year_diff"] = brute_force.year_of(row["ts"]) - year if is_dated else None
-        row["genres"] = movie["genres"]
-    return rows
-
-
 def movie_and_user(data_dir: str):
     return fit(complete_rows(data_dir), KEYS[:2], lam=5)
 
