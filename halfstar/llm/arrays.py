@@ -67,6 +67,14 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def byte_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Copies of short ranges of ``data``, which may overlap."""
+    parts = (
+        data[concat_ranges(starts[some], sizes[some])] for some in block_slices(sizes, 1 << 17)
+    )
+    return binary_array(np.concatenate([data[:0], *parts]), offsets_of(sizes))
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """The lists that lie between ``offsets`` in ``values``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

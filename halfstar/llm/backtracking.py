@@ -8,7 +8,8 @@ never tried again, and the time is linear in the length of the text.
 """
 
 import math
-from itertools import pairwise
+from collections import deque
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import ahocorasick
@@ -95,7 +96,8 @@ class BacktrackingEncoder:
     def __call__(self, text: str) -> list[int]:
         """The ids of ``text``, in which spaces stand as themselves."""
         # Positions count the characters after the one that a token starts with.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
+        longest: dict[int, int] = {}
+        deque(starmap(longest.setdefault, self._automaton.iter(text[::-1])), maxlen=0)
         failed = bytearray(len(text) // 8 + 1)
         chosen: list[_Token] = []
         position = len(text) - 1

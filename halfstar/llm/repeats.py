@@ -28,6 +28,7 @@ SEED_BYTES = 50
 NEIGHBOURS = 1024
 POSITIONS_PER_TASK = 1 << 40
 JOIN_BUCKET = 2048
+WINDOWS_AT_ONCE = 1 << 17
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -96,13 +97,12 @@ def _picks(texts: DataFrame, window: int) -> DataFrame:
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["bytes"], 1 << 17):
-                data, offsets = flat_bytes(batch["bytes"][block])
-                picks = winnow(data, offsets, window, gram)
+            data, offsets = flat_bytes(batch["bytes"])
+            for picks in winnow(data, offsets, window, gram, WINDOWS_AT_ONCE):
                 start = picks.first_window - offsets[picks.text_number]
                 yield pa.record_batch(
                     {
-                        "owner": batch["owner"][block].take(picks.text_number),
+                        "owner": batch["owner"].take(picks.text_number),
                         "gram": gram_hashes(data, picks.gram_start, gram),
                         "start": pa.array(start, pa.int32()),
                         "end": pa.array(start + picks.n_windows - 1 + window, pa.int32()),

@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import (
     binary_array,
+    byte_ranges,
     concat_ranges,
     flat_bytes,
     list_array,
     list_offsets,
-    offsets_of,
     run_offsets,
     whole_groups,
 )
-from halfstar.llm.columns import text_blocks
 from halfstar.llm.winnowing import gram_hashes, winnow
 from halfstar.operators.joins import lookup
 from halfstar.storage.scratch import LoopState, materialize
 
 # The most shreds of one gram that a task ranks together.
 GROUP_SHREDS = 1 << 15
+WINDOWS_AT_ONCE = 1 << 20
 
 
 def seed_ranks(strings: DataFrame, depth: int, state: LoopState) -> DataFrame:
@@ -37,8 +37,7 @@ def seed_ranks(strings: DataFrame, depth: int, state: LoopState) -> DataFrame:
 
     def shred(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch["bytes"]):
-                yield _shreds(batch[block], depth)
+            yield from _shreds(batch, depth)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_rank_groups(batch, depth) for batch in whole_groups(batches, "gram"))
@@ -58,26 +57,25 @@ def seed_ranks(strings: DataFrame, depth: int, state: LoopState) -> DataFrame:
     return runs.union(_rank_by_window(lookup(shreds, hot, "gram", "left_semi"), depth))
 
 
-def _shreds(strings: pa.RecordBatch, depth: int) -> pa.RecordBatch:
-    """The distinct shreds of a block, each with the positions at which it starts."""
+def _shreds(strings: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
+    """Shreds with the positions at which they start. Equal ones that lie close become one row."""
     gram = -(-depth // 3)
     data, offsets = flat_bytes(strings["bytes"])
-    picks = winnow(data, offsets, depth, gram)
-    sizes = picks.n_windows + depth - 1
-    shreds = binary_array(data[concat_ranges(picks.first_window, sizes)], offsets_of(sizes))
-    distinct = shreds.dictionary_encode()
-    codes = distinct.indices.to_numpy()
-    order = np.argsort(codes, kind="stable")
-    copies = run_offsets(codes[order])
     to_position = strings["position"].to_numpy() - offsets[:-1]
-    positions = picks.first_window + to_position[picks.text_number]
-    return pa.record_batch(
-        {
-            "gram": gram_hashes(data, picks.gram_start[order[copies[:-1]]], gram),
-            "bytes": distinct.dictionary.cast(pa.binary()),
-            "positions": list_array(positions[order], copies),
-        }
-    )
+    for picks in winnow(data, offsets, depth, gram, WINDOWS_AT_ONCE):
+        sizes = picks.n_windows + depth - 1
+        shreds = byte_ranges(data, picks.first_window, sizes).dictionary_encode()
+        codes = shreds.indices.to_numpy()
+        order = np.argsort(codes, kind="stable")
+        copies = run_offsets(codes[order])
+        positions = picks.first_window + to_position[picks.text_number]
+        yield pa.record_batch(
+            {
+                "gram": gram_hashes(data, picks.gram_start[order[copies[:-1]]], gram),
+                "bytes": shreds.dictionary.cast(pa.binary()),
+                "positions": list_array(positions[order], copies),
+            }
+        )
 
 
 def _rank_groups(shreds: pa.RecordBatch, depth: int) -> pa.RecordBatch:

@@ -4,7 +4,7 @@ After Schleimer, Wilkerson and Aiken, "Winnowing: Local Algorithms for Document
 (2003). Neighbouring windows mostly pick the same gram, so the picks are few.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +25,22 @@ class Picks(NamedTuple):
     text_number: np.ndarray
 
 
-def winnow(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Picks:
-    """The picks of all windows that lie within one of the texts between ``offsets`` in ``data``."""
-    if len(data) < window:
-        return Picks(*np.zeros((4, 0), np.int64))
+def winnow(
+    data: np.ndarray, offsets: np.ndarray, window: int, gram: int, windows_at_once: int
+) -> Iterator[Picks]:
+    """The picks of all windows that lie within one of the texts between ``offsets`` in ``data``.
+
+    They come slice by slice, so a long text needs no more memory than a short one.
+    """
+    for start in range(0, len(data) - window + 1, windows_at_once):
+        part = data[start : start + windows_at_once + window - 1]
+        first, count, picked, text = _picks(
+            part, (offsets - start).clip(0, len(part)), window, gram
+        )
+        yield Picks(start + first, count, start + picked, text)
+
+
+def _picks(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Picks:
     n_grams = len(data) - gram + 1
     hashes = _fold(data.astype(np.uint32), min(gram, ORDER_BYTES), _combine)[:n_grams]
     order = hashes.astype(np.uint64) << np.uint64(32) | np.arange(n_grams, dtype=np.uint64)
@@ -46,8 +58,7 @@ def winnow(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Pic
 def gram_hashes(data: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
     """Signed 64-bit hashes of the grams at ``starts``."""
     padded = np.zeros((len(starts), -(-gram // 8) * 8), np.uint8)
-    if len(starts):
-        padded[:, :gram] = sliding_window_view(data, gram)[starts]
+    padded[:, :gram] = sliding_window_view(data, gram)[starts]
     hashes = np.ones(len(starts), np.uint64)
     for word in padded.view(np.uint64).T:
         hashes = mix64(hashes + word)

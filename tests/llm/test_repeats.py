@@ -69,6 +69,11 @@ def test_the_threshold_is_exact_and_documents_are_not_joined(documents):
     assert spans_of(documents([*texts, very_long])) == expected
 
 
+def test_a_long_periodic_text_repeats_itself(documents):
+    texts = ["z" * 200, "y" * 201, "<" + "a" * 140_000 + ">", "tick tock " * 9000]
+    assert spans_of(documents(texts)) == [[], [(0, 201)], [(1, 140_001)], [(0, 90_000)]]
+
+
 def test_removal_keeps_rows_columns_and_whole_characters(documents, cluttered):
     shared, twice = prose(1, 60), prose(2, 60)
     # é and è share their first byte, and é and ũ their last.
@@ -104,10 +109,10 @@ def test_the_query_equals_brute_force(spark, corpus_dir, corpus):
 def test_every_window_picks_once_and_equal_windows_pick_alike(texts, gram, slack):
     joined, window = "".join(texts).encode(), gram + slack
     offsets = offsets_of(np.array([len(text) for text in texts]))
-    picks = winnow(np.frombuffer(joined, np.uint8), offsets, window, gram)
-    insets = [
-        (at, pick - at) for first, n, pick, _ in zip(*picks) for at in range(first, first + n)
-    ]
+    slices = winnow(np.frombuffer(joined, np.uint8), offsets, window, gram, windows_at_once=23)
+    runs = [run for picks in slices for run in zip(*picks)]
+    assert all(offsets[text] <= first < offsets[text + 1] for first, _, _, text in runs)
+    insets = [(at, pick - at) for first, n, pick, _ in runs for at in range(first, first + n)]
     starts = [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - window + 1)]
     assert [at for at, _ in insets] == starts
     by_content = {(joined[at : at + window], inset) for at, inset in insets}
