@@ -1,7 +1,7 @@
 """Fast encoding with a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
 
 import json
-from functools import cached_property
+from functools import cache, cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -46,18 +46,17 @@ class BytePairEncoder:
         by_rank = tiktoken.Encoding(
             "words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
+        # Nothing here may refer back to ``self``: a cycle would keep the words of a finished task
+        # in memory until the garbage collector happens to run.
+        added, library = self._added, cache(partial(Tokenizer.from_str, self._definition))
 
         def encode_word(word: str) -> list[int]:
-            if len(word) > LONG_WORD or any(map(word.__contains__, self._added)):
-                return self._tokenizer.encode(word, add_special_tokens=False).ids
+            if len(word) > LONG_WORD or any(map(word.__contains__, added)):
+                return library().encode(word, add_special_tokens=False).ids
             return by_rank.encode_ordinary(word)
 
         return WordwiseEncoder(_white_space_starts, encode_word)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
-
 
 def _white_space_starts(data: np.ndarray) -> np.ndarray:
     """Spaces and line feeds after a visible character, where the pattern always splits."""
