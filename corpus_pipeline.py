@@ -5,6 +5,9 @@ kept. All but the last return the columns that they were given, extra ones inclu
 turns an empty table into an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,26 @@ from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import BYTE_PAIR_VOCABULARY, read_table, vocabulary_path
 from halfstar.storage.scratch import LoopState
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session pass texts to Python in small batches, unless it sets a size of its own.
+
+    A task holds several copies of a batch outside the heap, and Spark's default size is 64 MB.
+    """
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, learned from their own ``lang`` labels, rejects.
 
@@ -27,6 +49,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.where(~identify_language("text", train_language_model(docs)).rejected)
 
 
+@_in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group, once even if its row repeats.
 
@@ -35,6 +58,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of the passages that repeat, and drop the documents left blank.
 
@@ -44,12 +68,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return shortened.where(F.col("text").rlike(r"\S"))
 
 
+@_in_small_batches
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask the credentials in every document. All rows stay, and a null text becomes empty."""
     masked = docs.withColumn("text", redacted("text"))
     return masked.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
