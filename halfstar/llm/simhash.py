@@ -69,8 +69,10 @@ def drop_near_duplicates(
     """One whole row of each of the ``near_duplicate_groups``: one with the least id."""
     _, leaders = _group(docs, shingle_words, max_distance)
     key = unused_name(docs, "key")
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(leaders.select("leader").toDF(key).distinct(), key, "left_semi").drop(key)
+    # With a plain key and an inner join, one shuffle of the texts serves both steps.
+    distinct = docs.withColumn(key, document_key().cast("string")).dropDuplicates([key])
+    kept = leaders.select(F.col("leader").cast("string").alias(key)).distinct()
+    return distinct.join(kept, key).drop(key)
 
 
 def _group(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
