@@ -17,7 +17,7 @@ from halfstar.llm.arrays import list_array, list_offsets, offsets_of, segment_nu
 from halfstar.llm.columns import text_blocks, whole_text
 from halfstar.llm.words import WORD_BLOCK_BYTES
 
-SHARD_PIECES = 16_384
+SHARD_DOCUMENTS = 8192
 _LAST_RESORT, _NO_SEQUENCE = 1 << 50, 1 << 60
 
 
@@ -126,9 +126,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
             places = [pa.array(sequence_ids, pa.int64()), pa.array(offsets, pa.int64())]
             yield pa.record_batch([batch["row"], *places], ["row", "sequence_id", "offset"])
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards)).alias("shard")
+    shard = F.pmod(F.hash("doc_id", "piece"), F.lit(n_shards)).alias("shard")
     dealt = pieces.select(shard, "length", F.struct("*").alias("row"))
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "row")
+    dealt = dealt.repartitionById(n_shards, "shard")
+    ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "row")
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     row = F.col("row").dropFields("sequence_id", "offset").alias("row")
     placed = ordered.mapInArrow(pack, schema).select(row, "sequence_id", "offset")
@@ -144,11 +145,11 @@ def pack_documents(
 ) -> DataFrame:
     """The rows of ``cut_into_pieces`` with their ``sequence_id`` and gapless ``offset``.
 
-    A shard takes about ``SHARD_PIECES`` documents, so there are more shards, not larger ones, as
+    A shard takes about ``SHARD_DOCUMENTS`` documents, so there are more shards, not larger ones, as
     the corpus grows. An empty table gives no rows.
     """
     pieces = cut_into_pieces(docs, encode, capacity, end_id)
-    n_shards = max(1, math.ceil(docs.count() / SHARD_PIECES))
+    n_shards = max(1, math.ceil(docs.count() / SHARD_DOCUMENTS))
     return pack_pieces(pieces if with_ids else pieces.drop("ids"), capacity, n_shards)
 
 
