@@ -77,7 +77,8 @@ def credential_spans(text: Column | str, reach: int = REACH) -> Column:
     Strong parts are always reported. A weak secret needs an identifier or an endpoint at most
     ``reach`` characters away in its scope, and a weak identifier or endpoint needs a secret there;
     ``linked`` says whether a part has such a partner. A null or empty text gives an empty array,
-    and a text of any length is scanned whole.
+    and a text of any length is scanned whole. Repeated rows get the same value, other columns play
+    no part, and an empty table stays empty.
     """
     span_type = pa.struct(
         {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked": pa.bool_()}

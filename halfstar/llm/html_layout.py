@@ -26,6 +26,7 @@ def visible_text(html: Column | str) -> Column:
     Scripts, styles, comments, the title, and elements hidden by an attribute or an inline style are
     left out; style sheets are not applied. Everything else is kept, navigation included. Broken
     markup of any length or depth is repaired, never refused. Null or empty HTML gives empty text.
+    Repeated rows get the same value, other columns play no part, and an empty table stays empty.
     """
     return map_texts(html, lambda pages: pa.array(map(render, pages.to_pylist())), "string")
 

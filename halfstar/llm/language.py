@@ -83,7 +83,8 @@ def identify_language(
     The score is the calibrated probability of being right, and a text is rejected if that is below
     ``min_confidence``. Unseen subwords weigh nothing, so unknown scripts and even mixtures score
     low. A tie goes to the first language by name. A null text, one without a letter, and any text
-    under a model without languages is ``und``, scores 0 and is rejected.
+    under a model without languages is ``und``, scores 0 and is rejected. Repeated rows get the same
+    value, other columns play no part, and an empty table stays empty.
     """
 
     def identify(texts: pa.Array) -> pa.Array:

@@ -43,7 +43,8 @@ def nearest_neighbours(
     cosine in double precision, and ties go to the smaller id. A query never finds its own id or a
     vector of another length, and gets fewer rows if there are fewer candidates. Rows take no part
     if the id is null, or the vector is null, empty, zero, or has a null or non-finite component. An
-    id that is repeated counts once, with its best score.
+    id that is repeated counts once, with its best score. If either table is empty, there are no
+    rows.
     """
     n_shards = max(1, math.ceil(vectors.count() / settings.shard_size))
     n_blocks = max(1, math.ceil(queries.count() / settings.block_size))

@@ -85,7 +85,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 100_00
 
     Only the text decides a score, so equal texts score alike, and null scores like empty. Repeated
     rows and null ids are scored like any other; labels without a document are ignored, and so are
-    other columns.
+    other columns. Texts of any length count in full, and an empty table gives no rows.
     """
     measured = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")))
     examples = measured.join(labels.select("doc_id", "label").distinct(), "doc_id")

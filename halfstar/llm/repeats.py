@@ -41,7 +41,9 @@ def with_repeats(
     this document or another. All occurrences count, overlapping ones too, so no tie has to be
     broken; no string crosses documents. Null, empty and short texts get no spans. Repeated rows are
     copies of each other, and a null id is an id like any other. ``seed_bytes`` is the depth at
-    which doubling starts; it changes the cost, not the result.
+    which doubling starts; it changes the cost, not the result. Texts may have any length, and an
+    empty table stays empty. Other columns pass through, except one called ``name``, which is
+    replaced.
     """
     texts = docs.select(document_key().alias("key"), text_bytes("text").alias("bytes"))
     steps, lasting = LoopState(), LoopState()

@@ -33,13 +33,11 @@ def bounded_sample(
     """
     size = F.lit(0) if row_bytes is None else row_bytes
     drawn = rows.select(turn.alias("turn"), size.alias("size"), F.struct("*").alias("row"))
+    delay = F.greatest(F.lit(1), F.col("size") / (LARGE_ROW_SHARE * max_bytes + 1))
+    # Rows whose turn lies beyond the bound are dropped where they are read.
+    in_time = drawn.where(F.col("turn") < max_rows)
     with scratch_scope():
-        # Rows whose turn lies beyond the bound are dropped where they are read.
-        delay = F.greatest(F.lit(1), F.col("size") / (LARGE_ROW_SHARE * max_bytes + 1))
-        early = drawn.where(F.col("turn") < max_rows).withColumn(
-            "turn", (F.col("turn") + 1) * delay
-        )
-        early = materialize(early)
+        early = materialize(in_time.withColumn("turn", (F.col("turn") + 1) * delay))
         first = early.select("turn", "size").orderBy("turn", "size").limit(max_rows).toArrow()
         n_rows = int(np.searchsorted(np.cumsum(first["size"].to_numpy()), max_bytes, side="right"))
         last_turn = float(first["turn"].to_numpy()[:n_rows].max(initial=-1))

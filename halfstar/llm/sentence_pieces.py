@@ -22,7 +22,8 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, as the sentencepiece library gives them, without begin or end id.
 
     A null or empty text has no ids. Characters without a piece are spelled in byte pieces. Time is
-    linear in the text's length, and equal scores merge leftmost first.
+    linear in the text's length, and equal scores merge leftmost first. Repeated rows get the same
+    value, other columns play no part, and an empty table stays empty.
     """
     return map_texts(text, _Encoder(model), "array<int>", WORD_BLOCK_BYTES)
 

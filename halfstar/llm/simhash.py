@@ -56,6 +56,7 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the least
     id that links lead to, the row's own included. No link is missed. Texts without words link like
     any other, and so do repeated rows and null ids; a group with only null ids has a null name.
+    Texts of any length count in full, and an empty table gives no rows.
     """
     signed, leaders = _group(docs, shingle_words, max_distance)
     return signed.join(leaders, "fingerprint").select(

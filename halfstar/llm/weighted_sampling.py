@@ -28,7 +28,8 @@ def text_signature(text: Column | str, n_samples: int = N_SAMPLES, seed: int = 0
     """The signature of a whole text: ``n_samples`` integers.
 
     Its terms are its lower-cased words, each weighing one plus the logarithm of its count. Equal
-    texts get equal signatures. A null text, or one without words, gets all zeros.
+    texts get equal signatures. A null text, or one without words, gets all zeros. Repeated rows get
+    the same value, other columns play no part, and an empty table stays empty.
     """
     sampler = _Sampler(n_samples, seed)
 
