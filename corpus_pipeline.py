@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is called as ``stage(spark, docs, sf_dir)`` and works on all rows that the one before it
-kept. All but the last return the columns that they were given, extra ones included. Every stage
-turns an empty table into an empty table.
+kept. All but the last return the columns that they were given, extra ones of any name included.
+Every stage takes texts of any length whole, accepts nulls in any column, and turns an empty table
+into an empty table.
 """
 
 from collections.abc import Callable
