@@ -32,7 +32,7 @@ from halfstar.llm.seed_ranks import seed_ranks
 from halfstar.storage.scratch import LoopState
 
 # Tasks pair ranks page by page of positions, and rank again block by block of ranks.
-PAGE = 1 << 18
+PAGE = 1 << 15
 BLOCK = 1 << 10
 RANKS_AT_ONCE = 1 << 18
 
