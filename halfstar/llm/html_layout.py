@@ -16,6 +16,9 @@ COLUMN_GAP = 2
 # Longer lines stick out of their cell, so that one of them can't pad a whole table.
 WIDEST_COLUMN = 80
 WIDEST_SPAN = 64
+# Cells further right follow each other unaligned. Padding them would take quadratic space and time.
+WIDEST_TABLE = 1000
+ALIGNED_COLUMNS = 256
 _SPACES = re.compile(r"  +")
 _SPACE_LIKE = "\t\n\f\r"
 
@@ -160,7 +163,8 @@ def _draw_table(table: Element, canvas: _Canvas, keeps_spaces: bool) -> None:
         starts += [starts[-1]] * (cell.end_column + 1 - len(starts))
         if cell.lines:
             width = min(max(map(_width, cell.lines)), WIDEST_COLUMN)
-            starts[-1] = max(starts[-1], starts[cell.first_column] + width + COLUMN_GAP)
+            end = min(starts[cell.first_column] + width + COLUMN_GAP, WIDEST_TABLE)
+            starts[-1] = max(starts[-1], end)
     for row in grid:
         for line in _row_lines(row, starts):
             canvas.write(line + "\n", keeps_spaces=True)
@@ -190,7 +194,7 @@ def _place_cells(rows: list[list[Element]], keeps_spaces: bool) -> list[list[_Ce
                 column += 1
             end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
             taken_until |= dict.fromkeys(
-                range(column, end), row_number + _number(cell, "rowspan", 1)
+                range(column, min(end, ALIGNED_COLUMNS)), row_number + _number(cell, "rowspan", 1)
             )
             alignment = cell.style.get("text-align", cell.attributes.get("align", "")).lower()
             cells.append(_Cell(column, end, _lines_of(cell, keeps_spaces), alignment))

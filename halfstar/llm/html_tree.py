@@ -1,9 +1,11 @@
 """Building the tree of what a page shows, from HTML as sloppy as browsers accept."""
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements by how the HTML standard parses and displays them.
@@ -50,6 +52,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number with thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element(NamedTuple):
@@ -59,6 +63,7 @@ class Element(NamedTuple):
     attributes: dict[str, str]
     style: dict[str, str]
     children: list
+    serial: int = 0
     is_displayed: bool = True
     is_visible: bool = True
 
@@ -69,7 +74,7 @@ def build_tree(html: str) -> Element:
     builder, at = _Builder(), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
-            builder.text(unescape(html[at : markup.start()]))
+            builder.text(_unescaped(html[at : markup.start()]))
         at = markup.end()
         is_end, tag, attributes = markup[1], (markup[2] or "").lower(), markup[3]
         if is_end:
@@ -77,18 +82,24 @@ def build_tree(html: str) -> Element:
         elif tag and builder.start(tag, attributes) and tag in RAW_TEXT:
             closing = re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE).search(html, at)
             raw, at = html[at : closing.start()], closing.start()
-            builder.text(unescape(raw) if tag == "textarea" else raw)
-    builder.text(unescape(html[at:]))
+            builder.text(_unescaped(raw) if tag == "textarea" else raw)
+    builder.text(_unescaped(html[at:]))
     return builder.root
 
 
+def _unescaped(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Builder:
     """Keeps the stack of open elements, and supplies the tags that a page leaves out."""
 
     def __init__(self) -> None:
         self.root = Element("html", {}, {}, [])
         self._stack = [self.root]
-        self._open: Counter[str] = Counter()
+        self._serials = count(1)
+        # By tag, the serials of its open elements, so that no search walks down the stack.
+        self._open: defaultdict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         if text and self._stack[-1].is_displayed and self._stack[-1].is_visible:
@@ -115,7 +126,7 @@ class _Builder:
         if tag in VOID or (is_foreign and source.endswith("/")):
             return False
         self._stack.append(element)
-        self._open[tag] += 1
+        self._open[tag].append(element.serial)
         return True
 
     def end(self, tag: str) -> None:
@@ -135,7 +146,7 @@ class _Builder:
 
     def _element(self, tag: str, source: str) -> Element:
         found = reversed(_ATTRIBUTE.findall(source))
-        attributes = {name.lower(): unescape("".join(value)) for name, *value in found}
+        attributes = {name.lower(): _unescaped("".join(value)) for name, *value in found}
         declarations = (
             part.partition(":") for part in attributes.get("style", "").lower().split(";")
         )
@@ -149,34 +160,35 @@ class _Builder:
             or style.get("display") == "none"
             or style.get("opacity") in ("0", "0.0", "0%")
             or (tag == "dialog" and "open" not in attributes)
-            or (tag in UNSHOWN_IN_SVG and self._open["svg"] > 0)
+            or (tag in UNSHOWN_IN_SVG and self._open["svg"])
         )
         inherited = "visible" if parent.is_visible else "hidden"
         is_visible = style.get("visibility", inherited) not in ("hidden", "collapse")
-        return Element(
-            tag, attributes, style, [], parent.is_displayed and not is_hidden, is_visible
-        )
+        is_displayed = parent.is_displayed and not is_hidden
+        return Element(tag, attributes, style, [], next(self._serials), is_displayed, is_visible)
 
     def _append(self, child: Element | str) -> None:
         self._stack[min(len(self._stack) - 1, MAX_DEPTH)].children.append(child)
 
     def _find(self, tags: Collection[str], stops: Collection[str]) -> int:
         """The depth of the innermost of ``tags`` that is open inside all ``stops``, or else 0."""
-        if any(map(self._open.get, tags)):
-            for depth in range(len(self._stack) - 1, max(len(self._stack) - MAX_DEPTH, 0), -1):
-                if self._stack[depth].tag in tags:
-                    return depth
-                if self._stack[depth].tag in stops:
-                    break
-        return 0
+        if self._stack[-1].tag in tags:
+            return len(self._stack) - 1
+        serial = self._innermost(tags)
+        if not serial or serial < self._innermost(stops):
+            return 0
+        return bisect_left(self._stack, serial, key=lambda element: element.serial)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([0, *[serials[-1] for serials in map(self._open.get, tags) if serials]])
 
     def _close(self, tags: Collection[str], stops: Collection[str]) -> bool:
         depth = self._find(tags, stops)
         while 0 < depth < len(self._stack):
-            self._open[self._stack.pop().tag] -= 1
+            self._open[self._stack.pop().tag].pop()
         return depth > 0
 
     def _lift_out(self, tag: str) -> None:
         """End a misnested inline element, but leave the blocks that began inside it open."""
         if depth := self._find((tag,), SCOPES):
-            self._open[self._stack.pop(depth).tag] -= 1
+            self._open[self._stack.pop(depth).tag].pop()

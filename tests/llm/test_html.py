@@ -72,6 +72,22 @@ def test_any_depth_is_rendered(opening):
     assert render(f"{opening}x " * 5000).count("x") == 5000
 
 
+@pytest.mark.parametrize("tag", ["div hidden", "span hidden", "template"])
+def test_hiding_ends_however_many_tags_were_left_open(tag):
+    assert render(f"a<{tag}>{'<font>no' * 5000}</{tag.split()[0]}>b") == "ab"
+
+
+def test_character_references_may_have_any_length():
+    assert render(f"a&#{'0' * 5000}66;<i title='&#{'1' * 5000};'>&#{'1' * 5000};") == "aB\ufffd"
+
+
+@pytest.mark.parametrize("cells", [("<tr><td rowspan=99999>x", ""), ("<td>x", "x<br>")])
+def test_a_table_grows_in_proportion_to_its_source(cells):
+    small, large = ("<table>" + "".join(cell * n for cell in cells) for n in (2000, 8000))
+    assert render(large).count("x") == large.count("x")
+    assert len(render(large)) < 4.5 * len(render(small))
+
+
 def test_odd_rows_are_rendered(documents, cluttered):
     long = prose(1, 300_000)
     pages = cluttered(documents([None, "", "<p>", "<p>a", "<p>a", f"<td>{long}<td>end"]))
