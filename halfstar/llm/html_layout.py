@@ -2,6 +2,8 @@
 
 import re
 import unicodedata
+from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +21,11 @@ WIDEST_SPAN = 64
 # Cells further right follow each other unaligned. Padding them would take quadratic space and time.
 WIDEST_TABLE = 1000
 ALIGNED_COLUMNS = 256
+# Roman numerals and their values.
+NUMERALS = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
+    "x": 10, "ix": 9, "v": 5, "iv": 4, "i": 1,
+}
 _SPACES = re.compile(r"  +")
 _SPACE_LIKE = "\t\n\f\r"
 
@@ -26,10 +33,11 @@ _SPACE_LIKE = "\t\n\f\r"
 def visible_text(html: Column | str) -> Column:
     """The text that a page shows, with blank lines between paragraphs, lists and aligned tables.
 
-    Scripts, styles, comments, the title, and elements hidden by an attribute or an inline style are
-    left out; style sheets are not applied. Everything else is kept, navigation included. Broken
-    markup of any length or depth is repaired, never refused. Null or empty HTML gives empty text.
-    Repeated rows get the same value, other columns play no part, and an empty table stays empty.
+    Scripts, styles, comments, the title, and elements hidden by an attribute, an inline style or a
+    plain rule of the page's own style sheets are left out. Everything else is kept, navigation and
+    folded details included. Broken markup of any length or depth is repaired, never refused. Null
+    or empty HTML gives empty text. Repeated rows get the same value, other columns play no part,
+    and an empty table stays empty.
     """
     return map_texts(html, lambda pages: pa.array(map(render, pages.to_pylist())), "string")
 
@@ -39,6 +47,15 @@ def render(html: str) -> str:
     return "\n".join(_lines_of(build_tree(html), keeps_spaces=False))
 
 
+@dataclass
+class _Numbering:
+    """The next number of an ordered list. ``kind`` is the list's ``type``: 1, a, A, i or I."""
+
+    number: int
+    step: int
+    kind: str
+
+
 class _Canvas:
     """Lines of text, and the line in progress. Margins between blocks collapse into one."""
 
@@ -46,8 +63,8 @@ class _Canvas:
         self.lines: list[str] = []
         # Each open block indents by its prefix; an item's marker turns blank after its first line.
         self.prefixes: list[str] = []
-        # The next number of each open list; None for bullets.
-        self.numbers: list[int | None] = []
+        # The numbering of each open list; None for bullets.
+        self.numbers: list[_Numbering | None] = []
         self._line: list[str] = []
         self._wants_blank = False
 
@@ -120,7 +137,7 @@ def _draw(element: Element, canvas: _Canvas, keeps_spaces: bool) -> None:
     canvas.break_block(is_spaced)
     canvas.prefixes.append(_marker(element, canvas) if tag == "li" else "  " * (tag in INDENTED))
     if tag in LISTS:
-        canvas.numbers.append(_number(element, "start", 1) if tag == "ol" else None)
+        canvas.numbers.append(_numbering(element) if tag == "ol" else None)
         _draw_all(children, canvas, keeps_spaces)
         canvas.numbers.pop()
     elif tag == "table":
@@ -136,12 +153,35 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
+def _numbering(items: Element) -> _Numbering:
+    kind = items.attributes.get("type", "1")
+    if "reversed" not in items.attributes:
+        return _Numbering(_number(items, "start", 1), 1, kind)
+    n_items = sum(isinstance(child, Element) and child.tag == "li" for child in items.children)
+    return _Numbering(_number(items, "start", n_items), -1, kind)
+
+
 def _marker(item: Element, canvas: _Canvas) -> str:
-    if not canvas.numbers or canvas.numbers[-1] is None:
+    numbering = canvas.numbers[-1] if canvas.numbers else None
+    if numbering is None:
         return "* "
-    number = _number(item, "value", canvas.numbers[-1])
-    canvas.numbers[-1] = number + 1
-    return f"{number}. "
+    number = _number(item, "value", numbering.number)
+    numbering.number = number + numbering.step
+    return f"{_spelled(number, item.attributes.get('type', numbering.kind))}. "
+
+
+def _spelled(number: int, kind: str) -> str:
+    """A number in letters or Roman numerals, or in digits where those can't express it."""
+    label, rest = "", number
+    if kind in ("a", "A"):
+        while rest > 0:
+            rest, letter = divmod(rest - 1, len(ascii_lowercase))
+            label = ascii_lowercase[letter] + label
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for numeral, value in NUMERALS.items():
+            times, rest = divmod(rest, value)
+            label += numeral * times
+    return (label.upper() if kind.isupper() else label) or str(number)
 
 
 class _Cell(NamedTuple):

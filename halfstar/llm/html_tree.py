@@ -8,6 +8,8 @@ from html import unescape
 from itertools import count
 from typing import NamedTuple
 
+from halfstar.llm.html_styles import StyleSheet
+
 # Elements by how the HTML standard parses and displays them.
 VOID = set("area base br col embed frame hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title xmp".split())
@@ -54,10 +56,11 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Eight digits already lie beyond Unicode, and Python refuses to read a number with thousands.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_NO_RULES = StyleSheet()
 
 
 class Element(NamedTuple):
-    """A node. ``style`` holds its inline declarations, and ``children`` elements and texts."""
+    """A node. ``style`` holds its declared properties, and ``children`` elements and texts."""
 
     tag: str
     attributes: dict[str, str]
@@ -71,7 +74,15 @@ class Element(NamedTuple):
 def build_tree(html: str) -> Element:
     """The displayed elements and visible texts of a page. Any string gives a tree."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    builder, at = _Builder(), 0
+    root, sources = _parse(html, _NO_RULES)
+    # A sheet also governs the elements before it, so applying one takes a second pass.
+    sheet = StyleSheet(sources)
+    return _parse(html, sheet)[0] if sheet else root
+
+
+def _parse(html: str, sheet: StyleSheet) -> tuple[Element, list[str]]:
+    """The tree under a given sheet, and the sources of the page's own sheets."""
+    builder, at = _Builder(sheet), 0
     while markup := _MARKUP.search(html, at):
         if markup.start() > at:
             builder.text(_unescaped(html[at : markup.start()]))
@@ -84,7 +95,7 @@ def build_tree(html: str) -> Element:
             raw, at = html[at : closing.start()], closing.start()
             builder.text(_unescaped(raw) if tag == "textarea" else raw)
     builder.text(_unescaped(html[at:]))
-    return builder.root
+    return builder.root, builder.sheet_sources
 
 
 def _unescaped(text: str) -> str:
@@ -94,15 +105,21 @@ def _unescaped(text: str) -> str:
 class _Builder:
     """Keeps the stack of open elements, and supplies the tags that a page leaves out."""
 
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
         self.root = Element("html", {}, {}, [])
+        self.sheet_sources: list[str] = []
+        self._sheet = sheet
         self._stack = [self.root]
         self._serials = count(1)
         # By tag, the serials of its open elements, so that no search walks down the stack.
         self._open: defaultdict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
-        if text and self._stack[-1].is_displayed and self._stack[-1].is_visible:
+        parent = self._stack[-1]
+        if parent.tag == "style" and not self._open["template"]:
+            is_general = parent.attributes.get("media", "").strip().lower() in ("", "all", "screen")
+            self.sheet_sources.append(text if is_general else f"@media {{{text}}}")
+        elif text and parent.is_displayed and parent.is_visible:
             self._append(text)
 
     def start(self, tag: str, source: str = "") -> bool:
@@ -147,12 +164,7 @@ class _Builder:
     def _element(self, tag: str, source: str) -> Element:
         found = reversed(_ATTRIBUTE.findall(source))
         attributes = {name.lower(): _unescaped("".join(value)) for name, *value in found}
-        declarations = (
-            part.partition(":") for part in attributes.get("style", "").lower().split(";")
-        )
-        style = {
-            name.strip(): value.split("!")[0].strip() for name, _, value in declarations if value
-        }
+        style = self._sheet.style(tag, attributes)
         parent = self._stack[-1]
         is_hidden = (
             tag in UNSHOWN

@@ -22,6 +22,10 @@ LAYOUTS = {
     "<ul><li>a<br>b<ol start=9><li>c<li>d<li value=1><p>e</ol><li>f</ul>": (
         "* a\n  b\n  9. c\n  10. d\n\n  1. e\n\n* f"
     ),
+    "<ol type=A start=26><li>a<li>b<li value=0>c<li type=i value=1994>d</ol>": (
+        "Z. a\nAA. b\n0. c\nmcmxciv. d"
+    ),
+    "<ol reversed><li>a<li hidden>no<li>b<li>c</ol>": "3. a\n2. b\n1. c",
     "<table><tr><th>name<th>n<tr><td>a<td align=right>1<tr><td>漢字漢<td>100</table>": (
         "name    n\na         1\n漢字漢  100"
     ),
@@ -39,6 +43,22 @@ HIDING = [
     "a<span STYLE='color:red; DISPLAY: None !important'>no</span>b<script>no",
     "<span style='visibility:hidden'>no<i style='visibility:visible'>a</i></span>b",
     "a<img alt='no >' src=x><input type=hidden value=no><svg><title>no</title><path/></svg>b<i x='",
+    "a<i style='visibility:hidden'><b style='visibility:inherit'>no</b></i>b",
+    "<style>.ad, #top, U { display: none }</style>a<i class='x ad'>no</i><i id=top>no</i>b<u>no",
+    "a<i class=ad>no</i>b<style>@import 'x'; /* {} */ i.ad{color:red;visibility:hidden}</style>",
+    "<style>.tab.on{display:block} .tab{display:none}</style>a<i class='tab on'>b<i class=tab>no",
+    "<style>i{display:none} u{display:none!important}</style>a<i style=display:inline>b"
+    "<u style=display:inline>no",
+]
+# Sheets that don't surely hide the element <i class=x>.
+DOUBTFUL_SHEETS = [
+    "<style>nav .x, .x:hover, .x::before, .x.y, .X, b.x, body {display:none}</style>",
+    "<style>@media print { .x {display:none} }</style>",
+    "<style media=print>.x {display:none}</style>",
+    "<style>.x {display:none} @media (min-width: 9em) { .x {display:block} }</style>",
+    "<style>body > .x {display:inline} .x {display:none}</style>",
+    "<template><style>.x {display:none}</style></template><!-- <style>.x {display:none} -->",
+    "<style>}} .x {{ display:none</style>",
 ]
 
 
@@ -52,6 +72,11 @@ def test_hidden_text_is_left_out(html):
     assert render(html) == "ab"
 
 
+@pytest.mark.parametrize("sheet", DOUBTFUL_SHEETS)
+def test_in_doubt_the_text_is_kept(sheet):
+    assert render(f"{sheet}<body>a<i class=x>b</i>") == "ab"
+
+
 def test_an_implied_end_also_ends_hiding():
     html = "<p hidden>no<p>a<ul><li hidden>no<li>b</ul><table><tr hidden><td>no<tr><td>c</table>"
     assert render(html) == "a\n\n* b\n\nc"
