@@ -26,7 +26,8 @@ LONGEST_SUBWORD = 4
 BUCKET_BITS = 18
 DIMENSIONS = 16
 EMBEDDING_RATE, OUTPUT_RATE = 8.0, 0.02
-LONGEST_PASSAGE = 128
+# A training step takes at most so many words, and so many characters from anywhere in each.
+LONGEST_PASSAGE, LONGEST_WORD = 128, 64
 # Every so many documents of the sample, one is kept back for calibration.
 CALIBRATION_EVERY = 8
 CALIBRATION_PASSAGES = 2000
@@ -47,8 +48,9 @@ def train_language_model(
 
     Training sees a repeatable sample of whole texts: at most ``max_documents`` and ``max_bytes``,
     shared evenly among the languages. Each step of stochastic gradient descent takes a passage of
-    random length from anywhere in one of them, so that short texts are learned as well. Texts
-    without letters are skipped. Without any example, the model knows no language.
+    random length from anywhere in one of them, so that short texts are learned as well. A step's
+    cost is bounded even in scripts without spaces. Texts without letters are skipped. Without any
+    example, the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     sizes = materialize(key_counts(labelled, "lang"))
@@ -162,9 +164,9 @@ class _Passages:
         length = min(int(LONGEST_PASSAGE ** self.random.random()), end - first)
         start = self.random.integers(first, end - length + 1)
         words = self._words.codes[start : start + length]
-        buckets = self._buckets.take(
-            concat_ranges(self._offsets[words], self._sizes[words]), axis=1
-        )
+        sizes = np.minimum(self._sizes[words], LONGEST_WORD)
+        starts = self._offsets[words] + self.random.integers(self._sizes[words] - sizes + 1)
+        buckets = self._buckets.take(concat_ranges(starts, sizes), axis=1)
         buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
         return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 

@@ -53,6 +53,17 @@ def test_scores_say_how_often_short_texts_are_right(documents, model):
     assert is_right[rejected].mean() < 0.7 < 0.9 < is_right[~rejected].mean()
 
 
+def test_long_texts_without_spaces_are_learned_to_their_end(documents, table):
+    def unspaced(seed: int, n_words: int, lang: str) -> str:
+        return "".join(prose(seed, n_words, ALPHABETS[lang]).split())
+
+    rows = [(n, "z" * 500 + unspaced(n, 100_000, lang), lang) for n, lang in enumerate(ALPHABETS)]
+    model = train_language_model(table(LABELLED, rows), n_steps=5000)
+    texts = documents([unspaced(9, 40, lang) for lang in ALPHABETS])
+    found = values_of(texts, identify_language("text", model))
+    assert [guess.lang for guess in found if not guess.rejected] == list(ALPHABETS)
+
+
 def test_without_examples_no_language_is_known(documents, table):
     model = train_language_model(table(LABELLED, []))
     assert values_of(documents(["text"]), identify_language("text", model)) == [("und", 0.0, True)]
