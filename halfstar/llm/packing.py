@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from halfstar.llm.arrays import list_array, list_offsets, offsets_of, segment_numbers
 from halfstar.llm.columns import text_blocks, whole_text
 from halfstar.llm.words import WORD_BLOCK_BYTES
+from halfstar.operators.partitioning import shuffle_partitions
 
 SHARD_DOCUMENTS = 8192
 _LAST_RESORT, _NO_SEQUENCE = 1 << 50, 1 << 60
@@ -108,10 +109,12 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Pieces are dealt by hash into shards, and each shard streams through a packer of its own,
-    longest piece first, with ties in the order of the columns. The result doesn't depend on how the
-    input is partitioned. All columns are shuffled, so drop ``ids`` first if only the plan is
-    wanted.
+    longest piece first, with ties in the order of the columns. ``ids_crc32``, if present, spreads
+    the pieces of a much repeated id. Full pieces share no sequence, so they are dealt over all of
+    the session's shuffle partitions if those are more. The result doesn't depend on how the input
+    is partitioned. All columns are shuffled, so drop ``ids`` first if only the plan is wanted.
     """
+    n_tasks = max(n_shards, shuffle_partitions(pieces.sparkSession))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None
@@ -121,14 +124,16 @@ def pack_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
                 if shard != current:
                     current, packer = shard, SumOfSquaresPacker(capacity)
                 sequence, offset = packer.place(length)
-                sequence_ids.append(sequence * n_shards + shard)
+                sequence_ids.append(sequence * n_tasks + shard)
                 offsets.append(offset)
             places = [pa.array(sequence_ids, pa.int64()), pa.array(offsets, pa.int64())]
             yield pa.record_batch([batch["row"], *places], ["row", "sequence_id", "offset"])
 
-    shard = F.pmod(F.hash("doc_id", "piece"), F.lit(n_shards)).alias("shard")
+    content = ["ids_crc32"] if "ids_crc32" in pieces.columns else []
+    n_takers = F.when(F.col("length") == capacity, n_tasks).otherwise(n_shards)
+    shard = F.pmod(F.hash("doc_id", "piece", *content), n_takers).alias("shard")
     dealt = pieces.select(shard, "length", F.struct("*").alias("row"))
-    dealt = dealt.repartitionById(n_shards, "shard")
+    dealt = dealt.repartitionById(n_tasks, "shard")
     ordered = dealt.sortWithinPartitions("shard", F.desc("length"), "row")
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     row = F.col("row").dropFields("sequence_id", "offset").alias("row")

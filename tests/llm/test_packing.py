@@ -100,6 +100,17 @@ def test_shards_make_the_same_plan_from_any_partitioning(table):
     assert sum(sequence_sizes(plan, 100)) == sum(lengths)
 
 
+@pytest.mark.parametrize("piece, length, n_shards", [("0", 50, 4), ("id", 100, 1)])
+def test_no_task_gets_a_whole_repeated_id_or_a_whole_long_text(spark, piece, length, n_shards):
+    pieces = spark.range(4000).selectExpr(
+        "7L AS doc_id", f"int({piece}) AS piece", f"{length}L AS length", "id AS ids_crc32"
+    )
+    placed = pack_pieces(pieces, 100, n_shards).selectExpr("*", "spark_partition_id() AS task")
+    placed = placed.collect()
+    assert max(Counter(row.task for row in placed).values()) < 0.6 * len(placed)
+    assert len(sequence_sizes(placed, 100)) <= 4000 * length // 100 + n_shards
+
+
 def test_an_empty_table_stays_empty(documents, encoder):
     assert pack_documents(documents([]), encoder).isEmpty()
 
