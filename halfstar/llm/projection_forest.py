@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-Vectors are dealt by id into shards of bounded size, and each task grows a forest over its shard. A
-query searches all trees of a forest through one priority queue, so it spends its budget of leaves
+Vectors are dealt by hash into shards of bounded size, and each task grows a forest over its shard.
+A query searches all trees of a forest through one priority queue, so it spends its budget of leaves
 on whichever trees suit it best. The leaves' vectors are then ranked exactly, and Spark merges the
 shards' best.
 """
@@ -53,7 +53,8 @@ def nearest_neighbours(
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return (
             _usable(rows)
-            .withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
+            .distinct()
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
             .withColumn("dimensions", F.array_size("embedding"))
             .repartition(shuffle_partitions(rows.sparkSession), *tile)
@@ -149,6 +150,8 @@ def _search(
     holders, ids = np.unique(np.stack([point_of.ravel(), shard["vec_id"].to_numpy()]), axis=1)
     id_offsets = run_offsets(holders)
     n_useful = np.minimum(np.diff(id_offsets), k + 1)
+    # Besides the query itself, the points of an id that has several may fill the nearest places.
+    n_spare = 1 + len(ids) - len(np.unique(ids))
     norms = np.linalg.norm(points, axis=1)
     forest = Forest(points / norms[:, None], settings)
 
@@ -156,11 +159,12 @@ def _search(
         norm = np.linalg.norm(query)
         found = forest.candidates(query / norm, settings.n_leaves)
         scores = np.einsum("ij,j->i", points[found], query) / (norms[found] * norm)
-        place = max(len(scores) - k - 1, 0)
+        place = max(len(scores) - k - n_spare, 0)
         is_near = scores >= np.partition(scores, place)[place]
         found, scores = found[is_near], scores[is_near]
         near_ids = ids[concat_ranges(id_offsets[found], n_useful[found])]
         scores = np.repeat(scores, n_useful[found])
         order = np.lexsort([near_ids, -scores])
+        order = order[np.sort(np.unique(near_ids[order], return_index=True)[1])]
         best = order[near_ids[order] != query_id][:k]
         yield np.full(len(best), query_id), near_ids[best], scores[best]

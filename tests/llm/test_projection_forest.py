@@ -52,6 +52,15 @@ def test_ties_go_to_the_smallest_ids_among_many_copies(table):
     assert [hit.vec_id for hit in sorted(found)] == [0, 1, 3, 4, 5, 0, 1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("shard_size", [50, 10_000])
+def test_an_id_with_many_vectors_takes_one_place(table, shard_size):
+    crowd = [(n % 2, [1.0, n / 10_000]) for n in range(200)] * 3
+    rows = table(VECTORS, crowd + [(n, [1.0, float(n)]) for n in range(2, 10)])
+    query = table(VECTORS, [(0, [1.0, 0.0])])
+    found = nearest_neighbours(rows, query, 5, ForestSettings(shard_size=shard_size)).collect()
+    assert [hit.vec_id for hit in sorted(found)] == [1, 2, 3, 4, 5]
+
+
 def test_unusable_vectors_take_no_part(table, cluttered):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (3, [-1e-300, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
