@@ -87,34 +87,43 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
 
 
-class Forest:
-    """Balanced trees over unit vectors. A node halves its points along a random direction.
+class _Tree(NamedTuple):
+    """Node 1 is the root, and the children of node ``i`` are ``2 * i`` and ``2 * i + 1``."""
+
+    normals: list[np.ndarray]
+    cuts: list[float]
+    leaves: list[np.ndarray]
+
+
+def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> _Tree:
+    """Halve all nodes of a level at once, each along a random direction."""
+    normals = np.zeros((1 << depth, points.shape[1]), np.float32)
+    cuts = np.zeros(1 << depth, np.float32)
+    members, offsets = np.arange(len(points)), np.array([0, len(points)])
+    for width in (1 << level for level in range(depth)):
+        offsets = np.arange(2 * width + 1) * len(points) // (2 * width)
+        # The line between two of a node's points follows the data better than pure noise.
+        ends = points[members[random.integers(offsets[:-1:2], offsets[2::2], (2, width))]]
+        normal = ends[0] - ends[1] + random.normal(0, 1e-7, ends[0].shape)
+        normals[width : 2 * width] = normal / np.linalg.norm(normal, axis=1, keepdims=True)
+        node = segment_numbers(offsets[::2])
+        heights = np.einsum("ij,ij->i", points.take(members, 0), normals.take(width + node, 0))
+        # Heights lie within 1 of 0, so one sort orders by node and then by height.
+        order = np.argsort(4.0 * node + heights)
+        members, heights = members[order], heights[order]
+        cuts[width : 2 * width] = (heights[offsets[1::2] - 1] + heights[offsets[1::2]]) / 2
+    return _Tree(list(normals), cuts.tolist(), np.split(members, offsets[1:-1]))
 
-    Node 1 is a tree's root, and the children of node ``i`` are ``2 * i`` and ``2 * i + 1``.
-    """
+
+class Forest:
+    """Balanced random-projection trees over unit vectors."""
 
     def __init__(self, points: np.ndarray, settings: ForestSettings) -> None:
-        points = points.astype(np.float32)
+        points = points.astype(np.float32, copy=False)
         random = np.random.default_rng(settings.seed)
         depth = max(0, math.ceil(math.log2(len(points) / settings.leaf_size)))
-        self._width = 1 << depth
-        self._normals = np.zeros((settings.n_trees, self._width, points.shape[1]), np.float32)
-        self._cuts = np.zeros((settings.n_trees, self._width), np.float32)
-        self._members = np.tile(np.arange(len(points)), (settings.n_trees, 1))
-        self._leaf_offsets = np.arange(self._width + 1) * len(points) // self._width
-        for normals, cuts, members in zip(self._normals, self._cuts, self._members):
-            for width in (1 << level for level in range(depth)):
-                offsets = np.arange(2 * width + 1) * len(points) // (2 * width)
-                # The line between two of a node's points follows the data better than pure noise.
-                ends = points[members[random.integers(offsets[:-1:2], offsets[2::2], (2, width))]]
-                normal = ends[0] - ends[1] + random.normal(0, 1e-7, ends[0].shape)
-                normals[width : 2 * width] = normal / np.linalg.norm(normal, axis=1, keepdims=True)
-                node = segment_numbers(offsets[::2])
-                heights = np.einsum("ij,ij->i", points[members], normals[width + node])
-                # Heights lie within 1 of 0, so one sort orders by node and then by height.
-                order = np.argsort(4.0 * node + heights)
-                members[:], heights = members[order], heights[order]
-                cuts[width : 2 * width] = (heights[offsets[1::2] - 1] + heights[offsets[1::2]]) / 2
+        self._n_points, self._width = len(points), 1 << depth
+        self._trees = [_grow_tree(points, depth, random) for _ in range(settings.n_trees)]
 
     def candidates(self, query: np.ndarray, n_leaves: int) -> np.ndarray:
         """The points of the ``n_leaves`` leaves, over all trees, that lie closest to a unit vector.
@@ -122,17 +131,17 @@ class Forest:
         A branch costs the sum of the squared distances to the cuts that separate it from the query.
         """
         query = query.astype(np.float32)
-        queue = [(0.0, tree, 1) for tree in range(len(self._members))]
-        is_found = np.zeros(self._members.shape[1], bool)
+        queue, reached = [(0.0, tree, 1) for tree in range(len(self._trees))], []
         for _ in range(min(n_leaves, len(queue) * self._width)):
             cost, tree, node = heapq.heappop(queue)
+            normals, cuts, leaves = self._trees[tree]
             while node < self._width:
-                margin = float(self._normals[tree, node].dot(query) - self._cuts[tree, node])
+                margin = float(normals[node].dot(query)) - cuts[node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            leaf = node - self._width
-            start, end = self._leaf_offsets[leaf], self._leaf_offsets[leaf + 1]
-            is_found[self._members[tree, start:end]] = True
+            reached.append(leaves[node - self._width])
+        is_found = np.zeros(self._n_points, bool)
+        is_found[np.concatenate(reached)] = True
         return np.flatnonzero(is_found)
 
 
@@ -153,15 +162,18 @@ def _search(
     # Besides the query itself, the points of an id that has several may fill the nearest places.
     n_spare = 1 + len(ids) - len(np.unique(ids))
     norms = np.linalg.norm(points, axis=1)
-    forest = Forest(points / norms[:, None], settings)
+    units = (points / norms[:, None]).astype(np.float32)
+    forest = Forest(units, settings)
+    # Single precision rules out only the candidates that are behind by more than its rounding.
+    rounding = 2 * (units.shape[1] + 2) * np.finfo(np.float32).eps
 
     for query_id, query in zip(block["vec_id"].to_numpy(), _scaled(block)):
         norm = np.linalg.norm(query)
-        found = forest.candidates(query / norm, settings.n_leaves)
+        unit = (query / norm).astype(np.float32)
+        found = forest.candidates(unit, settings.n_leaves)
+        rough, place = units.take(found, 0) @ unit, max(len(found) - k - n_spare, 0)
+        found = found[rough >= np.partition(rough, place)[place] - rounding]
         scores = np.einsum("ij,j->i", points[found], query) / (norms[found] * norm)
-        place = max(len(scores) - k - n_spare, 0)
-        is_near = scores >= np.partition(scores, place)[place]
-        found, scores = found[is_near], scores[is_near]
         near_ids = ids[concat_ranges(id_offsets[found], n_useful[found])]
         scores = np.repeat(scores, n_useful[found])
         order = np.lexsort([near_ids, -scores])

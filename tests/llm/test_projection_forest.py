@@ -61,6 +61,15 @@ def test_an_id_with_many_vectors_takes_one_place(table, shard_size):
     assert [hit.vec_id for hit in sorted(found)] == [1, 2, 3, 4, 5]
 
 
+def test_scores_too_close_for_single_precision_are_ranked_exactly(table):
+    vectors = 1 + np.random.default_rng(0).normal(0, 1e-7, (300, 8))
+    query = np.arange(1.0, 9.0)
+    rows = table(VECTORS, list(enumerate(vectors.tolist())))
+    found = nearest_neighbours(rows, table(VECTORS, [(-1, query.tolist())])).collect()
+    nearest = np.argsort(-vectors @ query / np.linalg.norm(vectors, axis=1))[:5]
+    assert [hit.vec_id for hit in sorted(found)] == nearest.tolist()
+
+
 def test_unusable_vectors_take_no_part(table, cluttered):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 1e300]), (3, [-1e-300, 0.0]), (3, [-1e-300, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
