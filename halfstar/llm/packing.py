@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from halfstar.llm.arrays import list_array, list_offsets, offsets_of, segment_numbers
 from halfstar.llm.columns import text_blocks, whole_text
 from halfstar.llm.words import WORD_BLOCK_BYTES
-from halfstar.operators.partitioning import shuffle_partitions
 
 SHARD_DOCUMENTS = 8192
+TASK_BYTES = 32 << 20
 _LAST_RESORT, _NO_SEQUENCE = 1 << 50, 1 << 60
 
 
@@ -105,16 +105,16 @@ class SumOfSquaresPacker:
         self._arriving[gap] = 1 + 2 * count
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, n_shards: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, n_shards: int, min_tasks: int = 1) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Pieces are dealt by hash into shards, and each shard streams through a packer of its own,
     longest piece first, with ties in the order of the columns. ``ids_crc32``, if present, spreads
-    the pieces of a much repeated id. Full pieces share no sequence, so they are dealt over all of
-    the session's shuffle partitions if those are more. The result doesn't depend on how the input
-    is partitioned. All columns are shuffled, so drop ``ids`` first if only the plan is wanted.
+    the pieces of a much repeated id. Full pieces share no sequence, so they can be dealt over
+    ``min_tasks`` or more tasks without waste. The result doesn't depend on how the input is
+    partitioned. All columns are shuffled, so drop ``ids`` first if only the plan is wanted.
     """
-    n_tasks = max(n_shards, shuffle_partitions(pieces.sparkSession))
+    n_tasks = max(n_shards, min_tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, packer = None, None
@@ -150,12 +150,14 @@ def pack_documents(
 ) -> DataFrame:
     """The rows of ``cut_into_pieces`` with their ``sequence_id`` and gapless ``offset``.
 
-    A shard takes about ``SHARD_DOCUMENTS`` documents, so there are more shards, not larger ones, as
-    the corpus grows. An empty table gives no rows.
+    A task takes at most about ``SHARD_DOCUMENTS`` documents and ``TASK_BYTES`` of text, so more or
+    longer texts make more tasks, not larger ones. An empty table gives no rows.
     """
     pieces = cut_into_pieces(docs, encode, capacity, end_id)
-    n_shards = max(1, math.ceil(docs.count() / SHARD_DOCUMENTS))
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), capacity, n_shards)
+    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_shards = max(1, math.ceil(n_docs / SHARD_DOCUMENTS))
+    min_tasks = math.ceil((n_bytes or 0) / TASK_BYTES)
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), capacity, n_shards, min_tasks)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -105,12 +105,18 @@ def test_no_task_gets_a_whole_repeated_id_or_a_whole_long_text(spark, piece, len
     pieces = spark.range(4000).selectExpr(
         "7L AS doc_id", f"int({piece}) AS piece", f"{length}L AS length", "id AS ids_crc32"
     )
-    placed = pack_pieces(pieces, 100, n_shards).selectExpr("*", "spark_partition_id() AS task")
-    placed = placed.collect()
-    assert max(Counter(row.task for row in placed).values()) < 0.6 * len(placed)
+    packed = pack_pieces(pieces, 100, n_shards, min_tasks=4)
+    placed = packed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in placed).values()) < 0.3 * len(placed)
     assert len(sequence_sizes(placed, 100)) <= 4000 * length // 100 + n_shards
 
 
+def test_the_number_of_tasks_follows_the_amount_of_text(documents, encoder, monkeypatch):
+    monkeypatch.setattr("halfstar.llm.packing.TASK_BYTES", 2000)
+    packed = pack_documents(documents([" a" * 3000]), encoder, capacity=16)
+    assert len(set(packed.selectExpr("spark_partition_id()").collect())) == 3
+
+
 def test_an_empty_table_stays_empty(documents, encoder):
     assert pack_documents(documents([]), encoder).isEmpty()
 
