@@ -12,6 +12,11 @@ def sql_double(value: float | None) -> str:
     return "double(NULL)" if value is None else f"{float(value)!r}D"
 
 
+def sql_name(column: str) -> str:
+    """A column's name, quoted so that it may hold any character."""
+    return f"`{column.replace('`', '``')}`"
+
+
 def sql_array(formulas: Iterable[str]) -> str:
     """An array of the formulas' values."""
     return f"array({', '.join(formulas)})"

@@ -12,11 +12,19 @@ from halfstar.storage.scratch import materialize
 
 TILE_ROWS = 256
 
+# One column, or several that make up a key together.
+Keys = str | Sequence[str]
+
+
+def key_list(keys: Keys) -> list[str]:
+    """The columns of a key."""
+    return [keys] if isinstance(keys, str) else list(keys)
+
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
+    on: Keys,
     how: str = "left",
     *,
     counts: DataFrame | None = None,
@@ -35,7 +43,7 @@ def lookup(
         match_nulls: Whether a null key matches a null key.
         reused: Whether the result is read many times. A shuffled join is then materialized.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = key_list(on)
     n_holders = tasks_to_hold(table)
     if n_holders == 1:
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
@@ -79,9 +87,9 @@ def _join_salted(
     salted: DataFrame, table: DataFrame, hot: HotKeys, n_holders: int, how: str, match_nulls: bool
 ) -> DataFrame:
     """A shuffled join, which sorts only if a task's share of the table is too large to hash."""
-    copied = hot.copy(table)
-    if n_holders <= shuffle_partitions(table.sparkSession):
-        copied = copied.hint("shuffle_hash")
+    # Without a hint, Spark would go by the size of the table's files, and might broadcast it.
+    fits_in_tasks = n_holders <= shuffle_partitions(table.sparkSession)
+    copied = hot.copy(table).hint("shuffle_hash" if fits_in_tasks else "merge")
     return _join(salted, copied, hot.salted_keys, how, match_nulls).drop("salt")
 
 

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
-from halfstar.storage import files
+from halfstar.functions.formulas import sql_name
+from halfstar.storage import files, sizes
 
 # Session settings and their defaults: the most bytes of a table that one task may hold in memory,
 # and the fewest rows of a key that is worth splitting.
@@ -17,8 +18,6 @@ BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
 MIN_HOT_ROWS = "spark.halfstar.minHotRows"
 _DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_ROWS: 10_000}
 
-# Files of plain numbers that are this many times smaller than the limit fit without being measured.
-TRUSTED_EXPANSION = 32
 SMALL_INPUT_BYTES = 16 << 20
 
 
@@ -31,35 +30,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_to_hold(table: DataFrame) -> int:
-    """How many tasks it takes to hold ``table`` in memory. At 1, it may be broadcast.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of a table that one task may hold in memory."""
+    return _setting(spark, BROADCAST_BYTES)
 
-    Parquet can be thousands of times smaller than the texts or arrays that it holds, so a table
-    with any such column is always measured.
-    """
-    limit = _setting(table.sparkSession, BROADCAST_BYTES)
-    is_all_numbers = _number_columns(table) == table.columns
-    if is_all_numbers and files.stored_within(table, limit // TRUSTED_EXPANSION):
+
+def tasks_to_hold(table: DataFrame) -> int:
+    """How many tasks it takes to hold ``table`` in memory. At 1, it may be broadcast."""
+    limit, bound = broadcast_limit(table.sparkSession), sizes.known_bound(table)
+    if bound is not None and bound < limit:
         return 1
-    row_bytes = " + ".join(["8L", *(_value_bytes(f"`{f.name}`", f.dataType) for f in table.schema)])
-    size = table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-    return size // max(limit, 1) + 1
+    return sizes.measured_bytes(table) // max(limit, 1) + 1
 
 
 def _number_columns(rows: DataFrame) -> list[str]:
-    return [f.name for f in rows.schema if isinstance(f.dataType, NumericType | BooleanType)]
-
-
-def _value_bytes(value: str, kind: DataType) -> str:
-    """A formula for about the bytes that a value takes in a row."""
-    if isinstance(kind, NumericType | BooleanType):
-        return "8"
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"24 + 8 * coalesce(array_size({value}), 0)"
-    if isinstance(kind, MapType) and isinstance(kind.keyType, NumericType):
-        add = f"(size, entry) -> size + 8 + {_value_bytes('entry', kind.valueType)}"
-        return f"32 + coalesce(aggregate(map_values({value}), 0L, {add}), 0)"
-    return f"8 + coalesce(octet_length(string({value})), 0)"
+    numbers = (f.name for f in rows.schema if isinstance(f.dataType, NumericType | BooleanType))
+    return list(map(sql_name, numbers))
 
 
 def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:

@@ -108,7 +108,8 @@ class TemporaryFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         self._file_system, self._handle = _locate(spark, self.path)
         self._file_system.mkdirs(self._handle)
         self._file_system.deleteOnExit(self._handle)

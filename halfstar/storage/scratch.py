@@ -12,8 +12,18 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfstar.functions.formulas import sql_name
+from halfstar.storage import sizes
 from halfstar.storage.files import TemporaryFolder
 
+# Readers and writers hold a whole row group, whose size is otherwise first checked after 100 rows.
+_BULKY_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.block.row.count.limit": 16,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -39,7 +49,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            folder.remove()
+            _remove(folder)
 
 
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
@@ -48,15 +58,22 @@ def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return folder
 
 
+def _remove(folder: TemporaryFolder) -> None:
+    folder.remove()
+    sizes.forget(folder.name)
+
+
 def _write_and_read(
     rows: DataFrame,
     folder: TemporaryFolder,
     partition_by: str | None = None,
     schema: StructType | None = None,
+    bulky_rows: bool = False,
 ) -> DataFrame:
-    rows.write.parquet(folder.path, mode="append", partitionBy=partition_by)
+    writer = sizes.counting(rows, folder.name).write.options(**_BULKY_ROWS if bulky_rows else {})
+    writer.parquet(folder.path, mode="append", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(schema or rows.schema).parquet(folder.path)
-    return stored.select(rows.columns) if partition_by else stored
+    return stored.select(*map(sql_name, rows.columns)) if partition_by else stored
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -65,15 +82,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, partition_by: str | None = None, schema: StructType | None = None
+    rows: DataFrame,
+    partition_by: str | None = None,
+    schema: StructType | None = None,
+    *,
+    bulky_rows: bool = False,
 ) -> DataFrame:
     """Compute ``rows`` once, and return them as a scan of the written result.
 
     Args:
         partition_by: A column with few values, each of which can then be read alone.
         schema: The types to read the columns back as, if they differ but are stored alike.
+        bulky_rows: Whether one row may take megabytes. Few are then held in memory at a time.
     """
-    return _write_and_read(rows, _new_folder(rows.sparkSession, "table"), partition_by, schema)
+    folder = _new_folder(rows.sparkSession, "table")
+    return _write_and_read(rows, folder, partition_by, schema, bulky_rows)
 
 
 class LoopState:
@@ -87,5 +110,5 @@ class LoopState:
         previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
         current = _write_and_read(rows, self._folder)
         if previous:
-            previous.remove()
+            _remove(previous)
         return current

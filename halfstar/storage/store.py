@@ -12,9 +12,9 @@ overwritten or deleted. A folder takes one writer at a time, and any number of r
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from threading import Lock
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,22 @@ from halfstar.storage import files
 log = logging.getLogger(__name__)
 
 
+class Contents(NamedTuple):
+    """The tables and notes that something is saved as, to be committed along with others."""
+
+    tables: dict[str, DataFrame]
+    notes: dict[str, Any]
+
+    @classmethod
+    def joined(cls, parts: Iterable["Contents"]) -> "Contents":
+        """The tables and notes of all parts."""
+        whole = cls({}, {})
+        for part in parts:
+            whole.tables.update(part.tables)
+            whole.notes.update(part.notes)
+        return whole
+
+
 class Store:
     """The tables and notes in one output folder, as of opening it or of its own last commit."""
 
@@ -71,13 +87,14 @@ class Store:
     ) -> None:
         """Replace some tables, append to others and set notes, all in one step.
 
-        With ``partition_by``, replaced tables get a subfolder for each value of that column.
+        The replaced tables that have the column ``partition_by`` get a subfolder for each value.
         """
         replace, append = replace or {}, append or {}
         changed = {**replace, **append}
 
         def write(name: str) -> str:
-            return self._write(name, changed[name], partition_by if name in replace else None)
+            is_parted = name in replace and partition_by in replace[name].columns
+            return self._write(name, changed[name], partition_by if is_parted else None)
 
         written = dict(zip(changed, concurrently(self.spark, write, changed)))
         with self._publishing:
