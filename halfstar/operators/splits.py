@@ -1,82 +1,48 @@
 """Repeatable hold-out sets.
 
-A draw takes an exact quota from each rating stratum: the rows with the smallest MD5 digest of
-``"<seed>:<row key>"``. It depends on the rows alone, not on their order or partitioning. Strata
-are few and huge, so they are never sorted. One pass finds the digest at which each quota is
+A draw takes an exact quota from each stratum of a numeric target: the rows with the smallest MD5
+digest of ``"<seed>:<row key>"``. It depends on the rows alone, not on their order or partitioning.
+Strata are few and huge, so they are never sorted. One pass finds the digest at which each quota is
 reached, and the draw is then a comparison that needs no shuffle.
 """
 
 import math
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
+from functools import partial, reduce
+from operator import or_
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR, latest_first, latest_ratings
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Keys, lookup
+from halfstar.operators.membership import AbsentKeys
 from halfstar.operators.partitioning import key_counts, spread_out
+from halfstar.operators.quantiles import histogram
 from halfstar.operators.ranking import top_k
+from halfstar.operators.strata import Strata, find_strata
 from halfstar.session import concurrently
 from halfstar.settings import HOLDOUT_SHARE, STANDARD_STUDY, StudySettings
 from halfstar.storage.scratch import materialize
 
 DIGEST_SPACE = 1 << 128
 BAND_SIGMAS = 6.0
+# The keys that a model must have seen to score a rating, by the flag that says it hasn't.
+UNSEEN_IDS = MappingProxyType({"new_user": "user_id", "new_movie": "movie_id"})
 
 # A column or expression that is never null and differs from row to row.
 RowKey = Column | str
 
 
-@dataclass(frozen=True)
-class Strata:
-    """Right-closed rating intervals, numbered from 1: their inner edges and their row counts."""
-
-    edges: Sequence[float]
-    sizes: Mapping[int, int]
-
-    def number(self) -> Column:
-        """The stratum of a row's ``rating``."""
-        return sum(((F.col("rating") > edge).cast("int") for edge in self.edges), F.lit(1))
-
-
-def star_counts(ratings: DataFrame) -> Counter[float]:
-    """How often each value of the rating scale occurs."""
-    return Counter(dict(key_counts(ratings, "rating").collect()))
-
-
-def rating_strata(stars: Mapping[float, int]) -> Strata:
-    """Cut ratings with these ``star_counts`` at their quartiles, into 1 to 4 different strata."""
-    counts = dict(sorted(stars.items()))
-    if not counts:
-        return Strata([], {})
-    values, cumulative = list(counts), list(accumulate(counts.values()))
-
-    def quantile(p: float) -> float:
-        position = 1 + p * (cumulative[-1] - 1)
-        below = values[bisect_left(cumulative, math.floor(position))]
-        above = values[bisect_left(cumulative, math.ceil(position))]
-        return below + (above - below) * (position % 1)
-
-    edges = sorted({quantile(p) for p in (0.25, 0.5, 0.75)} - {values[0]})
-    sizes = Counter()
-    for rating, n in counts.items():
-        sizes[1 + bisect_left(edges, rating)] += n
-    return Strata(edges, sizes)
-
-
 def stratified_draw(
-    ratings: DataFrame,
+    rows: DataFrame,
     seed: int,
     share: float = HOLDOUT_SHARE,
     key: RowKey = "rating_id",
     *,
+    by: Strata | str = "rating",
     reused: bool = False,
-    stars: Counter[float] | None = None,
 ) -> DataFrame:
     """Add ``stratum``, and ``is_holdout`` for exactly ``ceil(share * n)`` of a stratum's n rows.
 
@@ -84,15 +50,15 @@ def stratified_draw(
     Those outside a band around that point are clamped to its ends, which leaves about sqrt(n)
     values to be ordered. In the rare case that a cutoff misses its band, the bands are widened.
 
-    If the result is ``reused``, it is materialized so that each row is hashed only once, and the
-    drawn rows can be read almost alone. ``stars`` saves a pass if the ``star_counts`` are known.
+    Args:
+        by: Any numeric column, to be cut at its quartiles, or the strata that were found for these
+            rows. A row whose target is null, NaN or infinite has no stratum and is never drawn.
+        reused: Whether the result is read many times. It is then materialized, so that each row is
+            hashed only once and the drawn rows can be read almost alone.
     """
-    if not 0 < share <= 1:
-        raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    strata = rating_strata(star_counts(ratings) if stars is None else stars)
-    quotas = {stratum: math.ceil(Fraction(str(share)) * n) for stratum, n in strata.sizes.items()}
-    rows = spread_out(ratings, key) if reused else ratings
-    stratified = rows.withColumn("stratum", strata.number())
+    strata = find_strata(rows, by) if isinstance(by, str) else by
+    quotas = strata.quotas(share)
+    stratified = (spread_out(rows, key) if reused else rows).withColumn("stratum", strata.number())
     digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
 
     sigmas = BAND_SIGMAS
@@ -107,6 +73,8 @@ def stratified_draw(
         if all(lows[stratum] < cutoffs.get(stratum, "") < highs[stratum] for stratum in quotas):
             is_holdout = F.col("is_near") & (F.col("digest") <= _by_stratum(cutoffs))
             return hashed.withColumn("is_holdout", is_holdout).drop("digest", "is_near")
+        if set(lows.values()) == {_digest_at(0)} and set(highs.values()) == {_digest_at(1)}:
+            raise ValueError("A stratum has too few rows; were the strata found for other rows?")
         sigmas *= 4
 
 
@@ -115,7 +83,7 @@ def _cutoffs(hashed: DataFrame, quotas: Mapping[int, int]) -> dict[int, str]:
     so_far = F.sum("n").over(Window.partitionBy("stratum").orderBy("digest"))
     reached = (
         key_counts(hashed, "stratum", "digest")
-        .withColumn("excess", so_far - _by_stratum(quotas))
+        .withColumn("excess", so_far - _by_stratum(quotas, None))
         .where("0 <= excess AND excess < n")
     )
     return dict(reached.select("stratum", "digest").collect())
@@ -136,9 +104,10 @@ def _digest_at(fraction: float) -> str:
     return "g" if fraction >= 1 else f"{int(fraction * DIGEST_SPACE):032x}"
 
 
-def _by_stratum(values: Mapping[int, int | str]) -> Column:
-    cases = (F.when(F.col("stratum") == stratum, value) for stratum, value in values.items())
-    return F.coalesce(*cases, F.lit(None))
+def _by_stratum(values: Mapping[int, int | str], otherwise: str | None = "") -> Column:
+    """The value of a row's stratum. Rows without one get a text that sorts before all digests."""
+    cases = (f"if(stratum = {stratum}, {value!r}, NULL)" for stratum, value in values.items())
+    return F.coalesce(*map(F.expr, cases), F.lit(otherwise))
 
 
 def separate(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,45 +115,57 @@ def separate(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
     return drawn.where("NOT is_holdout"), drawn.where("is_holdout")
 
 
-def flag_unknown(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``new_user`` and ``new_movie``: whether ``known`` lacks the row's user, or its movie."""
-    ids = concurrently(
-        known.sparkSession, lambda key: materialize(known.select(key).distinct()), PAIR
-    )
-    flagged, flags = candidates, ["new_user", "new_movie"]
-    for key, flag, seen in zip(PAIR, flags, ids):
-        flagged = lookup(
-            flagged, seen.withColumn(flag, F.lit(False)), key, counts=key_counts(candidates, key)
-        )
-    return flagged.select(*candidates.columns, *flags).fillna(True, flags)
+def _absent(candidates: DataFrame, known: DataFrame, keys: Sequence[Keys]) -> list[AbsentKeys]:
+    return concurrently(known.sparkSession, partial(AbsentKeys.find, candidates, known), keys)
+
+
+def keep_known(candidates: DataFrame, known: DataFrame, *keys: Keys) -> DataFrame:
+    """The candidates of which each of the keys occurs in ``known``, be it in different rows."""
+    kept = candidates
+    for absent in _absent(candidates, known, keys):
+        kept = absent.known_rows(kept)
+    return kept
 
 
-def repair_supplied_holdout(dev: DataFrame, holdout: DataFrame) -> DataFrame:
+def flag_unknown(
+    candidates: DataFrame, known: DataFrame, flags: Mapping[str, Keys] = UNSEEN_IDS
+) -> DataFrame:
+    """Add a column for each of ``flags``: whether ``known`` lacks the row's value of that key."""
+    flagged = candidates
+    for name, absent in zip(flags, _absent(candidates, known, list(flags.values()))):
+        flagged = absent.flag(flagged, name)
+    return flagged
+
+
+def repair_supplied_holdout(
+    dev: DataFrame, holdout: DataFrame, flags: Mapping[str, Keys] = UNSEEN_IDS
+) -> DataFrame:
     """Both tables with ``flag_unknown``'s flags and ``set_name``: dev, or validation if scorable.
 
-    This is one pass: a row that moves to dev doesn't make its user or movie known to others.
+    This is one pass: a row that moves to dev doesn't make its keys known to others.
     """
-    scorable = "if(new_user OR new_movie, 'dev', 'validation') AS set_name"
-    return dev.selectExpr(
-        "*", "false AS new_user", "false AS new_movie", "'dev' AS set_name"
-    ).unionByName(flag_unknown(holdout, dev).selectExpr("*", scorable))
+    set_name = F.when(reduce(or_, map(F.col, flags)), "dev").otherwise("validation")
+    labelled = flag_unknown(holdout, dev, flags).withColumn("set_name", set_name)
+    known = {**dict.fromkeys(flags, F.lit(False)), "set_name": F.lit("dev")}
+    return dev.withColumns(known).unionByName(labelled)
 
 
-def repair_coverage(drawn: DataFrame) -> DataFrame:
+def repair_coverage(drawn: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
     """Replace ``is_holdout`` by ``set_name`` (dev or validation) and ``moved_back``.
 
-    A drawn row moves back to dev if all rows of its user, or of its movie, were drawn: a model
-    could not score it. Only the drawn rows are joined, and only to those few users and movies.
+    A drawn row moves back to dev if all rows of its user, of its movie, or of its value of any
+    other of the non-null ``keys`` were drawn: a model could not score it. One pass finds these few
+    values for all keys, and only the drawn rows are joined to them.
     """
-    tallies = drawn.groupingSets([[key] for key in PAIR], *PAIR)
+    tallies = drawn.groupingSets([[key] for key in keys], *keys)
     uncovered = materialize(tallies.agg(F.every("is_holdout").alias("flag")).where("flag"))
 
     undrawn, candidates = (rows.drop("is_holdout") for rows in separate(drawn))
     flagged = candidates
-    for key in PAIR:
+    for key in keys:
         table = uncovered.selectExpr(key, f"flag AS uncovered_{key}").dropna()
         flagged = lookup(flagged, table, key, counts=key_counts(candidates, key))
-    moved_back = F.coalesce("uncovered_user_id", "uncovered_movie_id", F.lit(False))
+    moved_back = F.coalesce(*(f"uncovered_{key}" for key in keys), F.lit(False))
     set_name = F.when(moved_back, "dev").otherwise("validation")
     labelled = materialize(
         flagged.select(*undrawn.columns, set_name.alias("set_name"), moved_back.alias("moved_back"))
@@ -196,11 +177,11 @@ def dev_validation(
     ratings: DataFrame,
     settings: StudySettings = STANDARD_STUDY,
     key: RowKey = "rating_id",
-    stars: Counter[float] | None = None,
+    by: Strata | str = "rating",
 ) -> DataFrame:
     """Add ``set_name`` and ``moved_back``: a stratified validation set, fully covered by dev."""
     seed, share = settings.validation_seed, settings.holdout_share
-    drawn = stratified_draw(ratings, seed, share, key, reused=True, stars=stars)
+    drawn = stratified_draw(ratings, seed, share, key, by=by, reused=True)
     return repair_coverage(drawn.drop("stratum"))
 
 
@@ -208,24 +189,27 @@ def train_test(
     dev: DataFrame,
     settings: StudySettings = STANDARD_STUDY,
     key: RowKey = "rating_id",
-    stars: Counter[float] | None = None,
+    by: Strata | str = "rating",
 ) -> DataFrame:
     """Set ``set_name`` to train or test. Test may hold users and movies that train lacks."""
-    drawn = stratified_draw(dev, settings.test_seed, settings.holdout_share, key, stars=stars)
+    drawn = stratified_draw(dev, settings.test_seed, settings.holdout_share, key, by=by)
     set_name = F.when(F.col("is_holdout"), "test").otherwise("train")
     return drawn.withColumn("set_name", set_name).drop("stratum", "is_holdout")
 
 
 def study_sets(
-    ratings: DataFrame, settings: StudySettings = STANDARD_STUDY, key: RowKey = "rating_id"
+    ratings: DataFrame,
+    settings: StudySettings = STANDARD_STUDY,
+    key: RowKey = "rating_id",
+    by: str = "rating",
 ) -> DataFrame:
     """Add ``set_name``: validation is set aside first, then dev is split into train and test."""
-    stars = star_counts(ratings)
-    outer = dev_validation(ratings, settings, key, stars).drop("moved_back")
-    validation = outer.where("set_name = 'validation'")
-    dev_stars = stars - star_counts(validation)
-    inner = train_test(outer.where("set_name = 'dev'"), settings, key, dev_stars)
-    return inner.unionByName(validation)
+    of_all = histogram(ratings, by)
+    outer = dev_validation(ratings, settings, key, find_strata(ratings, by, start=of_all))
+    dev, validation = (outer.where(F.col("set_name") == name) for name in ("dev", "validation"))
+    of_dev = of_all.without(histogram(validation, by))
+    inner = train_test(dev, settings, key, find_strata(dev, by, start=of_dev))
+    return inner.unionByName(validation).drop("moved_back")
 
 
 def rows_of(labelled: DataFrame, *set_names: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import complete, with_catalogue
 from halfstar.operators.profiles import first_rows
-from halfstar.operators.splits import dev_validation, rows_of, study_sets
+from halfstar.operators.splits import RowKey, dev_validation, rows_of, stratified_draw, study_sets
+from halfstar.operators.strata import N_STRATA, find_strata
 from halfstar.session import concurrently
-from halfstar.settings import STANDARD_STUDY, StudySettings
+from halfstar.settings import HOLDOUT_SHARE, STANDARD_STUDY, VALIDATION_SEED, StudySettings
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.store import Store
 
@@ -39,6 +40,35 @@ def store_study_sets(
     return store
 
 
+def store_stratified_split(
+    rows: DataFrame,
+    output: str,
+    target: str = "rating",
+    share: float = HOLDOUT_SHARE,
+    seed: int = VALIDATION_SEED,
+    key: RowKey = "rating_id",
+    n_strata: int = N_STRATA,
+) -> Store:
+    """Split any table into ``holdout`` and ``rest``, with the same spread of a numeric target.
+
+    ``sets`` has every row with its ``stratum``, ``stratum_top`` and ``is_holdout``; rows without a
+    target stay in the rest. ``strata`` reports each stratum's bounds, size and quota.
+    """
+    spark, strata = rows.sparkSession, find_strata(rows, target, n_strata)
+    set_name = F.when(F.col("is_holdout"), "holdout").otherwise("rest")
+    drawn = stratified_draw(rows, seed, share, key, by=strata)
+    store = Store(spark, output)
+    store.commit(
+        {
+            "sets": drawn.withColumns({"stratum_top": strata.top(), "set_name": set_name}),
+            "strata": strata.report(spark, share),
+        },
+        notes={"split": {"target": target, "share": share, "seed": seed}},
+        partition_by="set_name",
+    )
+    return store
+
+
 def set_sizes(sets: DataFrame) -> DataFrame:
     """``[set_name, n_rows, n_cols]``."""
     n_cols = F.lit(len(sets.drop("set_name").columns))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.operators import splits
 from halfstar.operators.cleaning import PAIR, REQUIRED
 from halfstar.operators.leakage import audit_leakage
-from halfstar.plans.holdouts import store_dev_validation, store_study_sets
+from halfstar.operators.strata import find_strata
+from halfstar.plans.holdouts import store_dev_validation, store_stratified_split, store_study_sets
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, history, probe
 from halfstar.settings import VALIDATION_SEED
@@ -19,9 +20,11 @@ def _first_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.stratified_draw(history(spark, data_dir), VALIDATION_SEED)
 
 
-def _flagged_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    undrawn, candidates = splits.separate(_first_draw(spark, data_dir))
-    return splits.flag_unknown(candidates, undrawn)
+def _known_candidates(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    ratings = history(spark, data_dir).select(*_ROW)
+    drawn = splits.stratified_draw(ratings, VALIDATION_SEED, reused=True)
+    undrawn, candidates = splits.separate(drawn)
+    return splits.keep_known(candidates, undrawn, *keys).select(*_ROW)
 
 
 def dev_validation_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ TRAIN_TEST_VALIDATION_SPLIT_SQL = f"WITH {sql.STUDY_SETS} SELECT * EXCLUDE ts FR
 def rating_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile stratum of every rating."""
     ratings = history(spark, data_dir)
-    stratum = splits.rating_strata(splits.star_counts(ratings)).number()
+    stratum = find_strata(ratings).number()
     return ratings.select("rating_id", "rating", stratum.alias("stratum"))
 
 
@@ -66,6 +69,28 @@ STRATIFIED_HOLDOUT_SQL = f"""
 WITH {sql.OUTER_SPLIT} SELECT rating_id, rating, stratum, is_holdout FROM first_draw"""
 
 
+def numeric_target_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable tenth of the ratings, with an exact quota from each quarter of their times."""
+    store = store_stratified_split(history(spark, data_dir), scratch_folder(spark, "sets"), "ts")
+    return store.read("sets").select("rating_id", "ts", "stratum", "stratum_top", "is_holdout")
+
+
+NUMERIC_TARGET_SPLIT_SQL = f"""
+WITH {sql.HISTORY},
+cuts AS (
+    SELECT list_sort(list_distinct(quantile_cont(ts, [0, 0.25, 0.5, 0.75, 1]))) AS breaks
+    FROM history),
+strata AS (
+    SELECT rating_id, ts, breaks,
+           CAST(if(ts IS NULL, NULL, greatest(1, len([b FOR b IN breaks IF b < ts]))) AS INT)
+               AS stratum
+    FROM history, cuts)
+SELECT rating_id, ts, stratum, coalesce(breaks[stratum + 1], breaks[stratum]) AS stratum_top,
+       ts IS NOT NULL AND row_number() OVER (PARTITION BY stratum ORDER BY md5('1:' || rating_id))
+           <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS is_holdout
+FROM strata"""
+
+
 def partition_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drawn candidates for validation and the rest, before any repair."""
     split = F.when(F.col("is_holdout"), "candidate").otherwise("rest")
@@ -80,7 +105,7 @@ FROM first_draw"""
 
 def semi_join_known_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates for validation whose movie also has an undrawn rating."""
-    return _flagged_candidates(spark, data_dir).where("NOT new_movie").select(*_ROW)
+    return _known_candidates(spark, data_dir, "movie_id")
 
 
 SEMI_JOIN_KNOWN_ITEMS_SQL = f"""
@@ -91,7 +116,7 @@ WHERE is_holdout AND movie_id IN (SELECT movie_id FROM undrawn)"""
 
 def semi_join_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates whose movie and user both have an undrawn rating: the validation set."""
-    return _flagged_candidates(spark, data_dir).where("NOT (new_movie OR new_user)").select(*_ROW)
+    return _known_candidates(spark, data_dir, "movie_id", "user_id")
 
 
 SEMI_JOIN_KNOWN_USERS_SQL = f"""

@@ -1,11 +1,17 @@
 """Draws are exact and repeatable, and validation is always covered."""
 
+import hashlib
+import math
+
+import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from halfstar.operators import splits
-from halfstar.operators.splits import repair_coverage, stratified_draw
+from halfstar.operators.splits import repair_coverage, rows_of, stratified_draw
+from halfstar.operators.strata import find_strata
+from halfstar.plans.holdouts import store_stratified_split
 from halfstar.queries.inputs import history
 from tests import brute_force
 from tests.awkward import as_arrow
@@ -58,3 +64,72 @@ def test_rows_that_move_back_do_not_cover_each_other(table):
             (1, 9, "dev", True),
         ],
     )
+
+
+def sorted_draw(targets: np.ndarray, seed: int, percent: int, n_strata: int = 4) -> tuple:
+    """Each row's stratum and whether it is drawn, by sorting. Row keys count from 0."""
+    breaks = np.unique(np.quantile(targets, np.linspace(0, 1, n_strata + 1)))
+    strata = np.maximum(1, np.searchsorted(breaks, targets))
+    keys = (f"{seed}:{row}".encode() for row in range(len(targets)))
+    by_digest = np.argsort(np.array([hashlib.md5(key).digest() for key in keys]))
+    is_drawn = np.zeros(len(targets), bool)
+    for stratum in np.unique(strata):
+        own = by_digest[strata[by_digest] == stratum]
+        is_drawn[own[: -(-len(own) * percent // 100)]] = True
+    return strata, is_drawn
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "target", "n_strata"),
+    [(1_000_000, "exp(xxhash64(id) / 1e18) - 3", 4), (20_001, "if(id % 3 = 0, 9000, id)", 8)],
+    ids=["a million different", "a third alike"],
+)
+def test_any_numeric_target_gives_the_strata_and_quotas_of_a_sort(spark, n_rows, target, n_strata):
+    rows = spark.range(n_rows).selectExpr("id", f"{target} AS y")
+    strata = find_strata(rows, "y", n_strata)
+    drawn = stratified_draw(rows, 7, 0.07, "id", by=strata).toArrow().sort_by("id")
+    numbers, is_drawn = sorted_draw(drawn["y"].to_numpy(), 7, 7, n_strata)
+    assert np.array_equal(drawn["stratum"].to_numpy(), numbers)
+    assert np.array_equal(drawn["is_holdout"].to_numpy(), is_drawn)
+    assert strata.sizes == dict(zip(*np.unique(numbers, return_counts=True)))
+
+
+@pytest.mark.parametrize(
+    ("targets", "expected"),
+    [
+        ([1, 2, 4, 10], [(1, 1.75), (2, 3.0), (3, 5.5), (4, 10.0)]),
+        ([1, 10], [(1, 3.25), (4, 10.0)]),
+        ([1, 1, 1, 2, 3], [(1, 2.0)] * 4 + [(2, 3.0)]),
+        ([5, 5, None], [(1, 5.0), (1, 5.0), (None, None)]),
+        ([None], [(None, None)]),
+        ([2**62 + n for n in range(4)], [(n, 2.0**62) for n in (1, 2, 3, 4)]),
+    ],
+)
+def test_strata_by_hand(table, targets, expected):
+    rows = table("y long", [(y,) for y in targets])
+    strata = find_strata(rows, "y")
+    found = rows.select("y", strata.number(), strata.top())
+    assert_rows(found, [(y, *place) for y, place in zip(targets, expected)])
+
+
+def test_a_split_is_stored_in_two_parts_with_its_report(spark, table, tmp_path):
+    targets = [0.5, 0.5, 0.5, 1.5, 2.5, None, math.nan, math.inf]
+    rows = table("id long, y double", list(enumerate(targets))).toDF("id", "watch time")
+    store = store_stratified_split(rows, str(tmp_path), "watch time", 0.6, seed=2, key="id")
+    assert_rows(store.read("strata"), [(1, 0.5, 1.5, 4, 3), (2, 1.5, 2.5, 1, 1)])
+    (folder,) = store.paths("sets")
+    holdout, rest = (spark.read.parquet(f"{folder}/set_name={n}") for n in ("holdout", "rest"))
+    assert_rows(holdout.select("stratum", "is_holdout"), [(1, True)] * 3 + [(2, True)])
+    assert_rows(rest.select("stratum", "is_holdout"), [(1, False)] + [(None, False)] * 3)
+
+
+def test_the_second_split_finds_its_strata_anew_for_any_target(spark, data_dirs):
+    sets = splits.study_sets(history(spark, data_dirs["small"]), by="ts")
+    again = splits.train_test(rows_of(sets, "train", "test"), by="ts")
+    assert_rows(rows_of(sets, "test"), tuples(rows_of(again, "test")))
+
+
+def test_strata_of_other_rows_are_refused(table):
+    strata = find_strata(table(RATED, [(row_id, 3.0) for row_id in range(50)]))
+    with pytest.raises(ValueError, match="too few rows"):
+        stratified_draw(table(RATED, [(1, 3.0)]), seed=1, by=strata)
