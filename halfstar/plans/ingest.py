@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import first_per_key
-from halfstar.sources.archives import (
-    STANDARD_MEMBERS,
-    Members,
-    list_archives,
-    member_lines,
-    unpack_archives,
-)
+from halfstar.sources.archive_folders import list_archives
+from halfstar.sources.archives import STANDARD_MEMBERS, Members, member_lines, unpack_archives
 from halfstar.sources.lines import (
     bad_movie_lines,
     bad_rating_lines,
@@ -39,14 +34,23 @@ def ingest_archives(
     A rating is known by its ``archive_name`` and ``line_no``, and gets the title and genres that
     its own archive lists first for the movie.
     """
-    unpacked = unpack_archives(list_archives(spark, inbox), members)
+    store = Store(spark, output)
+    store.commit(archive_tables(list_archives(spark, inbox), members))
+    return store
+
+
+def archive_tables(
+    archives: DataFrame, members: Members = STANDARD_MEMBERS, keep_lines: bool = False
+) -> dict[str, DataFrame]:
+    """The ``ratings`` and ``quarantine`` of archives. ``keep_lines`` keeps ``raw_line`` in both."""
+    unpacked = unpack_archives(archives, members)
     lines = unpacked.lines(require_all=True)
     rating_lines, movie_lines = (member_lines(lines, path) for path in members)
 
     listing = ["archive_name", "movie_id"]
     listed = parse_movie_lines(movie_lines).where("movie_id IS NOT NULL")
     catalogues = first_per_key(listed, listing, ["line_no"]).select(*listing, "title", "genres")
-    ratings = parse_rating_lines(rating_lines)
+    ratings = parse_rating_lines(rating_lines, keep_lines)
     joined = lookup(ratings, materialize(catalogues), listing)
 
     rejects = [
@@ -54,14 +58,10 @@ def ingest_archives(
         bad_movie_lines(movie_lines).withColumn("member", F.lit(members.movies)),
         unpacked.faults.selectExpr("archive_name", "status || ' archive' AS reason"),
     ]
-    store = Store(spark, output)
-    store.commit(
-        {
-            "ratings": joined.select(*ratings.columns, "title", "genres"),
-            "quarantine": reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rejects),
-        }
-    )
-    return store
+    return {
+        "ratings": joined.select(*ratings.columns, "title", "genres"),
+        "quarantine": reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rejects),
+    }
 
 
 @scratch_scope()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions import text
+from halfstar.operators.cleaning import REQUIRED
+from halfstar.plans.export import export_archives
 from halfstar.plans.ingest import (
     ingest_archives,
     load_movie_files,
@@ -10,7 +12,8 @@ from halfstar.plans.ingest import (
     store_archive_lines,
 )
 from halfstar.queries import sql_parts as sql
-from halfstar.queries.inputs import archive_inbox, text_inbox
+from halfstar.queries.inputs import archive_inbox, catalogue, text_inbox
+from halfstar.sources.archive_folders import list_archives
 from halfstar.sources.archives import STANDARD_MEMBERS, check_archives, scan_member
 from halfstar.sources.lines import parse_movie_lines, parse_rating_lines, read_lines
 from halfstar.sources.tables import read_table
@@ -24,7 +27,8 @@ def archive_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_zip_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, unparsed lines of every archive's rating file, if it has a readable one."""
-    return scan_member(read_table(spark, data_dir, "rating_archives"), STANDARD_MEMBERS.ratings)
+    archives = list_archives(spark, archive_inbox(spark, data_dir))
+    return scan_member(archives, STANDARD_MEMBERS.ratings)
 
 
 def archive_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +43,13 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_archives(spark, inbox, scratch_folder(spark, "ingest")).read("ratings")
 
 
+def archive_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings as they read back from ZIP archives that are written for them."""
+    ratings, movies = read_table(spark, data_dir, "ratings"), catalogue(spark, data_dir)
+    exported = export_archives(ratings, movies, scratch_folder(spark, "export")).read("exported")
+    return exported.select("archive_name", "raw_line", *REQUIRED, "ts", "title", "genres")
+
+
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rating lines that are good, as typed columns."""
     return parse_rating_lines(read_table(spark, data_dir, "rating_lines")).drop("file_name")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.bias import BiasModel, Recipe
 from halfstar.models.fitting import fit
 from halfstar.operators.cleaning import clean, complete, with_features
-from halfstar.sources.archives import write_archives
+from halfstar.sources.archive_folders import write_archives
 from halfstar.sources.lines import write_lines
 from halfstar.sources.tables import read_table
 from halfstar.storage.scratch import scratch_folder

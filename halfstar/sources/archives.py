@@ -1,82 +1,52 @@
-"""ZIP exports, each with a rating file and its own catalogue file.
+"""Reading ZIP exports, each with a rating file and its own catalogue file.
 
-Archives travel as ``[archive_name, uri]`` if they are files, or as ``[archive_name, zip_bytes]`` if
-they come from a table. A ZIP member can only be inflated from its start, so that much happens in
-one task per archive. The task streams each member once, cuts it into blocks and does nothing else:
-the blocks are spread over the cluster, where the JVM splits and parses them.
+Reading takes three steps, each spread over the cluster in its own way:
+
+1. By archive: its central directory is cut into pieces (``zip_pieces``).
+2. By piece: a task streams a member, or a byte range of a stored one, and cuts it into blocks.
+3. By block: the JVM splits the lines and parses them.
+
+A range doesn't know how many lines lie before it, nor whether its member is sound. So each leaves
+its line count and its share of the checksum, and a window over those few rows settles both.
 """
 
-import io
-import lzma
-import zipfile
-import zlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import groupby
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
-from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from halfstar.functions.text import percent_decode
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import shuffle_partitions
-from halfstar.storage import files
+from halfstar.sources.archive_folders import ArchiveFiles
+from halfstar.sources.zip_pieces import UNREADABLE, Piece, PieceReader, plan_pieces
 from halfstar.storage.scratch import materialize
 
+RANGE_BYTES = 32 << 20
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 16 << 20
+ROW_BYTES = 1024
 
-# What ``zipfile`` raises on damaged, encrypted or unsupported input.
-_UNREADABLE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-
-_CHECK_SCHEMA = pa.schema(
+# A row of a plan is a piece, or the status of a faulty archive.
+_PLAN_SCHEMA = pa.schema(
     {
-        "archive_name": pa.string(),
-        "status": pa.string(),
-        "n_rating_lines": pa.int64(),
-        "n_movie_lines": pa.int64(),
+        **dict.fromkeys(["archive_name", "uri", "status", "member_name"], pa.string()),
+        **dict.fromkeys(Piece._fields[1:], pa.int64()),
     }
 )
-_BLOCK_SCHEMA = pa.schema(
+# A row that is read is such a status, a block of a piece, or the piece's summary.
+_READ_SCHEMA = pa.schema(
     {
-        "archive_name": pa.string(),
-        "status": pa.string(),
-        "member_name": pa.string(),
-        "first_line": pa.int64(),
-        "text": pa.string(),
+        **dict.fromkeys(["archive_name", "status", "member_name", "text"], pa.string()),
+        **dict.fromkeys(["start", "first_line", "n_lines", "checksum"], pa.int64()),
     }
 )
+_MEMBER = ("archive_name", "member_name")
 
-
-class StorageError(Exception):
-    """A file could not be fetched. That says nothing about the archive, so the task must fail."""
-
-
-class _Fetched:
-    """A file whose read errors can't be mistaken for the errors of a damaged archive."""
-
-    def __init__(self, file: BinaryIO) -> None:
-        self._read = file.read
-        self.seek, self.tell, self.seekable = file.seek, file.tell, file.seekable
-
-    def read(self, size: int = -1) -> bytes:
-        try:
-            return self._read(None if size < 0 else size)
-        except OSError as error:
-            raise StorageError(str(error)) from error
+RowMaker = Callable[[Iterable[pa.RecordBatch]], Iterator[dict]]
 
 
 class Members(NamedTuple):
@@ -107,42 +77,42 @@ class Unpacked(NamedTuple):
         faults = self.faults if require_all else self.faults.where("status = 'unreadable'")
         sound = lookup(self.blocks, faults.select("archive_name"), "archive_name", "left_anti")
         lines = F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")
-        return sound.select("archive_name", "member_name", "first_line", lines).selectExpr(
-            "archive_name", "member_name", "first_line + offset AS line_no", "raw_line"
+        return sound.select(*_MEMBER, "first_line", lines).selectExpr(
+            *_MEMBER, "first_line + offset AS line_no", "raw_line"
         )
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``[archive_name, uri]`` for every file in a folder, its name percent-decoded.
+def read_pieces(
+    archives: DataFrame, paths: Collection[str] | None = None, with_text: bool = True
+) -> DataFrame:
+    """The blocks and summary of every piece of the wanted members, and the archives' statuses.
 
-    The files may have any size. Executors open them through PyArrow's file systems.
+    An archive that comes as ``zip_bytes`` is already whole in one task, which reads all its pieces.
     """
-    # A name is escaped twice: by ``write_archives``, and again as part of a URI.
-    name = percent_decode(percent_decode(F.substring_index("uri", "/", -1)))
-    listed = files.list_files(spark, folder).repartition(shuffle_partitions(spark))
-    return listed.select(name.alias("archive_name"), "uri")
-
 
-def write_archives(archives: DataFrame, folder: str) -> None:
-    """Write each archive to a folder as a file of its own, from the executors.
+    def plan(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        store = ArchiveFiles()
+        for name, uri in _pairs(batches):
+            with store.open(uri) as source:
+                yield from ({**row, "uri": uri} for row in _plan(name, source, paths))
 
-    Names are percent-encoded, so that none can leave the folder or pass for a hidden file.
-    """
-    files.make_folder(archives.sparkSession, folder)
-    uri = quote(files.qualified(archives.sparkSession, folder), safe="/:@")
+    def read_planned(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        store, rows = ArchiveFiles(), (row for batch in batches for row in batch.to_pylist())
+        for uri, planned in groupby(rows, lambda row: row["uri"]):
+            with store.open(uri) as source:
+                yield from _read(source, planned, with_text)
 
-    def write(rows: Iterable[Row]) -> None:
-        file_system, path = _locate(uri)
-        for name, zip_bytes in rows:
-            file_name = quote(name, safe="")
-            if file_name.startswith((".", "_")):
-                file_name = f"%{ord(file_name[0]):X}{file_name[1:]}"
-            draft = f"{path}/.{uuid4().hex}"
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(zip_bytes or b"")
-            file_system.move(draft, f"{path}/{file_name}")
+    def plan_and_read(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for name, data in _pairs(batches):
+            with ArchiveFiles().open(data) as source:
+                yield from _read(source, _plan(name, source, paths), with_text)
 
-    archives.select("archive_name", "zip_bytes").foreachPartition(write)
+    if "uri" not in archives.columns:
+        return _map_rows(archives.select("archive_name", "zip_bytes"), plan_and_read, _READ_SCHEMA)
+    pieces = _map_rows(archives.select("archive_name", "uri"), plan, _PLAN_SCHEMA)
+    # The partition count is explicit because a plan is tiny next to the work that it causes.
+    dealt = pieces.repartition(shuffle_partitions(archives.sparkSession), *_MEMBER, "start")
+    return _map_rows(dealt, read_planned, _READ_SCHEMA)
 
 
 def check_archives(archives: DataFrame, members: Members = STANDARD_MEMBERS) -> DataFrame:
@@ -150,13 +120,13 @@ def check_archives(archives: DataFrame, members: Members = STANDARD_MEMBERS) ->
 
     ``status`` is ``ok``, ``incomplete`` if a data member is missing, or ``unreadable``.
     """
-
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(name, *_inspect(source, members)) for name, source in _archives_in(batch)]
-            yield _to_batch(rows, _CHECK_SCHEMA)
-
-    return archives.mapInArrow(check, from_arrow_schema(_CHECK_SCHEMA))
+    status = F.coalesce(F.max("status"), F.lit("ok"))
+    counts = (F.sum(F.when(F.col("member_name") == path, F.col("n_lines"))) for path in members)
+    n_ratings, n_movies = (F.when(status != "unreadable", count) for count in counts)
+    summaries = _verified(read_pieces(archives, members, with_text=False))
+    return summaries.groupBy("archive_name").agg(
+        status.alias("status"), n_ratings.alias("n_rating_lines"), n_movies.alias("n_movie_lines")
+    )
 
 
 def unpack_archives(archives: DataFrame, paths: Collection[str] | None = None) -> Unpacked:
@@ -164,38 +134,23 @@ def unpack_archives(archives: DataFrame, paths: Collection[str] | None = None) -
 
     If a path occurs twice in an archive, its last entry counts.
     """
-
-    def blocks(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for name, source in _archives_in(batch):
-            missing = set(paths or ())
-            try:
-                for path, member in _members(source, paths):
-                    missing.discard(path)
-                    first_line = 1
-                    for block in member:
-                        yield name, None, path, first_line, block.decode(errors="replace")
-                        first_line += block.count(b"\n") + 1
-            except _UNREADABLE:
-                yield name, "unreadable", None, None, ""
-                continue
-            if missing:
-                yield name, "incomplete", None, None, ""
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for row in blocks(batch):
-                rows.append(row)
-                size += len(row[-1])
-                if size >= BATCH_BYTES:
-                    yield _to_batch(rows, _BLOCK_SCHEMA)
-                    rows, size = [], 0
-            yield _to_batch(rows, _BLOCK_SCHEMA)
-
-    unpacked = archives.mapInArrow(unpack, from_arrow_schema(_BLOCK_SCHEMA))
-    stored = materialize(unpacked.repartition("archive_name", "member_name", "first_line"))
-    faults = stored.where("status IS NOT NULL").select("archive_name", "status")
-    return Unpacked(stored.where("status IS NULL").drop("status"), faults)
+    piece = [*_MEMBER, "start"]
+    stored = materialize(read_pieces(archives, paths).repartition(*piece, "first_line"))
+
+    earlier = Window.partitionBy(*_MEMBER).orderBy("start")
+    worst_first = Window.partitionBy("archive_name").orderBy(F.desc("status"))
+    findings = materialize(
+        _verified(stored.where("first_line IS NULL").drop("text"))
+        .withColumn("lines_before", F.sum("n_lines").over(earlier) - F.col("n_lines"))
+        .withColumn("status", F.when(F.row_number().over(worst_first) == 1, F.col("status")))
+        .where("status IS NOT NULL OR lines_before > 0")
+        .select(*piece, "status", "lines_before")
+    )
+    shifts = findings.where("lines_before > 0").drop("status")
+    blocks = lookup(stored.where("first_line IS NOT NULL"), shifts, piece).selectExpr(
+        *_MEMBER, "first_line + coalesce(lines_before, 0) AS first_line", "text"
+    )
+    return Unpacked(blocks, findings.where("status IS NOT NULL").select("archive_name", "status"))
 
 
 def member_lines(lines: DataFrame, path: str) -> DataFrame:
@@ -204,57 +159,59 @@ def member_lines(lines: DataFrame, path: str) -> DataFrame:
 
 
 def scan_member(archives: DataFrame, path: str) -> DataFrame:
-    """One member's lines from every archive that has it. No other member is inflated."""
+    """One member's lines from every archive that has it. No other member is read."""
     return member_lines(unpack_archives(archives, [path]).lines(), path)
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _verified(summaries: DataFrame) -> DataFrame:
+    """Set the status of the pieces of a member whose checksum doesn't add up."""
+    is_damaged = F.bit_xor("checksum").over(Window.partitionBy(*_MEMBER)) != 0
+    status = F.when(is_damaged, "unreadable").otherwise(F.col("status"))
+    return summaries.repartition("archive_name").withColumn("status", status)
 
 
-def _archives_in(batch: pa.RecordBatch) -> Iterator[tuple[str, BinaryIO]]:
-    """Each archive as a seekable file. One that can't be opened fails the task, to be retried."""
-    if "uri" in batch.schema.names:
-        for name, uri in zip(batch["archive_name"].to_pylist(), batch["uri"].to_pylist()):
-            file_system, path = _locate(uri)
-            with file_system.open_input_file(path) as source:
-                yield name, _Fetched(source)
-    else:
-        for name, data in zip(batch["archive_name"], batch["zip_bytes"]):
-            yield name.as_py(), io.BytesIO(data.as_py() or b"")
+def _plan(name: str, source: BinaryIO, paths: Collection[str] | None) -> list[dict]:
+    try:
+        pieces = plan_pieces(source, paths, RANGE_BYTES)
+    except UNREADABLE:
+        return [{"archive_name": name, "status": "unreadable"}]
+    rows = [{"archive_name": name, "status": None, **piece._asdict()} for piece in pieces]
+    if set(paths or ()) - {piece.member_name for piece in pieces}:
+        rows.append({"archive_name": name, "status": "incomplete"})
+    return rows
+
+
+def _read(source: BinaryIO, planned: Iterable[dict], with_text: bool) -> Iterator[dict]:
+    for row in planned:
+        if row["status"]:
+            yield row
+            continue
+        reader = PieceReader(source, Piece(*map(row.get, Piece._fields)))
+        try:
+            for first_line, block in reader.blocks(BLOCK_BYTES):
+                if with_text:
+                    yield {**row, "first_line": first_line, "text": block.decode(errors="replace")}
+            yield {**row, "n_lines": reader.n_lines, "checksum": reader.checksum_share()}
+        except UNREADABLE:
+            yield {**row, "status": "unreadable"}
 
 
-def _members(
-    source: BinaryIO, paths: Collection[str] | None
-) -> Iterator[tuple[str, Iterator[bytes]]]:
-    """The wanted members' paths and blocks. Reading a member to its end checks its CRC."""
-    with zipfile.ZipFile(source) as archive:
-        entries = {entry.orig_filename: entry for entry in archive.infolist() if not entry.is_dir()}
-        for path, entry in entries.items():
-            if paths is None or path in paths:
-                yield path, _line_blocks(archive, entry)
+def _pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from ((name.as_py(), value.as_py()) for name, value in zip(*batch.columns))
 
 
-def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+def _map_rows(table: DataFrame, rows_of: RowMaker, schema: pa.Schema) -> DataFrame:
+    """The rows that each task makes of its input, passed on in batches of bounded size."""
 
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in rows_of(batches):
+            rows.append(row)
+            size += ROW_BYTES + len(row.get("text", ""))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
-def _inspect(source: BinaryIO, members: Members) -> tuple[str, int | None, int | None]:
-    """An archive's status and line counts."""
-    try:
-        counts = {
-            path: sum(block.count(b"\n") + 1 for block in member)
-            for path, member in _members(source, members)
-        }
-    except _UNREADABLE:
-        return "unreadable", None, None
-    status = "ok" if len(counts) == len(members) else "incomplete"
-    return status, counts.get(members.ratings), counts.get(members.movies)
-
-
-def _line_blocks(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
-    """A member's text in runs of whole lines, joined by LF and with no line end after the last."""
-    with archive.open(entry) as member:
-        while block := member.read(BLOCK_BYTES):
-            block += member.readline()
-            yield block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+    return table.mapInArrow(in_batches, from_arrow_schema(schema))

@@ -102,8 +102,8 @@ def _rating_fields() -> Column:
     return F.split(replace_delimiter("raw_line"), "\t")
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """The good lines, with ``raw_line`` replaced by ``user_id, movie_id, rating, ts``.
+def parse_rating_lines(lines: DataFrame, keep_lines: bool = False) -> DataFrame:
+    """The good lines with ``user_id, movie_id, rating, ts``, and ``raw_line`` only if it is kept.
 
     A good line has exactly these four fields, separated by ``::`` or tabs.
     """
@@ -112,7 +112,8 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         name: F.get(fields, index).try_cast(kind)
         for index, (name, kind, _) in enumerate(RATING_FIELDS)
     }
-    return lines.where(_is(F.col("raw_line"), _RATING_LINE)).withColumns(typed).drop("raw_line")
+    parsed = lines.where(_is(F.col("raw_line"), _RATING_LINE)).withColumns(typed)
+    return parsed if keep_lines else parsed.drop("raw_line")
 
 
 def bad_rating_lines(lines: DataFrame) -> DataFrame:
@@ -126,6 +127,37 @@ def bad_rating_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~_is(F.col("raw_line"), _RATING_LINE)).withColumn("reason", reason)
 
 
+def format_rating_lines(ratings: DataFrame) -> DataFrame:
+    """Add the ``raw_line`` that reads back as the row, or the ``reason`` why no line would.
+
+    Numbers are plain and unpadded, with stars such as ``4`` or ``3.5``.
+    """
+    texts = {name: F.col(name).cast("string") for name, _, _ in RATING_FIELDS}
+    whole_stars = F.col("rating").try_cast("int").cast("string")
+    texts["rating"] = F.when(F.col("rating") % 1 == 0, whole_stars).otherwise(texts["rating"])
+    reasons = (
+        F.when(F.isnull(name), f"missing {name}").when(
+            ~F.coalesce(_is(texts[name], pattern), F.lit(False)), f"bad {name}"
+        )
+        for name, _, pattern in RATING_FIELDS
+    )
+    line = F.concat_ws(DELIMITER, *texts.values())
+    return ratings.withColumns({"raw_line": line, "reason": F.coalesce(*reasons)})
+
+
+def format_movie_lines(movies: DataFrame) -> DataFrame:
+    """As ``format_rating_lines``. Texts stay as they are, except that null is written empty."""
+    id_text = F.col("movie_id").cast("string")
+    title, genres = (F.coalesce(name, F.lit("")) for name in ("title", "genres"))
+    line = F.concat_ws(DELIMITER, id_text, title, genres)
+    reason = (
+        F.when(id_text.isNull() | ~_is(id_text, _ID), "bad movie_id")
+        .when(F.concat(title, F.lit(DELIMITER[0])).contains(DELIMITER), "delimiter in title")
+        .when(line.rlike(r"[\r\n]"), "line break in text")
+    )
+    return movies.withColumns({"raw_line": line, "reason": reason})
+
+
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Add ``movie_id, title, genres`` to every line. The id is null if it isn't a plain number.
 

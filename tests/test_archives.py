@@ -10,7 +10,8 @@ from urllib.parse import unquote, urlsplit
 import pytest
 
 from halfstar.plans.ingest import ingest_archives, store_archive_lines
-from halfstar.sources import archives
+from halfstar.sources import archive_folders, archives
+from halfstar.sources.archive_folders import list_archives, write_archives
 from halfstar.sources.tables import SCHEMAS, read_table
 from tests import brute_force
 from tests.awkward import zip_of
@@ -109,13 +110,36 @@ def test_whole_study(result, data_dir):
 def test_archives_survive_a_trip_through_a_folder(spark, data_dirs, tmp_path):
     stored = read_table(spark, data_dirs["awkward"], "rating_archives")
     inbox = tmp_path / "in box"
-    archives.write_archives(stored, str(inbox))
-    listed = tuples(archives.list_archives(spark, str(inbox)))
+    write_archives(stored, str(inbox))
+    listed = tuples(list_archives(spark, str(inbox)))
     found = {name: Path(unquote(urlsplit(uri).path)).read_bytes() or None for name, uri in listed}
     assert found == dict(tuples(stored))
     assert list(tmp_path.iterdir()) == [inbox]
 
 
+LEGAL_NAMES = ["киноклуб" * 15 + ".zip", "100%41 [a]+b?#*.zip", "x" * 255, "a=b", "🎬\u00a0.gz"]
+UNFIT_NAMES = ["", ".", "_a", "a/b", "a:b", "я" * 3000, "original-names", "a.renamed", "a\n"]
+
+
+def test_any_name_survives_a_trip_through_a_folder(spark, table, tmp_path):
+    names, inbox = LEGAL_NAMES + UNFIT_NAMES, tmp_path / "входящие 100%"
+    stored = [(name, zip_of({"name": str(number)})) for number, name in enumerate(names)]
+    write_archives(table(SCHEMAS["rating_archives"], stored), str(inbox))
+    assert all((inbox / name).is_file() for name in LEGAL_NAMES)
+    lines = archives.scan_member(list_archives(spark, str(inbox)), "name")
+    assert_rows(lines, [(name, 1, str(number)) for number, name in enumerate(names)])
+
+
+def test_archives_load_from_a_store_that_only_hadoop_can_read(spark, tmp_path):
+    members = {RATINGS_MEMBER: "1::2::3::4\n", MOVIES_MEMBER: "2::Two::Spy"}
+    (tmp_path / "é 100%41.zip").write_bytes(zip_of(members))
+    (tmp_path / "nothing.zip").write_bytes(b"")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.club.link./in", tmp_path.as_uri())
+    store = ingest_archives(spark, "viewfs://club/in", str(tmp_path / "_out"))
+    assert_rows(store.read("ratings"), [("é 100%41.zip", 1, 1, 2, 3.0, 4, "Two", "Spy")])
+    assert store.read("quarantine").first().archive_name == "nothing.zip"
+
+
 @pytest.mark.parametrize("block_bytes", [1, 2, 5])
 def test_blocks_may_end_anywhere_in_a_line(table, monkeypatch, block_bytes):
     monkeypatch.setattr(archives, "BLOCK_BYTES", block_bytes)
@@ -160,6 +184,6 @@ def test_a_storage_failure_fails_the_job_instead_of_condemning_the_archive(table
             raise OSError("made-up outage")
 
     flaky = SimpleNamespace(open_input_file=lambda _: Flaky(bytes(100)))
-    monkeypatch.setattr(archives, "_locate", lambda uri: (flaky, uri))
+    monkeypatch.setattr(archive_folders, "_locate", lambda uri: (flaky, uri))
     with pytest.raises(Exception, match="made-up outage"):
         archives.check_archives(table("archive_name string, uri string", [("a", "a")])).collect()
