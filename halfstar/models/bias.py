@@ -1,42 +1,82 @@
-"""The additive bias model: ``prediction = mu + movie + user + age + genres effect``.
+"""The additive bias model: a prediction is the mean rating ``mu`` plus some effects.
 
-Each effect is fitted once, in that order, on what the earlier ones leave unexplained. A *recipe*
-says which effects a model has and how each is shrunk. A *family* is several recipes' models of the
-same ratings, whose tables hold one array of effects per level, so that one join serves them all.
+An effect gives each level of a key, such as each movie, a value. Effects are fitted once, in order,
+on what the earlier ones leave unexplained. The study has four: movie, user, age and genres.
+
+A *recipe* lists a model's effects in order, and says how each is shrunk. A *family* is several
+recipes' models of the same ratings, whose tables hold one array of effects per level, so that one
+join serves them all.
 """
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_double
-from halfstar.operators.joins import lookup
+from halfstar.operators.cleaning import PAIR
+from halfstar.operators.joins import key_list, lookup
 from halfstar.operators.partitioning import key_counts
 from halfstar.settings import LAM
-from halfstar.storage.store import Store
+from halfstar.storage.store import Contents, Store
+
+# The columns that fitting puts beside an effect's keys.
+RESERVED_NAMES = frozenset({"n", "total", "sums", "effect"})
 
 
 @dataclass(frozen=True)
 class Effect:
-    """A term of the model: its name, the column that holds its levels, and its value's column."""
+    """A term of the model: its name, the columns that make up its levels, and its value's column.
+
+    Null is a level like any other, also as a part of a key. ``few_levels`` changes no result: it
+    lets neighbouring effects of that sort be fitted from one pass over the ratings.
+    """
 
     kind: str
-    key: str
+    keys: Sequence[str]
     column: str
+    few_levels: bool = field(default=False, compare=False)
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "keys", tuple(key_list(self.keys)))
+        if not self.keys or RESERVED_NAMES.intersection(self.keys):
+            raise ValueError(f"An effect needs keys other than {sorted(RESERVED_NAMES)}")
+        if not re.fullmatch(r"\w+ \w+", f"{self.kind} {self.column}", re.ASCII):
+            raise ValueError(f"{self.kind!r} and {self.column!r} must be plain names")
 
-MOVIE = Effect("movie", "movie_id", "b_i")
-USER = Effect("user", "user_id", "b_u")
-AGE = Effect("year_diff", "year_diff", "b_v")
-GENRES = Effect("genres", "genres", "b_w")
-EFFECTS = (MOVIE, USER, AGE, GENRES)
+    @classmethod
+    def on(cls, *keys: str, kind: str | None = None, few_levels: bool = False) -> "Effect":
+        """The effect of some columns. Its value is ``b_<kind>``, by default named after them."""
+        kind = kind or re.sub(r"\W", "_", "_".join(keys), flags=re.ASCII)
+        return cls(kind, keys, f"b_{kind}", few_levels)
 
-# These effects have few levels, one of which is null: the feature is unknown.
-FEATURE_EFFECTS = (AGE, GENRES)
+    @property
+    def key(self) -> str:
+        """The only column of a key that has just one."""
+        (key,) = self.keys
+        return key
+
+    @property
+    def has_null_levels(self) -> bool:
+        """Whether a key may be null. A rating's user and movie never are."""
+        return not set(self.keys) <= set(PAIR)
+
+    def level_text(self) -> Column:
+        """A row's level as text: the key itself, or JSON if it has several columns."""
+        if len(self.keys) == 1:
+            return F.col(self.key).cast("string")
+        return F.to_json(F.struct(*self.keys), {"ignoreNullFields": "false"})
+
+
+MOVIE = Effect("movie", ["movie_id"], "b_i")
+USER = Effect("user", ["user_id"], "b_u")
+AGE = Effect("year_diff", ["year_diff"], "b_v", few_levels=True)
+GENRES = Effect("genres", ["genres"], "b_w", few_levels=True)
+EFFECTS = (MOVIE, USER, AGE, GENRES)
 
 
 @dataclass(frozen=True)
@@ -75,7 +115,7 @@ def standard_recipe(lam: float = LAM, effects: Iterable[Effect] = EFFECTS) -> Re
 
 def final_recipe(lam: float = LAM) -> Recipe:
     """The study's final model: standard movie and user effects, damped age and genre effects."""
-    return {effect: Shrinkage(lam, damped=effect in FEATURE_EFFECTS) for effect in EFFECTS}
+    return {effect: Shrinkage(lam, damped=effect in (AGE, GENRES)) for effect in EFFECTS}
 
 
 @dataclass(frozen=True)
@@ -107,7 +147,7 @@ class Predictor:
 
 @dataclass(frozen=True)
 class BiasModel:
-    """A fitted model: the mean rating, and ``[key, n, effect]`` for each effect of its recipe."""
+    """A fitted model: the mean rating, and ``[*keys, n, effect]`` for each effect in order."""
 
     mu: float | None
     recipe: Recipe
@@ -131,31 +171,40 @@ class BiasModel:
     def listing(self) -> DataFrame:
         """``[kind, level_key, n, effect, mu]``: the whole model as one table."""
         parts = [
-            table.selectExpr(
-                f"'{effect.kind}' AS kind",
-                f"string({effect.key}) AS level_key",
+            table.select(
+                F.lit(effect.kind).alias("kind"),
+                effect.level_text().alias("level_key"),
                 "n",
                 "effect",
-                f"{sql_double(self.mu)} AS mu",
+                F.expr(f"{sql_double(self.mu)} AS mu"),
             )
             for effect, table in self.tables.items()
         ]
         return reduce(DataFrame.unionByName, parts)
 
+    def contents(self, name: str) -> Contents:
+        """A table for each effect, and a note with mu, the effects' keys and their shrinkage."""
+        note = {
+            "mu": self.mu,
+            "effects": [asdict(effect) for effect in self.tables],
+            "recipe": {effect.kind: asdict(rule) for effect, rule in self.recipe.items()},
+        }
+        tables = {f"{name}_{effect.kind}": table for effect, table in self.tables.items()}
+        return Contents(tables, {name: note})
+
     def save(self, store: Store, name: str = "model") -> None:
         """Commit the model in one step, in place of any that was saved under the same name."""
-        recipe = {effect.kind: asdict(rule) for effect, rule in self.recipe.items()}
-        store.commit(
-            {f"{name}_{effect.kind}": table for effect, table in self.tables.items()},
-            notes={name: {"mu": self.mu, "recipe": recipe}},
-        )
+        tables, notes = self.contents(name)
+        store.commit(tables, notes=notes)
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> "BiasModel":
         """A saved model. It needs none of the ratings it was fitted on."""
         saved = store.notes[name]
         rules = saved["recipe"]
-        recipe = {each: Shrinkage(**rules[each.kind]) for each in EFFECTS if each.kind in rules}
+        # Models that were saved without their keys have some of the study's effects.
+        effects = [Effect(**each) for each in saved["effects"]] if "effects" in saved else EFFECTS
+        recipe = {each: Shrinkage(**rules[each.kind]) for each in effects if each.kind in rules}
         tables = {effect: store.read(f"{name}_{effect.kind}") for effect in recipe}
         return cls(saved["mu"], recipe, tables)
 
@@ -202,12 +251,12 @@ def _attach(rows: DataFrame, tables: Mapping[Effect, DataFrame]) -> DataFrame:
     attached = rows
     # Users come first: theirs is the table most likely to need a shuffle, which is cheapest while
     # the rows are still narrow.
-    for effect, table in sorted(tables.items(), key=lambda item: item[0] != USER):
+    for effect, table in sorted(tables.items(), key=lambda item: "user_id" not in item[0].keys):
         attached = lookup(
             attached,
-            table.selectExpr(effect.key, f"n AS n_{effect.kind}", f"effect AS {effect.column}"),
-            effect.key,
-            counts=key_counts(rows, effect.key),
-            match_nulls=effect in FEATURE_EFFECTS,
+            table.withColumnsRenamed({"n": f"n_{effect.kind}", "effect": effect.column}),
+            effect.keys,
+            counts=key_counts(rows, *effect.keys),
+            match_nulls=effect.has_null_levels,
         )
     return attached

@@ -62,15 +62,18 @@ def _squared_error(predictor: Predictor) -> str:
     return f"{error} * {error}"
 
 
-def nested_scores(model: BiasModel, holdout: DataFrame) -> DataFrame:
-    """``[n_effects, n_scored, n_missing, rmse]``: what each added effect gains.
+def nested_entries(model: BiasModel, fallback: Fallback = "zero") -> list[tuple[Labels, Predictor]]:
+    """A ``scoreboard`` entry, labelled ``n_effects``, for each leading run of a model's effects.
 
     Later effects never change earlier ones, so the smaller models are part of the full one.
     """
-    entries = [
-        ({"n_effects": n}, model.predictor(n_effects=n)) for n in range(1, len(model.tables) + 1)
-    ]
-    return scoreboard(model.attach(holdout), entries)
+    sizes = range(1, len(model.tables) + 1)
+    return [({"n_effects": n}, model.predictor(fallback, n)) for n in sizes]
+
+
+def nested_scores(model: BiasModel, holdout: DataFrame) -> DataFrame:
+    """``[n_effects, n_scored, n_missing, rmse]``: what each added effect gains."""
+    return scoreboard(model.attach(holdout), nested_entries(model))
 
 
 def leaderboard(

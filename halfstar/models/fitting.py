@@ -1,20 +1,21 @@
-"""Fitting bias models.
+"""Fitting bias models, with effects on any columns in any order.
 
-Any number of recipes takes three passes over the ratings: one by movie, one by user, and one by age
-and genres together. No rating is ever repeated per recipe.
+Each effect takes one pass over the ratings, a partial aggregation by its key. Neighbouring effects
+with few levels share a pass, which sums by all their keys at once. So the study's four effects take
+three passes: by movie, by user, and by age and genres. Any number of recipes share those passes,
+and no rating is ever repeated per recipe.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from graphlib import CycleError, TopologicalSorter
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_array, sql_double
 from halfstar.models.bias import (
-    AGE,
-    FEATURE_EFFECTS,
-    GENRES,
     MOVIE,
     USER,
     BiasModel,
@@ -23,8 +24,8 @@ from halfstar.models.bias import (
     Recipe,
     standard_recipe,
 )
-from halfstar.operators.cleaning import REQUIRED, movie_features, with_age
-from halfstar.operators.joins import lookup
+from halfstar.operators.cleaning import FEATURES, movie_features, with_age, with_features
+from halfstar.operators.joins import Keys, key_list, lookup
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.settings import LAM, YEAR_OVERRIDES
 from halfstar.storage.scratch import materialize
@@ -40,6 +41,11 @@ def fit(
     return fit_family(train, [recipe], movies, overrides).member(recipe)
 
 
+def fit_effects(train: DataFrame, keys: Iterable[Keys], lam: float = LAM) -> BiasModel:
+    """Fit a regularized effect on each key in turn, such as ``["movie_id", ("city", "hour")]``."""
+    return fit(train, standard_recipe(lam, (Effect.on(*key_list(key)) for key in keys)))
+
+
 def fit_movie_and_user(train: DataFrame, lam: float = LAM) -> BiasModel:
     """Fit the regularized model with just the two effects that need no catalogue."""
     return fit(train, standard_recipe(lam, (MOVIE, USER)))
@@ -51,43 +57,81 @@ def fit_family(
     movies: DataFrame | None = None,
     overrides: Mapping[int, int] = YEAR_OVERRIDES,
 ) -> ModelFamily:
-    """Fit one model per recipe.
+    """Fit one model per recipe. Recipes may leave effects out, but must agree on their order.
 
-    Age and genre effects need either cleaned ratings, which have ``year_diff`` and ``genres``, or
-    stored ratings and the ``movies`` to derive those from. The catalogue then rides along with the
-    movie effects, and costs no join of its own.
+    The effects' keys are columns of ``train``. Given ``movies``, the keys may also be ``FEATURES``,
+    which are then derived from the catalogue and the ratings' ``ts``. If the movie effect comes
+    first, the catalogue rides along with it and costs no join of its own.
     """
-    used = {effect for recipe in recipes for effect in recipe}
-    features = [effect.key for effect in FEATURE_EFFECTS if effect in used]
-
-    by_movie = rating_totals(train, MOVIE.key)
-    if features and movies is not None:
-        by_movie = by_movie.join(movie_features(movies), MOVIE.key, "left")
-    by_movie = materialize(by_movie)
-    totals = by_movie.select(MOVIE.key, "n", "total")
+    first, *later = _passes(_common_order(recipes))
+    keys = _keys_of(effect for effects in (first, *later) for effect in effects)
+    is_derived = movies is not None and any(key in FEATURES for key in keys)
+    if is_derived:
+        keys = ["movie_id", "ts", *(key for key in keys if key not in FEATURES)]
+    rows = train.select(*dict.fromkeys([*keys, "rating"]))
+    rides_along = is_derived and _keys_of(first) == ["movie_id"]
+    if is_derived and not rides_along:
+        rows = with_features(rows, movies, overrides)
+
+    totals = rating_totals(rows, *_keys_of(first))
+    totals = totals.join(movie_features(movies), "movie_id", "left") if rides_along else totals
+    totals = materialize(totals)
     mu = mean_of_totals(totals)
+    of_rows = [f"rating - {sql_double(mu)}"] * len(recipes)
+    of_totals = [f"total - n * {sql_double(mu)}"] * len(recipes)
+
+    if len(first) > 1:
+        tables = _Residuals(totals, of_totals, "n").fit_in_turn(first, recipes)
+        residuals, pending = _Residuals(rows, of_rows), first
+    else:
+        # The first effect follows from a count and a total under every recipe, so the ratings carry
+        # those two numbers through later shuffles instead of one number per recipe.
+        (effect,) = first
+        values = _shrunk(effect, recipes, of_totals)
+        tables = {effect: _effect_table(totals, effect, values)}
+        if later:
+            rows = _look_up(rows, totals, effect, totals, reused=len(later) > 1)
+        formulas = [f"{residual} - {value}" for residual, value in zip(of_rows, values)]
+        residuals = _Residuals(with_age(rows, overrides) if rides_along else rows, formulas)
+        pending = []
+
+    for number, effects in enumerate(later, 1):
+        # Ratings that had to be shuffled to meet a table are kept, so no table is met twice.
+        for effect in pending:
+            residuals = residuals.without(effect, tables[effect], reused=number < len(later))
+        cells = residuals.collapsed(_keys_of(effects)) if len(effects) > 1 else residuals
+        tables, pending = tables | cells.fit_in_turn(effects, recipes), effects
+    return ModelFamily(mu, recipes, tables)
 
-    # A movie's effect follows from its count and total under every recipe, so the ratings carry
-    # those two numbers through later shuffles instead of one number per recipe.
-    movie_effects = _shrunk(MOVIE, recipes, [f"total - n * {sql_double(mu)}"] * len(recipes))
-    after_movie = [f"rating - {sql_double(mu)} - {effect}" for effect in movie_effects]
-    tables = {MOVIE: totals.selectExpr(MOVIE.key, "n", f"{sql_array(movie_effects)} AS effect")}
-
-    if USER in used:
-        rows = lookup(train.select(*REQUIRED), totals, MOVIE.key, counts=totals)
-        tables[USER] = _Residuals(rows, after_movie).fit(USER, recipes)
-
-    if features:
-        rows = train.select(*REQUIRED, *(features if movies is None else ["ts"]))
-        rows = lookup(rows, by_movie, MOVIE.key, counts=totals)
-        residuals = _Residuals(rows if movies is None else with_age(rows, overrides), after_movie)
-        cells = residuals.without(USER, tables).collapsed(features)
-        if AGE in used:
-            tables[AGE] = cells.fit(AGE, recipes)
-        if GENRES in used:
-            tables[GENRES] = cells.without(AGE, tables).fit(GENRES, recipes)
 
-    return ModelFamily(mu, recipes, tables)
+def _common_order(recipes: Sequence[Recipe]) -> list[Effect]:
+    """All effects, in an order that keeps every recipe's own."""
+    sorter = TopologicalSorter({effect: () for recipe in recipes for effect in recipe})
+    for recipe in recipes:
+        for earlier, effect in pairwise(recipe):
+            sorter.add(effect, earlier)
+    try:
+        order = list(sorter.static_order())
+    except CycleError:
+        raise ValueError("The recipes of a family must agree on the order of effects") from None
+    if not order:
+        raise ValueError("A model needs at least one effect")
+    if len({each.kind for each in order}) + len({each.column for each in order}) < 2 * len(order):
+        raise ValueError(f"Each effect needs a kind and a column of its own: {order}")
+    return order
+
+
+def _passes(order: Sequence[Effect]) -> list[list[Effect]]:
+    passes = [[order[0]]]
+    for earlier, effect in pairwise(order):
+        if not (earlier.few_levels and effect.few_levels):
+            passes.append([])
+        passes[-1].append(effect)
+    return passes
+
+
+def _keys_of(effects: Iterable[Effect]) -> list[str]:
+    return list(dict.fromkeys(key for effect in effects for key in effect.keys))
 
 
 @dataclass(frozen=True)
@@ -102,26 +146,24 @@ class _Residuals:
         """The residuals summed by ``keys``: all that is needed to fit effects of those keys."""
         return _Residuals(materialize(self._sum_by(keys)), self._elements("sums"), "n")
 
-    def fit(self, effect: Effect, recipes: Sequence[Recipe]) -> DataFrame:
-        """``[key, n, effect]``: the effect that explains these residuals under each recipe."""
-        values = sql_array(_shrunk(effect, recipes, self._elements("sums")))
-        sums = self._sum_by([effect.key])
-        return materialize(sums.selectExpr(effect.key, "n", f"{values} AS effect"))
-
-    def without(self, effect: Effect, fitted: Mapping[Effect, DataFrame]) -> "_Residuals":
-        """The residuals after an effect is taken out, if it has been fitted."""
-        if effect not in fitted:
-            return self
-        table = fitted[effect]
-        values = table.select(effect.key, F.col("effect").alias(effect.column))
-        rows = lookup(
-            self.rows, values, effect.key, counts=table, match_nulls=effect in FEATURE_EFFECTS
-        )
+    def fit_in_turn(
+        self, effects: Sequence[Effect], recipes: Sequence[Recipe]
+    ) -> dict[Effect, DataFrame]:
+        """``[*keys, n, effect]`` for each effect, fitted on what those before it leave."""
+        effect, *others = effects
+        values = _shrunk(effect, recipes, self._elements("sums"))
+        table = materialize(_effect_table(self._sum_by(effect.keys), effect, values))
+        rest = self.without(effect, table).fit_in_turn(others, recipes) if others else {}
+        return {effect: table, **rest}
+
+    def without(self, effect: Effect, table: DataFrame, reused: bool = False) -> "_Residuals":
+        """The residuals after a fitted effect is taken out."""
+        values = table.select(*effect.keys, F.col("effect").alias(effect.column))
         formulas = [
             f"{residual} - {self.weight} * {value}"
             for residual, value in zip(self.formulas, self._elements(effect.column))
         ]
-        return _Residuals(rows, formulas, self.weight)
+        return _Residuals(_look_up(self.rows, values, effect, table, reused), formulas, self.weight)
 
     def _sum_by(self, keys: Sequence[str]) -> DataFrame:
         sums = sql_array(f"sum({residual})" for residual in self.formulas)
@@ -133,6 +175,17 @@ class _Residuals:
         return [f"{array}[{index}]" for index in range(len(self.formulas))]
 
 
+def _look_up(
+    rows: DataFrame, values: DataFrame, effect: Effect, counts: DataFrame, reused: bool
+) -> DataFrame:
+    nulls = effect.has_null_levels
+    return lookup(rows, values, effect.keys, counts=counts, match_nulls=nulls, reused=reused)
+
+
+def _effect_table(levels: DataFrame, effect: Effect, values: Sequence[str]) -> DataFrame:
+    return levels.select(*effect.keys, "n", F.expr(f"{sql_array(values)} AS effect"))
+
+
 def _shrunk(effect: Effect, recipes: Sequence[Recipe], residual_sums: Sequence[str]) -> list[str]:
     """An effect's formula under each recipe; 0 under those that leave it out."""
     return [

@@ -13,6 +13,8 @@ from halfstar.settings import YEAR_OVERRIDES
 
 PAIR = ("user_id", "movie_id")
 REQUIRED = (*PAIR, "rating")
+# What ``with_features`` derives from the catalogue and a rating's time.
+FEATURES = ("genres", "release_year", "rate_year", "year_diff")
 
 
 def complete(ratings: DataFrame) -> DataFrame:

@@ -164,6 +164,21 @@ def fit(train: list[dict], keys=KEYS, lam: float | None = None) -> Callable[[dic
     return lambda row: [mu, *(effects.get((key, row[key])) for key in keys)]
 
 
+def fit_effects(train: list[dict], keys: list[tuple], lam: float) -> Callable[[dict], list]:
+    """As ``fit``, with a regularized effect on each tuple of columns."""
+    mu, tables = float(np.mean([row["rating"] for row in train])), []
+
+    def terms(row: dict) -> list:
+        return [mu, *(table.get(tuple(map(row.get, key))) for key, table in zip(keys, tables))]
+
+    for key in keys:
+        residuals = defaultdict(list)
+        for row in train:
+            residuals[tuple(map(row.get, key))].append(row["rating"] - sum(terms(row)))
+        tables.append({level: sum(own) / (len(own) + lam) for level, own in residuals.items()})
+    return terms
+
+
 def errors(model: Callable[[dict], list], rows: list[dict]) -> list[float]:
     return [row["rating"] - (0 if None in model(row) else sum(model(row))) for row in rows]
 
