@@ -6,10 +6,21 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans import holdouts, ingest, promotion, refresh, report, study, upkeep
+from halfstar.models.bias import Effect, standard_recipe
+from halfstar.plans import (
+    challengers,
+    export,
+    holdouts,
+    ingest,
+    promotion,
+    refresh,
+    report,
+    study,
+    upkeep,
+)
 from halfstar.queries import TOPICS, all_queries, queries_of
 from halfstar.session import local_session
-from halfstar.settings import LAM, StudySettings
+from halfstar.settings import HOLDOUT_SHARE, LAM, VALIDATION_SEED, StudySettings
 from halfstar.sources.archives import STANDARD_MEMBERS, Members
 from halfstar.sources.tables import read_table, table_path
 from halfstar.streaming import activity, effects, tables
@@ -31,6 +42,7 @@ BATCH_JOBS = {
     "merge-movies": (upkeep.merge_duplicate_movies, "ratings", "movies"),
     "revisions": (upkeep.store_rating_periods, "ratings", "rating_events"),
     "sketch": (upkeep.add_yearly_sketches, "ratings"),
+    "export": (export.export_archives, "ratings", "movies"),
     "hold-out": (holdouts.store_dev_validation, "ratings", "movies"),
     "split": (holdouts.store_study_sets, "ratings"),
     "explore": (report.explore_dev_set, "ratings", "movies"),
@@ -38,6 +50,8 @@ BATCH_JOBS = {
     "tune": (study.tune_final_model, "ratings", "movies"),
     "train": (study.train_final_model, "ratings", "movies"),
     "score": (study.score_with_saved_model, "probe_ratings", "movies"),
+    "calibrate": (challengers.calibrate_final_model, "ratings", "movies"),
+    "blend": (challengers.blend_models, "ratings", "probe_ratings"),
     "promote": (promotion.promote_if_better, "ratings", "rating_lines", "probe_ratings", "movies"),
     "backtest": (promotion.backtest_recommendations, "ratings"),
     "start-model": (refresh.start_model, "ratings"),
@@ -57,6 +71,7 @@ FEED_JOBS = {
 
 FOLDERS = {
     "data_dir": "the folder that holds the Parquet tables",
+    "table": "a Parquet file or folder",
     "inbox": "the folder that holds the delivered files",
     "output": "the job's output folder; give the same one again to resume or update it",
 }
@@ -98,6 +113,16 @@ def _parser() -> argparse.ArgumentParser:
     feed = command("feed", _feed, FEED_JOBS, "data_dir", "output")
     feed.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
 
+    draw = command("draw", _draw, (), "table", "output")
+    draw.add_argument("--target", default="rating", help="the numeric column to stratify on")
+    draw.add_argument("--key", default="rating_id", help="a column that differs from row to row")
+    draw.add_argument("--share", type=float, default=HOLDOUT_SHARE)
+    draw.add_argument("--seed", type=int, default=VALIDATION_SEED)
+
+    model = command("effects", _effects, (), "data_dir", "output")
+    model.add_argument("keys", nargs="+", help="in fitting order; join a key's columns by commas")
+    model.add_argument("--lam", type=float, default=LAM, help="the regularizer")
+
     whole = command("study", _study, (), "inbox", "output")
     whole.add_argument("--ratings-member", default=STANDARD_MEMBERS.ratings)
     whole.add_argument("--movies-member", default=STANDARD_MEMBERS.movies)
@@ -160,6 +185,20 @@ def _feed(args: argparse.Namespace) -> None:
         job.catch_up(events).show(30)
 
 
+def _draw(args: argparse.Namespace) -> None:
+    """Draw a hold-out from any table, stratified on a numeric column."""
+    rows = _session(args).read.parquet(args.table)
+    options = args.target, args.share, args.seed, args.key
+    holdouts.store_stratified_split(rows, args.output, *options).read("strata").show()
+
+
+def _effects(args: argparse.Namespace) -> None:
+    """Fit and save a model with an effect on each key, and show what each gains on the probe."""
+    tables = _read(_session(args), args, ["ratings", "probe_ratings", "movies"])
+    recipe = standard_recipe(args.lam, (Effect.on(*key.split(",")) for key in args.keys))
+    challengers.try_effects(*tables, args.output, recipe).read("gains").show(truncate=False)
+
+
 def _study(args: argparse.Namespace) -> None:
     """Run or resume the whole study, report included, on a folder of ZIP exports."""
     settings = StudySettings(lam=args.lam)

@@ -13,12 +13,24 @@ from halfstar.models.bias import (
     Recipe,
     final_recipe,
     plain_recipe,
+    standard_recipe,
 )
+from halfstar.plans.challengers import try_effects
 from halfstar.plans.study import score_with_saved_model, train_final_model
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe
 from halfstar.storage.scratch import scratch_folder
 
+# A model that gives the catalogue the first say, so that a movie's effect is only what sets it
+# apart from others of its kind.
+CATALOGUE_FIRST = (
+    Effect.on("genres", few_levels=True),
+    Effect.on("release_year", kind="release", few_levels=True),
+    Effect.on("user_id", kind="user"),
+    Effect.on("movie_id", kind="movie"),
+    Effect.on("release_year", "rate_year", kind="years"),
+)
+
 
 def _one_effect(spark: SparkSession, data_dir: str, recipe: Recipe, effect: Effect) -> DataFrame:
     """One effect's table. Only the effects before it have to be fitted for that."""
@@ -149,3 +161,33 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SAVED_MODEL_SCORING_SQL = f"""
 WITH {sql.FINAL_MODEL} SELECT rating_id, b_i, b_u, b_v, b_w, prediction FROM scored"""
+
+
+def custom_effects_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probe scored by a saved model of genres, release year, user, movie and pair of years."""
+    tables = history(spark, data_dir), probe(spark, data_dir), catalogue(spark, data_dir)
+    recipe = standard_recipe(effects=CATALOGUE_FIRST)
+    return try_effects(*tables, scratch_folder(spark, "model"), recipe).read("scores")
+
+
+def _fitted_next(effect: str, keys: str, previous: str) -> str:
+    level = f"FILTER (is_train) OVER (PARTITION BY {keys})"
+    return f"""after_{effect} AS (
+    SELECT * REPLACE (explained + {effect} AS explained)
+    FROM (SELECT *, sum(rating - explained) {level} / (count(*) {level} + 5) AS {effect}
+          FROM after_{previous}))"""
+
+
+CUSTOM_EFFECTS_MODEL_SQL = f"""
+WITH {sql.HISTORY_AND_PROBE},
+after_mu AS (
+    SELECT *, (SELECT avg(rating) FROM train) AS explained
+    FROM (SELECT *, true AS is_train FROM train UNION ALL SELECT *, false FROM holdout)),
+{_fitted_next("b_genres", "genres", "mu")},
+{_fitted_next("b_release", "release_year", "b_genres")},
+{_fitted_next("b_user", "user_id", "b_release")},
+{_fitted_next("b_movie", "movie_id", "b_user")},
+{_fitted_next("b_years", "release_year, rate_year", "b_movie")}
+SELECT rating_id, b_genres, b_release, b_user, b_movie, b_years,
+       coalesce(explained, 0) AS prediction
+FROM after_b_years WHERE NOT is_train"""

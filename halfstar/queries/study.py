@@ -7,6 +7,7 @@ from halfstar.models.evaluation import summarize_predictions
 from halfstar.models.fitting import fit
 from halfstar.operators.cleaning import with_features
 from halfstar.operators.splits import rows_of, study_sets
+from halfstar.plans.challengers import calibrate_final_model
 from halfstar.plans.report import explore_dev_set
 from halfstar.plans.study import compare_models, run_study, tune_final_model
 from halfstar.queries import sql_parts as sql
@@ -74,6 +75,29 @@ WITH {_SETS}, {sql.bias_models(sql.FINAL)}
 SELECT {sql.RMSE} AS rmse FROM scored WHERE set_name = 'validation'"""
 
 
+def calibrated_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation prediction with a range meant to hold the true rating nine times in ten."""
+    ratings, movies = history(spark, data_dir), catalogue(spark, data_dir)
+    return calibrate_final_model(ratings, movies, scratch_folder(spark, "model")).read("intervals")
+
+
+CALIBRATED_PREDICTION_INTERVALS_SQL = f"""
+WITH {_SETS}, {sql.bias_models(sql.FINAL)},
+banded AS (
+    SELECT *, list_max([b FOR b IN [0, 1, 10, 100, 1000] IF b <= coalesce(n_user, 0)]) AS user_band
+    FROM scored),
+widths AS (
+    SELECT user_band,
+           list_sort(list(abs(rating - prediction)))[(9 * (count(*) + 1) + 9) // 10] AS width
+    FROM banded WHERE set_name = 'test' AND raw IS NOT NULL GROUP BY user_band),
+ranges AS (
+    SELECT rating_id, rating, user_band, prediction, if(raw IS NULL, NULL, width) AS half_width,
+           if(half_width IS NULL, 0.5, least(greatest(prediction - half_width, 0.5), 5)) AS lo,
+           if(half_width IS NULL, 5, least(greatest(prediction + half_width, 0.5), 5)) AS hi
+    FROM banded LEFT JOIN widths USING (user_band) WHERE set_name = 'validation')
+SELECT *, rating BETWEEN round(lo, 9) AND round(hi, 9) AS covered FROM ranges"""
+
+
 def dev_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of the report on the development set."""
     ratings, movies = history(spark, data_dir), catalogue(spark, data_dir)
