@@ -16,13 +16,12 @@ ACTIVITY_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
 def yearly_sketches(ratings: DataFrame) -> DataFrame:
-    """``[rate_year, n_ratings, last_rating_id, users, movies]``, the last two as HyperLogLogs."""
+    """``[rate_year, n_ratings, users, movies]``, the last two as HyperLogLogs."""
     return (
         dated(ratings)
         .groupBy(utc_year(F.col("ts")).alias("rate_year"))
         .agg(
             F.count("*").alias("n_ratings"),
-            F.max("rating_id").alias("last_rating_id"),
             F.hll_sketch_agg("user_id", LOG2_REGISTERS).alias("users"),
             F.hll_sketch_agg("movie_id", LOG2_REGISTERS).alias("movies"),
         )

@@ -6,12 +6,13 @@ from halfstar.models.bias import BiasModel, final_recipe
 from halfstar.models.chart_backtest import hidden_movie_ranks, hit_rates
 from halfstar.models.evaluation import paired_comparison
 from halfstar.models.fitting import fit
+from halfstar.operators.checksums import checksums
 from halfstar.operators.cleaning import REQUIRED, complete, with_features
 from halfstar.operators.splits import leave_last_out, rows_of
 from halfstar.settings import STANDARD_STUDY, StudySettings
 from halfstar.sources.lines import parse_rating_lines
 from halfstar.storage.scratch import materialize, scratch_scope
-from halfstar.storage.store import Store
+from halfstar.storage.store import Contents, Store
 
 
 @scratch_scope()
@@ -27,22 +28,30 @@ def promote_if_better(
 
     The published ``model`` is the one that ``score_with_saved_model`` uses; if the folder has none,
     it is fitted on ``ratings``. Both contenders are saved, as ``serving`` and ``candidate``, and
-    ``comparison`` holds their errors on ``holdout`` and the decision.
+    ``comparison`` holds their errors on ``holdout`` and the decision. All of it is one commit, in
+    which the published model notes the contest that it won. Called again with the same rows and
+    settings, the job changes nothing.
     """
     store = Store(ratings.sparkSession, output)
     recipe, overrides = final_recipe(settings.lam), settings.year_overrides
+    inputs = map(tuple, checksums(ratings, lines, holdout, movies))
+    contest = repr([*inputs, float(settings.lam), sorted(overrides.items())])
+    if store.notes.get("model", {}).get("contest") == contest:
+        return store
+
     history = complete(ratings).select(*REQUIRED, "ts")
     extended = history.unionByName(materialize(parse_rating_lines(lines).select(history.columns)))
-
-    serving = BiasModel.load_or_fit(store, lambda: fit(history, recipe, movies, overrides))
+    is_first = "model" not in store.notes
+    serving = fit(history, recipe, movies, overrides) if is_first else BiasModel.load(store)
     candidate = fit(extended, recipe, movies, overrides)
-    serving.save(store, "serving")
-    candidate.save(store, "candidate")
-
     scored_on = with_features(complete(holdout), movies, overrides)
-    store.commit({"comparison": paired_comparison(serving, candidate, scored_on)})
-    if store.read("comparison").first().promoted:
-        candidate.save(store)
+    comparison = materialize(paired_comparison(serving, candidate, scored_on))
+    winner = candidate if comparison.first().promoted else serving
+
+    models = {"serving": serving, "candidate": candidate, "model": winner}
+    tables, notes = Contents.joined(model.contents(name) for name, model in models.items())
+    notes["model"]["contest"] = contest
+    store.commit({**tables, "comparison": comparison}, notes=notes)
     return store
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.cleaning import PAIR, REQUIRED, clean, complete, incomplete, latest_ratings
 from halfstar.operators.duplicates import merge_report, same_movie_groups, with_kept_ids
 from halfstar.operators.joins import lookup
+from halfstar.operators.membership import id_bitmap, without_ids
 from halfstar.operators.merges import apply_year_fixes, movie_changes, rating_changes, replaced
 from halfstar.operators.revisions import rating_periods
 from halfstar.operators.sketches import yearly_sketches
@@ -137,13 +138,13 @@ def store_rating_periods(ratings: DataFrame, events: DataFrame, output: str) ->
 def add_yearly_sketches(ratings: DataFrame, output: str) -> Store:
     """Append summaries of further ratings to ``sketches``, for ``distinct_estimates`` to read.
 
-    Rating ids follow load order, so only those beyond the last summarized one are read.
+    ``summarized_ids`` records which ratings have counted, so deliveries may come in any order, be
+    repeated or overlap.
     """
-    store = Store(ratings.sparkSession, output)
-    last_id = store.notes.get("last_rating_id")
-    new = ratings if last_id is None else ratings.where(F.col("rating_id") > last_id)
-    sketches = materialize(yearly_sketches(complete(new)))
-    newest_id = sketches.agg(F.max("last_rating_id")).first()[0]
-    if "sketches" not in store or newest_id is not None:
-        store.commit(append={"sketches": sketches}, notes={"last_rating_id": newest_id})
+    store, new = Store(ratings.sparkSession, output), complete(ratings)
+    if "sketches" in store:
+        new = materialize(without_ids(new, "rating_id", store.read("summarized_ids")))
+    if "sketches" not in store or not new.isEmpty():
+        added = {"sketches": yearly_sketches(new), "summarized_ids": id_bitmap(new, "rating_id")}
+        store.commit(append=added)
     return store

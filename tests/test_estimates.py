@@ -32,10 +32,10 @@ def test_distinct_counts(result, data_dir):
             assert row[f"{kind}s_to_date"] == pytest.approx(len(seen[kind]), rel=0.05, abs=3)
 
 
-def test_sketches_of_later_ratings_combine_with_stored_ones(table, tmp_path):
-    earlier = [(1, 1, 1, 3.0, 0), (2, 2, 1, 3.0, 0)]
-    later = [(3, 2, 5, 3.0, 0), (4, 3, 1, 3.0, 10**8)]
-    for rows in (earlier, earlier, later, earlier + later):
+def test_deliveries_to_the_sketches_count_once_in_any_order(table, tmp_path):
+    earlier = [(-(2**63), 1, 1, 3.0, 0), (63, 2, 1, 3.0, 0)]
+    later = [(62, 2, 5, 3.0, 0), (2**63 - 1, 3, 1, 3.0, 10**8)]
+    for rows in (later, later, [], earlier[:1], earlier + later):
         store = add_yearly_sketches(table(SCHEMAS["ratings"], rows), str(tmp_path))
     expected = [(1970, 3, 2, 2, 2, 2), (1973, 1, 1, 1, 3, 2)]
     assert_rows(distinct_estimates(store.read("sketches")), expected)

@@ -312,14 +312,18 @@ def test_past_ratings_are_restored_from_their_periods(spark, cramped_spark, is_h
 
 @pytest.mark.parametrize("delivered_user", [2, 3])
 def test_a_candidate_is_published_only_if_it_is_clearly_better(table, tmp_path, delivered_user):
-    store = promote_if_better(
-        table(SCHEMAS["ratings"], [(1, 1, 1, 3.0, 0)]),
-        table(SCHEMAS["rating_lines"], [("f", f"{delivered_user}::1::4::0")]),
-        table(SCHEMAS["ratings"], [(n, 2, 1, 4.0, 0) for n in range(5)]),
-        table(SCHEMAS["movies"], []),
-        str(tmp_path),
-    )
+    def run() -> Store:
+        return promote_if_better(
+            table(SCHEMAS["ratings"], [(1, 1, 1, 3.0, 0)]),
+            table(SCHEMAS["rating_lines"], [("f", f"{delivered_user}::1::4::0")]),
+            table(SCHEMAS["ratings"], [(n, 2, 1, 4.0, 0) for n in range(5)]),
+            table(SCHEMAS["movies"], []),
+            str(tmp_path),
+        )
+
+    store, again = run(), run()
     is_better = delivered_user == 2
     assert store.read("comparison").first().promoted == is_better
     means = [BiasModel.load(store, name).mu for name in ("serving", "candidate", "model")]
     assert means == [3.0, 3.5, 3.5 if is_better else 3.0]
+    assert paths_by_table(again) == paths_by_table(store)
