@@ -7,10 +7,13 @@ import numpy as np
 import pytest
 
 from halfstar.models.tuning import mark_best
+from halfstar.operators.leakage import audit_leakage
+from halfstar.plans.promotion import backtest_recommendations
 from halfstar.plans.report import explore_dev_set
 from halfstar.queries import all_queries
 from halfstar.queries.inputs import catalogue, history
 from halfstar.settings import StudySettings
+from halfstar.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.awkward import write_tables
 from tests.brute_force import featured, grouped
@@ -24,9 +27,9 @@ MONDAY = date(1970, 1, 5)
 def run(spark, tmp_path):
     """Runs a query on ratings given as user, movie, stars and time, which get ids from 0."""
 
-    def run_on(query: str, ratings: list[tuple], movies: list[tuple] = ()):
+    def run_on(query: str, ratings: list[tuple], movies: list[tuple] = (), **others: list[tuple]):
         tables = {"ratings": [(n, *row) for n, row in enumerate(ratings)], "movies": movies}
-        return all_queries()[query](spark, write_tables(tmp_path, tables))
+        return all_queries()[query](spark, write_tables(tmp_path, tables | others))
 
     return run_on
 
@@ -156,3 +159,66 @@ def test_the_report_stores_the_table_behind_every_figure(spark, data_dirs, tmp_p
     assert all(
         n <= sum(lo - 1e-8 <= r <= hi + 1e-8 for _, r in correlations) for _, lo, hi, n in bins
     )
+
+
+# Two users rate three movies, once twice over. The last three rows each lack a required value.
+FEW_RATINGS = [(1, 7, 4.0, 0), (1, 7, 4.0, 0), (2, 7, 1.0, None), (2, 8, 3.0, 5), (1, 9, 3.0, 6)]
+FEW_RATINGS += [(None, 10, 3.0, 0), (3, None, 3.0, 0), (4, 8, None, 0)]
+
+
+def test_shape_and_distinct_counts_skip_incomplete_rows_and_keep_repeats(run):
+    assert_rows(run("table_shape", FEW_RATINGS, [(7, "Seven (1997)", "Spy")]), [(5, 9)])
+    assert_rows(run("distinct_counts", FEW_RATINGS), [(2, 3)])
+
+
+def test_only_a_fix_with_a_year_selects_a_movie_and_two_fixes_select_it_once(run):
+    fixes = [(1, 8, 1990), (2, 8, 1991), (3, 9, None), (4, None, 1992), (5, 10, 1993)]
+    assert_rows(run("filter_item", FEW_RATINGS, year_fixes=fixes), [(3, 2, 8, 3.0, 5)])
+
+
+def test_the_grid_has_both_ends_and_shrinks_rare_movies_most(run):
+    grid = sorted(run("lambda_grid", FEW_RATINGS).collect())
+    assert [(lam, n) for lam, n, _ in grid] == [(step / 2, 3) for step in range(21)]
+    kept = {lam: effective for lam, _, effective in grid}
+    assert [kept[0], kept[1], kept[10]] == pytest.approx([3, 3 / 4 + 2 / 2, 3 / 13 + 2 / 11])
+
+
+def test_the_quantile_plot_sorts_a_falling_curve_the_other_way(run):
+    # The mean is 3, as is the one probe rating. So its error is the sum of the movie's effect
+    # 1 / (1 + lam) and the user's share of the rest, which falls as lam grows.
+    def error(lam: float) -> float:
+        return 1 / (1 + lam) + lam / (1 + lam) ** 2
+
+    train, probe = [(1, 1, 4.0, None), (2, 2, 2.0, None)], [(0, 1, 1, 3.0, None)]
+    expected = [(step + 1, step / 2, error(10 - step / 2)) for step in range(21)]
+    assert_rows(run("lambda_rmse_qq", train, probe_ratings=probe), expected)
+
+
+def test_a_hit_is_among_the_first_ten_of_the_movies_that_a_user_has_not_rated(table, tmp_path):
+    # Movies 1 to 12 tie in every way but that user 20 has rated movie 1, and user 21 movie 12.
+    rows = [(movie, movie, 3.0, 0) for movie in range(1, 13)]
+    rows += [(20, 1, 3.0, 0), (20, 11, 5.0, 1), (21, 12, 3.0, 0), (21, 11, 4.0, 1)]
+    rows += [(1, 99, 1.0, 1)]
+    ratings = table(SCHEMAS["ratings"], [(n, *row) for n, row in enumerate(rows)])
+    store = backtest_recommendations(ratings, str(tmp_path))
+    assert_rows(
+        store.read("ranks"),
+        [(20, 11, 5.0, 11, 10, 11), (21, 11, 4.0, 11, 11, 11), (1, 99, 1.0, 11, None, None)],
+    )
+    assert_rows(store.read("hit_rates"), [(3, 1 / 3, 0.0)])
+
+
+def test_leakage_counts_each_held_row_once_and_null_times_are_equal_but_never_earlier(table):
+    train = [(1, 1, 4.0, None), (1, 1, 4.0, None), (1, 2, 2.0, 10), (2, 2, 2.0, 5)]
+    test = [(1, 1, 4.0, None), (1, 2, 3.0, 9), (2, 3, 4.0, 5), (3, 1, 4.0, 7)]
+    validation = [(3, 1, 1.0, 6)]
+    sets = {"train": train, "test": test, "validation": validation}
+    schema = "user_id long, movie_id long, rating double, ts long, set_name string"
+    assert_rows(
+        audit_leakage(table(schema, [(*row, name) for name in sets for row in sets[name]])),
+        [
+            ("test", "train", 4, 2, 1, 1, 1, 1, 0.5),
+            ("validation", "train", 1, 0, 0, 0, 1, 0, 1.0),
+            ("validation", "test", 1, 1, 0, 1, 0, 0, 1.0),
+        ],
+    )
