@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 # Names that the operators use for their own results and helper columns, and two awkward ones.
 CLASHING_NAMES = (
     "key row bytes position rank length start end repeats repeats_key fingerprint label score "
-    "statistics piece ids shard block dimensions offset sequence_id turn size n salt a.b"
+    "statistics piece ids shard block dimensions offset sequence_id turn size n salt a.b "
+    "query window cell pos pre_token frequency text_hash"
 ).split() + ["two words"]
 
 
@@ -44,7 +45,12 @@ def documents(table) -> Callable[[list], DataFrame]:
 @pytest.fixture
 def cluttered() -> Callable[[DataFrame], DataFrame]:
     """Adds columns whose names an operator might use itself."""
-    return lambda rows: rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
+
+    def clutter(rows: DataFrame) -> DataFrame:
+        names = (name for name in CLASHING_NAMES if name not in rows.columns)
+        return rows.select("*", *(F.lit("extra").alias(name) for name in names))
+
+    return clutter
 
 
 @pytest.fixture(scope="session")
