@@ -19,8 +19,10 @@ from halfstar.llm.repeats import kept_bytes, with_repeats
 from halfstar.llm.sentence_pieces import round_trip
 from halfstar.llm.simhash import near_duplicate_groups
 from halfstar.llm.tables import BYTE_PAIR_VOCABULARY, PIECE_VOCABULARY, read_table, vocabulary_path
+from halfstar.llm.token_counts import count_tokens
 
 QUERY_EVERY = 50
+TOKEN_LIMIT = 512
 GOOD_FROM = 0.3
 
 
@@ -114,3 +116,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     encoder = BytePairEncoder(vocabulary_path(BYTE_PAIR_VOCABULARY))
     return pack_documents(read_table(spark, data_dir, "documents"), encoder, with_ids=False)
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's numbers of bytes and tokens, and whether it has more than 512 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    counts = count_tokens(docs, vocabulary_path(BYTE_PAIR_VOCABULARY))
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
