@@ -9,7 +9,7 @@ from halfstar.sources.tables import table_path
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",
-    "embeddings": "vec_id long, embedding array<double>",
+    "embeddings": "vec_id long, embedding array<double>, label int",
     "pages": "page_id long, url string, html string",
 }
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
