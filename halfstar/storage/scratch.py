@@ -6,7 +6,7 @@ it is broadcast. Scratch folders are removed when their scope ends, or else with
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ _BULKY_ROWS = {
     "parquet.page.size.row.check.max": 1,
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -52,6 +54,25 @@ def scratch_scope() -> Iterator[None]:
             _remove(folder)
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for a while. Afterwards it is as before, set or unset."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def shuffles_freed_promptly(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a step's shuffle files once its table is written, not at some later time."""
+    return temporary_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), label)
     _made_in_scope.get([]).append(folder)
