@@ -1,7 +1,7 @@
 """Extracting all visible text of web pages, laid out as a text browser would show it."""
 
 import re
-import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase
 from typing import NamedTuple
@@ -11,16 +11,19 @@ from pyspark.sql import Column
 
 from halfstar.llm.columns import map_texts
 from halfstar.llm.html_tree import BLOCKS, CELLS, LISTS, SPACED_BLOCKS, Element, build_tree
+from halfstar.llm.text_boxes import Box, Cell, painted, table_box
 
+# How elements are displayed unless a style says otherwise.
+DISPLAYS = {
+    **dict.fromkeys([*BLOCKS, "option"], "block"),
+    **dict.fromkeys(CELLS, "table-cell"),
+    "tr": "table-row",
+}
 PREFORMATTED = {"listing", "pre", "textarea", "xmp"}
 INDENTED = {"blockquote", "dd"}
-COLUMN_GAP = 2
-# Longer lines stick out of their cell, so that one of them can't pad a whole table.
-WIDEST_COLUMN = 80
-WIDEST_SPAN = 64
-# Cells further right follow each other unaligned. Padding them would take quadratic space and time.
-WIDEST_TABLE = 1000
-ALIGNED_COLUMNS = 256
+TEXTLESS_INPUTS = set("checkbox color file hidden image password radio range".split())
+# Indenting and aligning can take the square of a page's size in blanks, so they get a budget.
+BLANKS_PER_CHARACTER = 10
 # Roman numerals and their values.
 NUMERALS = {
     "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40,
@@ -34,17 +37,29 @@ def visible_text(html: Column | str) -> Column:
     """The text that a page shows, with blank lines between paragraphs, lists and aligned tables.
 
     Scripts, styles, comments, the title, and elements hidden by an attribute, an inline style or a
-    plain rule of the page's own style sheets are left out. Everything else is kept, navigation and
-    folded details included. Broken markup of any length or depth is repaired, never refused. Null
-    or empty HTML gives empty text. Repeated rows get the same value, other columns play no part,
-    and an empty table stays empty.
+    plain rule of the page's own style sheets are left out. Everything else is kept, navigation,
+    buttons and folded details included. Broken markup is repaired, never refused, and the same
+    rules hold at any length, depth and width. Only if the padding would be over ten times as long
+    as the page's source are the widest gaps narrowed. Null or empty HTML gives empty text. Repeated
+    rows get the same value, other columns play no part, and an empty table stays empty.
     """
     return map_texts(html, lambda pages: pa.array(map(render, pages.to_pylist())), "string")
 
 
 def render(html: str) -> str:
     """The ``visible_text`` of one page."""
-    return "\n".join(_lines_of(build_tree(html), keeps_spaces=False))
+    page = _Canvas()
+    # Each open element is a generator of its children, so that depth takes no room on the stack.
+    drawing = [_draw(build_tree(html), page, "normal")]
+    while drawing:
+        for node, canvas, spacing in drawing[-1]:
+            if isinstance(node, Element):
+                drawing.append(_draw(node, canvas, spacing))
+                break
+            canvas.write(node, spacing)
+        else:
+            drawing.pop()
+    return painted(page.finished(), BLANKS_PER_CHARACTER * len(html))
 
 
 @dataclass
@@ -56,96 +71,160 @@ class _Numbering:
     kind: str
 
 
+class _Table(NamedTuple):
+    """The rows so far of an open table, and the ``white-space`` that its cells inherit."""
+
+    rows: list[list[Cell]]
+    spacing: str
+
+
 class _Canvas:
-    """Lines of text, and the line in progress. Margins between blocks collapse into one."""
+    """The page or one cell, and the line in progress. Margins between blocks collapse into one."""
 
     def __init__(self) -> None:
-        self.lines: list[str] = []
-        # Each open block indents by its prefix; an item's marker turns blank after its first line.
-        self.prefixes: list[str] = []
+        self.indent = 0
+        # The markers of the open items that have no line yet, with their columns.
+        self.markers: list[tuple[int, str]] = []
         # The numbering of each open list; None for bullets.
         self.numbers: list[_Numbering | None] = []
+        self.tables: list[_Table] = []
+        self._box = Box()
         self._line: list[str] = []
-        self._wants_blank = False
+        self._implied_table: _Table | None = None
+        self._n_blank_lines, self._wants_blank = 0, False
 
-    def write(self, text: str, keeps_spaces: bool) -> None:
-        if keeps_spaces:
-            *whole_lines, text = text.split("\n")
-            for line in whole_lines:
-                self._line.append(line)
+    def write(self, text: str, spacing: str) -> None:
+        keeps_lines = spacing.startswith(("pre", "break"))
+        for number, part in enumerate(text.split("\n") if keeps_lines else [text]):
+            if number:
                 self.break_line()
-        else:
-            for character in _SPACE_LIKE:
-                text = text.replace(character, " ")
-            text = _SPACES.sub(" ", text) if "  " in text else text
-            if not self._line or self._line[-1].endswith(" "):
-                text = text.lstrip(" ")
-        if text:
-            self._line.append(text)
+            if not keeps_lines or spacing == "pre-line":
+                part = self._collapsed(part)
+            if part:
+                self._end_implied_table()
+                self._line.append(part)
 
     def break_line(self) -> None:
-        text = "".join(self._line).replace("\xa0", " ").rstrip(" ")
-        if text:
-            if self._wants_blank and self.lines and self.lines[-1]:
-                self.lines.append("")
-            self.lines.append("".join([*self.prefixes, text]))
-            self.prefixes = [" " * len(prefix) for prefix in self.prefixes]
-            self._wants_blank = False
-        elif self.lines:
-            self.lines.append("")
+        self._end_implied_table()
+        if text := "".join(self._line).replace("\xa0", " ").rstrip(" "):
+            self._put(text)
+        else:
+            self._n_blank_lines += 1
         self._line = []
 
     def break_block(self, is_spaced: bool = False) -> None:
+        self._end_implied_table()
         if self._line:
             self.break_line()
         self._wants_blank |= is_spaced
 
-
-def _lines_of(element: Element, keeps_spaces: bool) -> list[str]:
-    canvas = _Canvas()
-    _draw_all(element.children, canvas, keeps_spaces)
-    canvas.break_block()
-    while canvas.lines and not canvas.lines[-1]:
-        canvas.lines.pop()
-    return canvas.lines
-
-
-def _draw_all(nodes: list, canvas: _Canvas, keeps_spaces: bool) -> None:
-    for node in nodes:
-        if isinstance(node, str):
-            canvas.write(node, keeps_spaces)
-        elif node.tag == "br":
-            canvas.break_line()
-        else:
-            _draw(node, canvas, keeps_spaces)
+    def table(self, spacing: str) -> _Table:
+        """The open table. Rows and cells outside any form one, until something else follows."""
+        if not self.tables and not self._implied_table:
+            self.break_block()
+            self._implied_table = _Table([[]], spacing)
+        return self._implied_table or self.tables[-1]
+
+    def put_table(self, table: _Table) -> None:
+        if (box := table_box(table.rows)).height:
+            self._put(box)
+
+    def finished(self) -> Box:
+        self.break_block()
+        return self._box
+
+    def _collapsed(self, text: str) -> str:
+        for character in _SPACE_LIKE:
+            text = text.replace(character, " ")
+        text = _SPACES.sub(" ", text) if "  " in text else text
+        return text if self._line and not self._line[-1].endswith(" ") else text.lstrip(" ")
+
+    def _end_implied_table(self) -> None:
+        if self._implied_table:
+            self.put_table(self._implied_table)
+            self._implied_table = None
+
+    def _put(self, content: str | Box) -> None:
+        line = self._box.height and self._box.height + max(self._n_blank_lines, self._wants_blank)
+        for column, part in (*self.markers, (self.indent, content)):
+            self._box.put(line, column, part)
+        self.markers, self._n_blank_lines, self._wants_blank = [], 0, False
+
+
+# The children that are to be drawn next, each with its canvas and its ``white-space``.
+_Drawing = Iterator[tuple[Element | str, _Canvas, str]]
+
+
+def _draw(element: Element, canvas: _Canvas, spacing: str) -> _Drawing:
+    tag, style = element.tag, element.style
+    display = "table" if tag == "table" else style.get("display", DISPLAYS.get(tag, "inline"))
+    if display == "table-cell":
+        spacing = canvas.table(spacing).spacing
+    spacing = style.get("white-space", "pre" if tag in PREFORMATTED else spacing)
+
+    if tag == "br":
+        canvas.break_line()
+    elif display == "table-cell":
+        yield from _draw_cell(element, canvas.table(spacing).rows[-1], spacing)
+    elif display == "table-row":
+        canvas.table(spacing).rows.append([])
+        yield from _children(element, canvas, spacing)
+        canvas.write(" ", "normal")
+    elif display.startswith(("inline", "contents")) and display != "inline-table":
+        yield from _children(element, canvas, spacing)
+    else:
+        yield from _draw_block(element, canvas, spacing, is_table=display.endswith("table"))
 
 
-def _draw(element: Element, canvas: _Canvas, keeps_spaces: bool) -> None:
-    tag, children = element.tag, element.children
-    if tag in PREFORMATTED and children and isinstance(children[0], str):
+def _children(element: Element, canvas: _Canvas, spacing: str) -> _Drawing:
+    children = element.children
+    if element.tag in PREFORMATTED and children and isinstance(children[0], str):
         children = [children[0].removeprefix("\n"), *children[1:]]
-    usual = "pre" if keeps_spaces or tag in PREFORMATTED else "normal"
-    keeps_spaces = element.style.get("white-space", usual).startswith(("pre", "break"))
-    display = element.style.get(
-        "display", "block" if tag in BLOCKS or tag == "option" else "inline"
-    )
-    if display.startswith(("inline", "contents")) and tag != "table":
-        _draw_all(children, canvas, keeps_spaces)
-        return
+    elif element.tag == "input" and (label := _label(element)):
+        children = [f" {label} "]
+    return ((child, canvas, spacing) for child in children)
+
 
+def _label(control: Element) -> str | None:
+    """What a button or a text field shows."""
+    attributes = control.attributes
+    has_text = control.is_visible and attributes.get("type", "").lower() not in TEXTLESS_INPUTS
+    return attributes.get("value") or attributes.get("placeholder") if has_text else None
+
+
+def _draw_block(element: Element, canvas: _Canvas, spacing: str, is_table: bool) -> _Drawing:
+    tag, margin = element.tag, canvas.indent
     is_spaced = tag in SPACED_BLOCKS and not (tag in LISTS and canvas.numbers)
     canvas.break_block(is_spaced)
-    canvas.prefixes.append(_marker(element, canvas) if tag == "li" else "  " * (tag in INDENTED))
+    if tag == "li":
+        canvas.markers.append((margin, _marker(element, canvas)))
+    canvas.indent += len(canvas.markers[-1][1]) if tag == "li" else 2 * (tag in INDENTED)
     if tag in LISTS:
         canvas.numbers.append(_numbering(element) if tag == "ol" else None)
-        _draw_all(children, canvas, keeps_spaces)
-        canvas.numbers.pop()
-    elif tag == "table":
-        _draw_table(element, canvas, keeps_spaces)
+
+    if is_table:
+        # The caption, and whatever strays outside the cells, stands above the table.
+        canvas.tables.append(_Table([[]], spacing))
+        yield from _children(element, canvas, "normal")
+        canvas.break_block()
+        canvas.put_table(canvas.tables.pop())
     else:
-        _draw_all(children, canvas, keeps_spaces)
+        yield from _children(element, canvas, spacing)
+
     canvas.break_block(is_spaced)
-    canvas.prefixes.pop()
+    canvas.indent = margin
+    if tag == "li":
+        del canvas.markers[-1:]
+    elif tag in LISTS:
+        canvas.numbers.pop()
+
+
+def _draw_cell(cell: Element, row: list[Cell], spacing: str) -> _Drawing:
+    canvas = _Canvas()
+    yield from _children(cell, canvas, spacing)
+    spans = (max(_number(cell, name, 1), 1) for name in ("colspan", "rowspan"))
+    alignment = cell.style.get("text-align", cell.attributes.get("align", "")).lower()
+    row.append(Cell(canvas.finished().measured(), *spans, alignment))
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -182,86 +261,3 @@ def _spelled(number: int, kind: str) -> str:
             times, rest = divmod(rest, value)
             label += numeral * times
     return (label.upper() if kind.isupper() else label) or str(number)
-
-
-class _Cell(NamedTuple):
-    first_column: int
-    end_column: int
-    lines: list[str]
-    alignment: str
-
-
-def _draw_table(table: Element, canvas: _Canvas, keeps_spaces: bool) -> None:
-    rows: list[list[Element]] = [[]]
-    # The caption, and whatever strays outside the cells, stands above the table.
-    _draw_all(_take_cells(table, rows), canvas, keeps_spaces=False)
-    canvas.break_block()
-    grid = _place_cells(rows, keeps_spaces)
-
-    starts = [0]
-    for cell in sorted((cell for row in grid for cell in row), key=lambda cell: cell.end_column):
-        starts += [starts[-1]] * (cell.end_column + 1 - len(starts))
-        if cell.lines:
-            width = min(max(map(_width, cell.lines)), WIDEST_COLUMN)
-            end = min(starts[cell.first_column] + width + COLUMN_GAP, WIDEST_TABLE)
-            starts[-1] = max(starts[-1], end)
-    for row in grid:
-        for line in _row_lines(row, starts):
-            canvas.write(line + "\n", keeps_spaces=True)
-
-
-def _take_cells(element: Element, rows: list[list[Element]]) -> list:
-    """Move the cells under ``element`` into ``rows``, and return what is left of its children."""
-    rest = []
-    for child in element.children:
-        if isinstance(child, str) or child.tag in ("table", "caption"):
-            rest.append(child)
-        elif child.tag in CELLS:
-            rows[-1].append(child)
-        else:
-            if child.tag == "tr":
-                rows.append([])
-            rest.append(child._replace(children=_take_cells(child, rows)))
-    return rest
-
-
-def _place_cells(rows: list[list[Element]], keeps_spaces: bool) -> list[list[_Cell]]:
-    grid, taken_until = [], {}
-    for row_number, row in enumerate(rows):
-        cells, column = [], 0
-        for cell in row:
-            while taken_until.get(column, 0) > row_number:
-                column += 1
-            end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
-            taken_until |= dict.fromkeys(
-                range(column, min(end, ALIGNED_COLUMNS)), row_number + _number(cell, "rowspan", 1)
-            )
-            alignment = cell.style.get("text-align", cell.attributes.get("align", "")).lower()
-            cells.append(_Cell(column, end, _lines_of(cell, keeps_spaces), alignment))
-            column = end
-        grid.append(cells)
-    return grid
-
-
-def _row_lines(row: list[_Cell], starts: list[int]) -> list[str]:
-    height = max((len(cell.lines) for cell in row), default=0)
-    parts: list[list[str]] = [[] for _ in range(height)]
-    filled = [0] * height
-    for cell in row:
-        room = starts[cell.end_column] - starts[cell.first_column] - COLUMN_GAP
-        for number, text in enumerate(cell.lines):
-            width = _width(text)
-            inset = max(room - width, 0) * {"center": 1, "right": 2}.get(cell.alignment, 0) // 2
-            gap = starts[cell.first_column] + inset - filled[number]
-            gap = max(gap, COLUMN_GAP if filled[number] else 0)
-            parts[number].append(" " * gap + text)
-            filled[number] += gap + width
-    return ["".join(line) for line in parts]
-
-
-def _width(text: str) -> int:
-    """Columns in a terminal: two for a wide character, none for a combining one."""
-    if text.isascii():
-        return len(text)
-    spacing = (character for character in text if not unicodedata.combining(character))
-    return sum(1 + (unicodedata.east_asian_width(character) in ("W", "F")) for character in spacing)

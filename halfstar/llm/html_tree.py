@@ -44,8 +44,6 @@ IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, {"table"})),
     **dict.fromkeys(ROW_GROUPS | {"caption", "colgroup"}, (TABLE_PARTS, {"table"})),
 }
-# As in browsers, elements nested deeper than this become siblings. No text is lost.
-MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: =\s*+"[^"]*+" | =\s*+'[^']*+' | [^>=]++ | = )*+) (?:>|\Z)
@@ -180,7 +178,7 @@ class _Builder:
         return Element(tag, attributes, style, [], next(self._serials), is_displayed, is_visible)
 
     def _append(self, child: Element | str) -> None:
-        self._stack[min(len(self._stack) - 1, MAX_DEPTH)].children.append(child)
+        self._stack[-1].children.append(child)
 
     def _find(self, tags: Collection[str], stops: Collection[str]) -> int:
         """The depth of the innermost of ``tags`` that is open inside all ``stops``, or else 0."""

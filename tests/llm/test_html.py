@@ -1,6 +1,8 @@
 """Pages are rendered as a text browser would show them."""
 
 import re
+from collections import defaultdict
+from itertools import count, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +37,14 @@ LAYOUTS = {
     "<table><caption>cap<tbody><tr><td>a<td><table><td>b<td>c<tr><td>d</table></tr>stray</table>": (
         "cap\nstray\na  b  c\n   d"
     ),
+    "<table><td colspan=999999>a<td>b<tr><td>c<td colspan=999998>d<td>e</table>": (
+        "a     b\nc  d  e"
+    ),
+    "a<i style=display:table-cell>b<br>c</i> <i style=display:table-cell>d</i>e": "a\nb  d\nc\ne",
+    "<p style=white-space:pre-line>a   b \n  c": "a b\nc",
+    "To<input placeholder=name><input type=password value=no><input type=Submit value='Send'>": (
+        "To name Send"
+    ),
 }
 HIDING = [
     "<head><title>no</title><style>p{}</style></head>a<script>'</p><b>no'</script>b",
@@ -97,6 +107,46 @@ def test_any_depth_is_rendered(opening):
     assert render(f"{opening}x " * 5000).count("x") == 5000
 
 
+def test_layout_is_the_same_under_any_number_of_open_inline_tags():
+    html = "<ol><li>a<li>b</ol><table><td>c<td>d<tr><td>eee<td>f</table><pre> g  h</pre><p>i</p>j"
+    expected = "1. a\n2. b\n\nc    d\neee  f\n\n g  h\n\ni\n\nj"
+    assert [render("<font>" * n + html) for n in (0, 10, 10_000)] == [expected] * 3
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.lists(st.tuples(*[st.integers(1, 3)] * 2, st.integers(0, 120)), max_size=5)))
+def test_tables_equal_a_grid_that_is_filled_slot_by_slot(rows):
+    html, taken, cells = "<table>", set(), []
+    for y, row in enumerate(rows):
+        html += "<tr>"
+        for across, down, length in row:
+            html += f"<td colspan={across} rowspan={down}>{'x' * length}"
+            first = next(x for x in count() if (y, x) not in taken)
+            end = next(x for x in count(first) if (y, x) in taken or x == first + across)
+            taken.update(product(range(y, y + down), range(first, end)))
+            cells += [(y, first, end, length)] * (length > 0)
+    starts = [0]
+    for edge in range(1, len(taken) + 1):
+        needs = [starts[first] + length + 2 for _, first, end, length in cells if end == edge]
+        starts.append(max([starts[-1], *needs]))
+    lines = defaultdict(str)
+    for y, first, _, length in cells:
+        lines[y] = lines[y].ljust(starts[first]) + "x" * length
+    assert render(html) == "\n".join(lines.values())
+
+
+def test_many_columns_and_a_long_cell_stay_aligned():
+    short_rows = f"<tr>{'<td>a' * 400}<td>end" * 50
+    lines = render(f"<table><td>{'x' * 100}{'<td>bbb' * 399}<td>end{short_rows}").split("\n")
+    assert {line.index("end") for line in lines} == {102 + 5 * 399}
+
+
+@pytest.mark.parametrize("opening", ["<ul><li>x", "<table><td>y<td>x<br>"])
+def test_deep_nesting_grows_in_proportion_to_its_source(opening):
+    text = render(opening * 20_000)
+    assert text.count("x") == 20_000 and len(text) <= 11 * 20_000 * len(opening)
+
+
 @pytest.mark.parametrize("tag", ["div hidden", "span hidden", "template"])
 def test_hiding_ends_however_many_tags_were_left_open(tag):
     assert render(f"a<{tag}>{'<font>no' * 5000}</{tag.split()[0]}>b") == "ab"
