@@ -1,36 +1,38 @@
 """Fast encoding with a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
 
 import json
+from collections.abc import Iterable
 from functools import cache, cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from tokenizers import Tokenizer
 
+from halfstar.llm.pre_tokens import Merger, PreTokenizer, byte_alphabet, require_plain_byte_level
 from halfstar.llm.words import WordwiseEncoder
 
 # How the byte-level pre-tokenizer splits a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern engine of tiktoken overflows its stack on a million white space characters.
 LONG_WORD = 1000
+_IDS = pa.list_(pa.int32())
 
 
 class BytePairEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A task encodes each distinct word once. Ordinary words go through ``tiktoken`` with the same
-    merges. The ``tokenizers`` library itself takes very long words, and those that hold the string
-    of an added token, which gets that token's id.
+    merges. Very long words are merged window by window, in little memory, and so are those that
+    hold the string of an added token, which gets that token's id.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         spec = json.loads(self._definition)
-        _require_plain_byte_level(spec)
+        require_plain_byte_level(spec)
         self._added = [token["content"] for token in spec["added_tokens"]]
-        byte_of = _byte_of_character()
+        byte_of = byte_alphabet()
         self._ranks = {
             bytes(map(byte_of.get, token)): rank
             for token, rank in spec["model"]["vocab"].items()
@@ -48,12 +50,15 @@ class BytePairEncoder:
         )
         # Nothing here may refer back to ``self``: a cycle would keep the words of a finished task
         # in memory until the garbage collector happens to run.
-        added, library = self._added, cache(partial(Tokenizer.from_str, self._definition))
+        added, merger = self._added, cache(partial(Merger, self._definition))
+        pre_tokenize = PreTokenizer(added)
 
-        def encode_word(word: str) -> list[int]:
-            if len(word) > LONG_WORD or any(map(word.__contains__, added)):
-                return library().encode(word, add_special_tokens=False).ids
-            return by_rank.encode_ordinary(word)
+        def encode_word(word: str) -> Iterable[int]:
+            if len(word) <= LONG_WORD and not any(map(word.__contains__, added)):
+                return by_rank.encode_ordinary(word)
+            parts = pre_tokenize(pa.array([word]))
+            ids = pa.array((merger().ids(part.as_py()) for part in parts.vocabulary), _IDS)
+            return ids.take(parts.codes).flatten().to_numpy()
 
         return WordwiseEncoder(_white_space_starts, encode_word)
 
@@ -65,33 +70,3 @@ def _white_space_starts(data: np.ndarray) -> np.ndarray:
     starts[1:] &= data[:-2] != 0xC2
     starts[2:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
     return starts
-
-
-def _byte_of_character() -> dict[str, int]:
-    """The vocabulary's alphabet: a visible byte stands for itself, the others follow U+00FF."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {
-        chr(256 + place): byte for place, byte in enumerate(others)
-    }
-
-
-def _require_plain_byte_level(spec: dict) -> None:
-    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
-    merged = (
-        pair.split(" ") if isinstance(pair, str) else pair for pair in model.get("merges", [])
-    )
-    ids = [model["vocab"].get("".join(pair), -1) for pair in merged]
-    is_plain = (
-        model.get("type") == "BPE"
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not (splitter["add_prefix_space"] or spec["normalizer"])
-        and ids == sorted(ids)
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in spec["added_tokens"]
-        )
-    )
-    if not is_plain:
-        raise ValueError("Only plain byte-level BPE, with ids in merge order, is supported")
