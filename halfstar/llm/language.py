@@ -1,9 +1,11 @@
 """Language identification from averaged embeddings of hashed subwords.
 
 The classifier follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017), and
-its confidence is calibrated with a temperature (Guo et al., 2017).
+its confidence is calibrated with a temperature (Guo et al., 2017). A softmax can only choose among
+the languages that it knows, so a text must also have a usual share of its language's subwords.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,19 +28,34 @@ LONGEST_SUBWORD = 4
 BUCKET_BITS = 18
 DIMENSIONS = 16
 EMBEDDING_RATE, OUTPUT_RATE = 8.0, 0.02
-# A training step takes at most so many words, and so many characters from anywhere in each.
-LONGEST_PASSAGE, LONGEST_WORD = 128, 64
+# Training visits every whole text this many times. In between it takes excerpts of up to so many
+# words and characters of each, which stand in for the short texts that a sample may lack.
+N_EPOCHS = 2
+EXCERPT_WORDS, EXCERPT_WORD_CHARACTERS = 128, 64
 # Every so many documents of the sample, one is kept back for calibration.
 CALIBRATION_EVERY = 8
-CALIBRATION_PASSAGES = 2000
+CALIBRATION_EXCERPTS = 2000
+# A language's core is the commonest of its longest subwords, which make up this share of them.
+CORE_SHARE = 0.95
+# A text is foreign if less of it lies in the core than this part of what is usual.
+FOREIGN_BELOW = 0.7
+CHARACTERS_AT_ONCE = 1 << 18
+
+Bag = tuple[np.ndarray, np.ndarray]
 
 
 class LanguageModel(NamedTuple):
-    """The logits of a text are ``weights`` times the mean of its subwords' ``embeddings``."""
+    """The logits of a text are ``weights`` times the mean of its subwords' ``embeddings``.
+
+    ``cores`` marks each language's core buckets, and ``usual_shares`` has the median share of them
+    among the longest subwords of its kept-back texts.
+    """
 
     languages: list[str]
     embeddings: np.ndarray
     weights: np.ndarray
+    cores: np.ndarray
+    usual_shares: np.ndarray
 
 
 def train_language_model(
@@ -47,10 +64,10 @@ def train_language_model(
     """Learn from the ``text`` of documents with a non-null ``lang``.
 
     Training sees a repeatable sample of whole texts: at most ``max_documents`` and ``max_bytes``,
-    shared evenly among the languages. Each step of stochastic gradient descent takes a passage of
-    random length from anywhere in one of them, so that short texts are learned as well. A step's
-    cost is bounded even in scripts without spaces. Texts without letters are skipped. Without any
-    example, the model knows no language.
+    shared evenly among the languages. Stochastic gradient descent visits each whole text twice, and
+    ``n_steps`` short excerpts from anywhere in them. Every eighth text of a language is kept back,
+    and serves whole and in excerpts to calibrate the scores and the rejection. Texts without
+    letters are skipped. Without any example, the model knows no language.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     sizes = materialize(key_counts(labelled, "lang"))
@@ -59,22 +76,23 @@ def train_language_model(
     sample = bounded_sample(examples, turn, max_documents, F.octet_length("text"), max_bytes)
     sample = sample.filter(_has_letter(sample["text"]))
     if not len(sample):
-        return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
+        return LanguageModel([], *[np.zeros(0)] * 4)
 
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    passages = _Passages(sample["text"].combine_chunks())
+    bags = _Bags(sample["text"].combine_chunks())
     kept_back = np.zeros(len(labels), bool)
     for language in range(len(languages)):
         own = np.flatnonzero(labels == language)
         kept_back[own[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
-    embeddings, weights = _descend(passages, labels, np.flatnonzero(~kept_back), n_steps)
+    embeddings, weights = _descend(bags, labels, np.flatnonzero(~kept_back), n_steps)
     if kept_back.any():
-        weights /= _temperature(passages, labels, np.flatnonzero(kept_back), embeddings, weights)
+        weights /= _temperature(bags, labels, np.flatnonzero(kept_back), embeddings, weights)
+    found = (_core(bags, labels == language, kept_back) for language in range(len(languages)))
+    cores, usual_shares = map(np.array, zip(*found))
     # Only the directions that the weights see need to be shipped and averaged.
     basis, weights = np.linalg.qr(weights.T)
-    return LanguageModel(
-        languages.tolist(), np.ascontiguousarray((embeddings @ basis).T), weights.T
-    )
+    embeddings = np.ascontiguousarray((embeddings @ basis).T)
+    return LanguageModel(languages.tolist(), embeddings, weights.T, cores, usual_shares)
 
 
 def identify_language(
@@ -83,19 +101,18 @@ def identify_language(
     """A struct of the likeliest ``lang`` of a whole text, its ``score``, and ``rejected``.
 
     The score is the calibrated probability of being right, and a text is rejected if that is below
-    ``min_confidence``. Unseen subwords weigh nothing, so unknown scripts and even mixtures score
-    low. A tie goes to the first language by name. A null text, one without a letter, and any text
-    under a model without languages is ``und``, scores 0 and is rejected. Repeated rows get the same
+    ``min_confidence``, as even mixtures are. A text with far fewer of its language's common
+    subwords than usual is foreign, and scores 0; that takes eight training texts of the language.
+    A tie goes to the first language by name. A null text, one without a letter, and any text under
+    a model without languages is ``und``, scores 0 and is rejected. Repeated rows get the same
     value, other columns play no part, and an empty table stays empty.
     """
 
     def identify(texts: pa.Array) -> pa.Array:
         known = _has_letter(texts).to_numpy(zero_copy_only=False) & bool(model.languages)
-        chances = _softmax(_logits(texts, model)) if known.any() else np.zeros((len(texts), 1))
-        names = pa.array([UNDETERMINED, *model.languages]).take(
-            (chances.argmax(axis=1) + 1) * known
-        )
-        score = chances.max(axis=1) * known
+        best, score = _likeliest(texts, model) if known.any() else (0, 0.0)
+        names = pa.array([UNDETERMINED, *model.languages]).take((best + 1) * known)
+        score = score * known
         rejected = ~known | (score < min_confidence)
         return pa.StructArray.from_arrays([names, score, rejected], ["lang", "score", "rejected"])
 
@@ -107,18 +124,21 @@ def _has_letter(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.match_substring_regex(texts, r"\pL")
 
 
-def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the subwords by length and first character, and each word's first character.
+def _characters(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words laid end to end with a space on either side, and the offset of each one's first space.
 
-    Words are taken with a space on either side, and all but letters counts as a space. Bucket 0
-    stands for no subword.
+    All but letters counts as a space.
     """
     letters = pc.replace_substring_regex(vocabulary, r"[^\pL\pM]+", " ")
     offsets = offsets_of(pc.utf8_length(letters).to_numpy() + 1)
     padded = " ".join(["", *letters.to_numpy(zero_copy_only=False), " " * LONGEST_SUBWORD])
-    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
-    is_letter, size = characters != ord(" "), offsets[-1]
+    return np.frombuffer(padded.encode("utf-32-le"), "<u4"), offsets
+
 
+def _subwords(characters: np.ndarray, start: int, end: int) -> np.ndarray:
+    """The buckets of the subwords that start in a range, by length. Bucket 0 stands for none."""
+    characters, size = characters[start : end + LONGEST_SUBWORD], end - start
+    is_letter = characters != ord(" ")
     buckets = np.zeros((LONGEST_SUBWORD, size), np.int32)
     hashes, is_subword = np.zeros(size, np.uint32), is_letter[:size]
     for last in range(LONGEST_SUBWORD):
@@ -128,20 +148,49 @@ def _subwords(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         elif last > 1:
             is_subword = is_subword & is_letter[last - 1 : size + last - 1]
         buckets[last] = ((hashes >> (32 - BUCKET_BITS)) + 1) * is_subword
-    return buckets, offsets
+    return buckets
 
 
-def _logits(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    words = Words.of(texts)
-    buckets, offsets = _subwords(words.vocabulary)
-    buckets, codes = buckets.astype(np.intp), words.codes.astype(np.intp)
+class _Evidence(NamedTuple):
+    """Each text's logits, its number of longest subwords, and how many of these each core has."""
+
+    logits: np.ndarray
+    n_longest: np.ndarray
+    n_in_core: np.ndarray
+
 
-    def sum_by_text(values: np.ndarray) -> np.ndarray:
-        by_word = segment_sums(values.sum(axis=0), offsets).astype(np.float64)
-        return segment_sums(by_word[codes], words.offsets)
+def _evidence(texts: pa.Array, model: LanguageModel) -> _Evidence:
+    def measures(buckets: np.ndarray) -> Iterator[np.ndarray]:
+        yield from ((buckets > 0).sum(axis=0), buckets[-1] > 0)
+        yield from (core.take(buckets[-1]) for core in model.cores)
+        yield from (dimension.take(buckets).sum(axis=0) for dimension in model.embeddings)
 
-    sums = np.stack([sum_by_text(dimension.take(buckets)) for dimension in model.embeddings])
-    return (model.weights @ (sums / np.maximum(sum_by_text(buckets > 0), 1))).T
+    words = Words.of(texts)
+    characters, offsets = _characters(words.vocabulary)
+    by_word = np.zeros((2 + len(model.cores) + len(model.embeddings), len(words.vocabulary)))
+    for start in range(0, offsets[-1], CHARACTERS_AT_ONCE):
+        end = min(start + CHARACTERS_AT_ONCE, offsets[-1])
+        first, last = np.searchsorted(offsets, [start, end - 1], side="right") - 1
+        edges = np.maximum(offsets[first : last + 1] - start, 0)
+        buckets = _subwords(characters, start, end).astype(np.intp)
+        for sums, values in zip(by_word, measures(buckets)):
+            sums[first : last + 1] += np.add.reduceat(values.astype(np.float32), edges)
+
+    codes = words.codes.astype(np.intp)
+    n_subwords, n_longest, *rest = (segment_sums(sums[codes], words.offsets) for sums in by_word)
+    n_in_core, totals = np.split(np.stack(rest), [len(model.cores)])
+    logits = model.weights @ (totals / np.maximum(n_subwords, 1))
+    return _Evidence(logits.T, n_longest, n_in_core.T)
+
+
+def _likeliest(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's likeliest language, and its score."""
+    logits, n_longest, n_in_core = _evidence(texts, model)
+    best = logits.argmax(axis=1)
+    # The root allows for chance, so a few words are too few to be called foreign.
+    least = FOREIGN_BELOW * model.usual_shares[best] * n_longest - np.sqrt(n_longest)
+    is_familiar = n_in_core[np.arange(len(best)), best] >= least
+    return best, _softmax(logits).max(axis=1) * is_familiar
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -149,36 +198,54 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=-1, keepdims=True)
 
 
-class _Passages:
-    """Draws runs of words from texts, as many short as long ones on a logarithmic scale."""
+class _Bags:
+    """The subwords of texts and of excerpts, as their buckets and each bucket's share."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.random = np.random.default_rng(0)
         self._words = Words.of(texts)
-        self._buckets, self._offsets = _subwords(self._words.vocabulary)
+        characters, self._offsets = _characters(self._words.vocabulary)
+        self._buckets = _subwords(characters, 0, self._offsets[-1])
         self._sizes = np.diff(self._offsets)
 
-    def draw(self, text: int) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets of one passage, and the share of its subwords in each."""
+    def whole(self, text: int, shortest: int = 1) -> Bag:
+        """All subwords of a text that have at least ``shortest`` characters."""
+        words = self._words.codes[slice(*self._words.offsets[text : text + 2])]
+        places = concat_ranges(self._offsets[words], self._sizes[words])
+        return _bag_of(self._buckets[shortest - 1 :].take(places, axis=1))
+
+    def excerpt(self, text: int) -> Bag:
+        """A run of words, as often short as long on a logarithmic scale."""
         first, end = self._words.offsets[text : text + 2]
-        length = min(int(LONGEST_PASSAGE ** self.random.random()), end - first)
+        length = min(int(EXCERPT_WORDS ** self.random.random()), end - first)
         start = self.random.integers(first, end - length + 1)
         words = self._words.codes[start : start + length]
-        sizes = np.minimum(self._sizes[words], LONGEST_WORD)
+        sizes = np.minimum(self._sizes[words], EXCERPT_WORD_CHARACTERS)
         starts = self._offsets[words] + self.random.integers(self._sizes[words] - sizes + 1)
-        buckets = self._buckets.take(concat_ranges(starts, sizes), axis=1)
-        buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
-        return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+        return _bag_of(self._buckets.take(concat_ranges(starts, sizes), axis=1))
+
+    def examples(
+        self, texts: np.ndarray, n_epochs: int, n_excerpts: int
+    ) -> Iterator[tuple[int, Bag]]:
+        """In random order, each whole text so many times and so many excerpts of any of them."""
+        owners = np.append(self.random.choice(texts, n_excerpts), np.tile(texts, n_epochs))
+        for turn in self.random.permutation(len(owners)):
+            yield owners[turn], (self.excerpt if turn < n_excerpts else self.whole)(owners[turn])
+
+
+def _bag_of(buckets: np.ndarray) -> Bag:
+    buckets, counts = np.unique(buckets[buckets > 0], return_counts=True)
+    return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _descend(
-    passages: _Passages, labels: np.ndarray, texts: np.ndarray, n_steps: int
+    bags: _Bags, labels: np.ndarray, texts: np.ndarray, n_excerpts: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Embeddings and output weights by SGD on the log loss, with rates that fall to zero."""
     embeddings = np.zeros(((1 << BUCKET_BITS) + 1, DIMENSIONS), np.float32)
-    weights = passages.random.normal(0, 0.5, (labels.max() + 1, DIMENSIONS)).astype(np.float32)
-    for step, text in enumerate(passages.random.choice(texts, n_steps)):
-        buckets, shares = passages.draw(text)
+    weights = bags.random.normal(0, 0.5, (labels.max() + 1, DIMENSIONS)).astype(np.float32)
+    n_steps = N_EPOCHS * len(texts) + n_excerpts
+    for step, (text, (buckets, shares)) in enumerate(bags.examples(texts, N_EPOCHS, n_excerpts)):
         rows = embeddings[buckets]
         mean = shares @ rows
         error = _softmax(weights @ mean)
@@ -189,18 +256,26 @@ def _descend(
     return embeddings, weights
 
 
+def _core(bags: _Bags, is_own: np.ndarray, kept_back: np.ndarray) -> tuple[np.ndarray, float]:
+    """Which buckets a language's core has, and its usual share of a text; 0 if none tells."""
+    totals = np.zeros((1 << BUCKET_BITS) + 1)
+    for text in np.flatnonzero(is_own & ~kept_back):
+        buckets, shares = bags.whole(text, LONGEST_SUBWORD)
+        totals[buckets] += shares
+    rising = np.sort(totals)
+    core = totals >= rising[np.searchsorted(rising.cumsum(), (1 - CORE_SHARE) * rising.sum())]
+    unseen = (bags.whole(text, LONGEST_SUBWORD) for text in np.flatnonzero(is_own & kept_back))
+    return core, np.median([shares[core[buckets]].sum() for buckets, shares in unseen] or [0])
+
+
 def _temperature(
-    passages: _Passages,
-    labels: np.ndarray,
-    texts: np.ndarray,
-    embeddings: np.ndarray,
-    weights: np.ndarray,
+    bags: _Bags, labels: np.ndarray, texts: np.ndarray, embeddings: np.ndarray, weights: np.ndarray
 ) -> float:
-    """The divisor of the logits with the least log loss on passages that training hasn't seen."""
-    drawn = passages.random.choice(texts, CALIBRATION_PASSAGES)
-    means = np.stack(
-        [shares @ embeddings[buckets] for buckets, shares in map(passages.draw, drawn)]
-    )
+    """The divisor of the logits with the least log loss on texts that training hasn't seen."""
+    drawn, means = [], []
+    for text, (buckets, shares) in bags.examples(texts, 1, CALIBRATION_EXCERPTS):
+        drawn.append(text)
+        means.append(shares @ embeddings[buckets])
     logits = (means @ weights.T).astype(np.float64)
     # Smoothing the targets by one example keeps a flawless sample from asking for certainty.
     doubt = 1 / (len(drawn) + 2)

@@ -1,14 +1,19 @@
 """Language identification: accuracy, calibration and rejection."""
 
+import base64
+import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm.language import identify_language, train_language_model
+from halfstar.llm import language
+from halfstar.llm.language import LanguageModel, identify_language, train_language_model
 from halfstar.llm.queries import language_labels
 from halfstar.llm.sampling import bounded_sample, uniform
 from tests.llm.texts import prose, values_of
@@ -64,6 +69,53 @@ def test_long_texts_without_spaces_are_learned_to_their_end(documents, table):
     assert [guess.lang for guess in found if not guess.rejected] == list(ALPHABETS)
 
 
+def test_one_language_rejects_other_scripts_other_languages_and_noise(documents, table):
+    rows = [(n, prose(n, 200, ALPHABETS["one"]), "one") for n in range(40)]
+    model = train_language_model(table(LABELLED, rows), n_steps=100)
+    noise = [base64.b64encode(random.Random(n).randbytes(120)).decode() for n in range(20)]
+    others = ["совсем другой язык", "これは全く別の言語です", prose(99, 40, "defghij"), *noise]
+    texts = [*others, *(prose(100 + n, 1 + n, ALPHABETS["one"]) for n in range(30))]
+    found = values_of(documents(texts), identify_language("text", model))
+    assert [guess.rejected for guess in found] == [True] * len(others) + [False] * 30
+
+
+def test_whole_texts_alone_teach_the_languages(documents, table):
+    rows = [(n, prose(n, 300, ALPHABETS[lang]), lang) for n, lang in enumerate([*ALPHABETS] * 40)]
+    model = train_language_model(table(LABELLED, rows), n_steps=0)
+    texts = documents([prose(999, 300, letters) for letters in ALPHABETS.values()])
+    found = values_of(texts, identify_language("text", model))
+    assert [guess.lang for guess in found] == list(ALPHABETS)
+
+
+@pytest.mark.parametrize("at_once", [3, 1000])
+def test_logits_equal_a_loop_over_the_subwords(monkeypatch, at_once):
+    def bucket(subword: str) -> int:
+        code = 0
+        for character in subword:
+            code = ((code ^ code >> 15) + ord(character)) * 0x9E3779B1 % 2**32
+        return (code >> (32 - language.BUCKET_BITS)) + 1
+
+    monkeypatch.setattr(language, "CHARACTERS_AT_ONCE", at_once)
+    values = np.random.default_rng(0).normal(size=(2, 2**language.BUCKET_BITS + 1))
+    values[:, 0] = 0
+    model = LanguageModel(["a", "b"], values, np.array([[1, 2], [3, 4]]), values > 0, np.zeros(2))
+    texts = ["A rose, a ROSE's 3rd", "Straße漢字 x", "o"]
+    for text, *found in zip(texts, *language._evidence(pa.array(texts), model)):
+        words = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
+        grams = [w[at : at + n] for w in words for n in range(1, 5) for at in range(len(w) - n + 1)]
+        mean = np.mean([values[:, bucket(gram)] for gram in grams if gram != " "], axis=0)
+        longest = [bucket(gram) for gram in grams if len(gram) == 4]
+        expected = model.weights @ mean, len(longest), model.cores[:, longest].sum(axis=1)
+        assert np.hstack(found) == pytest.approx(np.hstack(expected), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language_for_every_copy(documents):
+    zeros = np.zeros((2, 2**language.BUCKET_BITS + 1))
+    model = LanguageModel(["a", "b"], zeros, np.eye(2), zeros > 0, np.zeros(2))
+    copies = documents([(1, "text")] * 2)
+    assert values_of(copies, identify_language("text", model)) == [("a", 0.5, True)] * 2
+
+
 def test_without_examples_no_language_is_known(documents, table):
     model = train_language_model(table(LABELLED, []))
     assert values_of(documents(["text"]), identify_language("text", model)) == [("und", 0.0, True)]
