@@ -94,7 +94,11 @@ def credential_spans(text: Column | str, reach: int = REACH) -> Column:
 
 
 def redacted(text: Column | str, mark: str = "[REDACTED]", reach: int = REACH) -> Column:
-    """The text with ``mark`` in place of each run of ``credential_spans``. Null becomes empty."""
+    """The text with ``mark`` in place of each run of ``credential_spans``.
+
+    Null becomes empty, and a text of any length is scanned whole. Spans that touch or overlap share
+    one mark. Repeated rows get the same value, and an empty table stays empty.
+    """
 
     def redact_one(text: str) -> str:
         kept, done = [], 0
@@ -112,6 +116,18 @@ def redacted(text: Column | str, mark: str = "[REDACTED]", reach: int = REACH) -
     return map_texts(text, redact, "string")
 
 
+def starred_out(data: bytes, reach: int = REACH) -> bytes:
+    """One UTF-8 text with a star for each byte of its ``credential_spans``, so nothing moves."""
+    if not _suspects(pa.array([data.decode(errors="replace")]))[0].as_py():
+        return data
+    text, parts, done = data.decode(errors="surrogateescape"), [], 0
+    for span in _spans(text, reach):
+        start, end = max(span.start, done), max(span.end, done)
+        parts += text[done:start], "*" * len(text[start:end].encode(errors="surrogateescape"))
+        done = end
+    return "".join([*parts, text[done:]]).encode(errors="surrogateescape")
+
+
 def _suspects(texts: pa.Array) -> pa.BooleanArray:
     """The texts that may hold a strong part or a secret, by one pass of a finite automaton."""
     triggers = (kind.pattern for kind in KINDS if kind.is_strong or kind.role == SECRET)

@@ -7,12 +7,11 @@ remaining stretches, and only equal ranks make a repeat.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import flat_bytes, offsets_of
@@ -20,7 +19,7 @@ from halfstar.llm.columns import attach, document_key, text_blocks, text_bytes,
 from halfstar.llm.prefix_doubling import repeated_suffixes
 from halfstar.llm.winnowing import gram_hashes, winnow
 from halfstar.operators.partitioning import shuffle_partitions
-from halfstar.storage.scratch import LoopState
+from halfstar.storage.scratch import LoopState, shuffles_freed_promptly
 
 MIN_BYTES = 200
 SEED_BYTES = 50
@@ -29,7 +28,6 @@ NEIGHBOURS = 1024
 POSITIONS_PER_TASK = 1 << 40
 JOIN_BUCKET = 2048
 WINDOWS_AT_ONCE = 1 << 17
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def with_repeats(
@@ -47,7 +45,7 @@ def with_repeats(
     """
     texts = docs.select(document_key().alias("key"), text_bytes("text").alias("bytes"))
     steps, lasting = LoopState(), LoopState()
-    with _shuffles_freed_promptly(docs.sparkSession):
+    with shuffles_freed_promptly(docs.sparkSession):
         suspects = steps.advance(_suspect_spans(steps.advance(_picks(texts, min_bytes))))
         stretches = lasting.advance(_lay_out(texts, suspects))
         runs = repeated_suffixes(stretches, min_bytes, seed_bytes, steps)
@@ -60,25 +58,33 @@ def kept_bytes(text: Column | str, repeats: Column | str) -> Column:
     return _without_spans(text, repeats, b"".join)
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, mask: Callable[[bytes], bytes] = bytes
+) -> DataFrame:
     """The same rows and columns, with the spans of ``with_repeats`` cut out of ``text``.
 
     A character that a span covers only in part goes as a whole. A null text stays null.
+    ``mask`` is applied to the texts that lose anything while they are still whole, and must keep
+    their length in bytes. It serves to hide what could no longer be recognized after the cut.
     """
 
     def whole_characters(parts: list[bytes]) -> bytes:
         return "".join(part.decode(errors="ignore") for part in parts).encode()
 
     spans = unused_name(docs, "repeats")
-    kept = _without_spans("text", spans, whole_characters).cast("string")
+    kept = _without_spans("text", spans, whole_characters, mask).cast("string")
     found = with_repeats(docs, min_bytes, name=spans)
     return found.withColumn("text", F.when(F.col("text").isNotNull(), kept)).drop(spans)
 
 
 def _without_spans(
-    text: Column | str, spans: Column | str, join: Callable[[list[bytes]], bytes]
+    text: Column | str,
+    spans: Column | str,
+    join: Callable[[list[bytes]], bytes],
+    mask: Callable[[bytes], bytes] = bytes,
 ) -> Column:
     def outside(data: bytes, spans: list[dict]) -> bytes:
+        data = mask(data) if spans else data
         edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(data)]
         return join([data[start:end] for start, end in zip(edges[::2], edges[1::2])])
 
@@ -180,14 +186,3 @@ def _covered_spans(runs: DataFrame, stretches: DataFrame, window: int) -> DataFr
         f"start + (position - first) + length - 1 + {window} AS end",
     )
     return _merged_spans(spans, "key")
-
-
-@contextmanager
-def _shuffles_freed_promptly(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files once its table is written, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
