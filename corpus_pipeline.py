@@ -1,11 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is called as ``stage(spark, docs, sf_dir)`` and works on all rows that the one before it
-kept. All but the last return the columns that they were given, extra ones of any name included.
-Every stage takes texts of any length whole, accepts nulls in any column, and turns an empty table
-into an empty table.
+kept. All but the last return the columns that they were given, extra ones of any name included;
+those that alter texts also set ``n_chars`` to the new length. Every stage takes texts of any length
+whole, accepts nulls in any column, and turns an empty table into an empty table.
 """
 
+import logging
 from collections.abc import Callable
 from functools import wraps
 
@@ -13,28 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.byte_pairs import BytePairEncoder
-from halfstar.llm.credentials import redacted
+from halfstar.llm.credentials import redacted, starred_out
 from halfstar.llm.language import identify_language, train_language_model
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.repeats import remove_repeats
 from halfstar.llm.simhash import drop_near_duplicates
 from halfstar.llm.tables import BYTE_PAIR_VOCABULARY, read_table, vocabulary_path
-from halfstar.storage.scratch import LoopState
+from halfstar.storage.scratch import LoopState, temporary_setting
+
+log = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
+def _batch_size(spark: SparkSession) -> str:
+    return spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
+
 def _in_small_batches(stage: Stage) -> Stage:
     """Have the session pass texts to Python in small batches, unless it sets a size of its own.
 
-    A task holds several copies of a batch outside the heap, and Spark's default size is 64 MB.
+    A task holds several copies of a batch outside the heap, and Spark's default size is 64 MB. The
+    setting must outlast a stage's call, since its result is computed later; ``run`` restores it.
     """
 
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
+        spark.conf.set(ARROW_BATCH_SETTING, _batch_size(spark))
         return stage(spark, docs, sf_dir)
 
     return run_stage
@@ -45,9 +53,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that a model, learned from their own ``lang`` labels, rejects.
 
     Null texts and texts without letters go. A document without a label is judged by its text like
-    any other; if none has a label, no language is known and all go. Repeated rows share one fate.
+    any other. If none has a label, there is nothing to judge by: all with a letter stay, and a
+    warning is logged. Repeated rows share one fate.
     """
-    return docs.where(~identify_language("text", train_language_model(docs)).rejected)
+    model = train_language_model(docs)
+    if not model.languages:
+        log.warning("No document has both a label and a letter, so no language is rejected")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(~identify_language("text", model).rejected)
 
 
 @_in_small_batches
@@ -63,10 +76,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of the passages that repeat, and drop the documents left blank.
 
-    Null and blank texts go too, and so do repeated rows that are as long as a passage.
+    Null and blank texts go too, and so do repeated rows that are as long as a passage. A cut may
+    take the ``password=`` of a shared template and leave the bare value, which no later scan could
+    recognize. So in a text that loses a passage, the credentials are starred out first.
     """
-    shortened = remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return shortened.where(F.col("text").rlike(r"\S"))
+    shortened = remove_repeats(docs, mask=starred_out).where(F.col("text").rlike(r"\S"))
+    return shortened.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 @_in_small_batches
@@ -97,6 +112,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, each to the written result of the one before."""
     docs, written = read_table(spark, sf_dir, "documents"), LoopState()
-    for _, stage in STAGES:
-        docs = written.advance(stage(spark, docs, sf_dir))
+    with temporary_setting(spark, ARROW_BATCH_SETTING, _batch_size(spark)):
+        for _, stage in STAGES:
+            docs = written.advance(stage(spark, docs, sf_dir))
     return docs
