@@ -55,15 +55,29 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, table, cluttered):
     assert packed.where("piece = 0").count() == sizes[-1]
 
 
-def test_a_run_packs_exactly_the_surviving_texts(spark, table, tmp_path):
-    clean = clean_documents()
-    rows = [*clean, document(99, clean[0][1])]
+def test_a_run_packs_the_surviving_texts_and_no_secret_whose_marker_is_cut(spark, table, tmp_path):
+    clean, markers = clean_documents(), [" password=", " password=", " AKIA", " AKIA"]
+    # These credentials are made up. Each follows a shared passage that ends in its marker.
+    secrets = ["Xmadeup111", "Ymadeup222", "MADEUP3333333333", "NOTREAL444444444"]
+    own = [f"é{prose(60 + n, 90, 'abcde')}{n}" for n in range(4)]
+    planted = [document(60 + n, f"{own[n]}{PASSAGE}{markers[n]}{secrets[n]}") for n in range(4)]
+    rows = [*clean, document(99, clean[0][1]), *planted]
     table(SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
-    ids = defaultdict(list)
-    for piece in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()):
+
+    session, ids = spark.newSession(), defaultdict(list)
+    for piece in sorted(corpus_pipeline.run(session, str(tmp_path)).collect()):
         ids[piece.doc_id] += piece.ids
     tokenizer = Tokenizer.from_file(vocabulary_path(BYTE_PAIR_VOCABULARY))
-    assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == dict(r[:2] for r in clean)
+    masked = {60 + n: own[n] + "*" * len(secrets[n]) for n in range(4)}
+    expected = dict(row[:2] for row in clean) | masked
+    assert {doc_id: tokenizer.decode(found[:-1]) for doc_id, found in ids.items()} == expected
+    assert session.conf.get(corpus_pipeline.ARROW_BATCH_SETTING, None) is None
+
+
+def test_every_stage_takes_null_texts_and_an_unlabelled_corpus(spark, table):
+    docs = table(SCHEMAS["documents"], [(1, *[None] * 4), document(2, "abc", None)])
+    kept = [stage(spark, docs, "").toArrow()["doc_id"] for _, stage in corpus_pipeline.STAGES]
+    assert [sorted(ids.to_pylist()) for ids in kept] == [[2], [1, 2], [2], [1, 2], [1, 2]]
 
 
 def test_an_empty_corpus_gives_no_rows(spark, table, tmp_path):
