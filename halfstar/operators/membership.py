@@ -19,7 +19,6 @@ from halfstar.functions.formulas import sql_name
 from halfstar.operators.joins import Keys, key_list, lookup
 from halfstar.operators.partitioning import broadcast_limit, key_counts
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sizes import row_count
 
 # With 16 bits for each key, about 1 in 250 other keys passes. Below 2, most of them would.
 BITS_PER_KEY = 16
@@ -93,7 +92,7 @@ class AbsentKeys:
         counts = materialize(key_counts(wanted.select(common), *keys))
 
         present = present.select(common)
-        if bloom := BloomFilter.of(counts.select(keys), row_count(counts)):
+        if bloom := BloomFilter.of(counts.select(keys), counts.count()):
             present = present.where(bloom.might_hold(*keys))
         # Summing joins both sides in one shuffle, which each task's copies of a key enter once.
         both = counts.selectExpr("*", "true AS is_absent").unionByName(

@@ -17,7 +17,6 @@ from halfstar.sources.archive_folders import list_archives, pack_archives
 from halfstar.sources.archives import STANDARD_MEMBERS, Members
 from halfstar.sources.lines import format_movie_lines, format_rating_lines
 from halfstar.storage.scratch import materialize, scratch_scope
-from halfstar.storage.sizes import row_count
 from halfstar.storage.store import Store
 
 # About 150 MB of text, which one task deflates and another can inflate.
@@ -66,7 +65,7 @@ def export_archives(
             "quarantined_ratings": left_out,
             "quarantined_movies": lookup(unwritable, per_movie, "movie_id", "inner").drop("n"),
         },
-        notes={"export": {"subfolder": subfolder, "n_ratings": row_count(exported)}},
+        notes={"export": {"subfolder": subfolder}},
     )
     return store
 

@@ -27,7 +27,6 @@ from halfstar.functions.text import percent_decode
 from halfstar.operators.partitioning import shuffle_partitions
 from halfstar.storage import files
 from halfstar.storage.scratch import materialize, scratch_scope
-from halfstar.storage.sizes import row_count
 
 # Hadoop's URI schemes, and the schemes under which PyArrow opens the same stores.
 PYARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
@@ -146,7 +145,7 @@ def write_archives(archives: DataFrame, folder: str) -> None:
 
     written = archives.select("archive_name", "zip_bytes").mapInArrow(write, _NAMES_SCHEMA)
     renamed = materialize(written.where("file_name != archive_name"))
-    if row_count(renamed):
+    if not renamed.isEmpty():
         renamed.write.parquet(f"{folder}/{NAMES_FOLDER}", mode="append")
 
 

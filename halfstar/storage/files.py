@@ -58,6 +58,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(handle)
 
 
+def subfolder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly inside a folder, in order."""
+    file_system, handle = _locate(spark, path)
+    entries = file_system.listStatus(handle)
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def _input_uris(table: DataFrame):
     """The files behind ``table``, as a sequence that stays in the JVM."""
     sequences = getattr(table.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
@@ -101,6 +108,19 @@ def stored_within(table: DataFrame, max_bytes: int) -> bool:
     return bool(uris)
 
 
+def row_groups(table: DataFrame, max_files: int) -> list | None:
+    """The footers' entries for the row groups of a table's Parquet files; None for more files."""
+    spark, uris = table.sparkSession, table._jdf.inputFiles()
+    if len(uris) > max_files:
+        return None
+    readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    groups, settings = [], spark._jsc.hadoopConfiguration()
+    for uri in uris:
+        blocks = readers.readFooter(settings, _locate(spark, unquote(uri))[1]).getBlocks()
+        groups += map(blocks.get, range(blocks.size()))
+    return groups
+
+
 class TemporaryFolder:
     """A new folder with a random name, which is removed on request or when the application ends.
 
@@ -108,8 +128,7 @@ class TemporaryFolder:
     """
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.name = f"{label}-{uuid4().hex}"
-        self.path = f"{parent}/{self.name}"
+        self.path = f"{parent}/{label}-{uuid4().hex}"
         self._file_system, self._handle = _locate(spark, self.path)
         self._file_system.mkdirs(self._handle)
         self._file_system.deleteOnExit(self._handle)

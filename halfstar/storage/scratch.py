@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.functions.formulas import sql_name
-from halfstar.storage import sizes
 from halfstar.storage.files import TemporaryFolder
 
 # Readers and writers hold a whole row group, whose size is otherwise first checked after 100 rows.
@@ -51,7 +50,7 @@ def scratch_scope() -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
-            _remove(folder)
+            folder.remove()
 
 
 @contextmanager
@@ -79,11 +78,6 @@ def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return folder
 
 
-def _remove(folder: TemporaryFolder) -> None:
-    folder.remove()
-    sizes.forget(folder.name)
-
-
 def _write_and_read(
     rows: DataFrame,
     folder: TemporaryFolder,
@@ -91,7 +85,7 @@ def _write_and_read(
     schema: StructType | None = None,
     bulky_rows: bool = False,
 ) -> DataFrame:
-    writer = sizes.counting(rows, folder.name).write.options(**_BULKY_ROWS if bulky_rows else {})
+    writer = rows.write.options(**_BULKY_ROWS if bulky_rows else {})
     writer.parquet(folder.path, mode="append", partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(schema or rows.schema).parquet(folder.path)
     return stored.select(*map(sql_name, rows.columns)) if partition_by else stored
@@ -131,5 +125,5 @@ class LoopState:
         previous, self._folder = self._folder, _new_folder(rows.sparkSession, "step")
         current = _write_and_read(rows, self._folder)
         if previous:
-            _remove(previous)
+            previous.remove()
         return current

@@ -1,23 +1,19 @@
 """The size of a table's rows in memory.
 
 The size of its files says nothing about that: Parquet can hold millions of ids in a few kilobytes.
-So rows are always counted. A scratch table is counted while it is written, which costs no job and
-also bounds every selection of its rows and columns. Any other table is measured when asked for.
+But each file's footer counts its rows, its array elements and the bytes of its texts. That bounds
+every selection of rows and columns without a job. Any other table is measured when asked for.
 """
 
-import time
-from collections.abc import Mapping
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from halfstar.functions.formulas import sql_name
+from halfstar.storage import files
 
 WORD_BYTES = 8
-# Counts reach the driver as an event, which a busy driver may drop. The table is then measured.
-PATIENCE_SECONDS = 0.2
+# With more files than this, a job is quicker than reading their footers one by one.
+MOST_FOOTERS = 16
 
 _IN_ONE_WORD = (
     T.IntegralType | T.FloatType | T.DoubleType | T.BooleanType | T.DateType | T.TimestampType
@@ -25,61 +21,20 @@ _IN_ONE_WORD = (
 _FLAT = T.StringType | T.BinaryType
 
 
-class _Counts(NamedTuple):
-    """An observed write: its rows, and then the bytes beyond one word of each of ``columns``."""
-
-    observation: Observation
-    columns: list[str]
-
-
-class _Selection(NamedTuple):
-    """The one folder, if any, whose rows a table only filters and projects.
-
-    ``origins`` gives each column's name in that folder, or None for a column that is computed.
-    """
-
-    folder_name: str | None
-    origins: list[str | None]
-    is_filtered: bool
-
-
-_counts_by_folder: dict[str, _Counts] = {}
-
-
-def counting(rows: DataFrame, folder_name: str) -> DataFrame:
-    """The same rows, to be written once to the new folder of that name and counted on the way."""
-    fields = [field for field in rows.schema if _is_cheap_to_count(field.dataType)]
-    sums = (F.expr(f"sum({_extra_bytes(sql_name(f.name), f.dataType)})") for f in fields)
-    counts = _counts_by_folder[folder_name] = _Counts(Observation(), [f.name for f in fields])
-    return rows.observe(counts.observation, F.array(F.count("*"), *sums).alias("counts"))
-
-
-def forget(folder_name: str) -> None:
-    """Drop the counts of a folder that is gone."""
-    _counts_by_folder.pop(folder_name, None)
-
-
 def known_bound(table: DataFrame) -> int | None:
-    """No less than ``measured_bytes``, if the counts of a write tell; otherwise None."""
-    folder_name, origins, _ = _selection(table)
-    written = _written(folder_name)
-    if written is None:
+    """No less than ``measured_bytes``, if the footers of a few files tell; otherwise None."""
+    origins = _origins(table)
+    wide = [(f.dataType, name) for f, name in zip(table.schema, origins or ()) if _is_wide(f)]
+    if origins is None or any(name is None for _, name in wide):
+        return None
+    groups = files.row_groups(table, MOST_FOOTERS)
+    if groups is None:
         return None
-    n_rows, column_bytes = written
-    extras = [
-        0 if isinstance(field.dataType, _IN_ONE_WORD) else column_bytes.get(origin)
-        for field, origin in zip(table.schema, origins)
-    ]
+    extras = [_stored_extra_bytes(group, name, kind) for group in groups for kind, name in wide]
+    n_rows = sum(group.getRowCount() for group in groups)
     return None if None in extras else n_rows * _fixed_bytes(table) + sum(extras)
 
 
-def row_count(table: DataFrame) -> int:
-    """``table.count()``, without a job if the table has all rows of a counted write."""
-    folder_name, _, is_filtered = _selection(table)
-    written = None if is_filtered else _written(folder_name)
-    return table.count() if written is None else written[0]
-
-
 def measured_bytes(table: DataFrame) -> int:
     """About the bytes that all rows take in memory, from one pass over them."""
     extras = (_extra_bytes(sql_name(field.name), field.dataType) for field in table.schema)
@@ -91,9 +46,12 @@ def _fixed_bytes(table: DataFrame) -> int:
     return WORD_BYTES * (1 + len(table.schema))
 
 
-def _is_cheap_to_count(kind: T.DataType) -> bool:
-    is_numbers = isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _IN_ONE_WORD)
-    return is_numbers or isinstance(kind, _FLAT)
+def _is_wide(field: T.StructField) -> bool:
+    return not isinstance(field.dataType, _IN_ONE_WORD)
+
+
+def _is_number_array(kind: T.DataType) -> bool:
+    return isinstance(kind, T.ArrayType) and isinstance(kind.elementType, _IN_ONE_WORD)
 
 
 def _extra_bytes(value: str, kind: T.DataType) -> str:
@@ -102,7 +60,7 @@ def _extra_bytes(value: str, kind: T.DataType) -> str:
         return "0"
     if isinstance(kind, _FLAT):
         return f"coalesce(octet_length({value}), 0)"
-    if _is_cheap_to_count(kind):
+    if _is_number_array(kind):
         return f"{WORD_BYTES}L * (2 + coalesce(array_size({value}), 0))"
     if isinstance(kind, T.MapType) and isinstance(kind.keyType, _IN_ONE_WORD):
         entry = f"{2 * WORD_BYTES} + {_extra_bytes('entry', kind.valueType)}"
@@ -111,34 +69,30 @@ def _extra_bytes(value: str, kind: T.DataType) -> str:
     return f"{WORD_BYTES}L + coalesce(octet_length(string({value})), 0)"
 
 
-def _selection(table: DataFrame) -> _Selection:
+def _stored_extra_bytes(row_group, name: str, kind: T.DataType) -> int | None:
+    """The sum of ``_extra_bytes`` over a row group's column, if its writer has recorded enough."""
+    chunks = row_group.getColumns()
+    own = (c for c in map(chunks.get, range(chunks.size())) if c.getPath().toArray()[0] == name)
+    chunk = next(own, None)
+    if chunk is not None and _is_number_array(kind):
+        return WORD_BYTES * (2 * row_group.getRowCount() + chunk.getValueCount())
+    statistics = chunk.getSizeStatistics() if chunk and isinstance(kind, _FLAT) else None
+    # A count that the writer left out reads as 0.
+    return (statistics and statistics.getUnencodedByteArrayDataBytes().orElse(None)) or None
+
+
+def _origins(table: DataFrame) -> list[str | None] | None:
+    """If a table only filters and projects Parquet files: each column's name there, if any."""
     plan, origins = table._jdf.queryExecution().optimizedPlan(), table.columns
     if plan.nodeName() == "Project":
         outputs = plan.projectList()
         plan, origins = plan.child(), [_origin(outputs.apply(n)) for n in range(len(origins))]
-    if is_filtered := plan.nodeName() == "Filter":
+    if plan.nodeName() == "Filter":
         plan = plan.child()
-    if plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet":
-        folders = plan.relation().location().rootPaths()
-        if folders.size() == 1:
-            return _Selection(folders.head().getName(), origins, is_filtered)
-    return _Selection(None, origins, is_filtered)
+    is_scan = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
+    return origins if is_scan else None
 
 
 def _origin(output) -> str | None:
     value = output.child() if output.nodeName() == "Alias" else output
     return value.name() if value.nodeName() == "AttributeReference" else None
-
-
-def _written(folder_name: str | None) -> tuple[int, Mapping[str, int]] | None:
-    counts = _counts_by_folder.get(folder_name)
-    if counts is None:
-        return None
-    arrival, deadline = counts.observation._jo.future(), time.monotonic() + PATIENCE_SECONDS
-    while not arrival.isCompleted() and time.monotonic() < deadline:
-        time.sleep(0.002)
-    # Spark reports no values where it found out that there was nothing to write.
-    if not arrival.isCompleted() or not counts.observation._jo.getRow().size():
-        return None
-    n_rows, *sizes = counts.observation.get["counts"]
-    return n_rows, {name: size or 0 for name, size in zip(counts.columns, sizes)}

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pytest
@@ -44,6 +45,23 @@ def table(spark) -> Callable[[str, list[tuple]], DataFrame]:
     return lambda schema, rows: spark.createDataFrame(as_arrow(schema, rows))
 
 
+@pytest.fixture
+def patch_here(monkeypatch) -> Callable[[object, str, Callable], None]:
+    """Replaces a function for the test's own calls, but not for the queries that run beside it."""
+    is_own = ContextVar("is_own", default=False)
+
+    def patch(owner: object, name: str, replacement: Callable) -> None:
+        original = getattr(owner, name)
+
+        def chosen(*args, **options):
+            return (replacement if is_own.get() else original)(*args, **options)
+
+        is_own.set(True)
+        monkeypatch.setattr(owner, name, chosen)
+
+    return patch
+
+
 class DataDirs(dict):
     """Folders by data set. Only those that aren't made up here need ``TEST_DATA_DIR``."""
 

@@ -1,4 +1,4 @@
-"""Nothing is broadcast on the strength of its file size, and scratch tables are sized for free."""
+"""No table is broadcast for the size of its files, and small tables are sized without a job."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import BROADCAST_BYTES, tasks_to_hold
 from halfstar.storage import files, sizes
-from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.scratch import materialize
 from tests.comparison import plan_of
 
 
@@ -26,17 +26,16 @@ def test_twenty_million_numbers_in_a_tiny_file_are_not_broadcast(spark, tmp_path
     assert "hashpartitioning" in plan_of(lookup(spark.range(10).toDF("key"), table, "key"))
 
 
-def test_a_write_counts_what_measuring_would(stored):
+def test_footers_tell_what_measuring_would(stored):
     plain = stored.drop("nested")
     assert sizes.known_bound(plain) == sizes.measured_bytes(plain) == 100 * (32 + 10 + 32)
 
 
-def test_a_selection_of_a_scratch_table_is_sized_without_a_job(stored, monkeypatch):
-    monkeypatch.setattr(sizes, "measured_bytes", pytest.fail)
+def test_a_selection_of_a_scratch_table_is_sized_without_a_job(stored, patch_here):
+    patch_here(sizes, "measured_bytes", pytest.fail)
     selection = stored.where("id < 50").selectExpr("`a b` AS renamed", "numbers[0] * id AS number")
     assert sizes.known_bound(selection) == 100 * (24 + 10)
     assert tasks_to_hold(selection) == 1
-    assert (sizes.row_count(stored), sizes.row_count(selection)) == (100, 50)
 
 
 def test_no_bound_is_claimed_for_rows_or_values_that_may_have_grown(stored):
@@ -57,9 +56,5 @@ def test_a_few_rows_of_a_large_scratch_table_may_still_be_broadcast(spark):
     assert (tasks_to_hold(ids), tasks_to_hold(ids.where("id < 10"))) == (17, 1)
 
 
-def test_an_empty_table_fits_and_counts_go_with_their_folder(spark):
-    with scratch_scope():
-        nothing = materialize(spark.range(9).join(spark.range(10, 19), "id").distinct())
-        ids = materialize(spark.range(3))
-        assert tasks_to_hold(nothing) == 1 and sizes.known_bound(ids) == 48
-    assert sizes.known_bound(ids) is None
+def test_an_empty_table_fits(spark):
+    assert sizes.known_bound(materialize(spark.range(0).selectExpr("string(id)"))) == 0
