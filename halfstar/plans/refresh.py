@@ -16,6 +16,7 @@ from halfstar.operators.merges import replaced, touched
 from halfstar.operators.profiles import mean_of_totals, rating_totals
 from halfstar.plans.ingest import delivery_tables, unapplied_lines
 from halfstar.settings import LAM
+from halfstar.storage.buckets import Buckets
 from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
@@ -27,10 +28,15 @@ def start_model(ratings: DataFrame, output: str, lam: float = LAM) -> Store:
     if "movie_sums" not in store:
         rows = complete(ratings).select(*REQUIRED)
         movies = materialize(rating_totals(rows, "movie_id"))
+        users = materialize(_add_up(_user_terms(rows, movies, lam), "user_id"))
         store.commit(
-            {"movie_sums": movies, "user_sums": _add_up(_user_terms(rows, movies, lam), "user_id")},
-            append={"rated": rows.select(*PAIR)},
+            {"movie_sums": movies, "user_sums": users, "rated": rows.select(*PAIR)},
             notes={"lam": lam, "mu": mean_of_totals(movies)},
+            buckets={
+                "movie_sums": Buckets.fitting(movies, "movie_id"),
+                "user_sums": Buckets.fitting(users, "user_id"),
+                "rated": Buckets.fitting(ratings, "movie_id"),
+            },
         )
     return store
 
@@ -39,8 +45,8 @@ def start_model(ratings: DataFrame, output: str, lam: float = LAM) -> Store:
 def refresh_model(lines: DataFrame, output: str) -> Store:
     """Count in the rating files among ``lines`` that the table ``files`` doesn't list yet.
 
-    Only the sums of the touched movies and their raters are shuffled. Without a new file, nothing
-    is read of the model or written.
+    Only the buckets of the touched movies and their raters are rewritten, and only the touched
+    movies' buckets of ``rated`` are read. Without a new file, nothing is read of the model.
     """
     store = Store(lines.sparkSession, output)
     lam = store.notes["lam"]
@@ -51,28 +57,30 @@ def refresh_model(lines: DataFrame, output: str) -> Store:
     rows = materialize(delivery.pop("ratings").select(*REQUIRED))
 
     added = materialize(rating_totals(rows, "movie_id"))
-    before = touched(store.read("movie_sums"), added, ["movie_id"])
+    near_movies = store.read_near("movie_sums", added)
+    before = touched(near_movies, added, ["movie_id"])
     before = before.selectExpr("*", "n AS old_n", "total AS old_total")
     movies = materialize(_add_up(before.unionByName(added, allowMissingColumns=True), "movie_id"))
-    movie_sums = replaced(store.read("movie_sums"), movies, ["movie_id"])
 
     new, old = _movie_terms("n", "total", lam), _movie_terms("old_n", "old_total", lam)
     shifts = movies.where("old_n > 0").select(
         "movie_id", *((new[name] - old[name]).alias(name) for name in new)
     )
-    passed_on = lookup(store.read("rated"), shifts, "movie_id", "inner", counts=movie_sums)
+    raters = store.read_near("rated", shifts)
+    passed_on = lookup(raters, shifts, "movie_id", "inner", counts=near_movies)
     terms = _user_terms(rows, movies, lam)
     terms = terms.unionByName(passed_on.drop("movie_id"), allowMissingColumns=True)
     terms = materialize(_add_up(terms, "user_id"))
-    users = touched(store.read("user_sums"), terms, ["user_id"]).unionByName(terms)
-    user_sums = replaced(
-        store.read("user_sums"), materialize(_add_up(users, "user_id")), ["user_id"]
-    )
+    near_users = store.read_near("user_sums", terms)
+    users = touched(near_users, terms, ["user_id"]).unionByName(terms)
 
     store.commit(
-        {"movie_sums": movie_sums, "user_sums": user_sums},
+        patch={
+            "movie_sums": replaced(near_movies, movies, ["movie_id"]),
+            "user_sums": replaced(near_users, materialize(_add_up(users, "user_id")), ["user_id"]),
+        },
         append={"rated": rows.select(*PAIR), **delivery},
-        notes={"mu": mean_of_totals(movie_sums)},
+        notes={"mu": mean_of_totals(store.read("movie_sums").unionByName(added))},
     )
     return store
 

@@ -9,7 +9,13 @@ from halfstar.operators.cleaning import PAIR, REQUIRED, clean, complete, incompl
 from halfstar.operators.duplicates import merge_report, same_movie_groups, with_kept_ids
 from halfstar.operators.joins import lookup
 from halfstar.operators.membership import id_bitmap, without_ids
-from halfstar.operators.merges import apply_year_fixes, movie_changes, rating_changes, replaced
+from halfstar.operators.merges import (
+    apply_year_fixes,
+    latest_year_fixes,
+    movie_changes,
+    rating_changes,
+    replaced,
+)
 from halfstar.operators.revisions import rating_periods
 from halfstar.operators.sketches import yearly_sketches
 from halfstar.plans.ingest import file_sizes, unapplied_lines
@@ -20,6 +26,7 @@ from halfstar.sources.lines import (
     parse_movie_lines,
     parse_rating_lines,
 )
+from halfstar.storage.buckets import Buckets
 from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.store import Store
 
@@ -41,17 +48,21 @@ def store_clean_ratings(
 def backfill_release_years(fixes: DataFrame, output: str) -> Store:
     """Apply hand corrections to ``clean_ratings``, and list the altered rows in ``year_changes``.
 
-    Finding the changes reads only ids and years. If there are none, the table isn't rewritten.
+    The first correction rewrites the table into buckets by movie. From then on, finding the changes
+    reads only the ids and years of the corrected movies' buckets, and only buckets with a change
+    are rewritten.
     """
-    store = Store(fixes.sparkSession, output)
-    corrected = apply_year_fixes(store.read("clean_ratings"), fixes)
+    store, name = Store(fixes.sparkSession, output), "clean_ratings"
     changes = materialize(
-        corrected.where("release_year IS DISTINCT FROM old_year").selectExpr(
-            "rating_id", "movie_id", "old_year", "release_year AS new_year", "year_diff"
-        )
+        apply_year_fixes(store.read_near(name, latest_year_fixes(fixes)), fixes)
+        .where("release_year IS DISTINCT FROM old_year")
+        .selectExpr("rating_id", "movie_id", "old_year", "release_year AS new_year", "year_diff")
     )
-    rewritten = {} if changes.isEmpty() else {"clean_ratings": corrected.drop("old_year")}
-    store.commit({"year_changes": changes, **rewritten})
+    patch, buckets = {}, {}
+    if not changes.isEmpty():
+        patch[name] = apply_year_fixes(store.read_near(name, changes), fixes).drop("old_year")
+        buckets[name] = store.buckets(name) or Buckets.fitting(store.read(name), "movie_id")
+    store.commit({"year_changes": changes}, patch=patch, buckets=buckets)
     return store
 
 
@@ -76,17 +87,19 @@ def upsert_catalogue(movies: DataFrame, lines: DataFrame, output: str) -> Store:
 def merge_current_ratings(ratings: DataFrame, lines: DataFrame, output: str) -> Store:
     """Merge new rating files into ``current_ratings``, which the first run starts from ``ratings``.
 
+    The table is kept in buckets by pair, and a merge reads and rewrites only those that it touches.
     ``changes`` reports on the latest merge, and ``quarantine`` and ``files`` grow by each file
     once.
     """
-    store = Store(ratings.sparkSession, output)
-    stored = store.once(
-        "current_ratings", lambda: latest_ratings(complete(ratings)).select(*REQUIRED, "ts")
-    )
+    store, name = Store(ratings.sparkSession, output), "current_ratings"
+    if name not in store:
+        first = latest_ratings(complete(ratings)).select(*REQUIRED, "ts")
+        store.commit({name: first}, buckets={name: Buckets.fitting(ratings, *PAIR)})
     lines = unapplied_lines(lines, store)
     if "changes" not in store or not lines.isEmpty():
-        changes = rating_changes(stored, parse_rating_lines(lines))
-        _commit_merge(store, "current_ratings", PAIR, changes, lines, bad_rating_lines(lines))
+        delivered = materialize(parse_rating_lines(lines))
+        changes = rating_changes(store.read_near(name, delivered), delivered)
+        _commit_merge(store, name, PAIR, changes, lines, bad_rating_lines(lines))
     return store
 
 
@@ -99,11 +112,11 @@ def _commit_merge(
     bad_lines: DataFrame,
 ) -> None:
     changes = materialize(changes)
-    rewritten = {} if changes.isEmpty() else {name: replaced(store.read(name), changes, keys)}
-    store.commit(
-        {"changes": changes, **rewritten},
-        append={"quarantine": bad_lines, "files": file_sizes(lines)},
-    )
+    patch = {}
+    if not changes.isEmpty():
+        patch[name] = replaced(store.read_near(name, changes), changes, keys)
+    delivery = {"quarantine": bad_lines, "files": file_sizes(lines)}
+    store.commit({"changes": changes}, patch=patch, append=delivery)
 
 
 @scratch_scope()

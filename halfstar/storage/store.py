@@ -7,6 +7,9 @@ Every write goes to a new subfolder, or *part*, and counts only once a small man
 
 A job that is stopped halfway therefore leaves the earlier state whole, and nothing is ever
 overwritten or deleted. A folder takes one writer at a time, and any number of readers.
+
+A table that changes often may be kept in ``Buckets``. Each bucket of a write is then a part of its
+own, so a change reads and replaces only the buckets of its keys.
 """
 
 import json
@@ -20,8 +23,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from halfstar.functions.formulas import sql_name
 from halfstar.session import concurrently
 from halfstar.storage import files
+from halfstar.storage.buckets import Buckets
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +54,11 @@ class Store:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._publishing = Lock()
-        # For each table: its schema, and its parts with the number of commits that each one holds.
-        self._state = {"version": 0, "schemas": {}, "parts": {}, "notes": {}}
+        # For each table: its schema, its parts with the number of commits that each one holds, and
+        # its buckets if it has any.
+        self._state = {"version": 0, "schemas": {}, "parts": {}, "buckets": {}, "notes": {}}
         if version := self._latest_version():
-            self._state = json.loads(files.read_text(spark, self._manifest(version)))
+            self._state |= json.loads(files.read_text(spark, self._manifest(version)))
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["parts"]
@@ -77,31 +83,62 @@ class Store:
         """A table's committed rows. Later commits don't change the returned DataFrame."""
         return self._scan(name, self.paths(name))
 
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The buckets of a table in which some keys belong; all of it, if it has no buckets."""
+        buckets = self.buckets(name)
+        if buckets is None:
+            return self.read(name)
+        wanted = buckets.subfolders_of(keys)
+        paths = [path for path in self.paths(name) if path.rpartition("/")[2] in wanted]
+        return self._scan(name, paths) if paths else self._scan(name, self.paths(name)[:1]).limit(0)
+
+    def buckets(self, name: str) -> Buckets | None:
+        """The buckets that a table is kept in, if any."""
+        saved = self._state["buckets"].get(name)
+        return saved and Buckets(*saved)
+
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         *,
         append: Mapping[str, DataFrame] | None = None,
+        patch: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
         partition_by: str | None = None,
+        buckets: Mapping[str, Buckets] | None = None,
     ) -> None:
-        """Replace some tables, append to others and set notes, all in one step.
+        """Replace some tables, append to or patch others and set notes, all in one step.
 
-        The replaced tables that have the column ``partition_by`` get a subfolder for each value.
+        Args:
+            patch: What ``read_near`` gave, with rows altered or added but none removed.
+            partition_by: A column by whose values the replaced tables that have it are subdivided.
+            buckets: The buckets for tables that are written whole. Later changes keep to them.
         """
-        replace, append = replace or {}, append or {}
-        changed = {**replace, **append}
-
-        def write(name: str) -> str:
+        replace, append, patch = replace or {}, append or {}, patch or {}
+        changed = {**replace, **append, **patch}
+        layouts = {
+            name: (None if name in replace else self.buckets(name)) or (buckets or {}).get(name)
+            for name in changed
+        }
+
+        def write(name: str) -> list[str]:
+            if layouts[name]:
+                return self._write_buckets(name, changed[name], layouts[name])
             is_parted = name in replace and partition_by in replace[name].columns
-            return self._write(name, changed[name], partition_by if is_parted else None)
+            return [self._write(name, changed[name], partition_by if is_parted else None)]
+
+        def parts(name: str, new: list[str]) -> dict[str, int]:
+            old = {} if name in replace else self._state["parts"].get(name, {})
+            renewed = {"", *map(_bucket_of, new)} if name in patch else set()
+            kept = {part: n for part, n in old.items() if _bucket_of(part) not in renewed}
+            return kept | dict.fromkeys(new, 1)
 
-        written = dict(zip(changed, concurrently(self.spark, write, changed)))
+        written = concurrently(self.spark, write, changed)
         with self._publishing:
-            kept = {name: self._state["parts"].get(name, {}) for name in append}
             self._publish(
                 schemas={name: rows.schema.jsonValue() for name, rows in changed.items()},
-                parts={name: {**kept.get(name, {}), part: 1} for name, part in written.items()},
+                parts={name: parts(name, new) for name, new in zip(changed, written)},
+                buckets=layouts,
                 notes=notes or {},
             )
         log.info("Committed %s to %s", ", ".join(changed) or "notes", self.folder)
@@ -144,16 +181,28 @@ class Store:
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["schemas"][name])
-        return self.spark.read.schema(schema).parquet(*paths).select(schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(sql_name, schema.names))
+
+    def _new_part(self) -> str:
+        return f"{self._state['version'] + 1:06d}-{uuid4().hex[:8]}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        part = f"{self._state['version'] + 1:06d}-{uuid4().hex[:8]}"
+        part = self._new_part()
         rows.write.parquet(f"{self.folder}/{name}/{part}", partitionBy=partition_by)
         return part
 
+    def _write_buckets(self, name: str, rows: DataFrame, buckets: Buckets) -> list[str]:
+        part = self._new_part()
+        subfolders = buckets.write(rows, f"{self.folder}/{name}/{part}")
+        return [f"{part}/{subfolder}" for subfolder in subfolders] or [part]
+
     def _publish(self, **changes: Mapping[str, Any]) -> None:
         version = self._state["version"] + 1
         updated = {field: {**self._state[field], **values} for field, values in changes.items()}
         manifest = json.dumps({**self._state, **updated, "version": version})
         files.publish_text(self.spark, self._manifest(version), manifest)
         self._state = json.loads(manifest)
+
+
+def _bucket_of(part: str) -> str:
+    return part.partition("/")[2]

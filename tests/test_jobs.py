@@ -201,6 +201,44 @@ def test_refresh_counts_no_file_twice(data, data_dirs, tmp_path):
     assert_matches_statement(effects, INCREMENTAL_MODEL_REFRESH_SQL, data_dirs["awkward"])
 
 
+def test_a_one_line_delivery_rewrites_one_bucket(data, table, tmp_path):
+    lines = table(SCHEMAS["rating_lines"], [("f", "1::1::0.5::9999999999")])
+    before, after = (
+        upkeep.merge_current_ratings(data["ratings"].where("ts < 9e9"), delivered, str(tmp_path))
+        for delivered in (lines.limit(0), lines)
+    )
+    old, new = (set(store.paths("current_ratings")) for store in (before, after))
+    assert (len(old), len(new - old), len(old - new)) == (16, 1, 1)
+    expected = {row[:2]: row for row in tuples(before.read("current_ratings"))}
+    expected[1, 1] = 1, 1, 0.5, 9_999_999_999
+    assert_rows(after.read("current_ratings"), expected.values())
+
+
+def test_a_further_correction_rewrites_one_bucket(data, table, tmp_path):
+    upkeep.store_clean_ratings(data["ratings"], data["movies"], str(tmp_path))
+    before, after = (
+        upkeep.backfill_release_years(table(SCHEMAS["year_fixes"], fixes), str(tmp_path))
+        for fixes in ([(1, 1, 1950)], [(1, 1, 1950), (2, 2, 1960)])
+    )
+    assert len(set(after.paths("clean_ratings")) - set(before.paths("clean_ratings"))) == 1
+    old, new = before.read("clean_ratings"), after.read("clean_ratings")
+    assert_rows(new.where("movie_id != 2"), tuples(old.where("movie_id != 2")))
+    assert_rows(new.where("movie_id = 2").select("release_year").distinct(), [(1960,)])
+
+
+def test_a_refresh_reads_only_the_raters_in_its_movies_bucket(data, table, tmp_path, patch_here):
+    start_model(data["ratings"], str(tmp_path))
+    scans, scan = [], Store._scan
+
+    def recording(store, name, paths):
+        scans.append((name, len(paths)))
+        return scan(store, name, paths)
+
+    patch_here(Store, "_scan", recording)
+    refresh_model(table(SCHEMAS["rating_lines"], [("f", "1::2::3::4")]), str(tmp_path))
+    assert [n_paths for name, n_paths in scans if name == "rated"] == [1]
+
+
 def test_dev_and_validation_can_be_read_alone(spark, data, tmp_path):
     store = store_dev_validation(data["ratings"], data["movies"], str(tmp_path))
     (folder,) = store.paths("sets")
