@@ -75,19 +75,29 @@ def _shrink_to_stars(ratings: DataFrame, popularity: DataFrame) -> list[DataFram
 def dense_core(ratings: DataFrame, min_ratings: int = 10) -> DataFrame:
     """The largest set of latest ratings in which every user and movie has ``min_ratings``.
 
-    Each step peels off the users and movies below the minimum, and reads only the ratings that
-    survived the step before. There is no limit on the number of steps.
+    Only a table of degrees is rewritten. Each step peels off the users and movies below the minimum
+    and takes their ratings from the other side's degrees, which takes one scan of two columns. The
+    ratings are filtered once, at the end. There is no limit on the number of steps.
     """
-    state, tallies = LoopState(), LoopState()
-    core = state.advance(latest_ratings(ratings).select("rating_id", *REQUIRED))
-    while True:
-        counts = tallies.advance(
-            core.groupingSets([[key] for key in PAIR], *PAIR).agg(F.expr("count(*) AS n"))
-        )
-        too_few = counts.where(F.col("n") < min_ratings)
-        if too_few.isEmpty():
-            return core
+    current = materialize(latest_ratings(ratings).select("rating_id", *REQUIRED))
+    totals = current.groupingSets([[key] for key in PAIR], *PAIR).agg(F.expr("count(*) AS n"))
+    degrees = totals = materialize(totals)
+    state = LoopState()
+
+    def joined(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
         for key in PAIR:
-            peeled, sizes = too_few.select(key).dropna(), counts.select(key, "n").dropna()
-            core = lookup(core, peeled, key, "left_anti", counts=sizes)
-        core = state.advance(core.select("rating_id", *REQUIRED))
+            table = nodes.selectExpr(key, f"true AS listed_{key}").dropna()
+            rows = lookup(rows, table, key, how, counts=totals.select(key, "n").dropna())
+        return rows
+
+    while not (peeled := degrees.where(F.col("n") < min_ratings)).isEmpty():
+        losses = (
+            joined(current.select(*PAIR), peeled, "left")
+            .where("listed_user_id IS DISTINCT FROM listed_movie_id")
+            .selectExpr(*(f"if(listed_{key}, NULL, {key}) AS {key}" for key in PAIR), "-1L AS n")
+        )
+        # Only a user or movie that is still there has a positive term.
+        terms = degrees.where(F.col("n") >= min_ratings).unionByName(losses)
+        summed = terms.groupBy(*PAIR).agg(F.sum("n").alias("n"), F.max("n").alias("before"))
+        degrees = state.advance(summed.where("before > 0").drop("before"))
+    return joined(current, degrees, "left_semi").select(current.columns)
