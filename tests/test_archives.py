@@ -184,6 +184,10 @@ def test_a_storage_failure_fails_the_job_instead_of_condemning_the_archive(table
             raise OSError("made-up outage")
 
     flaky = SimpleNamespace(open_input_file=lambda _: Flaky(bytes(100)))
-    monkeypatch.setattr(archive_folders, "_locate", lambda uri: (flaky, uri))
+    locate = archive_folders._locate
+    monkeypatch.setattr(
+        archive_folders, "_locate", lambda uri: (flaky, uri) if uri == "flaky:" else locate(uri)
+    )
+    listed = table("archive_name string, uri string", [("a", "flaky:/a")])
     with pytest.raises(Exception, match="made-up outage"):
-        archives.check_archives(table("archive_name string, uri string", [("a", "a")])).collect()
+        archives.check_archives(listed).collect()

@@ -49,7 +49,7 @@ def test_stacking_finds_weights_of_any_sign_and_averages_without_evidence(spark)
     assert stacking_weights(spark.createDataFrame(rows[:0])) == (0, dict.fromkeys(PARTS, 1 / 3))
 
 
-def test_weights_come_from_pairs_that_their_parts_never_saw(spark, data_dirs, monkeypatch):
+def test_weights_come_from_pairs_that_their_parts_never_saw(spark, data_dirs, patch_here):
     seen = {}
 
     class Recording:
@@ -60,7 +60,7 @@ def test_weights_come_from_pairs_that_their_parts_never_saw(spark, data_dirs, mo
             seen["held"] = tuples(rows)
             return rows.selectExpr("*", *(f"3D AS {name}" for name in PARTS))
 
-    monkeypatch.setattr(blend.Parts, "fit", Recording)
+    patch_here(blend.Parts, "fit", Recording)
     kept = blend.fit_blend(history(spark, data_dirs["awkward"])).parts
     assert set(kept.train) == {*seen["trial"], *seen["held"]} and seen["held"]
     assert {row[1:3] for row in seen["trial"]}.isdisjoint(row[1:3] for row in seen["held"])

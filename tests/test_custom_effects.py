@@ -58,14 +58,14 @@ def test_a_family_without_broadcasts_may_leave_out_any_effect(cramped_spark):
         assert_equals_plain_fit(family.member(recipe), cramped_spark, lam)
 
 
-def test_without_broadcasts_the_ratings_meet_each_table_once(cramped_spark, monkeypatch):
+def test_without_broadcasts_the_ratings_meet_each_table_once(cramped_spark, patch_here):
     plans, look_up = [], fitting.lookup
 
     def recording(rows, *args, **options):
         plans.append(plan_of(rows))
         return look_up(rows, *args, **options)
 
-    monkeypatch.setattr(fitting, "lookup", recording)
+    patch_here(fitting, "lookup", recording)
     fit_effects(as_table(cramped_spark, TRAIN), ["user_id", "movie_id", "device", "hour"])
     assert len(plans) == 3 and not any("Join" in plan for plan in plans)
 

@@ -62,7 +62,7 @@ def test_members_and_quarantines_by_hand(table, tmp_path):
 
 
 def test_a_hot_movie_is_spread_and_only_a_checked_rerun_replaces_the_export(
-    spark, table, tmp_path, monkeypatch
+    spark, table, tmp_path, patch_here
 ):
     ratings = spark.range(3000).selectExpr(
         "id AS rating_id", "1L AS user_id", "if(id % 2 = 0, 0, id) AS movie_id", "3D AS rating"
@@ -77,7 +77,7 @@ def test_a_hot_movie_is_spread_and_only_a_checked_rerun_replaces_the_export(
 
     # This fault is made up for the test: the writer changes every rating's stars.
     pack, altered = export.pack_archives, "replace(raw_line, '::3::0', '::4::0') AS raw_line"
-    monkeypatch.setattr(
+    patch_here(
         export,
         "pack_archives",
         lambda lines, *rest: pack(lines.selectExpr("archive_name", "member_name", altered), *rest),

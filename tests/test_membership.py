@@ -42,10 +42,10 @@ def test_results_are_exact_for_composite_and_null_keys_of_unlike_types(spark, li
 
 
 def test_unwanted_keys_are_dropped_before_the_shuffle_and_only_absent_ones_stored(
-    spark, monkeypatch
+    spark, patch_here
 ):
     plans, materialize = [], membership.materialize
-    monkeypatch.setattr(
+    patch_here(
         membership, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows)
     )
     rows = spark.range(-2, 50).selectExpr("id AS key")

@@ -17,7 +17,7 @@ CLOSE_DECIMALS = [Decimal(f"-10000000000000000000.00000000000000000{n}") for n i
 
 
 @pytest.fixture
-def collected(monkeypatch) -> list[int]:
+def collected(patch_here) -> list[int]:
     """The number of bands that each pass brings to the driver."""
     sizes, count_bands = [], quantiles._count_bands
 
@@ -26,7 +26,7 @@ def collected(monkeypatch) -> list[int]:
         sizes.append(sum(map(len, found.values())))
         return found
 
-    monkeypatch.setattr(quantiles, "_count_bands", recording)
+    patch_here(quantiles, "_count_bands", recording)
     return sizes
 
 
