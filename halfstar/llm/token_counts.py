@@ -4,8 +4,8 @@ No merge crosses the end of a pre-token, so a text's count is the sum of its pre
 pieces of each different pre-token of the corpus are counted once, joined to how often each document
 has that pre-token, and summed. No id is ever stored or shuffled, and neither is any text.
 
-Pre-tokens are as skewed as data gets. The common ones, which are most of any text, are provably few
-and are joined by broadcast. Only the rare ones are shuffled, and no rare one can crowd a task.
+Pre-tokens are as skewed as data gets. A bounded number of the commonest, which are most of any
+text, are joined by broadcast. Only the rare ones are shuffled, and no rare one can crowd a task.
 """
 
 import json
@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.stats import sum_or_zero, sums_of
+from halfstar.functions.stats import sums_of
 from halfstar.llm.arrays import segment_numbers
 from halfstar.llm.columns import text_blocks, whole_text
 from halfstar.llm.pre_tokens import Merger, PreTokenizer, require_plain_byte_level
 from halfstar.llm.words import WORD_BLOCK_BYTES, Words
-from halfstar.storage.scratch import materialize
+from halfstar.operators.partitioning import key_counts
+from halfstar.storage.scratch import materialize, shuffles_freed_promptly
 
-# A pre-token is common if it has more than one in so many of all occurrences. So fewer than this
-# many are, and with keys of at most 32 bytes they take under 30 MB.
+# The most pre-tokens that are broadcast. With keys of at most 32 bytes, they take under 30 MB.
 MAX_COMMON = 1 << 19
 DIGEST_BYTES = 32
 
@@ -48,24 +48,11 @@ def count_tokens(docs: DataFrame, vocabulary: str, max_common: int = MAX_COMMON)
     require_plain_byte_level(spec)
     added = [token["content"] for token in spec["added_tokens"]]
 
-    pieces = materialize(_with_piece_counts(corpus_frequencies(docs, added), definition))
-    is_common = F.col("frequency") > pieces.agg(sum_or_zero("frequency")).first()[0] / max_common
-    common, rare = (pieces.where(side).drop("frequency") for side in (is_common, ~is_common))
-
-    # One aggregation folds a document's common pre-tokens into a row. Each rare one keeps a row,
-    # and counts as one piece until the second join.
-    rare_key = F.expr("if(n_pieces IS NULL, key, NULL) AS key")
-    subtotals = materialize(
-        document_frequencies(docs, added)
-        .selectExpr("*", _KEY)
-        .join(F.broadcast(common), "key", "left")
-        .groupBy(*_DOCUMENT, rare_key)
-        .agg(
-            F.expr("count_if(pre_token IS NULL) AS n_copies"),
-            F.expr("coalesce(sum(frequency * length(pre_token)), 0) AS n_bytes"),
-            F.expr("coalesce(sum(frequency * coalesce(n_pieces, 1)), 0) AS n_tokens"),
-        )
-    )
+    with shuffles_freed_promptly(docs.sparkSession):
+        pieces = materialize(_with_piece_counts(corpus_frequencies(docs, added), definition))
+        is_common = F.col("frequency") > _greatest_rare_frequency(pieces, max_common)
+        common, rare = (pieces.where(side).drop("frequency") for side in (is_common, ~is_common))
+        subtotals = materialize(_subtotals(document_frequencies(docs, added), common))
     of_rare = subtotals.join(rare.hint("merge"), "key")
     of_rare = of_rare.withColumn("n_tokens", F.col("n_tokens") * F.col("n_pieces")).drop("n_pieces")
     parts = subtotals.where("key IS NULL").unionByName(of_rare)
@@ -104,6 +91,30 @@ def document_frequencies(docs: DataFrame, added: list[str]) -> DataFrame:
     return _map_split(texts, added, tally)
 
 
+def _greatest_rare_frequency(pieces: DataFrame, max_common: int) -> int:
+    """At most ``max_common`` pre-tokens are more frequent. N tokens have under sqrt(2N) levels."""
+    levels = key_counts(pieces, "frequency")
+    ranked = levels.selectExpr("frequency", "sum(n) OVER (ORDER BY frequency DESC) AS n_so_far")
+    return ranked.where(F.col("n_so_far") > max_common).agg(F.max("frequency")).first()[0] or 0
+
+
+def _subtotals(frequencies: DataFrame, common: DataFrame) -> DataFrame:
+    """A row with a null ``key`` for all of a document's common pre-tokens, and one per rare one.
+
+    A rare pre-token counts as one piece until it meets its own count.
+    """
+    return (
+        frequencies.selectExpr("*", _KEY)
+        .join(F.broadcast(common), "key", "left")
+        .groupBy(*_DOCUMENT, F.expr("if(n_pieces IS NULL, key, NULL) AS key"))
+        .agg(
+            F.expr("count_if(pre_token IS NULL) AS n_copies"),
+            F.expr("coalesce(sum(frequency * length(pre_token)), 0) AS n_bytes"),
+            F.expr("coalesce(sum(frequency * coalesce(n_pieces, 1)), 0) AS n_tokens"),
+        )
+    )
+
+
 def _map_split(
     texts: DataFrame,
     added: list[str],
