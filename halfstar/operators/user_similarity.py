@@ -1,9 +1,12 @@
 """Users who rated largely the same movies: taste twins and copied accounts.
 
-This is a set-similarity join with an extended prefix filter (Wang, Li and Feng, "Can we beat the
-prefix filtering?", SIGMOD 2012). Lists that overlap enough must share several of their rarest
-movies, so only those are joined on, and a movie that everyone rates pairs up nobody. The filter
-loses no match. Identical lists are compared once, however many accounts hold them.
+This is a set-similarity join. Identical lists are compared once, however many accounts hold them,
+and every candidate pair's overlap is counted exactly. Candidates come from one of two searches:
+
+* Min-hash buckets, which may lose a few matches, but whose work per user grows only slowly.
+* An extended prefix filter (Wang, Li and Feng, "Can we beat the prefix filtering?", SIGMOD 2012).
+  Lists that overlap enough must share several of their rarest movies, so only those are joined on.
+  It loses no match, but on a fixed catalogue its work grows almost with the square of the users.
 """
 
 from fractions import Fraction
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import lookup, tiled_join
+from halfstar.operators.min_hashing import likely_pairs
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_totals_before
 from halfstar.storage.scratch import materialize
@@ -20,8 +24,15 @@ from halfstar.storage.scratch import materialize
 BANDS_PER_DOUBLING = 4
 
 
-def similar_users(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: int = 20) -> DataFrame:
-    """``[user_a, user_b, n_common, jaccard]``: all matches among users with enough movies."""
+def similar_users(
+    ratings: DataFrame, min_jaccard: float = 0.5, min_movies: int = 20, miss_rate: float = 0.0
+) -> DataFrame:
+    """``[user_a, user_b, n_common, jaccard]``: the matches among users with enough movies.
+
+    Args:
+        miss_rate: The accepted chance of losing a match right at ``min_jaccard``. Above 0, min-hash
+            buckets are searched. Identical lists always match, and no false match is reported.
+    """
     threshold = Fraction(str(min_jaccard))
     if not 0 < threshold <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
@@ -34,7 +45,11 @@ def similar_users(ratings: DataFrame, min_jaccard: float = 0.5, min_movies: int
     entries = lookup(rated, lists.select("user_id", "size"), "user_id", "inner", reused=True)
     entries = entries.withColumnRenamed("user_id", "list_id")
 
-    matches = _overlaps(materialize(_candidates(entries, threshold)), entries).where(
+    if miss_rate:
+        candidates = likely_pairs(entries, threshold, miss_rate)
+    else:
+        candidates = _candidates(entries, threshold)
+    matches = _overlaps(materialize(candidates), entries).where(
         F.col("n_common") * threshold.denominator >= F.col("n_either") * threshold.numerator
     )
     copies = lists.where("n_holders > 1").selectExpr(

@@ -7,6 +7,8 @@ from halfstar.operators.user_similarity import similar_users
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import history
 
+MISS_RATE = 0.005
+
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of users and movies that chains of ratings connect."""
@@ -19,8 +21,8 @@ def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of active users who share at least half of the movies that either has rated."""
-    return similar_users(history(spark, data_dir))
+    """Nearly all pairs of active users who share at least half of the movies that either rated."""
+    return similar_users(history(spark, data_dir), miss_rate=MISS_RATE)
 
 
 APPROX_SIMILAR_USERS_SQL = f"""
