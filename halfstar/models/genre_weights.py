@@ -1,5 +1,6 @@
 """What each single genre adds to a rating, with all genres fitted together by ridge regression."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,17 +9,21 @@ from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.cleaning import genre_lists
 from halfstar.operators.joins import repeated_lookups
 from halfstar.operators.profiles import mean_of_totals, rating_totals
+from halfstar.session import small_table
 from halfstar.settings import LAM
 from halfstar.storage.scratch import materialize
 
 TOLERANCE = 1e-9
+# The first guess solves for this many genres, so at most its square of numbers leaves the cluster.
+N_COMMON_GENRES = 128
 
 
 def fit_genre_weights(ratings: DataFrame, movies: DataFrame, lam: float = LAM) -> DataFrame:
     """``[genre, n_ratings, weight, expected_rating]``.
 
     The ratings are first summed per combination of genres, which loses nothing. The normal
-    equations stay on the cluster and are solved by iteration, however many genres there are.
+    equations stay on the cluster and are solved by iteration, however many genres there are. It
+    starts from the solution for the commonest genres, and has little to do unless there are others.
     """
     combinations = materialize(
         rating_totals(ratings, "movie_id")
@@ -52,7 +57,35 @@ def fit_genre_weights(ratings: DataFrame, movies: DataFrame, lam: float = LAM) -
     # No eigenvalue of the matrix is below lam.
     error_bound = F.sqrt(F.sum(F.col("residual") * F.col("residual"))) / lam
     with repeated_lookups(members) as members_with:
-        solved = conjugate_gradient(system, "genre", multiply, error_bound, TOLERANCE)
+        guessed = system.join(F.broadcast(_first_guess(system, members, lam)), "genre", "left")
+        guessed = guessed.fillna({"guess": 0.0})
+        explained = multiply(guessed.withColumnRenamed("guess", "p"))
+        rest = guessed.join(explained, "genre").withColumn("rhs", F.expr("rhs - product"))
+        rest = materialize(rest.drop("product"))
+        solved = conjugate_gradient(rest, "genre", multiply, error_bound, TOLERANCE)
+    weight = F.col("guess") + F.col("x")
     return solved.select(
-        "genre", "n_ratings", F.col("x").alias("weight"), (mu + F.col("x")).alias("expected_rating")
+        "genre", "n_ratings", weight.alias("weight"), (mu + weight).alias("expected_rating")
     )
+
+
+def _first_guess(system: DataFrame, members: DataFrame, lam: float) -> DataFrame:
+    """``[genre, guess]``: the commonest genres' weights, if those of all others were 0."""
+    spark = system.sparkSession
+    common = system.orderBy(F.desc("n_ratings"), "genre").limit(N_COMMON_GENRES).collect()
+    genres = [row.genre for row in common]
+    places = small_table(spark, list(enumerate(genres)), "place int, genre string")
+    shared = (
+        members.join(F.broadcast(places), "genre")
+        .groupBy("genre_list", "size")
+        .agg(F.collect_list("place").alias("places"))
+        .withColumn("one", F.explode("places"))
+        .withColumn("other", F.explode("places"))
+        .groupBy("one", "other")
+        .sum("size")
+    )
+    matrix = lam * np.eye(len(genres))
+    for one, other, n_ratings in shared.collect():
+        matrix[one, other] += n_ratings
+    guesses = np.linalg.solve(matrix, np.array([row.rhs for row in common])).tolist()
+    return small_table(spark, list(zip(genres, guesses)), "genre string, guess double")
