@@ -1,38 +1,70 @@
-"""Approximate nearest neighbours by cosine, from forests of random-projection trees.
+"""Approximate nearest neighbours by cosine, from one forest of random-projection trees.
 
-Vectors are dealt by hash into shards of bounded size, and each task grows a forest over its shard.
-A query searches all trees of a forest through one priority queue, so it spends its budget of leaves
-on whichever trees suit it best. The leaves' vectors are then ranked exactly, and Spark merges the
-shards' best.
+The trees are grown once, on a bounded sample, and every vector is then placed in one leaf of each.
+A query walks all trees through one priority queue, and spends its budget of leaves on whichever
+suit it best. Spark brings it to those leaves alone, where their vectors are ranked exactly.
+
+How many leaves it takes depends on how the vectors cluster. So the budget is measured: a few probe
+queries are compared with all vectors, to see how far the queue must run to reach their neighbours.
 """
 
-import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import as_matrix, concat_ranges, run_offsets, segment_numbers
-from halfstar.operators.partitioning import shuffle_partitions
+from halfstar.llm.arrays import concat_ranges, list_array, matrix_rows, run_offsets
+from halfstar.llm.projection_trees import SINGLE_LEAF, Forest
+from halfstar.llm.reranking import HITS, Rows, Vectors
+from halfstar.llm.sampling import bounded_sample, uniform
+from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts, shuffle_partitions, spread_out
+from halfstar.operators.ranking import top_k
+from halfstar.storage.scratch import materialize, shuffles_freed_promptly
+
+LEAST_SAMPLED_PER_LEAF = 4
+_VECTORS = "vec_id long, embedding array<double>"
+_CELL = ["dimensions", "cell"]
 
 
 class ForestSettings(NamedTuple):
-    """More trees and leaves raise recall. The defaults suffice even for vectors without clusters.
+    """How a forest is grown and searched.
 
-    A task holds about ``shard_size`` vectors and ``block_size`` queries.
+    Attributes:
+        n_trees: Every vector is shuffled once per tree.
+        leaf_size: The most vectors that a leaf should have. Leaves are larger only where the sample
+            is too thin to cut them further.
+        recall: The share of the probes' true neighbours that the budget of leaves must reach.
+        n_probes: The most queries that are compared with all vectors, to measure that budget.
+        n_leaves: A budget of your own. Nothing is then measured.
+        shard_size: About how many vectors a task holds: a *cell* of adjacent leaves, or part of it.
+        block_size: About how many queries a task holds.
+        max_sample: The most vectors that the trees are grown on.
+        max_sample_bytes: The most bytes of those.
     """
 
-    n_trees: int = 32
-    leaf_size: int = 64
-    n_leaves: int = 320
+    n_trees: int = 6
+    leaf_size: int = 32
+    recall: float = 0.96
+    n_probes: int = 200
+    n_leaves: int | None = None
     shard_size: int = 32_768
-    block_size: int = 32_768
+    block_size: int = 8192
+    max_sample: int = 1 << 18
+    max_sample_bytes: int = 128 << 20
     seed: int = 0
 
+    @property
+    def leaves_per_cell(self) -> int:
+        """How many adjacent leaves are searched together."""
+        return max(1, self.shard_size // self.leaf_size)
+
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, settings: ForestSettings = ForestSettings()
@@ -46,37 +78,138 @@ def nearest_neighbours(
     id that is repeated counts once, with its best score. If either table is empty, there are no
     rows.
     """
-    n_shards = max(1, math.ceil(vectors.count() / settings.shard_size))
-    n_blocks = max(1, math.ceil(queries.count() / settings.block_size))
-    tile = "shard", "block", "dimensions"
+    return ForestIndex(vectors, k, settings).search(queries)
+
+
+class ForestIndex:
+    """Vectors placed in the leaves of a forest, to be searched by any number of query tables.
+
+    Each length of vector has its own forest; one too rare to be sampled has a single leaf.
+    """
+
+    def __init__(
+        self, vectors: DataFrame, k: int = 5, settings: ForestSettings = ForestSettings()
+    ) -> None:
+        spark = vectors.sparkSession
+        # Ties go to the smaller id, so later copies of a vector can be no query's neighbours.
+        with shuffles_freed_promptly(spark):
+            first_copies = top_k(_usable(vectors), ["embedding"], ["vec_id"], k + 1)
+            self._points = materialize(first_copies.drop("pos"))
+        self._k, self._settings = k, settings
+        self._forests = spark.sparkContext.broadcast(_grow_forests(self._points, settings))
+
+    def search(self, queries: DataFrame) -> DataFrame:
+        """What ``nearest_neighbours`` returns for these queries."""
+        k, settings, tile = self._k, self._settings, [*_CELL, "shard", "block"]
+        members, visits = self.members(), materialize(self.visits(queries))
+        n_members = materialize(key_counts(members, *_CELL))
+        n_visits = key_counts(visits, *_CELL)
+        shards = n_members.selectExpr(*_CELL, f"ceil(n / {settings.shard_size}) AS n_shards")
+        blocks = n_visits.selectExpr(*_CELL, f"ceil(n / {settings.block_size}) AS n_blocks")
+        cells = materialize(shards.join(blocks, _CELL))
+
+        def dealt(rows: DataFrame, counts: DataFrame, own: str, other: str) -> GroupedData:
+            """A cell that is unusually full, or has many visitors, is shared among tasks."""
+            return (
+                lookup(rows, cells, _CELL, "inner", counts=counts)
+                .withColumn(own, F.expr(f"pmod(xxhash64(vec_id, embedding), n_{own}s)"))
+                .withColumn(other, F.expr(f"explode(sequence(0L, n_{other}s - 1))"))
+                .drop("n_shards", "n_blocks")
+                .repartition(shuffle_partitions(rows.sparkSession), *tile)
+                .groupBy(*tile)
+            )
+
+        def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
+            if not len(shard) or not len(block):
+                return pa.table({})
+            shard = shard.sort_by("leaf")
+            candidates = _rows_in_leaves(shard["leaf"].to_numpy(), block["leaves"], settings)
+            return Vectors(shard).nearest(Vectors(block), candidates, k).drop_columns("row")
+
+        hits = (
+            dealt(members, n_members, "shard", "block")
+            .cogroup(dealt(visits, n_visits, "block", "shard"))
+            .applyInArrow(rerank, HITS)
+            .groupBy("query_id", "vec_id")
+            .agg(F.max("score").alias("score"))
+        )
+        return self._best(hits).selectExpr("query_id", "pos AS rank", "vec_id", "score")
+
+    def members(self) -> DataFrame:
+        """``[vec_id, embedding, leaf, dimensions, cell]``: each vector, once per tree."""
+        forests = self._forests
+
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for length, rows in _by_length(batches):
+                leaves = forests.value.get(length, SINGLE_LEAF).leaves_of(Vectors(rows).units)
+                yield rows.append_column("leaves", matrix_rows(leaves))
 
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return (
-            _usable(rows)
-            .distinct()
-            .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_own)).cast("int"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+            self._points.mapInArrow(place, f"{_VECTORS}, leaves array<int>")
+            .selectExpr("vec_id", "embedding", "explode(leaves) AS leaf")
             .withColumn("dimensions", F.array_size("embedding"))
-            .repartition(shuffle_partitions(rows.sparkSession), *tile)
+            .withColumn("cell", F.expr(f"leaf DIV {self._settings.leaves_per_cell}"))
         )
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        found = list(_search(shard, block, k, settings)) if len(shard) and len(block) else []
-        return pa.table([np.concatenate(part) for part in zip(*found)] or [[], [], []], schema)
-
-    shards = dealt(vectors, "shard", n_shards, "block", n_blocks).groupBy(*tile)
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy(*tile)
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        shards.cogroup(blocks)
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """``[vec_id, embedding, cell, leaves, dimensions]``: each query's leaves, cell by cell."""
+        queries = materialize(_usable(queries))
+        forests, per_cell = self._forests, self._settings.leaves_per_cell
+        n_leaves = self._settings.n_leaves or self._measured_budget(queries)
+        at_once = max(1, self._settings.shard_size // n_leaves)
+
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            few = (b.slice(at, at_once) for b in batches for at in range(0, len(b), at_once))
+            for length, rows in _by_length(few):
+                forest = forests.value.get(length, SINGLE_LEAF)
+                queues = map(forest.nearest_leaves, Vectors(rows).units)
+                reached = np.sort([list(islice(queue, n_leaves)) for queue in queues])
+                owners, leaves = np.arange(len(rows)).repeat(reached.shape[1]), reached.ravel()
+                offsets = run_offsets(owners, leaves // per_cell)
+                yield (
+                    rows.take(owners[offsets[:-1]])
+                    .append_column("cell", pa.array(leaves[offsets[:-1]] // per_cell))
+                    .append_column("leaves", list_array(leaves.astype(np.int32), offsets))
+                )
+
+        schema = f"{_VECTORS}, cell long, leaves array<int>"
+        walked = spread_out(queries, F.xxhash64("vec_id", "embedding")).mapInArrow(walk, schema)
+        return walked.withColumn("dimensions", F.array_size("embedding"))
+
+    def _measured_budget(self, queries: DataFrame) -> int:
+        """The fewest leaves that reach the recall on the probes, and give every query k rows."""
+        settings = self._settings
+        probes = _sample(queries, queries.count(), settings.n_probes, settings.max_sample_bytes)
+        probes = probes.take(np.unique(probes["vec_id"].to_numpy(), return_index=True)[1])
+        by_length = {length: Vectors(rows) for length, rows in _by_length([probes])}
+        needed = []
+        for length, neighbours in _by_length([self._true_neighbours(by_length)]):
+            forest, own = self._forests.value.get(length, SINGLE_LEAF), by_length[length]
+            homes = forest.leaves_of(Vectors(neighbours).units)
+            for probe_id, unit in zip(own.ids, own.units):
+                wanted = homes[neighbours["query_id"].to_numpy() == probe_id]
+                needed += _steps_to_reach(forest.nearest_leaves(unit), wanted)
+        least = settings.n_trees * math.ceil((self._k + 1) / _least_per_leaf(settings))
+        return max(least, int(np.quantile(needed or [0], settings.recall, method="higher")))
+
+    def _true_neighbours(self, probes: dict[int, Vectors]) -> pa.Table:
+        """``[query_id, vec_id, embedding]``, from one scan in which each batch yields its best."""
+        k = self._k
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for length, rows in _by_length(batches):
+                if own := probes.get(length):
+                    hits = Vectors(rows).nearest(own, [np.arange(len(rows))] * len(own.ids), k)
+                    vectors = rows["embedding"].take(hits["row"])
+                    yield from hits.set_column(3, "embedding", vectors).to_batches()
+
+        hits = self._points.mapInArrow(compare, f"{HITS}, embedding array<double>")
+        nearest_first = [F.desc("score"), "embedding"]
+        once = top_k(hits, ["query_id", "vec_id"], nearest_first, 1)
+        return self._best(once).select("query_id", "vec_id", "embedding").toArrow()
+
+    def _best(self, hits: DataFrame) -> DataFrame:
+        return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], self._k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -84,99 +217,58 @@ def _usable(rows: DataFrame) -> DataFrame:
         "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
     )
     is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return typed.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
-
-
-class _Tree(NamedTuple):
-    """Node 1 is the root, and the children of node ``i`` are ``2 * i`` and ``2 * i + 1``."""
-
-    normals: list[np.ndarray]
-    cuts: list[float]
-    leaves: list[np.ndarray]
-
-
-def _grow_tree(points: np.ndarray, depth: int, random: np.random.Generator) -> _Tree:
-    """Halve all nodes of a level at once, each along a random direction."""
-    normals = np.zeros((1 << depth, points.shape[1]), np.float32)
-    cuts = np.zeros(1 << depth, np.float32)
-    members, offsets = np.arange(len(points)), np.array([0, len(points)])
-    for width in (1 << level for level in range(depth)):
-        offsets = np.arange(2 * width + 1) * len(points) // (2 * width)
-        # The line between two of a node's points follows the data better than pure noise.
-        ends = points[members[random.integers(offsets[:-1:2], offsets[2::2], (2, width))]]
-        normal = ends[0] - ends[1] + random.normal(0, 1e-7, ends[0].shape)
-        normals[width : 2 * width] = normal / np.linalg.norm(normal, axis=1, keepdims=True)
-        node = segment_numbers(offsets[::2])
-        heights = np.einsum("ij,ij->i", points.take(members, 0), normals.take(width + node, 0))
-        # Heights lie within 1 of 0, so one sort orders by node and then by height.
-        order = np.argsort(4.0 * node + heights)
-        members, heights = members[order], heights[order]
-        cuts[width : 2 * width] = (heights[offsets[1::2] - 1] + heights[offsets[1::2]]) / 2
-    return _Tree(list(normals), cuts.tolist(), np.split(members, offsets[1:-1]))
-
-
-class Forest:
-    """Balanced random-projection trees over unit vectors."""
-
-    def __init__(self, points: np.ndarray, settings: ForestSettings) -> None:
-        points = points.astype(np.float32, copy=False)
-        random = np.random.default_rng(settings.seed)
-        depth = max(0, math.ceil(math.log2(len(points) / settings.leaf_size)))
-        self._n_points, self._width = len(points), 1 << depth
-        self._trees = [_grow_tree(points, depth, random) for _ in range(settings.n_trees)]
-
-    def candidates(self, query: np.ndarray, n_leaves: int) -> np.ndarray:
-        """The points of the ``n_leaves`` leaves, over all trees, that lie closest to a unit vector.
-
-        A branch costs the sum of the squared distances to the cuts that separate it from the query.
-        """
-        query = query.astype(np.float32)
-        queue, reached = [(0.0, tree, 1) for tree in range(len(self._trees))], []
-        for _ in range(min(n_leaves, len(queue) * self._width)):
-            cost, tree, node = heapq.heappop(queue)
-            normals, cuts, leaves = self._trees[tree]
-            while node < self._width:
-                margin = float(normals[node].dot(query)) - cuts[node]
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            reached.append(leaves[node - self._width])
-        is_found = np.zeros(self._n_points, bool)
-        is_found[np.concatenate(reached)] = True
-        return np.flatnonzero(is_found)
-
-
-def _scaled(rows: pa.Table) -> np.ndarray:
-    """Vectors scaled by a power of two, which keeps their squares in range and alters no cosine."""
-    vectors = as_matrix(rows["embedding"])
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _search(
-    shard: pa.Table, block: pa.Table, k: int, settings: ForestSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    # Copies of a vector are one point of the forest, so they can't crowd its leaves.
-    points, point_of = np.unique(_scaled(shard), axis=0, return_inverse=True)
-    holders, ids = np.unique(np.stack([point_of.ravel(), shard["vec_id"].to_numpy()]), axis=1)
-    id_offsets = run_offsets(holders)
-    n_useful = np.minimum(np.diff(id_offsets), k + 1)
-    # Besides the query itself, the points of an id that has several may fill the nearest places.
-    n_spare = 1 + len(ids) - len(np.unique(ids))
-    norms = np.linalg.norm(points, axis=1)
-    units = (points / norms[:, None]).astype(np.float32)
-    forest = Forest(units, settings)
-    # Single precision rules out only the candidates that are behind by more than its rounding.
-    rounding = 2 * (units.shape[1] + 2) * np.finfo(np.float32).eps
-
-    for query_id, query in zip(block["vec_id"].to_numpy(), _scaled(block)):
-        norm = np.linalg.norm(query)
-        unit = (query / norm).astype(np.float32)
-        found = forest.candidates(unit, settings.n_leaves)
-        rough, place = units.take(found, 0) @ unit, max(len(found) - k - n_spare, 0)
-        found = found[rough >= np.partition(rough, place)[place] - rounding]
-        scores = np.einsum("ij,j->i", points[found], query) / (norms[found] * norm)
-        near_ids = ids[concat_ranges(id_offsets[found], n_useful[found])]
-        scores = np.repeat(scores, n_useful[found])
-        order = np.lexsort([near_ids, -scores])
-        order = order[np.sort(np.unique(near_ids[order], return_index=True)[1])]
-        best = order[near_ids[order] != query_id][:k]
-        yield np.full(len(best), query_id), near_ids[best], scores[best]
+    usable = typed.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
+    return usable.distinct()
+
+
+def _by_length(batches: Iterable[Rows]) -> Iterator[tuple[int, Rows]]:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["embedding"])
+        for length in pc.unique(lengths):
+            yield length.as_py(), batch.filter(pc.equal(lengths, length))
+
+
+def _sample(rows: DataFrame, n_rows: int, max_rows: int, max_bytes: int) -> pa.Table:
+    turn = uniform("vec_id", "embedding") * n_rows
+    return bounded_sample(rows, turn, max_rows, 8 * F.array_size("embedding"), max_bytes)
+
+
+def _least_per_leaf(settings: ForestSettings) -> int:
+    return max(LEAST_SAMPLED_PER_LEAF, settings.leaf_size // 2)
+
+
+def _grow_forests(points: DataFrame, settings: ForestSettings) -> dict[int, Forest]:
+    """A forest for each sampled length. Each tree is smaller than its share of the sample."""
+    n_points, forests = points.count(), {}
+    sample = _sample(points, n_points, settings.max_sample, settings.max_sample_bytes)
+    for length, rows in _by_length([sample]):
+        units = np.unique(Vectors(rows).units, axis=0)
+        wanted = math.ceil(math.log2(len(units) * n_points / len(sample) / settings.leaf_size))
+        depth = max(0, min(wanted, math.floor(math.log2(len(units) / LEAST_SAMPLED_PER_LEAF))))
+        forests[length] = Forest.grow(units, settings.n_trees, depth, settings.seed)
+    return forests
+
+
+def _steps_to_reach(queue: Iterator[int], homes: np.ndarray) -> list[int]:
+    """For each row of ``homes``, how many leaves the queue yields up to the first of them."""
+    waiting, steps = [set(row) for row in homes.tolist()], []
+    wanted = set().union(*waiting)
+    for step, leaf in enumerate(queue, 1):
+        if leaf in wanted:
+            steps += [step for leaves in waiting if leaf in leaves]
+            waiting = [leaves for leaves in waiting if leaf not in leaves]
+        if not waiting:
+            break
+    return steps
+
+
+def _rows_in_leaves(
+    row_leaves: np.ndarray, visited: pa.ChunkedArray, settings: ForestSettings
+) -> Iterator[np.ndarray]:
+    """For each list of a cell's leaves, the rows that lie in them. Rows are sorted by leaf."""
+    per_cell = settings.leaves_per_cell
+    offsets = np.searchsorted(row_leaves % per_cell, np.arange(per_cell + 1))
+    sizes = np.diff(offsets)
+    for leaves in visited:
+        places = leaves.values.to_numpy() % per_cell
+        yield concat_ranges(offsets[places], sizes[places])

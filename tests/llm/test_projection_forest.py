@@ -3,10 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm.projection_forest import Forest, ForestSettings, nearest_neighbours
+from halfstar.llm.arrays import matrix_rows
+from halfstar.llm.projection_forest import ForestIndex, ForestSettings, nearest_neighbours
+from halfstar.llm.projection_trees import Forest
 from halfstar.llm.queries import nearest_embeddings
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -24,14 +27,59 @@ def recall(found: list, ids: list[int], vectors: np.ndarray, query_ids: list[int
     return len(true & {(hit.query_id, hit.vec_id) for hit in found}) / len(true)
 
 
-def test_a_full_shard_without_clusters_reaches_the_recall():
-    points = np.random.default_rng(0).normal(size=(ForestSettings().shard_size, 64))
+def searched(spark, path, vectors: np.ndarray, settings: ForestSettings) -> tuple[float, ...]:
+    """For 500 queries: the recall, and the mean shares of vectors scored and of cells visited."""
+    ids = list(range(len(vectors)))
+    pq.write_table(pa.table({"vec_id": ids, "embedding": matrix_rows(vectors)}), path, 4096)
+    rows = spark.read.parquet(str(path))
+    index, queries = ForestIndex(rows, 5, settings), rows.where("vec_id < 500")
+    members = index.members().drop("embedding").toPandas()
+    visits = index.visits(queries).drop("embedding").toPandas()
+    assert len(members) == settings.n_trees * len(vectors)
+    scored = [
+        members.vec_id[members.leaf.isin(np.concatenate(own.leaves.tolist()))].nunique()
+        for _, own in visits.groupby("vec_id")
+    ]
+    return (
+        recall(index.search(queries).collect(), ids, vectors, ids[:500]),
+        np.mean(scored) / len(vectors),
+        len(visits) / 500 / members.cell.nunique(),
+    )
+
+
+def test_the_queue_yields_every_leaf_in_the_order_of_its_cost():
+    points = np.random.default_rng(0).normal(size=(320, 8))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    forest = Forest(points[100:], ForestSettings())
-    candidates = [forest.candidates(query, ForestSettings().n_leaves) for query in points[:100]]
-    nearest = np.argsort(-points[:100] @ points[100:].T)[:, :5]
-    assert np.mean([np.isin(true, some) for true, some in zip(nearest, candidates)]) >= 0.92
-    assert np.mean([len(some) for some in candidates]) < 0.6 * len(points)
+    forest = Forest.grow(points, n_trees=3, depth=5, seed=0)
+    assert np.bincount(forest.leaves_of(points).ravel()).tolist() == [10] * 96
+
+    def cost(leaf: int) -> float:
+        tree, node, total = leaf // 32, 32 + leaf % 32, 0.0
+        while node > 1:
+            node, side = divmod(node, 2)
+            margin = forest.normals[tree, node] @ points[0] - forest.cuts[tree, node]
+            total += margin**2 * (side != (margin > 0))
+        return total
+
+    assert list(forest.nearest_leaves(points[0])) == sorted(range(96), key=cost)
+
+
+def test_vectors_without_clusters_reach_the_recall(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(ForestSettings().shard_size, 64))
+    found, scored, _ = searched(spark, tmp_path / "vectors", vectors, ForestSettings())
+    assert found >= 0.92 and scored < 0.6
+
+
+def test_the_share_searched_falls_as_a_clustered_table_grows(spark, tmp_path):
+    def shares(n_clusters: int) -> tuple[float, float, float]:
+        random = np.random.default_rng(0)
+        centres = random.permutation(random.normal(size=(n_clusters, 32)).repeat(20, axis=0))
+        settings = ForestSettings(shard_size=128, max_sample=10_000)
+        return searched(spark, tmp_path / str(n_clusters), random.normal(centres, 0.2), settings)
+
+    small, large = np.array([shares(100), shares(1600)])
+    assert min(small[0], large[0]) >= 0.92
+    assert all(large[1:] < small[1:] / 3) and all(large[1:] < 0.03)
 
 
 def test_shards_and_blocks_of_queries_are_merged(table):
