@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm.boosted_trees import fit_boosted_trees
+from halfstar.llm.boosted_trees import SHRINKAGE, fit_boosted_trees
 from halfstar.llm.quality import STATISTICS, score_quality, text_statistics
 from halfstar.llm.queries import quality_scores
 from tests.llm.texts import ODD_TEXTS, prose, values_of
@@ -55,6 +55,32 @@ def test_trees_learn_an_interaction_and_equal_a_walk_row_by_row():
         assert score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
+def test_histograms_find_the_splits_that_trying_every_value_does():
+    random = np.random.default_rng(0)
+    rows = random.integers(12, size=(900, 3)).astype(float)
+    labels = (rows @ [1, -0.7, 0.4] + random.normal(0, 4, len(rows)) > 4).astype(int)
+    model = fit_boosted_trees(rows, labels, n_trees=4, depth=3, rate=0.5)
+    margins = np.full(len(rows), model.base)
+
+    def grow(own: np.ndarray, depth: int, chance: np.ndarray) -> None:
+        def step(side: np.ndarray) -> float:
+            return (labels - chance)[side].sum() / ((chance - chance**2)[side].sum() + SHRINKAGE)
+
+        def fit(sides: tuple) -> float:
+            return sum(step(side) * (labels - chance)[side].sum() for side in sides)
+
+        if not depth:
+            margins[own] += 0.5 * step(own)
+            return
+        splits = [(own & (x <= top), own & (x > top)) for x in rows.T for top in range(12)]
+        for side in max(splits, key=fit):
+            grow(side, depth - 1, chance)
+
+    for _ in range(4):
+        grow(np.ones(len(rows), bool), 3, 1 / (1 + np.exp(-margins)))
+    assert model.predict(rows) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
 def test_odd_rows_are_scored_by_their_text_alone(documents, table, cluttered):
     # The shouting texts are made up to stand for junk.
     rows = [(n, prose(n, 30) if n % 2 else prose(n, 30).upper() + "!!!") for n in range(100)]
