@@ -134,7 +134,7 @@ def _signatures(entries: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, n_ways: int) -> DataFrame:
-    """Each row once per way of splitting its bucket. The bucket decides which hash a way goes by."""
+    """Each row once per way of splitting its bucket, which decides the hash that a way goes by."""
     chosen = f"hashes[pmod(hash(bucket, way), {N_HASHES})]"
     ways = rows.selectExpr("*", f"explode(sequence(1, {n_ways})) AS way")
     return ways.selectExpr(f"xxhash64(bucket, way, {chosen}) AS bucket", *_MEMBER)
