@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there, and has no null, NaN or infinite component."""
-    return F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
+    # Unlike a lambda, these run in generated code. The greatest component is NaN if any is, and a
+    # vain search gives null if it meets one.
+    doubles = vector.cast("array<double>")
+    greatest = F.coalesce(F.array_max(doubles), F.lit(0.0))
+    return ~F.array_contains(doubles, -math.inf) & (greatest < math.inf)
 
 
 def commonest_length(rows: DataFrame, vector: Column) -> int:
