@@ -6,6 +6,8 @@ operator costs several.
 
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 
 def sql_double(value: float | None) -> str:
     """A number as a literal that loses no precision."""
@@ -17,6 +19,14 @@ def sql_name(column: str) -> str:
     return f"`{column.replace('`', '``')}`"
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def sql_array(formulas: Iterable[str]) -> str:
     """An array of the formulas' values."""
     return f"array({', '.join(formulas)})"

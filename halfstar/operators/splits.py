@@ -15,6 +15,7 @@ from types import MappingProxyType
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.formulas import unused_name
 from halfstar.operators.cleaning import PAIR, latest_first, latest_ratings
 from halfstar.operators.joins import Keys, lookup
 from halfstar.operators.membership import AbsentKeys
@@ -27,6 +28,8 @@ from halfstar.settings import HOLDOUT_SHARE, STANDARD_STUDY, StudySettings
 from halfstar.storage.scratch import materialize
 
 DIGEST_SPACE = 1 << 128
+# Texts that sort before and after all digests.
+BEFORE_DIGESTS, AFTER_DIGESTS = "", "g"
 BAND_SIGMAS = 6.0
 # The keys that a model must have seen to score a rating, by the flag that says it hasn't.
 UNSEEN_IDS = MappingProxyType({"new_user": "user_id", "new_movie": "movie_id"})
@@ -35,6 +38,11 @@ UNSEEN_IDS = MappingProxyType({"new_user": "user_id", "new_movie": "movie_id"})
 RowKey = Column | str
 
 
+def row_digest(seed: int, key: RowKey) -> Column:
+    """The hexadecimal digest in whose order rows are drawn."""
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), key))
+
+
 def stratified_draw(
     rows: DataFrame,
     seed: int,
@@ -49,6 +57,7 @@ def stratified_draw(
     Digests are uniform, so a stratum's cutoff lies near ``share`` of the way through their range.
     Those outside a band around that point are clamped to its ends, which leaves about sqrt(n)
     values to be ordered. In the rare case that a cutoff misses its band, the bands are widened.
+    Columns with those two names are replaced, and all others pass through.
 
     Args:
         by: Any numeric column, to be cut at its quartiles, or the strata that were found for these
@@ -59,20 +68,21 @@ def stratified_draw(
     strata = find_strata(rows, by) if isinstance(by, str) else by
     quotas = strata.quotas(share)
     stratified = (spread_out(rows, key) if reused else rows).withColumn("stratum", strata.number())
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), key))
+    digest, is_near = unused_name(rows, "digest"), unused_name(rows, "is_near")
 
     sigmas = BAND_SIGMAS
     while True:
         lows, highs = (_band_end(strata, share, side * sigmas) for side in (-1, 1))
-        clamped = F.least(F.greatest(digest, _by_stratum(lows)), _by_stratum(highs))
-        hashed = stratified.withColumn("digest", clamped)
-        hashed = hashed.withColumn("is_near", F.col("digest") < _by_stratum(highs))
+        clamped = F.least(F.greatest(row_digest(seed, key), _by_stratum(lows)), _by_stratum(highs))
+        hashed = stratified.withColumn(digest, clamped)
+        hashed = hashed.withColumn(is_near, F.col(digest) < _by_stratum(highs))
         if reused:
-            hashed = materialize(hashed, partition_by="is_near")
-        cutoffs = _cutoffs(hashed.where("is_near") if reused else hashed, quotas)
+            hashed = materialize(hashed, partition_by=is_near)
+        near = hashed.where(is_near) if reused else hashed
+        cutoffs = _cutoffs(near.select("stratum", F.col(digest).alias("digest")), quotas)
         if all(lows[stratum] < cutoffs.get(stratum, "") < highs[stratum] for stratum in quotas):
-            is_holdout = F.col("is_near") & (F.col("digest") <= _by_stratum(cutoffs))
-            return hashed.withColumn("is_holdout", is_holdout).drop("digest", "is_near")
+            is_holdout = F.col(is_near) & (F.col(digest) <= _by_stratum(cutoffs))
+            return hashed.withColumn("is_holdout", is_holdout).drop(digest, is_near)
         if set(lows.values()) == {_digest_at(0)} and set(highs.values()) == {_digest_at(1)}:
             raise ValueError("A stratum has too few rows; were the strata found for other rows?")
         sigmas *= 4
@@ -100,11 +110,11 @@ def _band_end(strata: Strata, share: float, sigmas: float) -> dict[int, str]:
 def _digest_at(fraction: float) -> str:
     """The digest that far through their range; beyond the ends, a text that sorts beyond all."""
     if fraction <= 0:
-        return ""
-    return "g" if fraction >= 1 else f"{int(fraction * DIGEST_SPACE):032x}"
+        return BEFORE_DIGESTS
+    return AFTER_DIGESTS if fraction >= 1 else f"{int(fraction * DIGEST_SPACE):032x}"
 
 
-def _by_stratum(values: Mapping[int, int | str], otherwise: str | None = "") -> Column:
+def _by_stratum(values: Mapping[int, int | str], otherwise: str | None = BEFORE_DIGESTS) -> Column:
     """The value of a row's stratum. Rows without one get a text that sorts before all digests."""
     cases = (f"if(stratum = {stratum}, {value!r}, NULL)" for stratum, value in values.items())
     return F.coalesce(*map(F.expr, cases), F.lit(otherwise))

@@ -16,6 +16,12 @@ from halfstar.session import small_table
 N_STRATA = 4
 
 
+def check_share(share: float) -> None:
+    """Raise unless a hold-out can take that share of some rows."""
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, not {share}")
+
+
 class Stratum(NamedTuple):
     """The ``n`` rows whose target is above ``bottom`` and at most ``top``.
 
@@ -44,8 +50,7 @@ class Strata:
 
     def quotas(self, share: float) -> dict[int, int]:
         """``ceil(share * n)`` for each of ``sizes``, with the share read as a decimal number."""
-        if not 0 < share <= 1:
-            raise ValueError(f"share must be above 0 and at most 1, not {share}")
+        check_share(share)
         return {number: math.ceil(Fraction(str(share)) * n) for number, n in self.sizes.items()}
 
     def number(self) -> Column:

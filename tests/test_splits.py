@@ -133,3 +133,11 @@ def test_strata_of_other_rows_are_refused(table):
     strata = find_strata(table(RATED, [(row_id, 3.0) for row_id in range(50)]))
     with pytest.raises(ValueError, match="too few rows"):
         stratified_draw(table(RATED, [(1, 3.0)]), seed=1, by=strata)
+
+
+@pytest.mark.parametrize("reused", [False, True])
+def test_columns_named_like_the_draws_helpers_pass_through(table, reused):
+    rows = table(f"{RATED}, Digest string, is_near int", [(n, 3.0, f"d{n}", n) for n in range(20)])
+    plain = tuples(stratified_draw(rows.select("rating_id", "rating"), seed=1))
+    expected = [(n, stars, f"d{n}", n, *drawn) for n, stars, *drawn in plain]
+    assert_rows(stratified_draw(rows, seed=1, reused=reused), expected)
