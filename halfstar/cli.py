@@ -50,6 +50,7 @@ BATCH_JOBS = {
     "tune": (study.tune_final_model, "ratings", "movies"),
     "train": (study.train_final_model, "ratings", "movies"),
     "score": (study.score_with_saved_model, "probe_ratings", "movies"),
+    "select": (challengers.select_model, "ratings", "movies"),
     "calibrate": (challengers.calibrate_final_model, "ratings", "movies"),
     "blend": (challengers.blend_models, "ratings", "probe_ratings"),
     "promote": (promotion.promote_if_better, "ratings", "rating_lines", "probe_ratings", "movies"),
@@ -114,7 +115,10 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
 
     draw = command("draw", _draw, (), "table", "output")
-    draw.add_argument("--target", default="rating", help="the numeric column to stratify on")
+    strata = draw.add_mutually_exclusive_group()
+    strata.add_argument("--target", default="rating", help="the numeric column to stratify on")
+    strata.add_argument("--classes", nargs="+", help="columns whose every value is a stratum")
+    draw.add_argument("--keep", type=int, default=0, help="rows of each class that stay undrawn")
     draw.add_argument("--key", default="rating_id", help="a column that differs from row to row")
     draw.add_argument("--share", type=float, default=HOLDOUT_SHARE)
     draw.add_argument("--seed", type=int, default=VALIDATION_SEED)
@@ -186,10 +190,15 @@ def _feed(args: argparse.Namespace) -> None:
 
 
 def _draw(args: argparse.Namespace) -> None:
-    """Draw a hold-out from any table, stratified on a numeric column."""
-    rows = _session(args).read.parquet(args.table)
-    options = args.target, args.share, args.seed, args.key
-    holdouts.store_stratified_split(rows, args.output, *options).read("strata").show()
+    """Draw a hold-out from any table, stratified on a numeric column or by classes."""
+    if args.keep and not args.classes:
+        raise SystemExit("--keep needs --classes")
+    rows, options = _session(args).read.parquet(args.table), (args.share, args.seed, args.key)
+    if args.classes:
+        store = holdouts.store_class_split(rows, args.output, args.classes, *options, args.keep)
+    else:
+        store = holdouts.store_stratified_split(rows, args.output, args.target, *options)
+    store.read("strata").show()
 
 
 def _effects(args: argparse.Namespace) -> None:

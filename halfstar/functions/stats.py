@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from halfstar.settings import MAX_RATING, MID_RATING, MIN_RATING
 
+TIE_DECIMALS = 9
+
 
 def rmse(error: Column) -> Column:
     """Aggregate: the root mean squared error, or null over no rows."""
@@ -43,7 +45,8 @@ def pearson_from_sums() -> Column:
 def comparable(value: Column | str) -> Column:
     """The value at nine decimals, so that the order of summation never decides a ranking."""
     # ``F.round`` would build a BigDecimal for every row.
-    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
+    scale = 10.0**TIE_DECIMALS
+    return F.rint((F.col(value) if isinstance(value, str) else value) * scale) / scale
 
 
 def on_scale(prediction: Column) -> Column:

@@ -79,6 +79,11 @@ GENRES = Effect("genres", ["genres"], "b_w", few_levels=True)
 EFFECTS = (MOVIE, USER, AGE, GENRES)
 
 
+def keys_of(effects: Iterable[Effect]) -> list[str]:
+    """The columns that some effects need, each once."""
+    return list(dict.fromkeys(key for effect in effects for key in effect.keys))
+
+
 @dataclass(frozen=True)
 class Shrinkage:
     """How a level's n residuals become its effect: their sum over ``n + lam``.

@@ -22,6 +22,7 @@ from halfstar.models.bias import (
     Effect,
     ModelFamily,
     Recipe,
+    keys_of,
     standard_recipe,
 )
 from halfstar.operators.cleaning import FEATURES, movie_features, with_age, with_features
@@ -64,16 +65,16 @@ def fit_family(
     first, the catalogue rides along with it and costs no join of its own.
     """
     first, *later = _passes(_common_order(recipes))
-    keys = _keys_of(effect for effects in (first, *later) for effect in effects)
+    keys = keys_of(effect for effects in (first, *later) for effect in effects)
     is_derived = movies is not None and any(key in FEATURES for key in keys)
     if is_derived:
         keys = ["movie_id", "ts", *(key for key in keys if key not in FEATURES)]
     rows = train.select(*dict.fromkeys([*keys, "rating"]))
-    rides_along = is_derived and _keys_of(first) == ["movie_id"]
+    rides_along = is_derived and keys_of(first) == ["movie_id"]
     if is_derived and not rides_along:
         rows = with_features(rows, movies, overrides)
 
-    totals = rating_totals(rows, *_keys_of(first))
+    totals = rating_totals(rows, *keys_of(first))
     totals = totals.join(movie_features(movies), "movie_id", "left") if rides_along else totals
     totals = materialize(totals)
     mu = mean_of_totals(totals)
@@ -99,7 +100,7 @@ def fit_family(
         # Ratings that had to be shuffled to meet a table are kept, so no table is met twice.
         for effect in pending:
             residuals = residuals.without(effect, tables[effect], reused=number < len(later))
-        cells = residuals.collapsed(_keys_of(effects)) if len(effects) > 1 else residuals
+        cells = residuals.collapsed(keys_of(effects)) if len(effects) > 1 else residuals
         tables, pending = tables | cells.fit_in_turn(effects, recipes), effects
     return ModelFamily(mu, recipes, tables)
 
@@ -130,10 +131,6 @@ def _passes(order: Sequence[Effect]) -> list[list[Effect]]:
     return passes
 
 
-def _keys_of(effects: Iterable[Effect]) -> list[str]:
-    return list(dict.fromkeys(key for effect in effects for key in effect.keys))
-
-
 @dataclass(frozen=True)
 class _Residuals:
     """What is left to explain: rows, their residual under each recipe, and their rating count."""

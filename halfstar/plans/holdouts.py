@@ -1,9 +1,11 @@
 """Storing the study's sets. The table ``sets`` has a subfolder per set, so each reads alone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.class_draws import ClassDraw
 from halfstar.operators.cleaning import complete, with_catalogue
+from halfstar.operators.joins import Keys
 from halfstar.operators.profiles import first_rows
 from halfstar.operators.splits import RowKey, dev_validation, rows_of, stratified_draw, study_sets
 from halfstar.operators.strata import N_STRATA, find_strata
@@ -55,12 +57,11 @@ def store_stratified_split(
     target stay in the rest. ``strata`` reports each stratum's bounds, size and quota.
     """
     spark, strata = rows.sparkSession, find_strata(rows, target, n_strata)
-    set_name = F.when(F.col("is_holdout"), "holdout").otherwise("rest")
     drawn = stratified_draw(rows, seed, share, key, by=strata)
     store = Store(spark, output)
     store.commit(
         {
-            "sets": drawn.withColumns({"stratum_top": strata.top(), "set_name": set_name}),
+            "sets": drawn.withColumns({"stratum_top": strata.top(), "set_name": _side()}),
             "strata": strata.report(spark, share),
         },
         notes={"split": {"target": target, "share": share, "seed": seed}},
@@ -69,6 +70,35 @@ def store_stratified_split(
     return store
 
 
+@scratch_scope()
+def store_class_split(
+    rows: DataFrame,
+    output: str,
+    classes: Keys = "user_id",
+    share: float = HOLDOUT_SHARE,
+    seed: int = VALIDATION_SEED,
+    key: RowKey = "rating_id",
+    keep: int = 0,
+) -> Store:
+    """Split any table into ``holdout`` and ``rest``, with the same share of each of its classes.
+
+    ``sets`` has every row with ``is_holdout``, and ``strata`` each class's size and quota. At least
+    ``keep`` rows of a class stay in the rest, or all of them if it has fewer.
+    """
+    draw = ClassDraw.find(rows, classes, seed, share, key, keep)
+    store = Store(rows.sparkSession, output)
+    store.commit(
+        {"sets": draw.label(rows).withColumn("set_name", _side()), "strata": draw.report()},
+        notes={"split": {"classes": draw.classes, "share": share, "seed": seed, "keep": keep}},
+        partition_by="set_name",
+    )
+    return store
+
+
+def _side() -> Column:
+    return F.when(F.col("is_holdout"), "holdout").otherwise("rest")
+
+
 def set_sizes(sets: DataFrame) -> DataFrame:
     """``[set_name, n_rows, n_cols]``."""
     n_cols = F.lit(len(sets.drop("set_name").columns))

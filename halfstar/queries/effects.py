@@ -15,7 +15,7 @@ from halfstar.models.bias import (
     plain_recipe,
     standard_recipe,
 )
-from halfstar.plans.challengers import try_effects
+from halfstar.plans.challengers import select_model, try_effects
 from halfstar.plans.study import score_with_saved_model, train_final_model
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe
@@ -191,3 +191,67 @@ after_mu AS (
 SELECT rating_id, b_genres, b_release, b_user, b_movie, b_years,
        coalesce(explained, 0) AS prediction
 FROM after_b_years WHERE NOT is_train"""
+
+
+def effect_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward selection among eight effects: each trial, and the winners' validation RMSE."""
+    tables = history(spark, data_dir), catalogue(spark, data_dir)
+    store = select_model(*tables, scratch_folder(spark, "model"))
+    proof = store.read("gains").selectExpr(
+        "n_effects AS step", "added AS kind", "rmse AS validation_rmse"
+    )
+    return store.read("trials").join(proof, ["step", "kind"], "left")
+
+
+def _selection_step(step: int) -> str:
+    """Fit and score, under every strength, each candidate whose bit is not set in ``taken``."""
+    return f"""open_{step} AS MATERIALIZED (
+    SELECT * FROM rows_{step - 1} JOIN levels USING (rating_id) WHERE taken & (1 << place) = 0),
+effects_{step} AS MATERIALIZED (
+    SELECT place, level, lam, total / (n + lam) AS effect
+    FROM lams, (SELECT place, level, sum(residual) AS total, count(*) AS n
+                FROM open_{step} WHERE set_name = 'train' GROUP BY ALL)),
+errors_{step} AS (
+    SELECT place, lam, set_name, residual, residual - coalesce(effect, 0) AS error
+    FROM (FROM open_{step}, lams WHERE set_name != 'train')
+    LEFT JOIN effects_{step} USING (place, level, lam)),
+tuned_{step} AS (
+    SELECT place, lam, sqrt(avg(error * error) FILTER (set_name = 'test')) AS rmse,
+           sqrt(avg(residual * residual) FILTER (set_name = 'test')) AS earlier_rmse,
+           sqrt(avg(error * error) FILTER (set_name = 'validation')) AS validation_rmse
+    FROM errors_{step} GROUP BY place, lam HAVING rmse IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY round(rmse, 9), lam) = 1),
+trials_{step} AS MATERIALIZED (
+    SELECT *, {step} AS step, rmse < earlier_rmse - 1e-4
+           AND row_number() OVER (ORDER BY round(rmse, 9), place) = 1 AS is_chosen
+    FROM tuned_{step}),
+rows_{step} AS (
+    SELECT rating_id, set_name, taken | (1 << place) AS taken,
+           residual - coalesce(effect, 0) AS residual
+    FROM open_{step} JOIN trials_{step} USING (place)
+    LEFT JOIN effects_{step} USING (place, level, lam) WHERE is_chosen)"""
+
+
+EFFECT_SELECTION_SQL = f"""
+WITH {sql.STUDY_SETS}, {sql.featured("sets", "study_sets")},
+lams AS (SELECT CAST(unnest([0, 1, 2, 5, 10, 20, 50, 100, 1000]) AS DOUBLE) AS lam),
+levels AS MATERIALIZED (
+    SELECT rating_id, set_name = 'train' AS is_train, unnest(range(8)) AS place,
+           unnest([hash(movie_id), hash(user_id), hash(year_diff), hash(genres), hash(rate_year),
+                   hash(user_id, genres), hash(user_id, rate_year), hash(movie_id, rate_year)])
+               AS level
+    FROM sets),
+kinds AS (
+    SELECT place, count(DISTINCT level) AS n_levels,
+           ['movie', 'user', 'year_diff', 'genres', 'rate_year',
+            'user_genres', 'user_year', 'movie_year'][place + 1] AS kind
+    FROM levels WHERE is_train GROUP BY place),
+rows_0 AS (
+    SELECT rating_id, set_name, 0 AS taken,
+           rating - avg(rating) FILTER (set_name = 'train') OVER () AS residual
+    FROM sets),
+{", ".join(map(_selection_step, range(1, 9)))}
+SELECT step, kind, n_levels, lam, rmse, is_chosen,
+       if(is_chosen, validation_rmse, NULL) AS validation_rmse
+FROM ({" UNION ALL ".join(f"FROM trials_{step}" for step in range(1, 9))})
+JOIN kinds USING (place)"""

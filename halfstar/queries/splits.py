@@ -7,7 +7,12 @@ from halfstar.operators import splits
 from halfstar.operators.cleaning import PAIR, REQUIRED
 from halfstar.operators.leakage import audit_leakage
 from halfstar.operators.strata import find_strata
-from halfstar.plans.holdouts import store_dev_validation, store_stratified_split, store_study_sets
+from halfstar.plans.holdouts import (
+    store_class_split,
+    store_dev_validation,
+    store_stratified_split,
+    store_study_sets,
+)
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.inputs import catalogue, history, probe
 from halfstar.settings import VALIDATION_SEED
@@ -91,6 +96,20 @@ SELECT rating_id, ts, stratum, coalesce(breaks[stratum + 1], breaks[stratum]) AS
 FROM strata"""
 
 
+def per_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable tenth of each user's ratings, rounded up, but never a user's only rating."""
+    store = store_class_split(history(spark, data_dir), scratch_folder(spark, "sets"), keep=1)
+    return store.read("sets").select(*_ROW, "is_holdout")
+
+
+PER_USER_HOLDOUT_SQL = f"""
+WITH {sql.HISTORY}
+SELECT rating_id, user_id, movie_id, rating,
+       row_number() OVER (PARTITION BY user_id ORDER BY md5('1:' || rating_id))
+           <= least((n + 9) // 10, n - 1) AS is_holdout
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS n FROM history)"""
+
+
 def partition_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drawn candidates for validation and the rest, before any repair."""
     split = F.when(F.col("is_holdout"), "candidate").otherwise("rest")
