@@ -25,8 +25,8 @@ from halfstar.llm.arrays import (
 from halfstar.llm.range_trees import Annuli, RangeTree
 
 NO_SCORE = -(2**63 - 1)
-# Doubles hold all integers below this, so their much faster matrix product is exact.
-EXACT_IN_DOUBLES = 2.0**52
+# Each type holds all integers below its limit, so its matrix product is exact. The first is fastest.
+EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: np.inf}
 SCORES_AT_ONCE = 1 << 20
 
 
@@ -49,11 +49,12 @@ class Windows:
         vectors = as_matrix(rows["vector"])
         norms = np.linalg.norm(vectors, axis=1)
         self._top_scores = norms * radius
-        fits_doubles = self._top_scores.max() < EXACT_IN_DOUBLES
-        self.vectors = vectors.astype(np.float64 if fits_doubles else np.int64)
+        exact = next(kind for kind, limit in EXACT_BELOW.items() if self._top_scores.max() < limit)
+        self.vectors = vectors.astype(exact)
         centres = np.column_stack([vectors / np.maximum(norms, 1)[:, None], norms == 0])
         everyone, highest = np.arange(len(rows)), np.maximum.reduceat(self.highs, self.offsets[:-1])
         self.annuli = Annuli(centres, self._distances(highest, everyone, 0), np.zeros(len(rows)))
+        self._lowest, self._highest = np.zeros(len(rows), exact), highest.astype(exact)
         self.shrink(everyone)
 
     def of(self, searches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +66,13 @@ class Windows:
         """Let the annuli of some queries reach just to the lowest of their ``lows``."""
         windows, offsets = self.of(searches)
         lowest = np.minimum.reduceat(self.lows[windows], offsets[:-1])
+        self._lowest[searches] = lowest
         self.annuli.outer[searches] = self._distances(lowest, searches, 2)
 
+    def spans(self, searches: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """For a row of scores per query: false only for scores outside all of its windows."""
+        return (scores >= self._lowest[searches, None]) & (scores <= self._highest[searches, None])
+
     def _distances(self, scores: np.ndarray, searches: np.ndarray, blind: int) -> np.ndarray:
         """Where these scores lie. A zero query scores 0 everywhere, and gets ``blind``."""
         tops = self._top_scores[searches]
@@ -140,21 +146,22 @@ class ShardSearch:
         yield from ((leaf, some[homes[some] != leaf]) for leaf, some in tree.visits(annuli))
 
     def _score(self, members: slice, searches: np.ndarray) -> None:
-        shard, wanted, ids = self._shard, self._windows, self._shard.ids[members]
-        vectors = shard.vectors[members].astype(wanted.vectors.dtype)
-        scores = (wanted.vectors[searches] @ vectors.T).astype(np.int64)
-        is_alike = wanted.labels[searches, None] == shard.labels[members]
-        scores[(is_alike != self._same_label) | (wanted.ids[searches, None] == ids)] = NO_SCORE
-
-        windows, offsets = wanted.of(searches)
-        owners = segment_numbers(offsets)
-        hopeful = scores.max(axis=1)[owners] >= wanted.lows[windows]
-        windows, scores = windows[hopeful], scores[owners[hopeful]]
-        inside = (scores >= wanted.lows[windows, None]) & (scores <= wanted.highs[windows, None])
-        rows, columns = inside.nonzero()
-        if len(rows):
-            self._keep_best(windows[rows], scores[rows, columns], ids[columns])
-            wanted.shrink(searches)
+        """Labels, ids and single windows are tested only for the few scores that come near."""
+        shard, wanted = self._shard, self._windows
+        products = wanted.vectors[searches] @ shard.vectors[members].astype(wanted.vectors.dtype).T
+        near = np.flatnonzero(wanted.spans(searches, products))
+        places, columns = np.divmod(near, products.shape[1])
+        owners, rows = searches[places], members.start + columns
+        is_alike = wanted.labels[owners] == shard.labels[rows]
+        is_eligible = (is_alike == self._same_label) & (wanted.ids[owners] != shard.ids[rows])
+
+        windows, offsets = wanted.of(owners[is_eligible])
+        pairs = np.flatnonzero(is_eligible)[segment_numbers(offsets)]
+        scores = products.take(near[pairs]).astype(np.int64)
+        inside = (scores >= wanted.lows[windows]) & (scores <= wanted.highs[windows])
+        if inside.any():
+            self._keep_best(windows[inside], scores[inside], shard.ids[rows[pairs[inside]]])
+            wanted.shrink(np.unique(owners[pairs[inside]]))
 
     def _keep_best(self, windows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         """Merge hits into their windows' lists. A full list raises its window's lower end."""

@@ -104,8 +104,10 @@ def test_ties_copies_odd_rows_and_clashing_columns(table, cluttered):
     assert_rows(mined, by_brute_force(rows, anchors, scale=1))
 
 
-def test_scores_beyond_the_precision_of_doubles_stay_exact():
-    big, ids = 2**30 + 1, [1, 2, 3]
+# The squares lie just below and beyond the limits of single and of double precision.
+@pytest.mark.parametrize("big", [2891, 2**12 + 1, 2**26 - 3, 2**30 + 1])
+def test_scores_stay_exact_in_every_precision(big):
+    ids = [1, 2, 3]
     rows = pa.table({"vec_id": ids, "label": [0] * 3, "vector": [[big, n] for n in ids]})
     ends = {"query": [0], "lows": [[0]], "highs": [[big * big + 2]]}
     windows = Windows(pa.table(rows[:1].to_pydict() | ends), big + 1)
