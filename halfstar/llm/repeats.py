@@ -14,8 +14,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.functions.formulas import unused_name
 from halfstar.llm.arrays import flat_bytes, offsets_of
-from halfstar.llm.columns import attach, document_key, text_blocks, text_bytes, unused_name
+from halfstar.llm.columns import attach, document_key, text_blocks, text_bytes
 from halfstar.llm.prefix_doubling import repeated_suffixes
 from halfstar.llm.winnowing import gram_hashes, winnow
 from halfstar.operators.partitioning import shuffle_partitions
@@ -23,8 +24,8 @@ from halfstar.storage.scratch import LoopState, shuffles_freed_promptly
 
 MIN_BYTES = 200
 SEED_BYTES = 50
-# Stretches that share a gram are laid side by side, about this many to a task.
-NEIGHBOURS = 1024
+# Stretches that share a gram are laid side by side, up to about so many and so many bytes together.
+NEIGHBOURS, NEIGHBOUR_BYTES = 1024, 1 << 20
 POSITIONS_PER_TASK = 1 << 40
 JOIN_BUCKET = 2048
 WINDOWS_AT_ONCE = 1 << 17
@@ -123,14 +124,15 @@ def _picks(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _suspect_spans(picks: DataFrame) -> DataFrame:
-    """``[owner, spans]``: each document's stretches of windows whose gram is picked repeatedly."""
+    """``[owner, spans]``: each document's stretches of windows whose gram is picked repeatedly.
+
+    A stretch also has its least ``gram``, and the number ``n`` of that gram's picks.
+    """
     shared = picks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    salt = F.pmod("owner", F.ceil(F.col("n") / NEIGHBOURS))
     # Without a shuffle of its own, the aggregate would keep Spark from splitting hot grams.
-    suspects = picks.join(shared.hint("rebalance"), "gram").select(
-        "owner", "start", "end", "gram", F.xxhash64("gram", salt).alias("place")
-    )
-    return _merged_spans(suspects, "owner", F.min_by("place", "gram").alias("place"))
+    suspects = picks.join(shared.hint("rebalance"), "gram")
+    least = F.min("gram").alias("gram"), F.min_by("n", "gram").alias("n")
+    return _merged_spans(suspects, "owner", *least)
 
 
 def _merged_spans(spans: DataFrame, key: str, *summaries: Column) -> DataFrame:
@@ -159,10 +161,14 @@ def _lay_out(texts: DataFrame, suspects: DataFrame) -> DataFrame:
             free = positions[-1]
             yield batch.append_column("position", pa.array(positions[:-1]))
 
+    # The longer a stretch is, the more places its gram has, so copies of a huge text part ways.
+    share = F.greatest(F.expr("end - start") / NEIGHBOUR_BYTES, F.lit(1 / NEIGHBOURS))
+    place = F.xxhash64("gram", F.pmod("owner", F.ceil(F.col("n") * share)))
     stretches = (
         texts.join(suspects, F.xxhash64("key") == F.col("owner"))
-        .selectExpr("key", "bytes", "inline(spans)")
-        .selectExpr("key", "start", "substring(bytes, start + 1, end - start) AS bytes", "place")
+        .selectExpr("key", "owner", "bytes", "inline(spans)")
+        .withColumn("bytes", F.expr("substring(bytes, start + 1, end - start)"))
+        .select("key", "start", "bytes", place.alias("place"))
         .repartition(shuffle_partitions(texts.sparkSession), "place")
         .sortWithinPartitions("place")
         .drop("place")

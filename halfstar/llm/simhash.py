@@ -8,7 +8,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.columns import document_key, map_texts, unused_name
+from halfstar.functions.formulas import unused_name
+from halfstar.llm.columns import document_key, map_texts
 from halfstar.llm.components import component_labels
 from halfstar.llm.vantage_trees import close_links
 from halfstar.storage.scratch import materialize

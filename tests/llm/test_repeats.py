@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from halfstar.llm import prefix_doubling, seed_ranks
+from halfstar.llm import prefix_doubling, repeats, seed_ranks
 from halfstar.llm.arrays import offsets_of
 from halfstar.llm.queries import repeat_removal
 from halfstar.llm.repeats import remove_repeats, with_repeats
@@ -60,6 +60,16 @@ def test_hot_grams_and_tiny_pages_change_nothing(documents, monkeypatch):
     assert spans_of(documents(texts), 90, 20) == repeated_spans(texts, 90)
 
 
+@pytest.mark.parametrize("n_bytes, most_in_a_task", [(1000, range(64, 65)), (200_000, range(32))])
+def test_copies_share_a_task_only_while_they_are_small(spark, n_bytes, most_in_a_task):
+    texts = spark.range(64).selectExpr("id AS key", f"binary(repeat('x', {n_bytes})) AS bytes")
+    whole = f"array(struct(0 AS start, {n_bytes} AS end, 7L AS gram, 64L AS n)) AS spans"
+    laid_out = repeats._lay_out(texts, spark.range(64).selectExpr("xxhash64(id) AS owner", whole))
+    positions = laid_out.select("position").toArrow()["position"].to_numpy()
+    assert len(set(positions)) == 64
+    assert max(Counter(positions // repeats.POSITIONS_PER_TASK).values()) in most_in_a_task
+
+
 def test_the_threshold_is_exact_and_documents_are_not_joined(documents):
     long, short, split, inner = (prose(n, 80)[:size] for n, size in enumerate((200, 199, 240, 210)))
     very_long = f"{inner}<{prose(9, 250_000)}>{inner}"
