@@ -25,7 +25,7 @@ from halfstar.llm.arrays import (
 from halfstar.llm.range_trees import Annuli, RangeTree
 
 NO_SCORE = -(2**63 - 1)
-# Each type holds all integers below its limit, so its matrix product is exact. The first is fastest.
+# Fastest first. Each type holds all integers below its limit, so its matrix product is exact.
 EXACT_BELOW = {np.float32: 2.0**23, np.float64: 2.0**52, np.int64: np.inf}
 SCORES_AT_ONCE = 1 << 20
 
