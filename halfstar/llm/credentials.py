@@ -70,10 +70,11 @@ class Span(NamedTuple):
     linked: bool
 
 
-def credential_spans(text: Column | str, reach: int = REACH) -> Column:
+def credential_spans(text: Column | str, reach: int = REACH, *, with_names: bool = False) -> Column:
     """The array of ``Span`` structs of a whole text, by start and then in the order of ``KINDS``.
 
     Matches of one kind are leftmost and don't overlap, and the span of an assignment is its value.
+    ``with_names`` widens a strong assignment's span to its whole match, from its name on.
     Strong parts are always reported. A weak secret needs an identifier or an endpoint at most
     ``reach`` characters away in its scope, and a weak identifier or endpoint needs a secret there;
     ``linked`` says whether a part has such a partner. A null or empty text gives an empty array,
@@ -87,7 +88,7 @@ def credential_spans(text: Column | str, reach: int = REACH) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
         spans: list[list[Span]] = [[]] * len(texts)
         for row in pc.indices_nonzero(_suspects(texts)).to_pylist():
-            spans[row] = _spans(texts[row].as_py(), reach)
+            spans[row] = _spans(texts[row].as_py(), reach, with_names)
         return pa.array(spans, pa.list_(span_type))
 
     return map_texts(text, scan, SPANS_TYPE)
@@ -134,13 +135,13 @@ def _suspects(texts: pa.Array) -> pa.BooleanArray:
     return pc.match_substring_regex(texts, "|".join(triggers))
 
 
-def _spans(text: str, reach: int) -> list[Span]:
+def _spans(text: str, reach: int, with_names: bool = False) -> list[Span]:
     parts = sorted(
-        (start, number, end)
+        (start, number, end, match_start)
         for number, kind in enumerate(KINDS)
-        for start, end in _find(kind, text)
+        for match_start, start, end in _find(kind, text)
     )
-    starts, numbers, ends = np.array(parts, np.int64).reshape(-1, 3).T
+    starts, numbers, ends, match_starts = np.array(parts, np.int64).reshape(-1, 4).T
     is_strong = np.array([kind.is_strong for kind in KINDS])[numbers]
     is_secret = np.array([kind.role == SECRET for kind in KINDS])[numbers]
 
@@ -155,18 +156,17 @@ def _spans(text: str, reach: int) -> list[Span]:
 
     adds_text = _furthest_end(starts[is_strong], ends[is_strong], starts) < ends
     reported = is_strong | (linked & adds_text)
-    return [
-        Span(KINDS[number].name, start, end, is_linked)
-        for (start, number, end), is_linked, shown in zip(parts, linked.tolist(), reported)
-        if shown
-    ]
+    fields = np.where(is_strong & with_names, match_starts, starts), numbers, ends, linked
+    shown = sorted(zip(*(field[reported].tolist() for field in fields)))
+    return [Span(KINDS[number].name, start, end, link) for start, number, end, link in shown]
 
 
-def _find(kind: Kind, text: str) -> Iterator[tuple[int, int]]:
+def _find(kind: Kind, text: str) -> Iterator[tuple[int, int, int]]:
+    """Where each match starts, and where its part starts and ends."""
     for match in re.finditer(kind.pattern, text, re.ASCII):
         part = match[match.re.groups]
         if len(part) >= kind.min_length and all(re.search(sort, part) for sort in kind.mixes):
-            yield match.span(match.re.groups)
+            yield match.start(), *match.span(match.re.groups)
 
 
 def _furthest_end(starts: np.ndarray, ends: np.ndarray, limits: np.ndarray) -> np.ndarray:

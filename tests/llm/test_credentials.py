@@ -13,14 +13,15 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 KINDS = ("assign", "access", "hex")
 
 
-def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
+def strong_spans(text: str | None, whole: bool = False) -> list[tuple[str, int, int]]:
     text = text or ""
     matches = (
         [m for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6],
         [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     )
-    parts = [(kind, m.span(m.re.groups)) for kind, some in enumerate(matches) for m in some]
+    found = [(kind, m) for kind, some in enumerate(matches) for m in some]
+    parts = [(kind, m.span(0 if whole else m.re.groups)) for kind, m in found]
     spans = sorted((start, kind, end) for kind, (start, end) in parts)
     return [(KINDS[kind], start, end) for start, kind, end in spans]
 
@@ -78,11 +79,21 @@ def test_an_empty_table_stays_empty(documents):
     assert values_of(documents([]), credential_spans("text")) == []
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, documents, tmp_path):
+    texts = ["🙂 SECRET: '" + "ab" * 12, "login: ann password=madeup123", "user=token=madeup", None]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = credential_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    base = ["assign:2:35,hex:11:35", "assign:11:29", "assign:5:17", ""]
+    assert [row.base_sha256 for row in rows] == list(map(sha256, base))
+    listed = [base[0], f"user:7:10,{base[1]}", f"{base[2]},user:5:17", ""]
+    assert [row.spans for row in rows] == listed
+
+
 def test_the_query_equals_plain_matching(spark, corpus_dir, corpus):
     rows = credential_scan(spark, corpus_dir).collect()
     assert len(rows) == len(corpus) and any(row.spans for row in rows)
     for row in rows:
-        spans = strong_spans(corpus[row.doc_id])
+        spans = strong_spans(corpus[row.doc_id], whole=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in KINDS)
         assert row.base_sha256 == sha256(",".join(listed))
