@@ -4,17 +4,28 @@ The passes are by movie, by user, by age and genres, and one to score. A rating
 folds that train on it only after its joins, on its way into a sum, so no shuffle carries it twice.
 Each effect is one table ``[key, n, by_fold]``, which maps a fold to the effect under each strength.
 A level that a fold's training rows lack has no entry for that fold.
+
+The users' table is several times as large as the ratings, so it is never stored or shuffled. The
+ratings are gathered by user, and each task works out its own users' effects when it needs them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_array, sql_double
 from halfstar.models.bias import AGE, GENRES, MOVIE, USER, Effect, Recipe, final_recipe
-from halfstar.operators.cleaning import REQUIRED, movie_features, with_age
+from halfstar.operators.cleaning import (
+    REQUIRED,
+    movie_features,
+    with_overrides,
+    with_rate_year,
+    with_year_diff,
+)
+from halfstar.operators.gathering import gathered
 from halfstar.operators.joins import lookup
+from halfstar.operators.partitioning import key_counts
 from halfstar.settings import LAM_GRID
 from halfstar.storage.scratch import materialize
 
@@ -32,14 +43,18 @@ def cross_validate(
     dealt = ratings.selectExpr(*REQUIRED, "ts", f"int(pmod(rating_id, {n_folds})) AS own_fold")
     by_movie = _training_totals(dealt, n_folds).join(movie_features(movies), MOVIE.key, "left")
     by_movie = materialize(by_movie)
-    means = (f"try_divide(sum(totals[{fold}]), sum(ns[{fold}]))" for fold in range(n_folds))
-    mus = sql_array(map(sql_double, by_movie.selectExpr(*means).first()))
-    rows = with_age(lookup(dealt, by_movie.drop("n"), MOVIE.key, counts=by_movie, reused=True))
+    means = (f"try_divide(sum(total_{fold}), sum(n_{fold}))" for fold in range(n_folds))
+    n_rows, *mus = by_movie.selectExpr("coalesce(sum(n), 0)", *means).first()
+    rows = lookup(with_rate_year(dealt), by_movie.drop("n"), MOVIE.key, counts=by_movie)
+    rows = with_year_diff(with_overrides(rows)).drop(MOVIE.key, "release_year", "rate_year")
+    others = f"array_remove({sql_array(map(str, range(n_folds)))}, own_fold)"
 
     def under(rows: DataFrame, folds: str) -> DataFrame:
         """The rows once per fold, with what that fold's model knows of their movie."""
+        n, total = (_of_fold(f"{name}_{f}" for f in range(n_folds)) for name in ("n", "total"))
+        mu = _of_fold(map(sql_double, mus))
         return rows.selectExpr("*", f"explode({folds}) AS fold").selectExpr(
-            "*", f"{mus}[fold] AS mu", "nullif(ns[fold], 0) AS n", "totals[fold] AS total"
+            "*", f"{mu} AS mu", f"nullif({n}, 0) AS n", f"{total} AS total"
         )
 
     def residuals(*effects: Effect) -> list[str]:
@@ -50,34 +65,42 @@ def cross_validate(
             for index, recipe in enumerate(recipes)
         ]
 
-    others = f"array_remove({sql_array(map(str, range(n_folds)))}, own_fold)"
-    by_user = _sum_by(under(rows, others), [USER.key], residuals())
-    tables = {USER: _fit(by_user, USER, recipes)}
-    rows = _attach(rows, USER, tables, reused=True)
+    def user_effects(rows: DataFrame, keys: list[str]) -> DataFrame:
+        sums = _sum_by(under(rows, others), keys, residuals())
+        return _by_fold(sums, keys, USER, recipes).selectExpr(*keys, f"by_fold AS {USER.column}")
 
-    cells = materialize(_sum_by(under(rows, others), [AGE.key, GENRES.key], residuals(USER)))
-    sums = [f"sums[{index}]" for index in range(len(recipes))]
-    tables[AGE] = _fit(_sum_by(cells, [AGE.key], sums, "n"), AGE, recipes)
-    sums = [f"{total} - n * {_terms([AGE], index)[0]}" for index, total in enumerate(sums)]
-    by_genres = _sum_by(_attach(cells, AGE, tables), [GENRES.key], sums, "n")
-    tables[GENRES] = _fit(by_genres, GENRES, recipes)
+    with gathered(rows, USER.key, key_counts(ratings, USER.key), n_rows) as by_user:
+        rows = by_user.with_summary(user_effects)
+        by_age, by_genres = _margins(under(rows, others), residuals(USER))
+        tables = {AGE: _fit(by_age, AGE, recipes)}
+        cells = materialize(key_counts(by_user.rows, AGE.key, GENRES.key, "own_fold"))
+        cells = _attach(cells, AGE, tables).selectExpr("*", f"explode({others}) AS fold")
+        tables[GENRES] = _fit(_without_age(by_genres, cells, len(recipes)), GENRES, recipes)
 
-    scored = under(_attach(_attach(rows, AGE, tables), GENRES, tables), "array(own_fold)")
-    # Where a level is unseen the prediction is 0, so the error is the rating.
-    squares = [f"pow(coalesce({error}, rating), 2)" for error in residuals(USER, AGE, GENRES)]
-    return _curve(_sum_by(scored, [], squares), grid)
+        # A row keeps only its own fold's user effects, in case it has to move to meet its genres.
+        own = F.expr(f"map(fold, {USER.column}[fold])")
+        scored = under(rows, "array(own_fold)").withColumn(USER.column, own)
+        scored = _attach(_attach(scored, GENRES, tables), AGE, tables)
+        # Where a level is unseen the prediction is 0, so the error is the rating.
+        squares = [f"pow(coalesce({error}, rating), 2)" for error in residuals(USER, AGE, GENRES)]
+        return _curve(materialize(_sum_by(scored, [], squares)), grid)
 
 
 def _training_totals(dealt: DataFrame, n_folds: int) -> DataFrame:
-    """``[movie_id, n, ns, totals]``: for each fold, a movie's count and total in the others."""
+    """``[movie_id, n, n_<fold>, total_<fold>]``: a movie's count and total outside each fold."""
     folds = range(n_folds)
     return dealt.groupBy(MOVIE.key).agg(
         F.count("*").alias("n"),
-        F.expr(sql_array(f"count_if(own_fold != {fold})" for fold in folds)).alias("ns"),
-        F.expr(sql_array(f"sum(if(own_fold != {f}, rating, 0))" for f in folds)).alias("totals"),
+        *(F.expr(f"count_if(own_fold != {fold}) AS n_{fold}") for fold in folds),
+        *(F.expr(f"sum(if(own_fold != {fold}, rating, 0)) AS total_{fold}") for fold in folds),
     )
 
 
+def _of_fold(values: Iterable[str]) -> str:
+    choices = " ".join(f"WHEN {fold} THEN {value}" for fold, value in enumerate(values))
+    return f"CASE fold {choices} END"
+
+
 def _terms(effects: Sequence[Effect], index: int) -> list[str]:
     return [f"{effect.column}[fold][{index}]" for effect in effects]
 
@@ -87,21 +110,45 @@ def _sum_by(rows: DataFrame, keys: list[str], formulas: list[str], weight: str =
     return rows.groupBy(*keys, "fold").agg(F.expr(f"sum({weight}) AS n"), F.expr(f"{sums} AS sums"))
 
 
+def _margins(rows: DataFrame, formulas: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``_sum_by`` age and ``_sum_by`` genres, from one pass. Sums by both would be far more."""
+    names = [f"rest_{index}" for index in range(len(formulas))]
+    keys, sums = [AGE.key, GENRES.key, "fold"], sql_array(f"sum({name})" for name in names)
+    margins = materialize(
+        rows.select(*keys, *(F.expr(formula).alias(name) for formula, name in zip(formulas, names)))
+        .groupingSets([[AGE.key, "fold"], [GENRES.key, "fold"]], *keys)
+        .agg(F.grouping(AGE.key).alias("side"), F.count("*").alias("n"), F.expr(f"{sums} AS sums"))
+    )
+    return margins.where("side = 0"), margins.where("side = 1")
+
+
+def _without_age(by_genres: DataFrame, cells: DataFrame, n_recipes: int) -> DataFrame:
+    """Take the age effects out of the sums by genres, given the rows ``n`` of each age in them."""
+    taken = sql_array(f"-n * {_terms([AGE], index)[0]}" for index in range(n_recipes))
+    parts = cells.selectExpr(GENRES.key, "fold", f"{taken} AS sums", "0L AS n")
+    parts = parts.unionByName(by_genres.select(parts.columns))
+    return _sum_by(parts, [GENRES.key], [f"sums[{index}]" for index in range(n_recipes)], "n")
+
+
 def _fit(sums: DataFrame, effect: Effect, recipes: Sequence[Recipe]) -> DataFrame:
+    return materialize(_by_fold(sums, [effect.key], effect, recipes))
+
+
+def _by_fold(
+    sums: DataFrame, keys: list[str], effect: Effect, recipes: Sequence[Recipe]
+) -> DataFrame:
     values = sql_array(recipe[effect].sql(f"sums[{index}]") for index, recipe in enumerate(recipes))
-    return materialize(
-        sums.selectExpr(effect.key, "n", f"struct(fold, {values}) AS entry")
-        .groupBy(effect.key)
+    return (
+        sums.selectExpr(*keys, "n", f"struct(fold, {values}) AS entry")
+        .groupBy(*keys)
         .agg(F.expr("sum(n) AS n"), F.expr("map_from_entries(collect_list(entry)) AS by_fold"))
     )
 
 
-def _attach(
-    rows: DataFrame, effect: Effect, tables: dict[Effect, DataFrame], reused: bool = False
-) -> DataFrame:
+def _attach(rows: DataFrame, effect: Effect, tables: dict[Effect, DataFrame]) -> DataFrame:
     table = tables[effect]
     values = table.selectExpr(effect.key, f"by_fold AS {effect.column}")
-    return lookup(rows, values, effect.key, counts=table, match_nulls=effect != USER, reused=reused)
+    return lookup(rows, values, effect.key, counts=table, match_nulls=True)
 
 
 def _curve(folds: DataFrame, grid: Sequence[float]) -> DataFrame:

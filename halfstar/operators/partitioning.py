@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from halfstar.functions.formulas import sql_name
 from halfstar.storage import files, sizes
+from halfstar.storage.scratch import shuffles_freed_promptly
 
 # Session settings and their defaults: the most bytes of a table that one task may hold in memory,
-# and the fewest rows of a key that is worth splitting.
+# the fewest rows of a key that is worth splitting, and the rows that one task groups in memory.
 BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
 MIN_HOT_ROWS = "spark.halfstar.minHotRows"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_ROWS: 10_000}
+TASK_ROWS = "spark.halfstar.taskRows"
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_HOT_ROWS: 10_000, TASK_ROWS: 1_000_000}
 
 SMALL_INPUT_BYTES = 16 << 20
 
@@ -43,6 +46,21 @@ def tasks_to_hold(table: DataFrame) -> int:
     return sizes.measured_bytes(table) // max(limit, 1) + 1
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks it takes to group ``n_rows`` in memory. At 1, the input counts as small."""
+    return max(math.ceil(n_rows / _setting(spark, TASK_ROWS)), 1)
+
+
+def is_large(rows: DataFrame) -> bool:
+    """Whether there are more rows than one task groups in memory. They are counted for that."""
+    return tasks_for(rows.sparkSession, rows.count()) > 1
+
+
+def sparing_disk(rows: DataFrame) -> AbstractContextManager[None]:
+    """For work on ``rows``: if they are many, no step's shuffle files outlast the step."""
+    return shuffles_freed_promptly(rows.sparkSession) if is_large(rows) else nullcontext()
+
+
 def _number_columns(rows: DataFrame) -> list[str]:
     numbers = (f.name for f in rows.schema if isinstance(f.dataType, NumericType | BooleanType))
     return list(map(sql_name, numbers))
