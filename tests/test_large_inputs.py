@@ -1,13 +1,16 @@
 """Plans for large inputs give the same rows as any other, and move and store little on the way."""
 
+import random
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.operators import co_ratings
 from halfstar.operators.gathering import gathered
 from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS, TASK_ROWS, key_counts
 from halfstar.queries import all_queries
 from halfstar.storage import scratch
+from tests.awkward import as_arrow
 from tests.comparison import assert_matches_statement, assert_rows, plan_of, statement_of, tuples
 
 
@@ -63,3 +66,19 @@ def test_gathered_rows_are_spread_and_meet_their_sums_where_they_lie(tight_spark
 def test_cross_validation_stores_nothing_per_user_or_rating(tight_spark, data_dirs, stored):
     assert_query_is_right("cross_validated_lambda", tight_spark, data_dirs["small"])
     assert stored and not any({"user_id", "rating"} & set(columns) for columns, _ in stored)
+
+
+def test_many_users_reach_their_tiles_in_few_rows(spark, patch_here):
+    sent, look_up = [], co_ratings.lookup
+
+    def recording(rows: DataFrame, *args, **options) -> DataFrame:
+        sent.append(rows.count())
+        return look_up(rows, *args, **options)
+
+    patch_here(co_ratings, "lookup", recording)
+    rng = random.Random(0)
+    rows = [(user, movie, 7) for user in range(2000) for movie in rng.sample(range(50), 10)]
+    ratings = spark.createDataFrame(as_arrow("user_id long, movie_id long, halves int", rows))
+    sums = co_ratings.co_rating_sums(ratings, 2000 * 45, 50, min_common=1)
+    assert sums.agg(F.sum("n")).first()[0] == 2000 * 45
+    assert 0 < sum(sent) < 2000
