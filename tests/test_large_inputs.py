@@ -82,3 +82,10 @@ def test_many_users_reach_their_tiles_in_few_rows(spark, patch_here):
     sums = co_ratings.co_rating_sums(ratings, 2000 * 45, 50, min_common=1)
     assert sums.agg(F.sum("n")).first()[0] == 2000 * 45
     assert 0 < sum(sent) < 2000
+
+
+def test_neighbours_are_looked_up_in_waves(tight_spark, data_dirs, stored):
+    tight_spark.conf.unset(BROADCAST_BYTES)
+    tight_spark.conf.set(TASK_ROWS, "100")
+    assert_query_is_right("neighbour_rating_predictions", tight_spark, data_dirs["small"])
+    assert sum("move" in columns for columns, _ in stored) > 1
