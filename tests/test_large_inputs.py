@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar.models import blend
 from halfstar.operators import co_ratings
 from halfstar.operators.gathering import gathered
 from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS, TASK_ROWS, key_counts
@@ -89,3 +90,17 @@ def test_neighbours_are_looked_up_in_waves(tight_spark, data_dirs, stored):
     tight_spark.conf.set(TASK_ROWS, "100")
     assert_query_is_right("neighbour_rating_predictions", tight_spark, data_dirs["small"])
     assert sum("move" in columns for columns, _ in stored) > 1
+
+
+def test_the_parts_of_a_large_blend_take_turns_and_free_their_shuffles(tight_spark, patch_here):
+    fitted = []
+
+    def recording(train: DataFrame, **options) -> None:
+        fitted.append(tight_spark.conf.get(scratch._SHUFFLE_CLEANUP))
+
+    patch_here(blend, "concurrently", lambda *args: pytest.fail("The fits ran side by side"))
+    for name in ("fit_movie_and_user", "fit_neighbours", "fit_factors"):
+        patch_here(blend, name, recording)
+    blend.Parts.fit(tight_spark.range(2000))
+    assert fitted == ["true"] * 3
+    assert tight_spark.conf.get(scratch._SHUFFLE_CLEANUP, None) is None
