@@ -1,5 +1,8 @@
 """MLlib models on features of users, movies, genres and age: challengers to the bias model."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.stats import on_scale
+from halfstar.functions.stats import on_scale, pooled_mean
 from halfstar.functions.titles import single_genres
-from halfstar.operators.cleaning import parse_titles, with_overrides
+from halfstar.operators.cleaning import REQUIRED, parse_titles, with_overrides, with_rate_year
+from halfstar.operators.gathering import gathered
 from halfstar.operators.joins import lookup
 from halfstar.operators.partitioning import key_counts
-from halfstar.operators.profiles import mean_of_totals, rating_totals
+from halfstar.operators.profiles import rating_totals
 from halfstar.settings import LAM, MID_RATING
 from halfstar.storage.scratch import materialize
 
@@ -33,8 +37,8 @@ def regress_ratings(train: DataFrame, targets: DataFrame, movies: DataFrame) ->
     """Add ``prediction`` to ``targets``, from one linear model over all features."""
     if train.isEmpty():
         return targets.withColumn("prediction", F.lit(MID_RATING))
-    examples, cases = _history_features(train, targets, movies)
-    model = LinearRegression(labelCol="rating", regParam=1e-3, solver="normal").fit(examples)
+    with _history_features(train, targets, movies) as (examples, cases):
+        model = LinearRegression(labelCol="rating", regParam=1e-3, solver="normal").fit(examples)
     prediction = on_scale(F.col("prediction")).alias("prediction")
     return model.transform(cases).select(*targets.columns, prediction)
 
@@ -43,9 +47,9 @@ def classify_liked(train: DataFrame, targets: DataFrame, movies: DataFrame) -> D
     """Add to ``targets`` the ``probability`` of a liked rating, from logistic regression."""
     if train.isEmpty():
         return targets.withColumn("probability", F.lit(0.5))
-    examples, cases = _history_features(train, targets, movies)
     learner = LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4)
-    model = learner.fit(examples.withColumn("label", is_liked().cast("double")))
+    with _history_features(train, targets, movies) as (examples, cases):
+        model = learner.fit(examples.withColumn("label", is_liked().cast("double")))
     probability = vector_to_array("probability")[1].alias("probability")
     return model.transform(cases).select(*targets.columns, probability)
 
@@ -100,10 +104,11 @@ def _expected_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return rows.select("movie_id", "listed", "release_year", "n", "total", expected)
 
 
+@contextmanager
 def _history_features(
     train: DataFrame, targets: DataFrame, movies: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Both tables with ``features``.
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Both tables with ``features``. The training rows stay gathered by user until the block ends.
 
     These are what the movie's genres and year lead one to expect, the movie's and the user's
     effects beyond that, the number of ratings behind each effect, and the movie's age.
@@ -125,22 +130,30 @@ def _history_features(
 
     surprise = F.col("rating") - F.col("expected")
     residual = surprise - effect("movie")
-    examples = lookup(train, movie_history, "movie_id", counts=by_movie)
+
+    def user_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+        sums = F.count("*").alias("user_n"), F.sum(residual).alias("user_sum")
+        return rows.groupBy(*keys).agg(*sums)
+
+    def featured(rows: DataFrame, age: Column) -> DataFrame:
+        root_age = F.sqrt(F.when(age >= 0, age))
+        trust = (F.col(n) / (F.col(n) + LAM) for n in ("movie_n", "user_n"))
+        features = _as_vector(
+            F.col("expected"), effect("movie"), effect("user"), *trust, root_age, root_age.isNull()
+        )
+        return rows.withColumn("features", features)
+
+    mu, n_rows = by_movie.agg(pooled_mean(), F.sum("n")).first()
+    examples = with_rate_year(train.select(*REQUIRED, "ts"))
+    examples = lookup(examples, movie_history, "movie_id", counts=by_movie)
+    age = (F.col("rate_year") - _plausible_year()).alias("age")
+    examples = examples.select("user_id", age, "rating", "expected", "movie_n", "movie_sum")
     examples = without_own(examples, "movie", surprise)
-    by_user = materialize(
-        examples.groupBy("user_id").agg(F.count("*").alias("n"), F.sum(residual).alias("user_sum"))
-    )
-    user_history = by_user.withColumnRenamed("n", "user_n")
-    examples = lookup(examples, user_history, "user_id", counts=by_user, reused=True)
-    examples = without_own(examples, "user", residual)
-
-    cases = lookup(targets, movie_history, "movie_id").fillna(mean_of_totals(by_movie), "expected")
-    cases = lookup(cases, user_history, "user_id", counts=key_counts(targets, "user_id"))
-
-    age = utc_year(F.col("ts")) - _plausible_year()
-    root_age = F.sqrt(F.when(age >= 0, age))
-    trust = (F.col(n) / (F.col(n) + LAM) for n in ("movie_n", "user_n"))
-    features = _as_vector(
-        F.col("expected"), effect("movie"), effect("user"), *trust, root_age, root_age.isNull()
-    )
-    return examples.withColumn("features", features), cases.withColumn("features", features)
+
+    with gathered(examples, "user_id", key_counts(train, "user_id"), n_rows) as by_user:
+        user_history = materialize(by_user.summary(user_sums))
+        examples = without_own(by_user.with_summary(user_sums), "user", residual)
+        cases = lookup(targets, movie_history, "movie_id").fillna(mu, "expected")
+        cases = lookup(cases, user_history, "user_id", counts=key_counts(targets, "user_id"))
+        cases = featured(cases, utc_year(F.col("ts")) - _plausible_year())
+        yield featured(examples, F.col("age")), cases

@@ -10,6 +10,7 @@ from halfstar.operators import co_ratings
 from halfstar.operators.gathering import gathered
 from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS, TASK_ROWS, key_counts
 from halfstar.queries import all_queries
+from halfstar.queries.inputs import history
 from halfstar.storage import scratch
 from tests.awkward import as_arrow
 from tests.comparison import assert_matches_statement, assert_rows, plan_of, statement_of, tuples
@@ -104,3 +105,15 @@ def test_the_parts_of_a_large_blend_take_turns_and_free_their_shuffles(tight_spa
     blend.Parts.fit(tight_spark.range(2000))
     assert fitted == ["true"] * 3
     assert tight_spark.conf.get(scratch._SHUFFLE_CLEANUP, None) is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "liked_rating_classifier",
+    ],
+)
+def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs, stored, name):
+    query, data_dir = all_queries()[name], data_dirs["small"]
+    assert_rows(query(tight_spark, data_dir), tuples(query(spark, data_dir)), tolerance=1e-6)
+    assert max(n_rows for _, n_rows in stored) < history(spark, data_dir).count()
