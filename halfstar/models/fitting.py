@@ -4,17 +4,22 @@ Each effect takes one pass over the ratings, a partial aggregation by its key. N
 with few levels share a pass, which sums by all their keys at once. So the study's four effects take
 three passes: by movie, by user, and by age and genres. Any number of recipes share those passes,
 and no rating is ever repeated per recipe.
+
+In a large input, the table of a user or movie effect in the middle of the order grows with the
+ratings. They are gathered by its key instead, and it is fitted and taken out where they lie.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.formulas import sql_array, sql_double
+from halfstar.functions.formulas import sql_array, sql_double, unused_name
+from halfstar.functions.stats import pooled_mean, sum_or_zero
 from halfstar.models.bias import (
     MOVIE,
     USER,
@@ -25,9 +30,18 @@ from halfstar.models.bias import (
     keys_of,
     standard_recipe,
 )
-from halfstar.operators.cleaning import FEATURES, movie_features, with_age, with_features
+from halfstar.operators.cleaning import (
+    FEATURES,
+    movie_features,
+    with_features,
+    with_overrides,
+    with_rate_year,
+    with_year_diff,
+)
+from halfstar.operators.gathering import Gathered, gathered
 from halfstar.operators.joins import Keys, key_list, lookup
-from halfstar.operators.profiles import mean_of_totals, rating_totals
+from halfstar.operators.partitioning import key_counts, tasks_for
+from halfstar.operators.profiles import rating_totals
 from halfstar.settings import LAM, YEAR_OVERRIDES
 from halfstar.storage.scratch import materialize
 
@@ -77,34 +91,52 @@ def fit_family(
     totals = rating_totals(rows, *keys_of(first))
     totals = totals.join(movie_features(movies), "movie_id", "left") if rides_along else totals
     totals = materialize(totals)
-    mu = mean_of_totals(totals)
+    mu, n_rows = totals.agg(pooled_mean(), sum_or_zero("n")).first()
     of_rows = [f"rating - {sql_double(mu)}"] * len(recipes)
     of_totals = [f"total - n * {sql_double(mu)}"] * len(recipes)
 
+    is_large = tasks_for(train.sparkSession, n_rows) > 1
+    in_place = [each for each in later[:-1] if is_large and _is_by_id(each)]
+    # These passes read their rows twice. Ratings that had to be shuffled to meet a table are kept
+    # for them, so no table is met twice.
+    rereading = [each for each in later[:-1] if each not in in_place]
+
     if len(first) > 1:
-        tables = _Residuals(totals, of_totals, "n").fit_in_turn(first, recipes)
-        residuals, pending = _Residuals(rows, of_rows), first
+        tables = _Residuals(totals, of_totals, ["n", "total"], "n").fit_in_turn(first, recipes)
+        residuals, pending = _Residuals(rows, of_rows, ["rating"]), first
     else:
         # The first effect follows from a count and a total under every recipe, so the ratings carry
         # those two numbers through later shuffles instead of one number per recipe.
         (effect,) = first
         values = _shrunk(effect, recipes, of_totals)
         tables = {effect: _effect_table(totals, effect, values)}
+        rows = with_rate_year(rows) if rides_along else rows
         if later:
-            rows = _look_up(rows, totals, effect, totals, reused=len(later) > 1)
+            rows = _look_up(rows, totals, effect, totals, reused=later[0] in rereading)
+        rows = with_year_diff(with_overrides(rows, overrides)) if rides_along else rows
         formulas = [f"{residual} - {value}" for residual, value in zip(of_rows, values)]
-        residuals = _Residuals(with_age(rows, overrides) if rides_along else rows, formulas)
-        pending = []
-
-    for number, effects in enumerate(later, 1):
-        # Ratings that had to be shuffled to meet a table are kept, so no table is met twice.
-        for effect in pending:
-            residuals = residuals.without(effect, tables[effect], reused=number < len(later))
-        cells = residuals.collapsed(keys_of(effects)) if len(effects) > 1 else residuals
-        tables, pending = tables | cells.fit_in_turn(effects, recipes), effects
+        residuals, pending = _Residuals(rows, formulas, ["rating", "n", "total"]), []
+
+    with ExitStack() as kept:
+        for number, effects in enumerate(later):
+            for effect in pending:
+                residuals = residuals.without(effect, tables[effect], reused=effects in rereading)
+            if effects in in_place:
+                (effect,), pending = effects, []
+                residuals = residuals.narrowed(keys_of(chain(*later[number:])))
+                counts = key_counts(train, *effect.keys)
+                placed = kept.enter_context(gathered(residuals.rows, effect.keys, counts, n_rows))
+                tables[effect], residuals = residuals.fit_in_place(placed, effect, recipes)
+            else:
+                cells = residuals.collapsed(keys_of(effects)) if len(effects) > 1 else residuals
+                tables, pending = tables | cells.fit_in_turn(effects, recipes), effects
     return ModelFamily(mu, recipes, tables)
 
 
+def _is_by_id(effects: Sequence[Effect]) -> bool:
+    return len(effects) == 1 and not effects[0].has_null_levels
+
+
 def _common_order(recipes: Sequence[Recipe]) -> list[Effect]:
     """All effects, in an order that keeps every recipe's own."""
     sorter = TopologicalSorter({effect: () for recipe in recipes for effect in recipe})
@@ -133,15 +165,27 @@ def _passes(order: Sequence[Effect]) -> list[list[Effect]]:
 
 @dataclass(frozen=True)
 class _Residuals:
-    """What is left to explain: rows, their residual under each recipe, and their rating count."""
+    """What is left to explain: rows, their residual under each recipe, and their rating count.
+
+    ``inputs`` are the columns that the formulas read.
+    """
 
     rows: DataFrame
     formulas: Sequence[str]
+    inputs: Sequence[str]
     weight: str = "1"
 
+    def narrowed(self, keys: Sequence[str]) -> "_Residuals":
+        """The rows cut to ``keys`` and the inputs, or the residuals if those are clearly fewer."""
+        if len(self.inputs) <= len(self.formulas) + 1:
+            return replace(self, rows=self.rows.select(*dict.fromkeys([*keys, *self.inputs])))
+        names = [unused_name(self.rows, f"residual_{n}") for n in range(len(self.formulas))]
+        values = (F.expr(formula).alias(name) for formula, name in zip(self.formulas, names))
+        return _Residuals(self.rows.select(*keys, *values), names, names, self.weight)
+
     def collapsed(self, keys: Sequence[str]) -> "_Residuals":
         """The residuals summed by ``keys``: all that is needed to fit effects of those keys."""
-        return _Residuals(materialize(self._sum_by(keys)), self._elements("sums"), "n")
+        return _Residuals(materialize(self._sum_by(keys)), self._elements("sums"), ["sums"], "n")
 
     def fit_in_turn(
         self, effects: Sequence[Effect], recipes: Sequence[Recipe]
@@ -153,14 +197,32 @@ class _Residuals:
         rest = self.without(effect, table).fit_in_turn(others, recipes) if others else {}
         return {effect: table, **rest}
 
+    def fit_in_place(
+        self, placed: Gathered, effect: Effect, recipes: Sequence[Recipe]
+    ) -> tuple[DataFrame, "_Residuals"]:
+        """An effect's table and the residuals after it, from these rows gathered by its key."""
+        values = _shrunk(effect, recipes, self._elements("sums"))
+
+        def sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+            return replace(self, rows=rows)._sum_by(keys)
+
+        def effects(rows: DataFrame, keys: list[str]) -> DataFrame:
+            return sums(rows, keys).selectExpr(*keys, f"{sql_array(values)} AS {effect.column}")
+
+        table = materialize(_effect_table(placed.summary(sums), effect, values))
+        return table, self._less(effect, placed.with_summary(effects))
+
     def without(self, effect: Effect, table: DataFrame, reused: bool = False) -> "_Residuals":
         """The residuals after a fitted effect is taken out."""
         values = table.select(*effect.keys, F.col("effect").alias(effect.column))
+        return self._less(effect, _look_up(self.rows, values, effect, table, reused))
+
+    def _less(self, effect: Effect, attached: DataFrame) -> "_Residuals":
         formulas = [
             f"{residual} - {self.weight} * {value}"
             for residual, value in zip(self.formulas, self._elements(effect.column))
         ]
-        return _Residuals(_look_up(self.rows, values, effect, table, reused), formulas, self.weight)
+        return _Residuals(attached, formulas, [*self.inputs, effect.column], self.weight)
 
     def _sum_by(self, keys: Sequence[str]) -> DataFrame:
         sums = sql_array(f"sum({residual})" for residual in self.formulas)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
+from halfstar.functions.formulas import sql_name
 from halfstar.functions.titles import first_year, override_year, single_genres, strip_year
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import first_per_key
@@ -99,7 +100,10 @@ def with_features(
     ratings: DataFrame, movies: DataFrame, overrides: Mapping[int, int] = YEAR_OVERRIDES
 ) -> DataFrame:
     """Like ``clean`` without the title, and cheap to read several times, as scoring does."""
-    return with_age(lookup(ratings, movie_features(movies), "movie_id", reused=True), overrides)
+    # A year takes far less room than a time, should the ratings have to be shuffled and kept.
+    joined = lookup(with_rate_year(ratings), movie_features(movies), "movie_id", reused=True)
+    order = dict.fromkeys(["movie_id", *ratings.drop("ts").columns, *FEATURES])
+    return with_year_diff(with_overrides(joined, overrides)).select(*map(sql_name, order))
 
 
 def genre_lists(movies: DataFrame) -> DataFrame:

@@ -118,3 +118,16 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
     query, data_dir = all_queries()[name], data_dirs["small"]
     assert_rows(query(tight_spark, data_dir), tuples(query(spark, data_dir)), tolerance=1e-6)
     assert max(n_rows for _, n_rows in stored) < history(spark, data_dir).count()
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "custom_effects_model",
+    ],
+)
+def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
+    assert_query_is_right(name, tight_spark, data_dirs["small"])
+    n_ratings = history(tight_spark, data_dirs["small"]).count()
+    copies = [columns for columns, n_rows in stored if n_rows >= n_ratings]
+    assert not any({"total", "b_genres"} & set(columns) for columns in copies)
