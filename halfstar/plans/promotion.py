@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from halfstar.models.bias import BiasModel, final_recipe
+from halfstar.models.bias import BiasModel, final_recipe, keys_of
 from halfstar.models.chart_backtest import hidden_movie_ranks, hit_rates
 from halfstar.models.evaluation import paired_comparison
 from halfstar.models.fitting import fit
@@ -44,7 +44,8 @@ def promote_if_better(
     is_first = "model" not in store.notes
     serving = fit(history, recipe, movies, overrides) if is_first else BiasModel.load(store)
     candidate = fit(extended, recipe, movies, overrides)
-    scored_on = with_features(complete(holdout), movies, overrides)
+    scored_on = with_features(complete(holdout).select(history.columns), movies, overrides)
+    scored_on = scored_on.select(*keys_of(recipe), "rating")
     comparison = materialize(paired_comparison(serving, candidate, scored_on))
     winner = candidate if comparison.first().promoted else serving
 

@@ -124,6 +124,7 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
     "name",
     [
         "custom_effects_model",
+        "model_promotion_gate",
     ],
 )
 def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
