@@ -126,6 +126,7 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
         "custom_effects_model",
         "model_promotion_gate",
         "shrinkage_and_fallback_comparison",
+        "rmse",
     ],
 )
 def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
