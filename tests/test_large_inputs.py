@@ -129,6 +129,7 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
         "rmse",
         "nested_model_rmse",
         "count_missing_predictions",
+        "effect_ablation",
     ],
 )
 def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
