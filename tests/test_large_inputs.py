@@ -130,6 +130,7 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
         "nested_model_rmse",
         "count_missing_predictions",
         "effect_ablation",
+        "fill_missing_predictions",
     ],
 )
 def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
