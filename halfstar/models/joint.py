@@ -1,12 +1,16 @@
 """Models in which movie and user terms depend on each other, and so are fitted by iteration."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.stats import pooled_mean, sum_or_zero
 from halfstar.models.solver import conjugate_gradient
 from halfstar.operators.cleaning import PAIR, REQUIRED
-from halfstar.operators.joins import lookup, repeated_lookups
-from halfstar.operators.profiles import mean_of_totals, rating_totals
+from halfstar.operators.gathering import gathered
+from halfstar.operators.joins import repeated_lookups
+from halfstar.operators.profiles import rating_totals
 from halfstar.settings import LAM
 from halfstar.storage.scratch import LoopState, materialize
 
@@ -21,24 +25,32 @@ def fit_jointly(ratings: DataFrame, lam: float = LAM, tolerance: float = 5e-4) -
         raise ValueError("lam must be positive, or the effects are not unique")
     n = F.col("n")
     users = materialize(rating_totals(ratings, "user_id"))
-    mu = F.lit(mean_of_totals(users)).cast("double")
+    mean, n_rows = users.agg(pooled_mean(), sum_or_zero("n")).first()
+    mu, user_state = F.lit(mean).cast("double"), LoopState()
     user_alone = (F.col("total") - n * mu) / (n + lam)
 
-    # ``margin`` is how much a movie's diagonal entry exceeds all others in its row together.
-    movies = materialize(
-        lookup(ratings.select(*REQUIRED), users, "user_id", counts=users)
-        .groupBy("movie_id")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(F.col("rating") - mu - user_alone).alias("rhs"),
-            (lam + F.sum(1 - 1 / (n + lam))).alias("scale"),
-            (lam + F.sum(lam / (n + lam))).alias("margin"),
+    with (
+        gathered(ratings.select(*REQUIRED), "user_id", users, n_rows) as by_user,
+        repeated_lookups(by_user.rows.select(*PAIR)) as links_with,
+    ):
+
+        def absorbed(vectors: DataFrame, column: str) -> DataFrame:
+            rated = links_with(vectors.select("movie_id", "n", column), "movie_id")
+            return user_state.advance(_absorbed_by_users(rated, column, lam))
+
+        # ``margin`` is how much a movie's diagonal entry exceeds all others in its row together.
+        movies = materialize(
+            by_user.look_up(users)
+            .groupBy("movie_id")
+            .agg(
+                F.count("*").alias("n"),
+                F.sum(F.col("rating") - mu - user_alone).alias("rhs"),
+                (lam + F.sum(1 - 1 / (n + lam))).alias("scale"),
+                (lam + F.sum(lam / (n + lam))).alias("margin"),
+            )
         )
-    )
-    links = ratings.select(*PAIR)
-    solved = _solve_movies(links, movies, lam, tolerance)
-    rated = lookup(links, solved.select("movie_id", "x"), "movie_id", counts=movies)
-    fitted = users.drop("n").join(_absorbed_by_users(rated, "x", lam), "user_id")
+        solved = _solve_movies(movies, lambda p: by_user.look_up(absorbed(p, "p")), lam, tolerance)
+        fitted = users.drop("n").join(absorbed(solved, "x"), "user_id")
     fitted = fitted.withColumn("effect", user_alone - F.col("absorbed"))
     return (
         solved.selectExpr("'movie' AS kind", "movie_id AS entity_id", "n", "x AS effect")
@@ -53,21 +65,19 @@ def _absorbed_by_users(rows: DataFrame, column: str, lam: float) -> DataFrame:
     return rows.groupBy("user_id").agg(n.alias("n"), (F.sum(column) / (n + lam)).alias("absorbed"))
 
 
-def _solve_movies(links: DataFrame, movies: DataFrame, lam: float, tolerance: float) -> DataFrame:
-    user_state = LoopState()
-    # The matrix has a non-negative inverse that maps the margins to ones, hence this bound.
-    error_bound = F.max(F.abs("residual") / F.col("margin"))
-
-    with repeated_lookups(links) as links_with:
+def _solve_movies(
+    movies: DataFrame, with_absorbed: Callable[[DataFrame], DataFrame], lam: float, tolerance: float
+) -> DataFrame:
+    """``with_absorbed`` gives the ratings with what their user absorbs of movie effects ``p``."""
 
-        def multiply(vectors: DataFrame) -> DataFrame:
-            rated = links_with(vectors, "movie_id")
-            users = user_state.advance(_absorbed_by_users(rated, "p", lam))
-            own = vectors.select("movie_id", ((F.col("n") + lam) * F.col("p")).alias("term"))
-            echoes = links_with(users, "user_id").selectExpr("movie_id", "-absorbed AS term")
-            return own.unionByName(echoes).groupBy("movie_id").agg(F.sum("term").alias("product"))
+    def multiply(vectors: DataFrame) -> DataFrame:
+        own = vectors.select("movie_id", ((F.col("n") + lam) * F.col("p")).alias("term"))
+        echoes = with_absorbed(vectors).selectExpr("movie_id", "-absorbed AS term")
+        return own.unionByName(echoes).groupBy("movie_id").agg(F.sum("term").alias("product"))
 
-        return conjugate_gradient(movies, "movie_id", multiply, error_bound, tolerance)
+    # The matrix has a non-negative inverse that maps the margins to ones, hence this bound.
+    error_bound = F.max(F.abs("residual") / F.col("margin"))
+    return conjugate_gradient(movies, "movie_id", multiply, error_bound, tolerance)
 
 
 def score_by_reliability(ratings: DataFrame, n_passes: int = 5, prior: float = 5.0) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import blend
-from halfstar.operators import co_ratings
+from halfstar.operators import co_ratings, joins
 from halfstar.operators.gathering import gathered
 from halfstar.operators.partitioning import BROADCAST_BYTES, MIN_HOT_ROWS, TASK_ROWS, key_counts
 from halfstar.queries import all_queries
@@ -140,3 +140,9 @@ def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, nam
     n_ratings = history(tight_spark, data_dirs["small"]).count()
     copies = [columns for columns, n_rows in stored if n_rows >= n_ratings]
     assert not any({"total", "b_genres"} & set(columns) for columns in copies)
+
+
+def test_a_joint_fit_shuffles_its_ratings_for_no_lookup(spark, tight_spark, data_dirs, patch_here):
+    query, data_dir = all_queries()["converged_bias_model"], data_dirs["small"]
+    patch_here(joins, "_join_salted", lambda *args, **options: pytest.fail("The ratings moved"))
+    assert_rows(query(tight_spark, data_dir), tuples(query(spark, data_dir)))
