@@ -133,6 +133,7 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
         "fill_missing_predictions",
         "predict_ratings",
         "join_effects",
+        "reg_genre_effect",
     ],
 )
 def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
