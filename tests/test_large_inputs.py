@@ -135,6 +135,7 @@ def test_learning_from_histories_stores_no_ratings(spark, tight_spark, data_dirs
         "join_effects",
         "reg_genre_effect",
         "genre_effect",
+        "stream_error_monitor",
     ],
 )
 def test_fitting_effects_stores_no_residuals(tight_spark, data_dirs, stored, name):
