@@ -48,6 +48,16 @@ def test_factors_from_blocks_equal_those_from_joins(spark, blocked_spark, patch_
         assert_rows(flat(found), tuples(flat(wanted)))
 
 
+def test_a_model_from_blocks_predicts_seen_and_unseen_pairs_alike(spark, blocked_spark, patch_here):
+    def predicted(session: SparkSession) -> DataFrame:
+        model = fit_factors(ratings_in(session), FactorSettings(n_passes=1))
+        return model.predict(ratings_in(session, 300, n_users=200, n_movies=120))
+
+    expected = tuples(predicted(spark))
+    patch_here(factors, "repeated_lookups", refuse_joins)
+    assert_rows(predicted(blocked_spark), expected)
+
+
 def test_blocks_multiply_with_the_ratings_and_never_take_a_hot_user(blocked_spark):
     assert blocks_for(ratings_in(blocked_spark, 100)) is None
     assert blocks_for(ratings_in(blocked_spark, 2000, n_users=3)) is None
