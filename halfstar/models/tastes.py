@@ -5,6 +5,7 @@ is fitted by expectation-maximization, and each user then follows the chart of t
 taste. Scoring thus never pairs all users with all movies.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from halfstar.operators.cleaning import PAIR
 from halfstar.operators.joins import repeated_lookups
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.ranking import with_position
+from halfstar.operators.user_blocks import Step, blocks_for, user_blocks, vector_table
 from halfstar.storage.scratch import LoopState, materialize
 
 
@@ -32,7 +34,12 @@ def recommend_by_taste(
     ``smoothing``, in raters, keeps that lift near 1 where there is little evidence.
     """
     rated = materialize(ratings.select(*PAIR).distinct())
-    users, movies = _fit_mixture(rated, n_tastes, n_passes, smoothing, seed)
+    drawn = f"pmod(xxhash64({seed}, user_id), {n_tastes})"
+    # Without smoothing a lift can be 0, whose logarithm only SQL's sums know to leave out.
+    if smoothing > 0 and (n_blocks := blocks_for(rated)):
+        followers, movies = _fit_in_blocks(rated, n_blocks, n_tastes, n_passes, smoothing, drawn)
+    else:
+        followers, movies = _fit_mixture(rated, n_tastes, n_passes, smoothing, drawn)
 
     scores = movies.select("movie_id", "n", F.posexplode("log_lift").alias("taste", "log_lift"))
     score = comparable(F.col("n") * F.exp("log_lift"))
@@ -41,24 +48,24 @@ def recommend_by_taste(
     charts = with_position(scores, ["taste", F.desc("score"), "movie_id"]).withColumn(
         "position", F.col("position") - F.col("taste").cast("long") * movies.count()
     )
-    likeliest = "int(array_position(belief, array_max(belief)) - 1) AS taste"
-    followers = users.selectExpr("user_id", "n", likeliest)
     return first_unseen(rated, followers, charts, k, by=["taste"]).select(
         "user_id", "pos", "movie_id", "score"
     )
 
 
 def _fit_mixture(
-    rated: DataFrame, n_tastes: int, n_passes: int, smoothing: float, seed: int
+    rated: DataFrame, n_tastes: int, n_passes: int, smoothing: float, drawn: str
 ) -> tuple[DataFrame, DataFrame]:
-    """``[user_id, n, belief]`` and ``[movie_id, n, log_lift]``, with one value per taste."""
+    """``[user_id, n, taste]``, and ``[movie_id, n, log_lift]`` with one value per taste.
+
+    ``drawn`` is the formula of the taste that a user starts with.
+    """
     tastes = range(n_tastes)
 
     def summed(rows: DataFrame, column: str, key: str) -> DataFrame:
         sums = sql_array(f"sum({column}[{taste}])" for taste in tastes)
         return rows.groupBy(key).agg(F.count("*").alias("n"), F.expr(f"{sums} AS sums"))
 
-    drawn = f"pmod(xxhash64({seed}, user_id), {n_tastes})"
     at_random = sql_array(f"double({drawn} = {taste})" for taste in tastes)
     odds = sql_array(f"exp(sums[{taste}] - array_max(sums))" for taste in tastes)
     all_odds = " + ".join(f"odds[{taste}]" for taste in tastes)
@@ -75,7 +82,38 @@ def _fit_mixture(
                 .withColumn("odds", F.expr(odds))
                 .selectExpr("user_id", "n", f"{belief} AS belief")
             )
-    return users, movies
+    return _with_likeliest(users, "belief"), movies
+
+
+def _fit_in_blocks(
+    rated: DataFrame, n_blocks: int, n_tastes: int, n_passes: int, smoothing: float, drawn: str
+) -> tuple[DataFrame, DataFrame]:
+    """As ``_fit_mixture``, for many ratings. No user's beliefs are shuffled or stored."""
+
+    def log_lift(sums: np.ndarray, n: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        return np.log((sums + smoothing) / (n * shares + smoothing))
+
+    def belief(sums: np.ndarray, *_) -> np.ndarray:
+        odds = np.exp(sums - sums.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    def unchanged(vectors: np.ndarray, _) -> np.ndarray:
+        return vectors
+
+    start = Step(lambda _, own: np.eye(n_tastes)[:, own.astype(int)], lambda sums, n, _: sums / n)
+    with user_blocks(rated, drawn, n_blocks) as blocks:
+        users = blocks.fit_users(None, start)
+        for _ in range(n_passes):
+            movies = blocks.fit_movies(users, Step(unchanged, log_lift))
+            users = blocks.fit_users(movies, Step(unchanged, belief))
+        followers = _with_likeliest(vector_table(users, rated, "user_id"), "vector")
+        lifts = vector_table(movies, rated, "movie_id").withColumnRenamed("vector", "log_lift")
+        return materialize(followers), materialize(lifts)
+
+
+def _with_likeliest(users: DataFrame, belief: str) -> DataFrame:
+    likeliest = f"int(array_position({belief}, array_max({belief})) - 1) AS taste"
+    return users.selectExpr("user_id", "n", likeliest)
 
 
 def _with_log_lift(raters: DataFrame, n_tastes: int, smoothing: float) -> DataFrame:
