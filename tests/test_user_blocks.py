@@ -1,12 +1,16 @@
 """Fits on blocks of users equal those by joins, and shuffle no rating in their passes."""
 
+import numpy as np
 import pytest
+from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.models import factors
 from halfstar.models.factors import FactorSettings, fit_factors
+from halfstar.operators.packed import Squeezed
 from halfstar.operators.partitioning import TASK_ROWS
-from halfstar.operators.user_blocks import PACKING, blocks_for
+from halfstar.operators.user_blocks import PACKING, Step, blocks_for, user_blocks, vector_table
 from tests.comparison import assert_rows, tuples
 
 TWO_PASSES = FactorSettings(rank=3, n_passes=2)
@@ -62,3 +66,31 @@ def test_blocks_multiply_with_the_ratings_and_never_take_a_hot_user(blocked_spar
     assert blocks_for(ratings_in(blocked_spark, 100)) is None
     assert blocks_for(ratings_in(blocked_spark, 2000, n_users=3)) is None
     assert blocks_for(ratings_in(blocked_spark, 500 * 100 * PACKING, n_users=10_000)) == 500
+
+
+def test_rarely_rated_movies_get_their_raters_vectors_instead_of_long_sums(spark, patch_here):
+    sent, shuffle = [], RDD.partitionBy
+
+    def recording(messages: RDD, n_tasks: int) -> RDD:
+        sent.append(messages.map(lambda message: len(cloudpickle.dumps(message))).sum())
+        return shuffle(messages, n_tasks)
+
+    ratings = ratings_in(spark, n_movies=10**9)
+    mean = Step(lambda _, values: values[None], lambda sums, n, _: sums / n)
+    waves = Step(lambda means, _: np.sin(np.arange(200)[:, None] * means), lambda sums, *_: sums)
+    with user_blocks(ratings, "rating", 2) as blocks:
+        patch_here(RDD, "partitionBy", recording)
+        movies = blocks.fit_movies(blocks.fit_users(None, mean), waves)
+        found = vector_table(movies, ratings, "movie_id").selectExpr("movie_id", "vector[3]")
+        means = ratings.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+        sums = ratings.join(means, "user_id").groupBy("movie_id").agg(F.expr("sum(sin(3 * mean))"))
+        assert_rows(found, tuples(sums))
+    assert 0 < sum(sent) < 0.1 * sums.count() * 200 * 8
+
+
+def test_squeezed_arrays_come_back_bit_for_bit():
+    odd = np.array([[np.nan, -0.0, 5e-324], [np.inf, 1 / 3, -1e308]])
+    for array in (odd, odd.T, odd[:0], odd[:, :0], odd > 0, np.arange(-5, 5)[::2]):
+        back = Squeezed.of(array).restored()
+        assert (back.shape, back.dtype) == (array.shape, array.dtype)
+        assert back.tobytes() == array.tobytes()
