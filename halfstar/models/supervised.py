@@ -1,7 +1,7 @@
 """MLlib models on features of users, movies, genres and age: challengers to the bias model."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_year
-from halfstar.functions.stats import on_scale, pooled_mean
+from halfstar.functions.stats import on_scale
 from halfstar.functions.titles import single_genres
-from halfstar.operators.cleaning import REQUIRED, parse_titles, with_overrides, with_rate_year
+from halfstar.operators.cleaning import PAIR, REQUIRED, parse_titles, with_overrides, with_rate_year
 from halfstar.operators.gathering import gathered
 from halfstar.operators.joins import lookup
-from halfstar.operators.partitioning import key_counts
-from halfstar.operators.profiles import rating_totals
+from halfstar.operators.partitioning import key_counts, tasks_for
+from halfstar.operators.profiles import mean_of_totals, rating_totals
+from halfstar.operators.shards import can_shard, lookup_by_id, sharded
 from halfstar.settings import LAM, MID_RATING
 from halfstar.storage.scratch import materialize
 
@@ -116,10 +117,7 @@ def _history_features(
     A training row is left out of its own movie's and user's history. Its features would otherwise
     hold its rating, and the model would trust small histories far too much.
     """
-    by_movie = materialize(_expected_ratings(train, movies))
-    movie_history = by_movie.selectExpr(
-        "movie_id", "release_year", "expected", "n AS movie_n", "total - n * expected AS movie_sum"
-    )
+    movie_sums = {"movie_n": F.col("n"), "movie_sum": F.expr("total - n * expected")}
 
     def effect(kind: str) -> Column:
         return F.col(f"{kind}_sum") / (F.col(f"{kind}_n") + LAM)
@@ -131,29 +129,54 @@ def _history_features(
     surprise = F.col("rating") - F.col("expected")
     residual = surprise - effect("movie")
 
+    def with_movie_sums(rows: DataFrame) -> DataFrame:
+        return without_own(rows.withColumns(movie_sums), "movie", surprise)
+
     def user_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
         sums = F.count("*").alias("user_n"), F.sum(residual).alias("user_sum")
-        return rows.groupBy(*keys).agg(*sums)
+        return with_movie_sums(rows).groupBy(*keys).agg(*sums)
 
     def featured(rows: DataFrame, age: Column) -> DataFrame:
         root_age = F.sqrt(F.when(age >= 0, age))
         trust = (F.col(n) / (F.col(n) + LAM) for n in ("movie_n", "user_n"))
-        features = _as_vector(
-            F.col("expected"), effect("movie"), effect("user"), *trust, root_age, root_age.isNull()
-        )
-        return rows.withColumn("features", features)
-
-    mu, n_rows = by_movie.agg(pooled_mean(), F.sum("n")).first()
-    examples = with_rate_year(train.select(*REQUIRED, "ts"))
-    examples = lookup(examples, movie_history, "movie_id", counts=by_movie)
-    age = (F.col("rate_year") - _plausible_year()).alias("age")
-    examples = examples.select("user_id", age, "rating", "expected", "movie_n", "movie_sum")
-    examples = without_own(examples, "movie", surprise)
-
-    with gathered(examples, "user_id", key_counts(train, "user_id"), n_rows) as by_user:
-        user_history = materialize(by_user.summary(user_sums))
-        examples = without_own(by_user.with_summary(user_sums), "user", residual)
-        cases = lookup(targets, movie_history, "movie_id").fillna(mu, "expected")
-        cases = lookup(cases, user_history, "user_id", counts=key_counts(targets, "user_id"))
+        effects = F.col("expected"), effect("movie"), effect("user")
+        numbers = *effects, *trust, root_age, root_age.isNull()
+        # MLlib would otherwise run the joins once more, only to learn the vectors' length.
+        length = {"ml_attr": {"num_attrs": len(numbers)}}
+        return rows.withColumn("features", _as_vector(*numbers)).withMetadata("features", length)
+
+    examples, n_rows = with_rate_year(train.select(*REQUIRED, "ts")), train.count()
+    n_tasks = tasks_for(train.sparkSession, n_rows)
+    in_shards = n_tasks > 1 and all(can_shard(examples, key) for key in PAIR)
+    in_shards = in_shards and can_shard(movies.select("movie_id"), "movie_id")
+
+    with ExitStack() as kept:
+        if in_shards:
+            by_movie = kept.enter_context(sharded(examples, "movie_id", n_tasks, train))
+        rated = by_movie.select("movie_id", "rating") if in_shards else train
+        totals = materialize(_expected_ratings(rated, movies).drop("listed"))
+        if in_shards:
+            examples = by_movie.look_up(totals)
+        else:
+            examples = lookup(examples, totals, "movie_id", counts=totals)
+
+        # A count and a total of half stars compress far better than the sums that follow from them.
+        history = "user_id", "rating", "expected", "n", "total"
+        examples = examples.select(*history, (F.col("rate_year") - _plausible_year()).alias("age"))
+        if in_shards:
+            by_user = kept.enter_context(sharded(examples, "user_id", n_tasks, train))
+            user_history = materialize(user_sums(by_user.select(*history), ["user_id"]))
+            examples = by_user.look_up(user_history)
+        else:
+            counts = key_counts(train, "user_id")
+            placed = kept.enter_context(gathered(examples, "user_id", counts, n_rows))
+            user_history = materialize(placed.summary(user_sums))
+            examples = placed.with_summary(user_sums)
+        examples = without_own(with_movie_sums(examples), "user", residual)
+
+        movie_history = totals.withColumns(movie_sums).drop("n", "total")
+        cases = lookup_by_id(targets, movie_history, "movie_id", targets)
+        cases = cases.fillna(mean_of_totals(totals), "expected")
+        cases = lookup_by_id(cases, user_history, "user_id", targets)
         cases = featured(cases, utc_year(F.col("ts")) - _plausible_year())
         yield featured(examples, F.col("age")), cases
