@@ -10,6 +10,7 @@ from halfstar.functions.formulas import sql_name
 from halfstar.functions.titles import first_year, override_year, single_genres, strip_year
 from halfstar.operators.joins import lookup
 from halfstar.operators.ranking import first_per_key
+from halfstar.operators.shards import lookup_by_id
 from halfstar.settings import YEAR_OVERRIDES
 
 PAIR = ("user_id", "movie_id")
@@ -105,7 +106,8 @@ def with_features(
 ) -> DataFrame:
     """Like ``clean`` without the title. If ``reused``, as in scoring, it is cheap to read again."""
     # A year takes far less room than a time, should the ratings have to be shuffled and kept.
-    joined = lookup(with_rate_year(ratings), movie_features(movies), "movie_id", reused=reused)
+    rows = with_rate_year(ratings)
+    joined = lookup_by_id(rows, movie_features(movies), "movie_id", ratings, reused=reused)
     order = dict.fromkeys(["movie_id", *ratings.drop("ts").columns, *FEATURES])
     return with_year_diff(with_overrides(joined, overrides)).select(*map(sql_name, order))
 

@@ -10,7 +10,7 @@ from halfstar.operators.partitioning import BROADCAST_BYTES, TASK_ROWS, HotKeys
 from halfstar.operators.shards import lookup_by_id, sharded
 from halfstar.queries import all_queries
 from tests.awkward import write_tables
-from tests.comparison import assert_rows, plan_of, tuples
+from tests.comparison import assert_matches_statement, assert_rows, plan_of, statement_of, tuples
 
 
 @pytest.fixture
@@ -89,3 +89,15 @@ def test_challengers_move_ratings_only_packed(spark, tight_spark, service, patch
     expected = tuples(query(spark, service))
     patch_here(HotKeys, "salt", refuse_single_rows)
     assert_rows(query(tight_spark, service), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "shrinkage_and_fallback_comparison",
+    ],
+)
+def test_bias_models_move_ratings_only_packed(tight_spark, service, patch_here, name):
+    query = all_queries()[name]
+    patch_here(HotKeys, "salt", refuse_single_rows)
+    assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
