@@ -95,6 +95,7 @@ def test_challengers_move_ratings_only_packed(spark, tight_spark, service, patch
     "name",
     [
         "shrinkage_and_fallback_comparison",
+        "rmse",
     ],
 )
 def test_bias_models_move_ratings_only_packed(tight_spark, service, patch_here, name):
