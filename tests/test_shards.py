@@ -98,6 +98,7 @@ def test_challengers_move_ratings_only_packed(spark, tight_spark, service, patch
         "rmse",
         "nested_model_rmse",
         "count_missing_predictions",
+        "effect_ablation",
     ],
 )
 def test_bias_models_move_ratings_only_packed(tight_spark, service, patch_here, name):
