@@ -103,6 +103,7 @@ def test_challengers_move_ratings_only_packed(spark, tight_spark, service, patch
         "predict_ratings",
         "join_effects",
         "reg_genre_effect",
+        "genre_effect",
     ],
 )
 def test_bias_models_move_ratings_only_packed(tight_spark, service, patch_here, name):
