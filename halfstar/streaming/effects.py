@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.dates import utc_date
-from halfstar.models.bias import MOVIE, USER, BiasModel, final_recipe
+from halfstar.models.bias import MOVIE, USER, BiasModel, final_recipe, keys_of
 from halfstar.models.fitting import fit, fit_movie_and_user
 from halfstar.operators.cleaning import clean, complete
 from halfstar.operators.joins import lookup
@@ -93,7 +93,8 @@ class ErrorMonitor(RollupJob):
 
     def contributions(self, batch: DataFrame) -> DataFrame:
         events = complete(batch).withColumn("rate_day", utc_date(F.col("ts")))
-        return self.model.predict(clean(events, self.movies)).selectExpr(
+        rows = clean(events, self.movies).select("rate_day", "rating", *keys_of(self.model.tables))
+        return self.model.predict(rows, source=events).selectExpr(
             "rate_day",
             "1L AS n_scored",
             "int(is_missing) AS n_missing",

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from halfstar.operators.partitioning import BROADCAST_BYTES, TASK_ROWS, HotKeys
 from halfstar.operators.shards import lookup_by_id, sharded
 from halfstar.queries import all_queries
+from halfstar.queries.inputs import catalogue, history, probe
+from halfstar.streaming.effects import ErrorMonitor
 from tests.awkward import write_tables
 from tests.comparison import assert_matches_statement, assert_rows, plan_of, statement_of, tuples
 
@@ -110,3 +112,20 @@ def test_bias_models_move_ratings_only_packed(tight_spark, service, patch_here,
     query = all_queries()[name]
     patch_here(HotKeys, "salt", refuse_single_rows)
     assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
+
+
+def test_the_error_monitor_joins_a_batch_only_to_score_it(tight_spark, service, tmp_path):
+    ratings, movies = history(tight_spark, service), catalogue(tight_spark, service)
+    monitor = ErrorMonitor(tight_spark, str(tmp_path), ratings, movies)
+    reads = tight_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monitor.movies = movies.mapInArrow(counted, movies.schema)
+    events = probe(tight_spark, service)
+    assert len(tuples(monitor.contributions(events))) == events.count()
+    # The catalogue is read once for its size, and once for the join.
+    assert reads.value == 2 * movies.count()
