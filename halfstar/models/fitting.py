@@ -135,11 +135,12 @@ def fit_family(
         for number, effects in enumerate(later):
             for effect in pending:
                 residuals = residuals.without(effect, tables[effect], reused=effects in rereading)
-            narrow = residuals.narrowed(keys_of(chain(*later[number:])))
+            keys_left = keys_of(chain(*later[number:]))
+            narrow, packable = residuals.narrowed(keys_left), residuals.packable(keys_left)
             gets_wide = len(recipes) > FEW_RECIPES and effects in in_place
-            if not gets_wide and (shards := shards_for(effects, narrow.rows)):
+            if not gets_wide and (shards := shards_for(effects, packable.rows)):
                 (effect,), pending = effects, []
-                tables[effect], residuals = narrow.fit_in_shards(shards, effect, recipes)
+                tables[effect], residuals = packable.fit_in_shards(shards, effect, recipes)
             elif effects in in_place:
                 (effect,), pending = effects, []
                 counts = key_counts(train, *effect.keys)
@@ -196,11 +197,16 @@ class _Residuals:
     def narrowed(self, keys: Sequence[str]) -> "_Residuals":
         """The rows cut to ``keys`` and the inputs, or the residuals if those are clearly fewer."""
         if len(self.inputs) <= len(self.formulas) + 1:
-            return replace(self, rows=self.rows.select(*dict.fromkeys([*keys, *self.inputs])))
+            return self._cut_to(keys)
         names = [unused_name(self.rows, f"residual_{n}") for n in range(len(self.formulas))]
         values = (F.expr(formula).alias(name) for formula, name in zip(self.formulas, names))
         return _Residuals(self.rows.select(*keys, *values), names, names, self.weight)
 
+    def packable(self, keys: Sequence[str]) -> "_Residuals":
+        """As ``narrowed``, for shards. Stars, counts and totals compress well; residuals don't."""
+        compresses = set(self.inputs) <= {"rating", "n", "total"}
+        return self._cut_to(keys) if compresses else self.narrowed(keys)
+
     def collapsed(self, keys: Sequence[str]) -> "_Residuals":
         """The residuals summed by ``keys``: all that is needed to fit effects of those keys."""
         return _Residuals(materialize(self._sum_by(keys)), self._elements("sums"), ["sums"], "n")
@@ -244,6 +250,9 @@ class _Residuals:
         values = table.select(*effect.keys, F.col("effect").alias(effect.column))
         return self._less(effect, _look_up(self.rows, values, effect, table, reused))
 
+    def _cut_to(self, keys: Sequence[str]) -> "_Residuals":
+        return replace(self, rows=self.rows.select(*dict.fromkeys([*keys, *self.inputs])))
+
     def _less(self, effect: Effect, attached: DataFrame) -> "_Residuals":
         formulas = [
             f"{residual} - {self.weight} * {value}"

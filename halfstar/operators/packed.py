@@ -4,11 +4,12 @@ A *home* is a partition's number. An RDD of ``(home, item)`` that is partitioned
 each item at its home. A union of such RDDs pairs their partitions, and moves nothing.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -52,6 +53,44 @@ def unpacked(pieces: Iterable[bytes]) -> pa.Table:
     return pa.concat_tables(pa.ipc.open_stream(piece).read_all() for piece in pieces)
 
 
+def encoded(rows: pa.RecordBatch) -> bytes:
+    """Rows as Parquet, which is smaller than ``packed`` if their first column is a sorted id.
+
+    The ids are kept as their gaps, and recurring values as places in a dictionary. Other numbers
+    have their like bytes put side by side.
+    """
+    key, *others = rows.schema
+    recurring, encodings = [], {key.name: "DELTA_BINARY_PACKED"}
+    for field in others:
+        is_number = pa.types.is_integer(field.type) or pa.types.is_floating(field.type)
+        if is_number and 2 * len(rows[field.name].unique()) > len(rows):
+            encodings[field.name] = "BYTE_STREAM_SPLIT"
+        elif not pa.types.is_nested(field.type):
+            recurring.append(field.name)
+    sink = pa.BufferOutputStream()
+    pq.write_table(
+        pa.Table.from_batches([rows]),
+        sink,
+        compression="zstd",
+        use_dictionary=recurring,
+        column_encoding=encodings,
+        write_statistics=False,
+        store_schema=False,
+    )
+    return sink.getvalue().to_pybytes()
+
+
+def decoded(pieces: Iterable[bytes], places: Sequence[int] | None = None) -> pa.Table:
+    """The rows of one or more ``encoded`` pieces, with all columns or those at some ``places``."""
+
+    def read(piece: bytes) -> pa.Table:
+        stored = pq.ParquetFile(pa.BufferReader(piece))
+        names = None if places is None else [stored.schema_arrow.names[n] for n in places]
+        return stored.read(names, use_threads=False)
+
+    return pa.concat_tables(map(read, pieces))
+
+
 def arrays(pieces: Iterable[bytes]) -> list[np.ndarray]:
     """The columns of ``unpacked`` pieces that hold only numbers."""
     return [column.to_numpy() for column in unpacked(pieces).columns]

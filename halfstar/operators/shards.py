@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from halfstar.functions.formulas import sql_name
 from halfstar.operators.joins import lookup
-from halfstar.operators.packed import merged, packed, runs, unpacked
+from halfstar.operators.packed import decoded, encoded, merged, runs
 from halfstar.operators.partitioning import key_counts, tasks_for, tasks_to_hold
 from halfstar.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ class Shards:
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in batch["rows"]:
-                    rows = unpacked([piece.as_py()]).select(places)
+                    rows = decoded([piece.as_py()], places)
                     yield from rows.rename_columns(list(columns)).to_batches()
 
         return self.pieces.mapInArrow(unpack, T.StructType([self.schema[n] for n in places]))
@@ -157,7 +157,7 @@ def _pieces(rows: DataFrame, shard: Column, n_shards: int) -> DataFrame:
             order = order[np.argsort(shards[order], kind="stable")]
             ordered = batch.drop_columns("shard").take(order)
             parts = {n: run for n, run in runs(shards[order], n_shards) if run.start < run.stop}
-            pieces = [packed(ordered[run]) for run in parts.values()]
+            pieces = [encoded(ordered[run]) for run in parts.values()]
             yield pa.record_batch({"shard": pa.array(list(parts), pa.int32()), "rows": pieces})
 
     dealt = rows.withColumn("shard", shard).mapInArrow(deal, "shard int, rows binary")
@@ -168,11 +168,11 @@ def _left_join(own: list[bytes], arrived: list[bytes], schema: T.StructType) ->
     fields = to_arrow_schema(schema)
     if not own:
         return fields.empty_table()
-    rows = unpacked(own).combine_chunks()
+    rows = decoded(own).combine_chunks()
     if not arrived:
         nulls = (pa.nulls(len(rows), kind) for kind in fields.types[rows.num_columns :])
         return pa.table([*rows.columns, *nulls], schema=fields)
-    table = unpacked(arrived).combine_chunks()
+    table = decoded(arrived).combine_chunks()
     left, right = (
         pa.table({"id": side["id"].cast(pa.int64()), name: np.arange(len(side), dtype=np.int32)})
         for side, name in ((rows, "row"), (table, "match"))

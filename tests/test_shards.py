@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.models import fitting
 from halfstar.operators.partitioning import BROADCAST_BYTES, TASK_ROWS, HotKeys
 from halfstar.operators.shards import lookup_by_id, sharded
 from halfstar.queries import all_queries
@@ -129,3 +130,53 @@ def test_the_error_monitor_joins_a_batch_only_to_score_it(tight_spark, service,
     assert len(tuples(monitor.contributions(events))) == events.count()
     # The catalogue is read once for its size, and once for the join.
     assert reads.value == 2 * movies.count()
+
+
+def test_a_rating_and_its_movies_values_take_few_bytes_in_a_shard(spark):
+    ratings = spark.range(0, 200_000, 1, 1).selectExpr(
+        "pmod(hash(id, 1), 20000) * 977L AS user_id",
+        "pmod(hash(id, 2), 200) AS movie",
+        "(pmod(hash(id, 3), 10) + 1) / 2 AS rating",
+    )
+    rows = ratings.selectExpr(
+        "user_id",
+        "rating",
+        "concat('Drama|Spy|', hash(movie)) AS genres",
+        "bigint(pmod(hash(movie, 4), 9000)) AS n",
+        "pmod(hash(movie, 5), 90000) / 2 AS total",
+    )
+    with sharded(rows, "user_id", 16, rows) as shards:
+        n_bytes = shards.pieces.agg(F.sum(F.length("rows"))).first()[0]
+    assert n_bytes < 4.2 * 200_000 + 4000 * shards.n_shards
+
+
+def test_ratings_reach_their_users_with_totals_not_residuals(tight_spark, service, patch_here):
+    query, moved = all_queries()["rmse"], {}
+
+    def recording(rows: DataFrame, key: str, *args):
+        moved[key] = set(rows.columns)
+        return sharded(rows, key, *args)
+
+    patch_here(fitting, "sharded", recording)
+    assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
+    assert moved["user_id"] == {"user_id", "year_diff", "genres", "rating", "n", "total"}
+
+
+@pytest.mark.parametrize("key", ["tinyint(id % 9)", "if(id % 2 = 0, -1, 1) * 9223372036854775807"])
+def test_shards_keep_every_value_exactly(spark, key):
+    rows = spark.range(0, 300, 1, 1).selectExpr(
+        f"if(id % 7 = 0, NULL, {key}) AS key",
+        "double(array('NaN', '-0.0', '0.0', '-Inf', NULL)[id % 5]) AS odd",
+        "float(id / 7) AS single",
+        "smallint(id) AS short",
+        "nullif(xxhash64(id), xxhash64(3L)) AS wide",
+        "CAST(id / 8 AS decimal(30, 3)) AS exact",
+        "nullif(id % 3, 0) = 1 AS flag",
+        "date_from_unix_date(int(id * 999 - 200000)) AS day",
+        "array('', 'Féerie', NULL)[id % 3] AS text",
+        "array(array(id / 3, NULL), array(), NULL)[id % 3] AS list",
+    )
+    columns = rows.columns[::-1]
+    with sharded(rows, "key", 2, rows) as shards:
+        found = tuples(shards.select(*columns))
+    assert sorted(map(repr, found)) == sorted(map(repr, tuples(rows.select(*columns))))
