@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.formulas import sql_double
-from halfstar.operators.cleaning import PAIR
+from halfstar.operators.cleaning import FEATURES, PAIR, with_features
 from halfstar.operators.joins import key_list, lookup
 from halfstar.operators.partitioning import key_counts
 from halfstar.operators.shards import lookup_by_id
@@ -92,6 +92,19 @@ def keys_of(effects: Iterable[Effect]) -> list[str]:
     return list(dict.fromkeys(key for effect in effects for key in effect.keys))
 
 
+def with_levels(
+    ratings: DataFrame, movies: DataFrame, effects: Iterable[Effect], *kept: str
+) -> DataFrame:
+    """``ratings`` with only the ``kept`` columns and the effects' keys, which may be ``FEATURES``.
+
+    A lookup in shards moves every column it is given, whether or not it is used later. The rows
+    are not stored, so give ``ratings`` as their ``source`` when attaching effects.
+    """
+    needed = list(dict.fromkeys([*kept, *keys_of(effects)]))
+    given = dict.fromkeys(["movie_id", "ts", *(name for name in needed if name not in FEATURES)])
+    return with_features(ratings.select(*given), movies, reused=False).select(*needed)
+
+
 @dataclass(frozen=True)
 class Shrinkage:
     """How a level's n residuals become its effect: their sum over ``n + lam``.

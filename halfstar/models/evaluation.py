@@ -71,9 +71,14 @@ def nested_entries(model: BiasModel, fallback: Fallback = "zero") -> list[tuple[
     return [({"n_effects": n}, model.predictor(fallback, n)) for n in sizes]
 
 
-def nested_scores(model: BiasModel, holdout: DataFrame) -> DataFrame:
-    """``[n_effects, n_scored, n_missing, rmse]``: what each added effect gains."""
-    return scoreboard(model.attach(holdout), nested_entries(model))
+def nested_scores(
+    model: BiasModel, holdout: DataFrame, source: DataFrame | None = None
+) -> DataFrame:
+    """``[n_effects, n_scored, n_missing, rmse]``: what each added effect gains.
+
+    ``source`` is as for ``BiasModel.attach``.
+    """
+    return scoreboard(model.attach(holdout, source), nested_entries(model))
 
 
 def leaderboard(

@@ -9,7 +9,7 @@ from halfstar.models.cross_validation import cross_validate
 from halfstar.models.fitting import fit_movie_and_user
 from halfstar.queries import sql_parts as sql
 from halfstar.queries.effects import fill_missing_predictions
-from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe
+from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe, probe_levels
 
 _CURVE = f"""{sql.HISTORY_AND_PROBE}, {sql.bias_models(sql.FINAL_GRID)},
 curve AS (
@@ -51,7 +51,8 @@ WITH {sql.PLAIN_MODEL} SELECT count(*) - count(raw) AS n_missing FROM scored"""
 def nested_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each added effect gains on the probe: movie, then user, then age, then genres."""
     model = fitted(spark, data_dir, plain_recipe())
-    return evaluation.nested_scores(model, featured_probe(spark, data_dir))
+    rows = probe_levels(spark, data_dir, "rating")
+    return evaluation.nested_scores(model, rows, probe(spark, data_dir))
 
 
 NESTED_MODEL_RMSE_SQL = f"""

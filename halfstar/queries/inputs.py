@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.bias import BiasModel, Recipe
+from halfstar.models.bias import EFFECTS, BiasModel, Recipe, with_levels
 from halfstar.models.fitting import fit
 from halfstar.operators.cleaning import clean, complete, with_features
 from halfstar.sources.archive_folders import write_archives
@@ -36,6 +36,11 @@ def featured_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_features(probe(spark, data_dir), catalogue(spark, data_dir))
 
 
+def probe_levels(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    """The ``kept`` columns of ``probe`` and its levels of the four effects, to be scored once."""
+    return with_levels(probe(spark, data_dir), catalogue(spark, data_dir), EFFECTS, *kept)
+
+
 def cleaned_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """``history`` with title, genres and age."""
     return clean(history(spark, data_dir), catalogue(spark, data_dir))

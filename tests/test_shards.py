@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from halfstar.models import fitting
 from halfstar.operators.partitioning import BROADCAST_BYTES, TASK_ROWS, HotKeys
-from halfstar.operators.shards import lookup_by_id, sharded
+from halfstar.operators.shards import Shards, lookup_by_id, sharded
 from halfstar.queries import all_queries
 from halfstar.queries.inputs import catalogue, history, probe
+from halfstar.storage import scratch
 from halfstar.streaming.effects import ErrorMonitor
 from tests.awkward import write_tables
 from tests.comparison import assert_matches_statement, assert_rows, plan_of, statement_of, tuples
@@ -42,6 +43,19 @@ def service(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("service"), tables)
 
 
+@pytest.fixture
+def stored_columns(patch_here) -> set[str]:
+    """The columns of all scratch tables that the test writes."""
+    columns, write = set(), scratch._write_and_read
+
+    def recording(rows: DataFrame, *args) -> DataFrame:
+        columns.update(rows.columns)
+        return write(rows, *args)
+
+    patch_here(scratch, "_write_and_read", recording)
+    return columns
+
+
 def refuse_single_rows(*args) -> None:
     pytest.fail("Ratings were shuffled row by row")
 
@@ -180,3 +194,27 @@ def test_shards_keep_every_value_exactly(spark, key):
     with sharded(rows, "key", 2, rows) as shards:
         found = tuples(shards.select(*columns))
     assert sorted(map(repr, found)) == sorted(map(repr, tuples(rows.select(*columns))))
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("nested_model_rmse", ["rating"]),
+    ],
+)
+def test_scoring_moves_only_what_it_needs_and_stores_no_probe(
+    tight_spark, service, patch_here, stored_columns, name, kept
+):
+    query, moved, shard = all_queries()[name], [], Shards.of
+
+    def recording(rows: DataFrame, *args) -> Shards:
+        moved.append(set(rows.columns))
+        return shard(rows, *args)
+
+    patch_here(Shards, "of", recording)
+    assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
+    # The first two moves are those of the fit.
+    to_catalogue, to_users = moved[2:4]
+    assert to_catalogue == {"movie_id", "user_id", "rate_year", *kept}
+    assert to_users == {"movie_id", "user_id", "year_diff", "genres", *kept}
+    assert not {"rating_id", "rating"} & stored_columns
