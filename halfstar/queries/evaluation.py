@@ -8,7 +8,6 @@ from halfstar.models.bias import MOVIE, plain_recipe, standard_recipe
 from halfstar.models.cross_validation import cross_validate
 from halfstar.models.fitting import fit_movie_and_user
 from halfstar.queries import sql_parts as sql
-from halfstar.queries.effects import fill_missing_predictions
 from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe, probe_levels
 
 _CURVE = f"""{sql.HISTORY_AND_PROBE}, {sql.bias_models(sql.FINAL_GRID)},
@@ -29,9 +28,14 @@ def _movie_and_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return fit_movie_and_user(history(spark, data_dir)).predict(probe(spark, data_dir))
 
 
+def _plain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = fitted(spark, data_dir, plain_recipe())
+    return model.predict(probe_levels(spark, data_dir, "rating"), source=probe(spark, data_dir))
+
+
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain four-effect model's root mean squared error on the probe."""
-    predictions = fill_missing_predictions(spark, data_dir)
+    predictions = _plain_predictions(spark, data_dir)
     return evaluation.summarize_predictions(predictions).select("rmse")
 
 
@@ -40,7 +44,7 @@ RMSE_SQL = f"WITH {sql.PLAIN_MODEL} SELECT {sql.RMSE} AS rmse FROM scored"
 
 def count_missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many probe ratings have a level that the model has never seen."""
-    predictions = fill_missing_predictions(spark, data_dir)
+    predictions = _plain_predictions(spark, data_dir)
     return evaluation.summarize_predictions(predictions).select("n_missing")
 
 

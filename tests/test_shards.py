@@ -200,6 +200,8 @@ def test_shards_keep_every_value_exactly(spark, key):
     ("name", "kept"),
     [
         ("nested_model_rmse", ["rating"]),
+        ("count_missing_predictions", ["rating"]),
+        ("rmse", ["rating"]),
     ],
 )
 def test_scoring_moves_only_what_it_needs_and_stores_no_probe(
