@@ -18,7 +18,7 @@ from halfstar.models.bias import (
 from halfstar.plans.challengers import select_model, try_effects
 from halfstar.plans.study import score_with_saved_model, train_final_model
 from halfstar.queries import sql_parts as sql
-from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe
+from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe, probe_levels
 from halfstar.storage.scratch import scratch_folder
 
 # A model that gives the catalogue the first say, so that a movie's effect is only what sets it
@@ -143,7 +143,8 @@ WITH {sql.PLAIN_MODEL} SELECT rating_id, rating, raw AS prediction FROM scored""
 def fill_missing_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model's predictions with 0, and a flag, where a level is unseen."""
     model = fitted(spark, data_dir, plain_recipe())
-    predictions = model.predict(featured_probe(spark, data_dir))
+    rows = probe_levels(spark, data_dir, "rating_id", "rating")
+    predictions = model.predict(rows, source=probe(spark, data_dir))
     return predictions.select("rating_id", "rating", "prediction", "is_missing")
 
 

@@ -202,6 +202,7 @@ def test_shards_keep_every_value_exactly(spark, key):
         ("nested_model_rmse", ["rating"]),
         ("count_missing_predictions", ["rating"]),
         ("rmse", ["rating"]),
+        ("fill_missing_predictions", ["rating_id", "rating"]),
     ],
 )
 def test_scoring_moves_only_what_it_needs_and_stores_no_probe(
