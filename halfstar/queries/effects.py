@@ -132,7 +132,8 @@ JOIN_EFFECTS_SQL = f"WITH {sql.PLAIN_MODEL} SELECT rating_id, b_i, b_u, b_v, b_w
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model's prediction for each probe rating; null where a level is unseen."""
     model = fitted(spark, data_dir, plain_recipe())
-    attached = model.attach(featured_probe(spark, data_dir))
+    rows = probe_levels(spark, data_dir, "rating_id", "rating")
+    attached = model.attach(rows, probe(spark, data_dir))
     return attached.selectExpr("rating_id", "rating", f"{model.predictor().raw} AS prediction")
 
 
