@@ -18,7 +18,7 @@ from halfstar.models.bias import (
 from halfstar.plans.challengers import select_model, try_effects
 from halfstar.plans.study import score_with_saved_model, train_final_model
 from halfstar.queries import sql_parts as sql
-from halfstar.queries.inputs import catalogue, featured_probe, fitted, history, probe, probe_levels
+from halfstar.queries.inputs import catalogue, fitted, history, probe, probe_levels
 from halfstar.storage.scratch import scratch_folder
 
 # A model that gives the catalogue the first say, so that a movie's effect is only what sets it
@@ -122,7 +122,7 @@ REG_GENRE_EFFECT_SQL = f"WITH {sql.FINAL_MODEL} SELECT genres, b_w FROM effects_
 def join_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain model's four effects for each probe rating; null where a level is unseen."""
     model = fitted(spark, data_dir, plain_recipe())
-    attached = model.attach(featured_probe(spark, data_dir))
+    attached = model.attach(probe_levels(spark, data_dir, "rating_id"), probe(spark, data_dir))
     return attached.select("rating_id", *(effect.column for effect in EFFECTS))
 
 

@@ -204,6 +204,7 @@ def test_shards_keep_every_value_exactly(spark, key):
         ("rmse", ["rating"]),
         ("fill_missing_predictions", ["rating_id", "rating"]),
         ("predict_ratings", ["rating_id", "rating"]),
+        ("join_effects", ["rating_id"]),
     ],
 )
 def test_scoring_moves_only_what_it_needs_and_stores_no_probe(
