@@ -257,9 +257,9 @@ class ModelFamily:
     recipes: Sequence[Recipe]
     tables: Mapping[Effect, DataFrame]
 
-    def attach(self, rows: DataFrame) -> DataFrame:
+    def attach(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """As ``BiasModel.attach``, with an array in each effect's column."""
-        return _attach(rows, self.tables, rows, len(self.recipes))
+        return _attach(rows, self.tables, rows if source is None else source, len(self.recipes))
 
     def predictor(self, recipe: Recipe, fallback: Fallback = "zero") -> Predictor:
         """One recipe's formula, over rows that have the whole family attached."""

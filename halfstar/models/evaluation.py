@@ -15,6 +15,7 @@ from halfstar.models.bias import (
     final_recipe,
     plain_recipe,
     standard_recipe,
+    with_levels,
 )
 from halfstar.models.fitting import fit_family
 from halfstar.operators.cleaning import with_features
@@ -149,7 +150,7 @@ def ablate_effects(train: DataFrame, holdout: DataFrame, movies: DataFrame) -> D
     for left_out in EFFECTS:
         recipes[left_out.kind] = plain_recipe(effect for effect in EFFECTS if effect != left_out)
     family = fit_family(train, list(recipes.values()), movies)
-    attached = family.attach(with_features(holdout, movies))
+    attached = family.attach(with_levels(holdout, movies, EFFECTS, "rating"), holdout)
     all_seen = attached.dropna(subset=[effect.column for effect in EFFECTS])
     entries = [({"left_out": name}, family.predictor(recipe)) for name, recipe in recipes.items()]
     return scoreboard(all_seen, entries).drop("n_missing")

@@ -205,6 +205,7 @@ def test_shards_keep_every_value_exactly(spark, key):
         ("fill_missing_predictions", ["rating_id", "rating"]),
         ("predict_ratings", ["rating_id", "rating"]),
         ("join_effects", ["rating_id"]),
+        ("effect_ablation", ["rating"]),
     ],
 )
 def test_scoring_moves_only_what_it_needs_and_stores_no_probe(
