@@ -10,6 +10,7 @@ by its key instead, as compressed columns, and it is fitted and taken out where
 don't suit shards, such as those with the effects of many recipes, are gathered as they are.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
@@ -47,6 +48,9 @@ from halfstar.operators.shards import Shards, can_shard, sharded
 from halfstar.settings import LAM, YEAR_OVERRIDES
 from halfstar.storage.scratch import materialize
 
+# Every task sends a sum for most cells of few levels, so one task sums up to this many shards.
+SHARDS_PER_SUM = 8
+
 
 def fit(
     train: DataFrame,
@@ -186,13 +190,15 @@ def _passes(order: Sequence[Effect]) -> list[list[Effect]]:
 class _Residuals:
     """What is left to explain: rows, their residual under each recipe, and their rating count.
 
-    ``inputs`` are the columns that the formulas read.
+    ``inputs`` are the columns that the formulas read. ``n_shards`` is 0 unless the rows come
+    straight from shards.
     """
 
     rows: DataFrame
     formulas: Sequence[str]
     inputs: Sequence[str]
     weight: str = "1"
+    n_shards: int = 0
 
     def narrowed(self, keys: Sequence[str]) -> "_Residuals":
         """The rows cut to ``keys`` and the inputs, or the residuals if those are clearly fewer."""
@@ -209,7 +215,11 @@ class _Residuals:
 
     def collapsed(self, keys: Sequence[str]) -> "_Residuals":
         """The residuals summed by ``keys``: all that is needed to fit effects of those keys."""
-        return _Residuals(materialize(self._sum_by(keys)), self._elements("sums"), ["sums"], "n")
+        n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(math.ceil(self.n_shards / SHARDS_PER_SUM), n_cores)
+        rows = self.rows.coalesce(n_tasks) if n_tasks < self.n_shards else self.rows
+        cells = materialize(replace(self, rows=rows)._sum_by(keys))
+        return _Residuals(cells, self._elements("sums"), ["sums"], "n")
 
     def fit_in_turn(
         self, effects: Sequence[Effect], recipes: Sequence[Recipe]
@@ -243,7 +253,7 @@ class _Residuals:
         rows = shards.select(effect.key, *self.inputs)
         table = replace(self, rows=rows).fit_in_turn([effect], recipes)[effect]
         values = table.select(effect.key, F.col("effect").alias(effect.column))
-        return table, self._less(effect, shards.look_up(values))
+        return table, replace(self._less(effect, shards.look_up(values)), n_shards=shards.n_shards)
 
     def without(self, effect: Effect, table: DataFrame, reused: bool = False) -> "_Residuals":
         """The residuals after a fitted effect is taken out."""

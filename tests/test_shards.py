@@ -224,3 +224,18 @@ def test_scoring_moves_only_what_it_needs_and_stores_no_probe(
     assert to_catalogue == {"movie_id", "user_id", "rate_year", *kept}
     assert to_users == {"movie_id", "user_id", "year_diff", "genres", *kept}
     assert not {"rating_id", "rating"} & stored_columns
+
+
+def test_several_shards_send_one_sum_per_age_and_genres(tight_spark, service, patch_here):
+    query, senders, sum_by = all_queries()["reg_genre_effect"], [], fitting._Residuals._sum_by
+
+    def recording(residuals, keys: list[str]) -> DataFrame:
+        if list(keys) == ["year_diff", "genres"]:
+            senders.append(residuals.rows.rdd.getNumPartitions())
+        return sum_by(residuals, keys)
+
+    n_cores = tight_spark.sparkContext.defaultParallelism
+    tight_spark.conf.set(TASK_ROWS, str(history(tight_spark, service).count() // (2 * n_cores)))
+    patch_here(fitting._Residuals, "_sum_by", recording)
+    assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
+    assert senders == [n_cores]
