@@ -11,7 +11,7 @@ don't suit shards, such as those with the effects of many recipes, are gathered
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from graphlib import CycleError, TopologicalSorter
@@ -57,9 +57,11 @@ def fit(
     recipe: Recipe,
     movies: DataFrame | None = None,
     overrides: Mapping[int, int] = YEAR_OVERRIDES,
+    *,
+    wanted: Collection[Effect] | None = None,
 ) -> BiasModel:
     """Fit one model. The arguments are as for ``fit_family``."""
-    return fit_family(train, [recipe], movies, overrides).member(recipe)
+    return fit_family(train, [recipe], movies, overrides, wanted=wanted).member(recipe)
 
 
 def fit_effects(train: DataFrame, keys: Iterable[Keys], lam: float = LAM) -> BiasModel:
@@ -77,12 +79,17 @@ def fit_family(
     recipes: Sequence[Recipe],
     movies: DataFrame | None = None,
     overrides: Mapping[int, int] = YEAR_OVERRIDES,
+    *,
+    wanted: Collection[Effect] | None = None,
 ) -> ModelFamily:
     """Fit one model per recipe. Recipes may leave effects out, but must agree on their order.
 
     The effects' keys are columns of ``train``. Given ``movies``, the keys may also be ``FEATURES``,
     which are then derived from the catalogue and the ratings' ``ts``. If the movie effect comes
     first, the catalogue rides along with it and costs no join of its own.
+
+    If only some effects' tables are ``wanted``, the others are fitted too, but need not be stored.
+    Reading one of those may fit it anew.
     """
     first, *later = _passes(_common_order(recipes))
     keys = keys_of(effect for effects in (first, *later) for effect in effects)
@@ -144,7 +151,9 @@ def fit_family(
             gets_wide = len(recipes) > FEW_RECIPES and effects in in_place
             if not gets_wide and (shards := shards_for(effects, packable.rows)):
                 (effect,), pending = effects, []
-                tables[effect], residuals = packable.fit_in_shards(shards, effect, recipes)
+                is_read_once = number == len(later) - 2
+                stored = wanted is None or effect in wanted or not is_read_once
+                tables[effect], residuals = packable.fit_in_shards(shards, effect, recipes, stored)
             elif effects in in_place:
                 (effect,), pending = effects, []
                 counts = key_counts(train, *effect.keys)
@@ -226,8 +235,7 @@ class _Residuals:
     ) -> dict[Effect, DataFrame]:
         """``[*keys, n, effect]`` for each effect, fitted on what those before it leave."""
         effect, *others = effects
-        values = _shrunk(effect, recipes, self._elements("sums"))
-        table = materialize(_effect_table(self._sum_by(effect.keys), effect, values))
+        table = materialize(self._table(effect, recipes))
         rest = self.without(effect, table).fit_in_turn(others, recipes) if others else {}
         return {effect: table, **rest}
 
@@ -247,11 +255,12 @@ class _Residuals:
         return table, self._less(effect, placed.with_summary(effects))
 
     def fit_in_shards(
-        self, shards: Shards, effect: Effect, recipes: Sequence[Recipe]
+        self, shards: Shards, effect: Effect, recipes: Sequence[Recipe], stored: bool
     ) -> tuple[DataFrame, "_Residuals"]:
         """As ``fit_in_place``, from these rows in shards by the effect's key."""
         rows = shards.select(effect.key, *self.inputs)
-        table = replace(self, rows=rows).fit_in_turn([effect], recipes)[effect]
+        table = replace(self, rows=rows)._table(effect, recipes)
+        table = materialize(table) if stored else table
         values = table.select(effect.key, F.col("effect").alias(effect.column))
         return table, replace(self._less(effect, shards.look_up(values)), n_shards=shards.n_shards)
 
@@ -270,6 +279,10 @@ class _Residuals:
         ]
         return _Residuals(attached, formulas, [*self.inputs, effect.column], self.weight)
 
+    def _table(self, effect: Effect, recipes: Sequence[Recipe]) -> DataFrame:
+        values = _shrunk(effect, recipes, self._elements("sums"))
+        return _effect_table(self._sum_by(effect.keys), effect, values)
+
     def _sum_by(self, keys: Sequence[str]) -> DataFrame:
         sums = sql_array(f"sum({residual})" for residual in self.formulas)
         return self.rows.groupBy(*keys).agg(

@@ -35,7 +35,7 @@ CATALOGUE_FIRST = (
 def _one_effect(spark: SparkSession, data_dir: str, recipe: Recipe, effect: Effect) -> DataFrame:
     """One effect's table. Only the effects before it have to be fitted for that."""
     needed = {each: recipe[each] for each in EFFECTS[: EFFECTS.index(effect) + 1]}
-    table = fitted(spark, data_dir, needed).tables[effect]
+    table = fitted(spark, data_dir, needed, wanted=[effect]).tables[effect]
     return table.select(effect.key, F.col("effect").alias(effect.column))
 
 

@@ -1,8 +1,10 @@
 """The inputs that many queries share."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.bias import EFFECTS, BiasModel, Recipe, with_levels
+from halfstar.models.bias import EFFECTS, BiasModel, Effect, Recipe, with_levels
 from halfstar.models.fitting import fit
 from halfstar.operators.cleaning import clean, complete, with_features
 from halfstar.sources.archive_folders import write_archives
@@ -26,9 +28,11 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies")
 
 
-def fitted(spark: SparkSession, data_dir: str, recipe: Recipe) -> BiasModel:
-    """A bias model of ``history``."""
-    return fit(history(spark, data_dir), recipe, catalogue(spark, data_dir))
+def fitted(
+    spark: SparkSession, data_dir: str, recipe: Recipe, wanted: Collection[Effect] | None = None
+) -> BiasModel:
+    """A bias model of ``history``. ``wanted`` is as for ``fit_family``."""
+    return fit(history(spark, data_dir), recipe, catalogue(spark, data_dir), wanted=wanted)
 
 
 def featured_probe(spark: SparkSession, data_dir: str) -> DataFrame:

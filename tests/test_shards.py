@@ -239,3 +239,9 @@ def test_several_shards_send_one_sum_per_age_and_genres(tight_spark, service, pa
     patch_here(fitting._Residuals, "_sum_by", recording)
     assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
     assert senders == [n_cores]
+
+
+def test_the_genre_effect_stores_nothing_per_user(tight_spark, service, stored_columns):
+    query = all_queries()["genre_effect"]
+    assert_matches_statement(query(tight_spark, service).toArrow(), statement_of(query), service)
+    assert "genres" in stored_columns and "user_id" not in stored_columns
